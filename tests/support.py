@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 
 LONG, TEXT, DAY, AMOUNT = pa.int64(), pa.string(), pa.date32(), pa.float64()
@@ -49,6 +50,19 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def write_csv_exports(data_dir: str, folder: Path) -> str:
+    """Rewrite the three exports as two CSV files each, and return a configuration file that names them."""
+    folder.mkdir(parents=True, exist_ok=True)
+    config = ["[clean]"]
+    for source in ("events", "properties", "categories"):
+        table = pq.read_table(f"{data_dir}/raw_{source}.parquet")
+        pyarrow.csv.write_csv(table[: len(table) // 2], folder / f"raw_{source}_0.csv")
+        pyarrow.csv.write_csv(table[len(table) // 2 :], folder / f"raw_{source}_1.csv")
+        config.append(f'{source}_csv = "raw_{source}_*.csv"')
+    (folder / "config.toml").write_text("\n".join(config))
+    return str(folder / "config.toml")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:

@@ -1,9 +1,9 @@
 """Demand models: how many of an item will sell on the day one week from now.
 
-The models learn from the rows of ``forecast_features`` whose target is positive, with busy items weighing more. Two
-MLlib families are on offer. Generalized linear models give the losses that suit counts: Poisson for the baseline, and
-Tweedie on the logarithm of the target for the tuned model. Gradient-boosted trees give interactions between features
-and a gain per feature. Every model is saved as a ``PipelineModel``, and ``score_demand_model`` applies any of them.
+The models learn from the rows of ``forecast_features`` whose target is positive, with busy items weighing more.
+Generalized linear models give the losses that suit counts: Poisson for the baseline, and Tweedie on the logarithm of
+the target for the tuned model. Tree ensembles give interactions between features and a gain per feature. Every model
+is saved as an MLlib ``PipelineModel``, and ``score_demand_model`` applies any of them.
 """
 
 from __future__ import annotations
@@ -11,15 +11,22 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VarianceThresholdSelector, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    GBTRegressor,
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +54,12 @@ from tillwise.sources.storage import (
 
 NOT_INPUTS = ["itemid", "date", *COUNTS, "target_next7"]
 
+# Inputs that go round in a year, with their periods.
+YEARLY_INPUTS = {"weekofyear": 53, "month": 12, "day_of_year": 366}
+
+# The linear models' response to recent sales may change its slope at each of these logarithms.
+BENDS = {f"bend_{knot}": knot for knot in range(1, 12)}
+
 # A sample weighs as much as the item sold over its last seven rows, but no less than this.
 BASELINE_MIN_WEIGHT = 0.1
 TUNED_MIN_WEIGHT = 0.5
@@ -59,12 +72,17 @@ LOW_SELLER_COPIES = 3
 TOP_FEATURES = 20
 
 # The Tweedie model's settings until a search has found better ones.
-UNTUNED_PARAMS = {"variancePower": 1.5, "regParam": 0.01}
+UNTUNED_PARAMS = {"variance_power": 1.5, "ridge": 0.03}
+
+# A linear model has converged once no coefficient moves further than this in one iteration.
+TOLERANCE = 1e-4
 
 # Keeps a prediction finite when a model is asked about inputs far outside anything it has seen.
 MAX_PREDICTION = 1e12
 
 SCORES = "itemid bigint, date date, target_next7 bigint, prediction double"
+VALIDATED_SCORES = f"{SCORES}, mae double, wmape double, passed boolean"
+IMPORTANCES = "feature_rank int, feature string, importance double"
 TRIALS = (
     "trial int, fold int, variance_power double, params string, train_rows bigint, valid_rows bigint, "
     "wmape double, cv_wmape double, is_best boolean"
@@ -127,13 +145,8 @@ def assign_time_blocks(samples: DataFrame) -> DataFrame:
         .where(F.col("block_size") > 0)
         .select("date", F.greatest(FOLDS - F.floor(F.col("later_dates") / F.col("block_size")), F.lit(0)).alias("block"))
     )
-    return samples.join(F.broadcast(blocks), "date").withColumns(
-        {
-            "log_target": F.log1p("target_next7"),
-            "weight": F.greatest("sales_sum_7d", F.lit(TUNED_MIN_WEIGHT)),
-            "copies": F.when(F.col("target_next7") <= LOW_SELLER_TARGET, LOW_SELLER_COPIES).otherwise(1),
-        }
-    )
+    copies = F.when(F.col("target_next7") <= LOW_SELLER_TARGET, LOW_SELLER_COPIES).otherwise(1)
+    return samples.join(F.broadcast(blocks), "date").withColumn("copies", copies)
 
 
 def demand_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +164,8 @@ def demand_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
             "copy_no",
             F.when(trains, "train").otherwise("validation").alias("role"),
             "target_next7",
-            "log_target",
-            F.when(trains, F.col("weight")).alias("weight"),
+            F.log1p("target_next7").alias("log_target"),
+            F.when(trains, F.greatest("sales_sum_7d", F.lit(TUNED_MIN_WEIGHT))).alias("weight"),
         )
     )
 
@@ -161,63 +174,65 @@ def demand_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_model_inputs(features: DataFrame) -> DataFrame:
-    """Add a column ``input_<name>`` for each input: its signed logarithm, and zero where it is missing or not finite.
+    """Add a column ``input_<name>`` for each feature, on a scale that suits a linear model with a log link.
 
-    Counts span orders of magnitude. Under a log link, their logarithms make the prediction grow like a power of them
-    instead of exponentially. Trees are indifferent to it.
+    Counts span orders of magnitude, so they enter as signed logarithms, with zero for a missing or infinite value.
+    Positions in the year enter as a cosine, so that January lies next to December and not far outside the known range.
+    The bends give each size class of item its own slope. Without them, the heavily weighted best-sellers would decide
+    the fit for the long tail too.
     """
-    logarithms = {}
-    for name in features.columns:
-        if name not in NOT_INPUTS:
-            size = F.abs(F.col(name).cast("double"))
-            logarithms[f"input_{name}"] = F.when(size < math.inf, F.signum(name) * F.log1p(size)).otherwise(0.0)
-    return features.withColumns(logarithms)
-
-
-def _input_stages(samples: DataFrame) -> list:
-    """Assemble the inputs and leave out the constant ones, which would make the linear models singular."""
-    inputs = [name for name in samples.columns if name.startswith("input_")]
-    return [
-        VectorAssembler(inputCols=inputs, outputCol="inputs"),
-        VarianceThresholdSelector(featuresCol="inputs", outputCol="features"),
-    ]
+    inputs = {}
+    for name in features.drop(*NOT_INPUTS).columns:
+        value = F.col(name).cast("double")
+        if name in YEARLY_INPUTS:
+            inputs[f"input_{name}"] = F.cos(value * (2 * math.pi / YEARLY_INPUTS[name]))
+        else:
+            inputs[f"input_{name}"] = F.when(F.abs(value) < math.inf, F.signum(value) * F.log1p(F.abs(value))).otherwise(0.0)
+    bends = {name: F.greatest(F.log1p("sales_sum_7d") - knot, F.lit(0.0)) for name, knot in BENDS.items()}
+    return features.withColumns(inputs | bends)
 
 
-def _items_sold(output: Column, label: str) -> Column:
-    """Turn a model's output back into a finite, non-negative number of items."""
-    sold = F.expm1(output) if label == "log_target" else output
-    return F.least(F.greatest(sold, F.lit(0.0)), F.lit(MAX_PREDICTION))
+def _input_columns(samples: DataFrame) -> list[str]:
+    return [name for name in samples.columns if name.startswith("input_")]
+
+
+def _varying_inputs(samples: DataFrame) -> VectorAssembler:
+    """Assemble the inputs of a linear model without the constant ones, which would make its equations singular."""
+    inputs = [*_input_columns(samples), *BENDS]
+    varies = samples.agg(*[F.min(name) < F.max(name) for name in inputs]).first()
+    return VectorAssembler(inputCols=list(compress(inputs, varies)), outputCol="features")
 
 
 def predict_demand(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a demand model to rows that have its inputs, and return its predictions in items sold."""
-    prediction = _items_sold(F.col("prediction"), model.stages[-1].getLabelCol())
+    """Apply a demand model to rows that have its inputs, and return finite, non-negative predictions in items sold."""
+    sold = F.expm1("prediction") if model.stages[-1].getLabelCol() == "log_target" else F.col("prediction")
+    prediction = F.least(F.greatest(sold, F.lit(0.0)), F.lit(MAX_PREDICTION))
     return model.transform(rows).select("itemid", "date", "target_next7", prediction.alias("prediction"))
 
 
 def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
-    """The 20 inputs that matter most, with their share of the importance of all.
+    """The 20 features that matter most, with their share of the importance of all.
 
-    For trees, importance is the gain of the splits on an input. For a linear model it is how far one standard
-    deviation of the input moves the prediction.
+    For trees, importance is the gain of the splits on a feature. For a linear model it is the standard deviation of
+    what the feature adds to the logarithm of the output.
     """
-    assembler, selector, regression = model.stages
-    if isinstance(regression, GBTRegressionModel):
-        importances = regression.featureImportances.toArray()
-    elif selector.selectedFeatures:
-        deviations = model.transform(samples).agg(Summarizer.std(F.col("features"))).first()[0]
-        importances = np.abs(regression.coefficients.toArray()) * deviations.toArray()
+    assembler, regression = model.stages
+    features = _input_columns(samples)
+    if isinstance(regression, GeneralizedLinearRegressionModel):
+        effects = dict.fromkeys(features, F.lit(0.0))
+        for name, coefficient in zip(assembler.getInputCols(), regression.coefficients):
+            effects["input_sales_sum_7d" if name in BENDS else name] += F.col(name) * float(coefficient)
+        importances = np.array(samples.agg(*[F.stddev_pop(effect) for effect in effects.values()]).first())
     else:
-        importances = np.zeros(0)
-
-    names = [name.removeprefix("input_") for name in assembler.getInputCols()]
-    shares = np.zeros(len(names))
-    shares[selector.selectedFeatures] = importances / (importances.sum() or 1.0)
-    leaders = sorted(zip(names, shares), key=lambda pair: (-pair[1], pair[0]))[:TOP_FEATURES]
-    table = pa.Table.from_pylist(
-        [{"feature_rank": rank, "feature": name, "importance": share} for rank, (name, share) in enumerate(leaders, 1)]
-    )
-    return samples.sparkSession.createDataFrame(table, "feature_rank int, feature string, importance double")
+        importances = regression.featureImportances.toArray()
+
+    leaders = np.argsort(-importances, kind="stable")[:TOP_FEATURES]
+    ranking = {
+        "feature_rank": np.arange(len(leaders)) + 1,
+        "feature": [features[leader].removeprefix("input_") for leader in leaders],
+        "importance": importances[leaders] / (importances.sum() or 1.0),
+    }
+    return samples.sparkSession.createDataFrame(pa.table(ranking), IMPORTANCES)
 
 
 def _save_and_report(
@@ -260,18 +275,18 @@ def fit_demand_baseline(
     Missing the gate is a finding, not an error. If no sample lies before the last week, nothing is trained.
     """
     settings = load_settings(config_file).demand
+    ensure_checkpoint_dir(spark)
     features = spark.read.parquet(f"{features_dir}/forecast_features")
 
     positive = with_model_inputs(features).where(F.col("target_next7") > 0)
-    samples = split_by_time(positive, settings.validation_days).persist()
+    samples = split_by_time(positive, settings.validation_days).checkpoint()
     train, validation = samples.where(F.col("split") == "train"), samples.where(F.col("split") == "validation")
     if not settings.use_sample_weight:
         train = train.withColumn("weight", F.lit(1.0))
     train_rows = train.count()
     if train_rows == 0:
-        samples.unpersist()
         write_report(spark, f"{out_dir}/reports/demand_baseline.md", "Demand baseline", {"Model": {"train_rows": 0}})
-        return spark.createDataFrame([], f"{SCORES}, mae double, wmape double, passed boolean")
+        return spark.createDataFrame([], VALIDATED_SCORES)
 
     poisson = GeneralizedLinearRegression(
         family="poisson",
@@ -280,12 +295,11 @@ def fit_demand_baseline(
         weightCol="weight",
         regParam=settings.ridge,
         maxIter=settings.max_iterations,
-        tol=1e-4,
+        tol=TOLERANCE,
     )
-    model = Pipeline(stages=[*_input_stages(train), poisson]).fit(train)
+    model = Pipeline(stages=[_varying_inputs(train), poisson]).fit(train)
     details = {"family": "poisson", "ridge": settings.ridge, "train_rows": train_rows}
     validated = _save_and_report(model, "demand_baseline", train, validation, out_dir, details)
-    samples.unpersist()
 
     pairs = validated.select(F.col("target_next7").cast("double").alias("sales"), F.col("prediction").alias("forecast"))
     report_dir = f"{out_dir}/reports/demand_baseline"
@@ -304,68 +318,152 @@ def train_demand_baseline(
     return fit_demand_baseline(spark, out_dir, out_dir, config_file)
 
 
-def demand_feature_importance(
+def train_demand_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
 ) -> DataFrame:
-    """Rank the 20 features whose splits gain the most in a gradient-boosted demand model.
+    """Train gradient-boosted trees on the log target, as a challenger to the baseline on the same split.
 
-    The trees learn the log target on the baseline's training rows, and stop growing once the last week no longer
-    improves. The model is saved as ``models/demand_trees``, with the same report as the baseline for comparison.
+    The last week decides how many trees are kept. Saves ``models/demand_trees`` and returns the validation predictions.
     """
     settings = load_settings(config_file).demand
-    out_dir = out_dir or new_run_folder(spark, "demand_feature_importance")
+    out_dir = out_dir or new_run_folder(spark, "train_demand_trees")
     ensure_checkpoint_dir(spark)
     features = forecast_features(spark, data_dir, out_dir, config_file)
 
-    weight = F.coalesce("weight", F.lit(1.0)) if settings.use_sample_weight else F.lit(1.0)
-    samples = (
-        split_by_time(with_model_inputs(features).where(F.col("target_next7") > 0), settings.validation_days)
-        .withColumns({"log_target": F.log1p("target_next7"), "weight": weight, "held_out": F.col("split") != "train"})
-        .persist()
-    )
-    train, validation = samples.where(~F.col("held_out")), samples.where(F.col("held_out"))
+    positive = with_model_inputs(features).where(F.col("target_next7") > 0)
+    samples = split_by_time(positive, settings.validation_days).withColumn("log_target", F.log1p("target_next7"))
+    samples = samples.fillna({"weight": 1.0}) if settings.use_sample_weight else samples.withColumn("weight", F.lit(1.0))
+    samples = samples.checkpoint()
+    train, validation = samples.where(F.col("split") == "train"), samples.where(F.col("split") == "validation")
     if train.isEmpty():
-        samples.unpersist()
-        return spark.createDataFrame([], "feature_rank int, feature string, importance double")
+        return spark.createDataFrame([], VALIDATED_SCORES)
 
+    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
     trees = GBTRegressor(
         labelCol="log_target",
         weightCol="weight",
-        validationIndicatorCol="held_out",
-        validationTol=0.0,
         maxIter=settings.trees,
         maxDepth=settings.tree_depth,
         stepSize=settings.learning_rate,
-        featureSubsetStrategy="0.8",
+        featureSubsetStrategy="onethird",
         seed=settings.seed,
     )
-    model = Pipeline(stages=[*_input_stages(samples), trees]).fit(samples)
-    details = {"trees": model.stages[-1].getNumTrees, "tree_depth": settings.tree_depth}
-    _save_and_report(model, "demand_trees", train, validation, out_dir, details)
-    samples.unpersist()
-    return spark.read.parquet(f"{out_dir}/reports/demand_trees/feature_importance")
+    # MLlib's own early stopping gives up at the first tree that does not help, so the whole curve is read instead.
+    model = Pipeline(stages=[assembler, trees]).fit(train)
+    curve = model.stages[-1].evaluateEachIteration(assembler.transform(validation), "absolute")
+    best_size = int(np.argmin(curve)) + 1
+    if best_size < settings.trees:
+        model = Pipeline(stages=[assembler, trees.setMaxIter(best_size)]).fit(train)
+
+    details = {"trees": best_size, "tree_depth": settings.tree_depth, "learning_rate": settings.learning_rate}
+    return _save_and_report(model, "demand_trees", train, validation, out_dir, details)
+
+
+def demand_feature_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+) -> DataFrame:
+    """Rank the 20 features whose splits gain the most in a random forest that learns the log target.
+
+    The rolling sums are close relatives of each other. A boosted or linear model credits whichever it happens to pick,
+    while a forest, which offers each split only a few features, gives all of them their turn.
+    """
+    settings = load_settings(config_file).demand
+    out_dir = out_dir or new_run_folder(spark, "demand_feature_importance")
+    features = forecast_features(spark, data_dir, out_dir, config_file)
+
+    samples = _weigh_all_samples(features, settings)
+    if samples.isEmpty():
+        return spark.createDataFrame([], IMPORTANCES)
+    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
+    forest = RandomForestRegressor(
+        labelCol="log_target", weightCol="weight", numTrees=60, featureSubsetStrategy="sqrt", seed=settings.seed
+    )
+    model = Pipeline(stages=[assembler, forest]).fit(samples)
+
+    model.write().overwrite().save(f"{out_dir}/models/demand_forest")
+    return rank_features(model, samples)
 
 
 # Tuning
 
 
-def _tweedie_regression(params: Mapping[str, float], settings: DemandSettings) -> GeneralizedLinearRegression:
-    return GeneralizedLinearRegression(
+def _weigh_all_samples(features: DataFrame, settings: DemandSettings) -> DataFrame:
+    """Every feature row with a positive target, with its inputs, log target and weight, for fits without a hold-out."""
+    ensure_checkpoint_dir(features.sparkSession)
+    weight = F.greatest("sales_sum_7d", F.lit(TUNED_MIN_WEIGHT)) if settings.use_sample_weight else F.lit(1.0)
+    samples = with_model_inputs(features).where(F.col("target_next7") > 0)
+    return samples.withColumns({"log_target": F.log1p("target_next7"), "weight": weight}).checkpoint()
+
+
+def fit_tweedie(samples: DataFrame, params: Mapping[str, float], max_iterations: int) -> PipelineModel:
+    """Fit a Tweedie regression with a log link to the samples' ``log_target``."""
+    tweedie = GeneralizedLinearRegression(
         family="tweedie",
         linkPower=0.0,
+        variancePower=params["variance_power"],
+        regParam=params["ridge"],
         labelCol="log_target",
         weightCol="weight",
-        maxIter=settings.max_iterations,
-        tol=1e-3,
-        **params,
+        maxIter=max_iterations,
+        tol=TOLERANCE,
     )
+    return Pipeline(stages=[_varying_inputs(samples), tweedie]).fit(samples)
 
 
-def _fit_on_all_samples(samples: DataFrame, params: Mapping[str, float], settings: DemandSettings) -> PipelineModel:
-    """Fit the Tweedie model to the log target of every sample, without holding any out."""
-    weight = F.greatest("sales_sum_7d", F.lit(TUNED_MIN_WEIGHT)) if settings.use_sample_weight else F.lit(1.0)
-    train = samples.withColumns({"log_target": F.log1p("target_next7"), "weight": weight})
-    return Pipeline(stages=[*_input_stages(train), _tweedie_regression(params, settings)]).fit(train)
+def cross_validate_tweedie(blocks: DataFrame, trials: Sequence[Mapping[str, float]], max_iterations: int) -> np.ndarray:
+    """Fit the model of ``fit_tweedie`` for every fold and trial, and return the summed absolute validation errors.
+
+    Such a model is fitted by solving a weighted least-squares problem over and over. Fitted one by one, 125 models
+    would read the samples about a thousand times. Here each pass sums the normal equations of all models at once, so
+    the whole search takes about ten. The sums have a fixed size, that of the number of inputs squared.
+    """
+    inputs = [*_input_columns(blocks), *BENDS]
+    terms = len(inputs) + 1
+    powers = [trial["variance_power"] for trial in trials]
+    # The intercept is the last term, and the only one without a penalty.
+    penalties = np.array([np.diag([trial["ridge"]] * len(inputs) + [0.0]) for trial in trials])
+    # To a linear model, three copies of a row are the same as one row with three times the weight.
+    rows = blocks.select("block", "log_target", (F.col("weight") * F.col("copies")).alias("weight"), *inputs).persist()
+
+    def sum_equations(batches: Iterator[pd.DataFrame], coefficients: np.ndarray | None) -> Iterator[pd.DataFrame]:
+        equations, errors = np.zeros((FOLDS, len(powers), terms, terms + 1)), np.zeros((FOLDS, len(powers)))
+        for batch in batches:
+            design = np.column_stack([batch[inputs], np.ones(len(batch))])
+            block, target, weight = (batch[name].to_numpy() for name in ("block", "log_target", "weight"))
+            for fold in range(FOLDS):
+                train, validation = block <= fold, block == fold + 1
+                x, y = design[train], target[train]
+                for trial, power in enumerate(powers):
+                    log_mean = np.log(y) if coefficients is None else x @ coefficients[fold, trial]
+                    mean = np.exp(log_mean)
+                    weighted = x.T * (weight[train] * mean ** (2 - power))
+                    equations[fold, trial, :, :-1] += weighted @ x
+                    equations[fold, trial, :, -1] += weighted @ (log_mean + y / mean - 1)
+                if coefficients is not None:
+                    with np.errstate(over="ignore"):
+                        sold = np.expm1(np.exp(coefficients[fold] @ design[validation].T)).clip(max=MAX_PREDICTION)
+                    errors[fold] += np.abs(sold - np.expm1(target[validation])).sum(axis=1)
+        yield pd.DataFrame(
+            {"model": range(errors.size), "equations": list(equations.reshape(errors.size, -1)), "error": errors.ravel()}
+        )
+
+    coefficients = None
+    for _ in range(max_iterations + 1):
+        models = (
+            rows.mapInPandas(partial(sum_equations, coefficients=coefficients), "model bigint, equations array<double>, error double")
+            .groupBy("model")
+            .agg(Summarizer.sum(array_to_vector("equations")).alias("equations"), F.sum("error").alias("error"))
+            .collect()
+        )
+        models.sort(key=lambda row: row.model)
+        equations = np.reshape([row.equations.toArray() for row in models], (FOLDS, len(trials), terms, terms + 1))
+        total_weight = equations[..., -1:, -2:-1]
+        improved = np.linalg.solve(equations[..., :-1] + total_weight * penalties, equations[..., -1:])[..., 0]
+        if coefficients is not None and np.abs(improved - coefficients).max() < TOLERANCE:
+            break
+        coefficients = improved
+    rows.unpersist()
+    return np.reshape([row.error for row in models], (FOLDS, len(trials)))
 
 
 def search_demand_model(
@@ -377,72 +475,49 @@ def search_demand_model(
     model refitted with them on all samples to ``models/demand_tuned``.
     """
     settings = load_settings(config_file).demand
-    features = spark.read.parquet(f"{features_dir}/forecast_features")
+    samples = _weigh_all_samples(spark.read.parquet(f"{features_dir}/forecast_features"), settings)
 
-    samples = with_model_inputs(features).where(F.col("target_next7") > 0).persist()
     blocks = assign_time_blocks(samples)
-    if blocks.isEmpty():
-        samples.unpersist()
+    block_sizes = sorted(
+        blocks.groupBy("block")
+        .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"), F.sum("target_next7").alias("sold"))
+        .collect()
+    )
+    if not block_sizes:
         return spark.createDataFrame([], TRIALS)
 
     draw = random.Random(settings.seed)
     trials = [
-        {"variancePower": round(draw.uniform(1.1, 1.9), 6), "regParam": round(10 ** draw.uniform(-4, 0), 8)}
+        {"variance_power": round(draw.uniform(1.1, 1.9), 6), "ridge": round(10 ** draw.uniform(-3, 0), 8)}
         for _ in range(settings.trials)
     ]
-
-    results = []
-    for fold in range(1, FOLDS + 1):
-        # To a linear model, three copies of a row are the same as one with three times the weight.
-        weight = F.col("copies") * (F.col("weight") if settings.use_sample_weight else 1.0)
-        inputs = Pipeline(stages=_input_stages(blocks)).fit(blocks.where(F.col("block") < fold))
-        rows = (
-            inputs.transform(blocks.where(F.col("block") <= fold))
-            .select("block", "copies", "target_next7", "log_target", "features", weight.alias("weight"))
-            .persist()
-        )
-        train, validation = rows.where(F.col("block") < fold), rows.where(F.col("block") == fold)
-        train_rows = train.agg(F.sum("copies")).first()[0]
-
-        with ThreadPoolExecutor(settings.parallel_fits) as pool:
-            fits = [
-                pool.submit(inheritable_thread_target(spark)(_tweedie_regression(params, settings).fit), train)
-                for params in trials
-            ]
-
-        # One pass over the validation rows judges all of the fold's models.
-        errors = []
-        for trial, fit in enumerate(fits):
-            validation = fit.result().setPredictionCol(f"output_{trial}").transform(validation)
-            error = F.abs(_items_sold(F.col(f"output_{trial}"), "log_target") - F.col("target_next7"))
-            errors.append(F.sum(error) / F.sum("target_next7"))
-        valid_rows, *wmapes = validation.agg(F.count("*"), *errors).first()
-        rows.unpersist()
-        results += [
-            {
-                "trial": trial,
-                "fold": fold,
-                "variance_power": params["variancePower"],
-                "params": json.dumps(params),
-                "train_rows": train_rows,
-                "valid_rows": valid_rows,
-                "wmape": wmapes[trial],
-            }
-            for trial, params in enumerate(trials)
-        ]
-
-    cv_wmapes = np.array([result["wmape"] for result in results]).reshape(FOLDS, len(trials)).mean(axis=0)
+    errors = cross_validate_tweedie(blocks, trials, settings.max_iterations)
+    wmapes = errors / [[block.sold] for block in block_sizes[1:]]
+    cv_wmapes = wmapes.mean(axis=0)
     best = int(cv_wmapes.argmin())
-    for result in results:
-        result.update(cv_wmape=cv_wmapes[result["trial"]], is_best=result["trial"] == best)
+
+    results = [
+        {
+            "trial": trial,
+            "fold": fold,
+            "variance_power": params["variance_power"],
+            "params": json.dumps(params),
+            "train_rows": sum(block.copies for block in block_sizes[:fold]),
+            "valid_rows": block_sizes[fold].rows,
+            "wmape": wmapes[fold - 1, trial],
+            "cv_wmape": cv_wmapes[trial],
+            "is_best": trial == best,
+        }
+        for trial, params in enumerate(trials)
+        for fold in range(1, FOLDS + 1)
+    ]
     study = spark.createDataFrame(pa.Table.from_pylist(results), TRIALS)
     study.write.mode("overwrite").parquet(f"{out_dir}/reports/demand_tuned/trials")
-
     write_text_file(spark, f"{out_dir}/models/demand_tuned.json", json.dumps(trials[best]))
-    model = _fit_on_all_samples(samples, trials[best], settings)
+
+    model = fit_tweedie(samples, trials[best], settings.max_iterations)
     details = {"best_trial": best, "cv_wmape": cv_wmapes[best], **trials[best], "accuracy_measured_on": "training rows"}
     _save_and_report(model, "demand_tuned", samples, samples, out_dir, details)
-    samples.unpersist()
     return study
 
 
@@ -489,13 +564,11 @@ def score_saved_demand_model(
     out_dir = out_dir or new_run_folder(spark, "score_saved_demand_model")
     features = forecast_features(spark, data_dir, out_dir, config_file)
 
-    samples = with_model_inputs(features).where(F.col("target_next7") > 0).persist()
+    samples = _weigh_all_samples(features, settings)
     if samples.isEmpty():
-        samples.unpersist()
         return spark.createDataFrame([], f"{SCORES}, residual double")
     tuned_params = read_text_file(spark, f"{out_dir}/models/demand_tuned.json")
-    model = _fit_on_all_samples(samples, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings)
+    model = fit_tweedie(samples, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings.max_iterations)
     model.write().overwrite().save(f"{out_dir}/models/demand_current")
-    samples.unpersist()
 
     return score_demand_model(spark, out_dir, out_dir, f"{out_dir}/models/demand_current")

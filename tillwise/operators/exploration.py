@@ -372,8 +372,7 @@ def item_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = number_rows(item_counts, [F.desc("event_count"), "itemid"], "item_rank")
 
     covered = F.col("events_before") + (F.col("item_rank") - F.col("items_before")) * F.col("event_count")
-    # A trillion events make at most 1.4 million tiers.
-    return ranked.join(F.broadcast(_popularity_tiers(ranked)), "event_count").select(
+    return ranked.join(_popularity_tiers(ranked), "event_count").select(
         "itemid", "event_count", "item_rank", (covered / F.col("all_events")).alias("cumulative_share")
     )
 

@@ -193,7 +193,13 @@ def item_conversion_and_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     panel = item_day_counts(events).join(categories, "itemid", "left")
     # Rebalancing puts a plain shuffle under the join, so adaptive execution can split a large category's busy day.
-    category_days = panel.groupBy("categoryid", "date").agg(F.sum("sales").alias("category_sales")).hint("rebalance")
+    category_days = (
+        item_day_counts(events.where(F.col("event") == "transaction"))
+        .join(categories, "itemid")
+        .groupBy("categoryid", "date")
+        .agg(F.sum("sales").alias("category_sales"))
+        .hint("rebalance")
+    )
     return panel.join(category_days, ["categoryid", "date"], "left").select(
         "itemid",
         "date",

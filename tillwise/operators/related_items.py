@@ -102,7 +102,7 @@ def visitor_last_item_recs(spark: SparkSession, data_dir: str, visitor: int | No
     sequences = visitor_sequences(events)
 
     # Rebalancing puts a plain shuffle under the join, so adaptive execution can split a best-seller's visitors.
-    related = recommend_related(sequences).withColumnRenamed("itemid", "last_item").hint("rebalance")
+    related = recommend_related(sequences).hint("rebalance", "itemid", "rec_rank").withColumnRenamed("itemid", "last_item")
     recs = sequences.withColumn("last_item", F.element_at("item_seq", -1)).join(related, "last_item")
 
     columns = ["visitorid", "last_item", "rec_rank", "rec_item", "confidence", "band"]
@@ -207,7 +207,7 @@ def recommender_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     cases = histories.groupBy(F.element_at("item_seq", -1).alias("itemid"), "label").count()
 
     lists = {
-        "popularity": most_frequent_items(histories, LIST_LENGTH).select(
+        "popularity": most_frequent_items(histories.select(F.explode("item_seq").alias("itemid")), LIST_LENGTH).select(
             F.col("itemid").alias("label"), F.col("item_rank").alias("hit_rank")
         ),
         "transition": most_frequent_successors(histories, LIST_LENGTH).select(

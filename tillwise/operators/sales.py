@@ -153,8 +153,8 @@ def ledger_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rank_categories(bookings: DataFrame) -> DataFrame:
-    """Total the bookings of each category and rank the categories by revenue, ties to the smaller id."""
+def rank_categories(bookings: DataFrame, selection: DataFrame | None = None) -> DataFrame:
+    """Total the bookings of each category, or of those in ``selection``, and rank them by revenue and then by id."""
     totals = (
         bookings.where(F.col("categoryid").isNotNull())
         .groupBy("categoryid")
@@ -166,6 +166,9 @@ def rank_categories(bookings: DataFrame) -> DataFrame:
             F.count_distinct("itemid").alias("active_items"),
         )
     )
+    # Selecting after the aggregation means that a large category is a single row in the join.
+    if selection is not None:
+        totals = totals.join(selection, "categoryid", "left_semi")
     return number_rows(totals, [F.round("total_sales", 2).desc(), "categoryid"], "sales_rank")
 
 
@@ -182,12 +185,11 @@ def filtered_category_ranking(
     """
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
     bookings = select_bookings(ledger, ["sales"], start, end, categories or ())
-    if categories is None:
-        tree = spark.read.schema(RAW_CATEGORIES).parquet(f"{data_dir}/raw_categories.parquet")
-        listed = tree.where(F.col("categoryid").isNotNull())
-        if not listed.isEmpty():
-            bookings = bookings.join(listed, "categoryid", "left_semi")
-    return rank_categories(bookings)
+    if categories is not None:
+        return rank_categories(bookings)
+    tree = spark.read.schema(RAW_CATEGORIES).parquet(f"{data_dir}/raw_categories.parquet")
+    listed = tree.where(F.col("categoryid").isNotNull())
+    return rank_categories(bookings, None if listed.isEmpty() else listed)
 
 
 def best_sellers_by_category(bookings: DataFrame, count: int = 5) -> DataFrame:

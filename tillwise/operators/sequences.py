@@ -134,9 +134,9 @@ def reco_sequences(
     return build_reco_sequences(spark, out_dir, out_dir, config_file)
 
 
-def summarize_sequences(sequences: DataFrame) -> DataFrame:
-    """Count the sequences of each length; the window for the totals sees one row per length."""
-    lengths = sequences.groupBy(F.size("item_seq").alias("seq_length")).agg(F.count("*").alias("sequences"))
+def summarize_lengths(sequences: DataFrame) -> DataFrame:
+    """Count the sequences of each ``seq_length``; the window for the totals sees one row per length."""
+    lengths = sequences.groupBy("seq_length").agg(F.count("*").alias("sequences"))
     all_lengths = Window.partitionBy()
     return lengths.withColumns(
         {
@@ -149,15 +149,15 @@ def summarize_sequences(sequences: DataFrame) -> DataFrame:
 def sequence_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation overview: how many sequences there are, their mean length and how lengths are spread."""
     events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
-    return summarize_sequences(visitor_sequences(events))
+    length = F.least(F.count("*"), F.lit(MAX_LENGTH)).cast("int")
+    return summarize_lengths(events.groupBy("visitorid").agg(length.alias("seq_length")))
 
 
-def most_frequent_items(sequences: DataFrame, count: int) -> DataFrame:
+def most_frequent_items(positions: DataFrame, count: int) -> DataFrame:
     """Rank the items that fill the most positions in the sequences; the window sees only ``count`` rows."""
     order = [F.desc("occurrences"), F.asc("itemid")]
     return (
-        sequences.select(F.explode("item_seq").alias("itemid"))
-        .groupBy("itemid")
+        positions.groupBy("itemid")
         .agg(F.count("*").alias("occurrences"))
         .orderBy(*order)
         .limit(count)
@@ -173,7 +173,7 @@ def most_frequent_items(sequences: DataFrame, count: int) -> DataFrame:
 def trending_items(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The items that occur most often in visitors' recent sequences."""
     events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
-    return most_frequent_items(visitor_sequences(events), count)
+    return most_frequent_items(recent_events(events), count)
 
 
 # Training samples

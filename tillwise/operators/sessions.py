@@ -7,16 +7,27 @@ those slots, of which a visitor has no more than the calendar allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.catalog import latest_attributes
 from tillwise.sources.cleaning import valid_events, valid_properties
-from tillwise.sources.schemas import DAY_MS, EVENT_COLUMNS, MINUTE_MS, RAW_EVENTS, RAW_PROPERTIES
+from tillwise.sources.schemas import EVENT_COLUMNS, MINUTE_MS, RAW_EVENTS, RAW_PROPERTIES
 
 SESSION_GAP_MINUTES = 30
 SESSION_HISTOGRAM_BINS = 30
-COUNTING_SLOT_MS = 30 * MINUTE_MS
+COUNTING_SLOT_MINUTES = 30
+
+
+def _time_slot(minutes: float) -> Column:
+    """Number the slots of the given length since 1970.
+
+    The fallback is never used. It shows Spark that the slot is not null, or else a join on it would add a null check
+    to one side's scan only, and the two sides could no longer share one read and one de-duplication.
+    """
+    if minutes <= 0:
+        raise ValueError(f"The session gap must be positive, not {minutes}.")
+    return F.coalesce(F.floor(F.unix_millis("timestamp") / (minutes * MINUTE_MS)), F.lit(0))
 
 
 # Sessions
@@ -24,8 +35,7 @@ COUNTING_SLOT_MS = 30 * MINUTE_MS
 
 def activity_spans(events: DataFrame, gap_minutes: float) -> DataFrame:
     """Summarize each visitor's events per slot of one session gap. No session can end inside so short a slot."""
-    slot = F.floor(F.unix_millis("timestamp") / (gap_minutes * MINUTE_MS))
-    return events.groupBy("visitorid", slot.alias("slot")).agg(
+    return events.groupBy("visitorid", _time_slot(gap_minutes).alias("slot")).agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.count("*").alias("event_count"),
@@ -40,8 +50,6 @@ def number_sessions(spans: DataFrame, gap_minutes: float) -> DataFrame:
 
     A span opens a session when it begins more than the gap after the end of everything before it.
     """
-    if gap_minutes <= 0:
-        raise ValueError(f"The session gap must be positive, not {gap_minutes}.")
     in_order = Window.partitionBy("visitorid").orderBy("first_seen")
     previous_end = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     idle_ms = F.unix_millis("first_seen") - F.unix_millis(previous_end)
@@ -70,7 +78,7 @@ def sessionize_events(spark: SparkSession, data_dir: str, gap_minutes: float = S
     events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
     numbered_slots = number_sessions(activity_spans(events, gap_minutes), gap_minutes)
     return (
-        events.withColumn("slot", F.floor(F.unix_millis("timestamp") / (gap_minutes * MINUTE_MS)))
+        events.withColumn("slot", _time_slot(gap_minutes))
         .join(numbered_slots, ["visitorid", "slot"])
         .select(*EVENT_COLUMNS, "session_no", "session_start")
     )
@@ -88,8 +96,7 @@ def session_sequences(
 
     # Spark applies a filter on row_number before the shuffle too, so an endless visit arrives already cut short.
     steps = (
-        events.withColumn("millis", F.unix_millis("timestamp"))
-        .withColumn("slot", F.floor(F.col("millis") / (gap_minutes * MINUTE_MS)))
+        events.withColumns({"millis": F.unix_millis("timestamp"), "slot": _time_slot(gap_minutes)})
         .join(numbered_slots, ["visitorid", "slot"])
         .withColumn("recency", F.row_number().over(session.orderBy(F.desc("millis"), F.desc("itemid"))))
         .where(F.col("recency") <= max_length)
@@ -162,8 +169,8 @@ def funnel_of_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def session_funnel(spark: SparkSession, data_dir: str, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
-    """Conversion from view to cart and from cart to purchase, over sessions."""
-    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
+    """Conversion from view to cart and from cart to purchase, over sessions. Repeated rows cannot change it."""
+    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet"))
     return funnel_of_sessions(summarize_sessions(activity_spans(events, gap_minutes), gap_minutes))
 
 
@@ -175,9 +182,9 @@ def bot_filter(spark: SparkSession, data_dir: str, daily_limit: int = 10_000) ->
     events = (
         valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet"))
         .distinct()
-        .withColumn("slot", F.floor(F.unix_millis("timestamp") / COUNTING_SLOT_MS))
+        .withColumn("slot", _time_slot(COUNTING_SLOT_MINUTES))
     )
-    visitor_day = Window.partitionBy("visitorid", F.floor(F.col("slot") * COUNTING_SLOT_MS / DAY_MS))
+    visitor_day = Window.partitionBy("visitorid", F.floor(F.col("slot") * COUNTING_SLOT_MINUTES / (24 * 60)))
     human_slots = (
         events.groupBy("visitorid", "slot")
         .count()
@@ -208,7 +215,7 @@ def eligible_events_filter(
         .hint("rebalance")
     )
     categorized = events.join(categories, "itemid", "inner" if require_category else "left").withColumn(
-        "slot", F.floor(F.unix_millis("timestamp") / COUNTING_SLOT_MS)
+        "slot", _time_slot(COUNTING_SLOT_MINUTES)
     )
     active_slots = (
         categorized.groupBy("visitorid", "slot")

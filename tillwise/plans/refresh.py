@@ -22,7 +22,7 @@ from tillwise.operators.sequences import (
     VISITOR_SEQUENCES,
     build_reco_sequences,
     most_frequent_items,
-    summarize_sequences,
+    summarize_lengths,
     visitor_sequences,
 )
 from tillwise.settings import load_settings
@@ -93,7 +93,11 @@ def full_refresh(
             ["forecast_features"],
         ),
         "sequences": (build_sequences, "cleaning", ["item_index", "reco_sequences", "visitor_sequences"]),
-        "demand_model": (lambda: fit_demand_baseline(spark, out_dir, out_dir, config_file), "features", []),
+        "demand_model": (
+            lambda: fit_demand_baseline(spark, out_dir, out_dir, config_file),
+            "features",
+            ["models/demand_baseline/metadata"],
+        ),
         "next_item_model": (
             lambda: fit_next_item_model(spark, out_dir, out_dir, config_file),
             "sequences",
@@ -157,8 +161,8 @@ def dashboard_refresh(
     tabs = {
         "recommend": {
             "cooccurrence_recs": recommend_related(sequences),
-            "sequence_kpis": summarize_sequences(sequences),
-            "trending_items": most_frequent_items(sequences, 10),
+            "sequence_kpis": summarize_lengths(sequences.select(F.size("item_seq").alias("seq_length"))),
+            "trending_items": most_frequent_items(sequences.select(F.explode("item_seq").alias("itemid")), 10),
         },
         "business": {
             "business_insights": sales.summarize_business(bookings),

@@ -35,7 +35,6 @@ class DemandSettings:
     tree_depth: int = 3
     learning_rate: float = 0.2
     trials: int = 25
-    parallel_fits: int = 8
     seed: int = 42
 
 

@@ -41,20 +41,23 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     Every comma separates, nothing is trimmed, and an empty field is null. A malformed line has nulls in all five.
     Spark's CSV reader is too lenient for this: it would accept padded numbers, and cut off or fill up fields.
     """
-    field = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(EVENT_COLUMNS)}
-    parsed = {name: text if name == "event" else text.try_cast("bigint") for name, text in field.items()}
-
     status = F.when(F.size("fields") != len(EVENT_COLUMNS), "bad_field_count")
-    for name in ("timestamp", "visitorid", "itemid", "transactionid"):
-        is_integer = field[name].rlike(r"\A-?[0-9]+\z") & parsed[name].isNotNull()
-        status = status.when(field[name].isNotNull() & ~is_integer, "bad_number")
-
+    values = []
+    for position, name in enumerate(EVENT_COLUMNS):
+        text = F.when(F.get("fields", position) != "", F.get("fields", position))
+        if name == "event":
+            values.append(text.alias(name))
+        else:
+            number = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+            status = status.when(text.isNotNull() & number.isNull(), "bad_number")
+            values.append(number.alias(name))
+
+    # Going through `inline` parses a line once. Otherwise Spark would copy the parsing into every later filter.
     return (
         lines.where(~F.col("line").isin("", HEADER))
         .withColumn("fields", F.split("line", ","))
-        .withColumn("status", status.otherwise("ok"))
-        .withColumns({name: F.when(F.col("status") == "ok", value) for name, value in parsed.items()})
-        .drop("fields")
+        .select(*lines.columns, F.inline(F.array(F.struct(status.otherwise("ok").alias("status"), *values))))
+        .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in EVENT_COLUMNS})
     )
 
 

@@ -92,22 +92,33 @@ def write_report(
     write_text_file(spark, file, "\n".join(lines) + "\n")
 
 
-def append_missing(rows: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
-    """Add to a table partitioned by ``date`` those of the rows whose key it does not hold yet.
+def read_same_dates(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Read from a table partitioned by ``date`` just the dates that the rows have, without listing its other files.
 
-    The rows must be distinct in their key, and the key must determine the date. Only the rows' own dates are read
-    back and no stored file is touched. If a write stops half-way, repeating the call adds exactly the rest.
+    The table has the rows' schema. One that does not exist yet counts as empty.
     """
     spark = rows.sparkSession
-    if matching_paths(spark, table_dir):
+    partitions = matching_paths(spark, f"{table_dir}/date=*")
+    if partitions:
         # At most one value per calendar day.
-        dates = {f"date={row.date}" for row in rows.select("date").distinct().collect()}
-        partitions = [path for path in matching_paths(spark, f"{table_dir}/date=*") if path.split("/")[-1] in dates]
-        if partitions:
-            stored = spark.read.schema(rows.select(*keys).schema).parquet(*partitions)
-            rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+        wanted = {f"date={row.date}" for row in rows.select("date").distinct().collect()}
+        partitions = [path for path in partitions if path.rsplit("/", 1)[1] in wanted]
+    if not partitions:
+        # The limit tells the optimizer that there are no rows, so a join against them costs nothing.
+        return spark.createDataFrame([], rows.schema).limit(0)
+    return spark.read.schema(rows.schema).option("basePath", table_dir).parquet(*partitions)
+
+
+def append_missing(rows: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
+    """Add to a table partitioned by ``date`` those of the rows whose key it does not hold yet.
+
+    The rows must be distinct in their key, and the key must determine the date. No stored file is touched, and if
+    the write stops half-way, repeating the call adds exactly the rest.
+    """
+    stored = read_same_dates(rows, table_dir)
+    missing = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
     # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
-    rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table_dir)
+    missing.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table_dir)
 
 
 @dataclass(frozen=True)

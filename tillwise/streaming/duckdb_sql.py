@@ -24,6 +24,13 @@ FROM ({CLEAN_EVENTS})
 LEFT JOIN (SELECT itemid, list(rec_item ORDER BY rec_rank) AS recs FROM ({COOCCURRENCE_RECS}) GROUP BY ALL) USING (itemid)
 """
 
+# A stream's watermark starts at the epoch, so an event of that very millisecond is already late.
+SETTLED_HOURS = f"""
+WITH events AS (FROM ({CLEAN_EVENTS}) WHERE epoch_ms(timestamp) > 0)
+SELECT date_trunc('hour', timestamp) AS hour_start, event, count(*) AS event_count
+FROM events WHERE date_trunc('hour', timestamp) + INTERVAL 25 HOUR <= (SELECT max(timestamp) FROM events) GROUP BY ALL
+"""
+
 LATE_ROWS_BY_DATE = f"""
 SELECT timestamp::DATE AS date, count(*) - count(*) FILTER (late) AS on_time_rows, count(*) FILTER (late) AS late_rows
 FROM (

@@ -4,7 +4,7 @@ Each job reads the files ``raw_events*.parquet`` (or ``event_lines*.parquet``) o
 off whatever has arrived since its last run with the same output folder, and returns its table. Schedule it as often as
 the table should be refreshed. ``files_per_batch`` splits a large backlog into several micro-batches.
 
-No event is too late for these tables, and a copy may come weeks after its original. A watermark would drop such
+No event is too late for most of these tables, and a copy may come weeks after its original. A watermark would drop such
 events, and Spark's state store without one would have to hold every event for ever. So the memory lives in Parquet
 instead: events in a table partitioned by date, of which a batch reads only its own dates, and results in tables that
 take a batch's changed rows as one version. A replayed batch finds the same memory as its first attempt did and
@@ -23,7 +23,7 @@ from tillwise.operators.sessions import SESSION_GAP_MINUTES, activity_spans, sum
 from tillwise.sources.cleaning import utc_date, valid_events
 from tillwise.sources.deliveries import parse_event_lines
 from tillwise.sources.schemas import CLEAN_EVENTS, EVENT_COLUMNS, EVENT_LINES, HOUR_MS, MINUTE_MS, RAW_EVENTS
-from tillwise.sources.storage import KeyedTable, append_missing, matching_paths, new_run_folder
+from tillwise.sources.storage import KeyedTable, append_missing, matching_paths, new_run_folder, read_same_dates
 
 WHOLE_BACKLOG = 2**31 - 1
 
@@ -40,6 +40,9 @@ HISTORIES = (
 DELIVERY_COUNTS = "delivered_on date, date date, on_time_rows bigint, late_rows bigint, newest timestamp"
 
 
+# Tables for which no event is too late
+
+
 def _first_arrivals(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     """Record the batch's events in ``seen_dir`` and return those that no earlier batch brought.
 
@@ -47,13 +50,7 @@ def _first_arrivals(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame
     """
     events = batch.distinct().withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "date": utc_date("timestamp")})
     append_missing(events, seen_dir, EVENT_COLUMNS)
-    first_date, last_date = batch.agg(utc_date(F.min("timestamp")), utc_date(F.max("timestamp"))).first()
-    return (
-        batch.sparkSession.read.schema(events.schema)
-        .parquet(seen_dir)
-        .where(F.col("date").between(first_date, last_date) & (F.col("batch_id") == batch_id))
-        .select(*EVENT_COLUMNS)
-    )
+    return read_same_dates(events, seen_dir).where(F.col("batch_id") == batch_id).select(*EVENT_COLUMNS)
 
 
 def stream_clean_events(
@@ -284,6 +281,45 @@ def stream_live_recs(
     return spark.read.schema(schema).parquet(table_dir).select(*key, "recs")
 
 
+# Tables with a lateness limit
+
+
+def stream_settled_hours(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = WHOLE_BACKLOG,
+    lateness_hours: int = 24,
+) -> DataFrame:
+    """Append to ``settled_hours`` the event counts of each hour once it is over and the lateness limit has passed.
+
+    This is the cheap counterpart of ``stream_event_volume``, for readers who need figures that never change again.
+    The watermark bounds Spark's state to the last day's events, and an event that comes later is not counted.
+    """
+    out_dir = out_dir or new_run_folder(spark, "stream_settled_hours")
+    raw = spark.readStream.schema(RAW_EVENTS).load(
+        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    )
+
+    hours = (
+        valid_events(raw)
+        .withWatermark("timestamp", f"{lateness_hours} hours")
+        .dropDuplicates(EVENT_COLUMNS)
+        .groupBy(F.window("timestamp", "1 hour"), "event")
+        .agg(F.count("*").alias("event_count"))
+        .select(F.col("window.start").alias("hour_start"), "event", "event_count")
+    )
+
+    (
+        hours.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out_dir}/progress/settled_hours")
+        .trigger(availableNow=True)
+        .start(f"{out_dir}/settled_hours")
+        .awaitTermination()
+    )
+    return spark.read.schema(hours.schema).parquet(f"{out_dir}/settled_hours")
+
+
 def stream_late_cutoff(
     spark: SparkSession,
     data_dir: str,
