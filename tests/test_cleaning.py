@@ -9,13 +9,12 @@ from tillwise.sources import cleaning, duckdb_sql
 
 
 def test_property_values_become_their_first_number(spark, tmp_path):
-    numbers = {"n12.500": 12.5, "-8 x 2": -8, "6.": 6, "4,90": 4, "7e2": 7, "48-99": 48, "a-.5": 5, "n/a": None, "": None}
-    rows = [(millis(), item, "price", text) for item, text in enumerate(numbers)]
+    numbers = {"n12.500": 12.5, "-8 x 2": -8, "6.": 6, "4,90": 4, "7e2": 7, "48-99": 48, "a-.5": 5}
+    rows = [(millis(), item, "price", text) for item, text in enumerate([*numbers, "n/a", ""])]
 
     cleaned = cleaning.clean_properties(spark, write_inputs(tmp_path, raw_properties=rows))
 
-    expected = {item: number for item, number in enumerate(numbers.values()) if number is not None}
-    assert {row.itemid: row.value for row in cleaned.collect()} == expected
+    assert {row.itemid: row.value for row in cleaned.collect()} == dict(enumerate(numbers.values()))
 
 
 def test_both_ends_of_the_time_range_are_usable(spark, tmp_path):

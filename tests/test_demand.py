@@ -111,7 +111,8 @@ def test_the_search_reports_every_fold_and_hands_its_winner_to_later_runs(spark,
         SELECT fold, count(*) FILTER (role = 'train') AS train_rows, count(*) FILTER (role <> 'train') AS valid_rows
         FROM ({duckdb_sql.DEMAND_TIME_FOLDS}) GROUP BY fold
     """
-    assert_same_rows(study.select("fold", "train_rows", "valid_rows").distinct().toArrow(), run_sql(fold_sizes, odd_dir))
+    folds = study.select("fold", "train_rows", "valid_rows").distinct()
+    assert_same_rows(folds.toArrow(), run_sql(fold_sizes, odd_dir))
     rows = study.toPandas()
     assert (len(rows), rows.params.nunique()) == (20, 4)
     assert rows.variance_power.between(1.1, 1.9).all()

@@ -18,8 +18,13 @@ VARIANTS = {
         duckdb_sql.ELIGIBLE_EVENTS,
         {">= 5": ">= 3", "events JOIN": "events LEFT JOIN", "WHERE categoryid IS NOT NULL": "", "DISTINCT": ""},
     ),
-    "salted item-days": (catalog.events_asof_attributes, {"events_per_shard": 2}, duckdb_sql.EVENTS_ASOF_ATTRIBUTES, {}),
-    "one per category": (related_items.diversified_recs, {"per_category": 1}, duckdb_sql.DIVERSIFIED_RECS, {"<= 2": "<= 1"}),
+    "salted days": (catalog.events_asof_attributes, {"events_per_shard": 2}, duckdb_sql.EVENTS_ASOF_ATTRIBUTES, {}),
+    "one per category": (
+        related_items.diversified_recs,
+        {"per_category": 1},
+        duckdb_sql.DIVERSIFIED_RECS,
+        {"<= 2": "<= 1"},
+    ),
 }
 
 

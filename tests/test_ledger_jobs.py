@@ -60,8 +60,10 @@ def test_a_single_item_or_category_can_be_looked_up(spark, odd_dir):
     item = sales.item_deep_dive(spark, odd_dir, item=11)
     category = sales.category_deep_dive(spark, odd_dir, category=4)
 
-    assert_same_rows(item.toArrow(), run_sql(f"FROM ({duckdb_sql.ITEM_DEEP_DIVE}) WHERE itemid = 11", odd_dir))
-    assert_same_rows(category.toArrow(), run_sql(f"FROM ({duckdb_sql.CATEGORY_DEEP_DIVE}) WHERE categoryid = 4", odd_dir))
+    expected_item = run_sql(f"FROM ({duckdb_sql.ITEM_DEEP_DIVE}) WHERE itemid = 11", odd_dir)
+    expected_category = run_sql(f"FROM ({duckdb_sql.CATEGORY_DEEP_DIVE}) WHERE categoryid = 4", odd_dir)
+    assert_same_rows(item.toArrow(), expected_item)
+    assert_same_rows(category.toArrow(), expected_category)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
@@ -98,7 +100,8 @@ def test_a_small_ledger_is_sampled_whole(spark, odd_dir):
 
 
 def test_the_sample_is_fair_to_copies_and_ignores_row_order(spark, tmp_path):
-    rows = [(item, day(item % 90), 1, float(item % 700), 1.0) for item in range(6000)] + [(-1, day(0), 1, 5.0, 5.0)] * 3000
+    rows = [(item, day(item % 90), 1, float(item % 700), 1.0) for item in range(6000)]
+    rows += [(-1, day(0), 1, 5.0, 5.0)] * 3000
 
     sample = forecast_quality.forecast_scatter_sample(spark, write_inputs(tmp_path / "a", daily_ledger=rows)).collect()
     again = forecast_quality.forecast_scatter_sample(spark, write_inputs(tmp_path / "b", daily_ledger=rows[::-1]))

@@ -50,7 +50,7 @@ def executed_plan(rows, capsys) -> str:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_joins_on_a_hot_key_are_split_when_nothing_can_be_broadcast(spark, spark_conf, lopsided_dir, capsys, job, hot_keys):
+def test_joins_on_a_hot_key_are_split_without_a_broadcast(spark, spark_conf, lopsided_dir, capsys, job, hot_keys):
     spark_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,14 +68,21 @@ def test_joins_on_a_hot_key_are_split_when_nothing_can_be_broadcast(spark, spark
 
 @pytest.mark.parametrize(
     "job",
-    [sequences.trending_items, sessions.session_sequences, related_items.transition_recs, sales.top_products_by_category],
+    [
+        sequences.next_item_prefix_pairs,
+        sessions.session_sequences,
+        related_items.cooccurrence_recs,
+        related_items.diversified_recs,
+        related_items.transition_recs,
+        sales.top_products_by_category,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_lists_are_cut_before_the_shuffle(spark, small_dir, capsys, job):
     job(spark, small_dir).explain()
     plan = capsys.readouterr().out
 
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == len(re.findall(r"WindowGroupLimit .* Final", plan)) > 0
+    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == plan.count("Window [row_number()") > 0
 
 
 def test_the_as_of_lookup_compares_no_pairs_and_reads_only_two_properties(spark, spark_conf, small_dir, capsys):

@@ -130,12 +130,13 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
 
+    joined_path = F.concat("upper.path", "lower.path")
     unfinished_before = None
     while (unfinished := paths.where(F.col("above").isNotNull()).count()) not in (0, unfinished_before):
         extended = (
             paths.alias("lower")
             .join(paths.alias("upper"), F.col("lower.above") == F.col("upper.categoryid"))
-            .select("lower.categoryid", "upper.above", F.concat("upper.path", "lower.path").alias("path"), "upper.status")
+            .select("lower.categoryid", "upper.above", joined_path.alias("path"), "upper.status")
         )
         paths = paths.where(F.col("above").isNull()).unionByName(extended).checkpoint()
         unfinished_before = unfinished

@@ -28,7 +28,7 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.features import COUNTS, HORIZON_DAYS, forecast_features, item_day_counts
@@ -54,7 +54,7 @@ from tillwise.sources.storage import (
 
 NOT_INPUTS = ["itemid", "date", *COUNTS, "target_next7"]
 
-# Inputs that go round in a year, with their periods.
+# Inputs that start again every year, with their periods.
 YEARLY_INPUTS = {"weekofyear": 53, "month": 12, "day_of_year": 366}
 
 # The linear models' response to recent sales may change its slope at each of these logarithms.
@@ -80,6 +80,9 @@ TOLERANCE = 1e-4
 # Keeps a prediction finite when a model is asked about inputs far outside anything it has seen.
 MAX_PREDICTION = 1e12
 
+# The names under which the forecast diagnostics expect a model's target and prediction.
+AS_FORECAST_PAIRS = {"target_next7": "sales", "prediction": "forecast"}
+
 SCORES = "itemid bigint, date date, target_next7 bigint, prediction double"
 VALIDATED_SCORES = f"{SCORES}, mae double, wmape double, passed boolean"
 IMPORTANCES = "feature_rank int, feature string, importance double"
@@ -133,6 +136,7 @@ def assign_time_blocks(samples: DataFrame) -> DataFrame:
     # One row per calendar day at most: small enough for a single window and for the broadcast.
     newest_first = Window.orderBy(F.desc("date"))
     all_dates = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks_after = F.floor(F.col("later_dates") / F.col("block_size"))
     blocks = (
         samples.select("date")
         .distinct()
@@ -143,7 +147,7 @@ def assign_time_blocks(samples: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("block_size") > 0)
-        .select("date", F.greatest(FOLDS - F.floor(F.col("later_dates") / F.col("block_size")), F.lit(0)).alias("block"))
+        .select("date", F.greatest(FOLDS - blocks_after, F.lit(0)).alias("block"))
     )
     copies = F.when(F.col("target_next7") <= LOW_SELLER_TARGET, LOW_SELLER_COPIES).otherwise(1)
     return samples.join(F.broadcast(blocks), "date").withColumn("copies", copies)
@@ -187,7 +191,8 @@ def with_model_inputs(features: DataFrame) -> DataFrame:
         if name in YEARLY_INPUTS:
             inputs[f"input_{name}"] = F.cos(value * (2 * math.pi / YEARLY_INPUTS[name]))
         else:
-            inputs[f"input_{name}"] = F.when(F.abs(value) < math.inf, F.signum(value) * F.log1p(F.abs(value))).otherwise(0.0)
+            size = F.abs(value)
+            inputs[f"input_{name}"] = F.when(size < math.inf, F.signum(value) * F.log1p(size)).otherwise(0.0)
     bends = {name: F.greatest(F.log1p("sales_sum_7d") - knot, F.lit(0.0)) for name, knot in BENDS.items()}
     return features.withColumns(inputs | bends)
 
@@ -236,18 +241,18 @@ def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
 
 
 def _save_and_report(
-    model: PipelineModel, name: str, train: DataFrame, judged: DataFrame, out_dir: str, details: Mapping[str, object]
+    model: PipelineModel, name: str, train: DataFrame, test: DataFrame, out_dir: str, details: Mapping[str, object]
 ) -> DataFrame:
-    """Save a model, judge it on the given rows, and write its report, error histogram and most important features.
+    """Save a model, test it on the given rows, and write its report, error histogram and most important features.
 
-    Returns the judged rows' predictions, each beside the overall errors and the gate's verdict.
+    Returns the test rows' predictions, each beside the overall errors and the gate's verdict.
     """
     spark = train.sparkSession
     model.write().overwrite().save(f"{out_dir}/models/{name}")
 
-    predict_demand(model, judged).write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/predictions")
+    predict_demand(model, test).write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/predictions")
     predictions = spark.read.schema(SCORES).parquet(f"{out_dir}/reports/{name}/predictions")
-    pairs = predictions.select(F.col("target_next7").cast("double").alias("sales"), F.col("prediction").alias("forecast"))
+    pairs = predictions.withColumnsRenamed(AS_FORECAST_PAIRS)
     histograms_of_errors(pairs).write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/error_histogram")
     leading_features = rank_features(model, train)
     leading_features.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/feature_importance")
@@ -301,7 +306,7 @@ def fit_demand_baseline(
     details = {"family": "poisson", "ridge": settings.ridge, "train_rows": train_rows}
     validated = _save_and_report(model, "demand_baseline", train, validation, out_dir, details)
 
-    pairs = validated.select(F.col("target_next7").cast("double").alias("sales"), F.col("prediction").alias("forecast"))
+    pairs = validated.withColumnsRenamed(AS_FORECAST_PAIRS)
     report_dir = f"{out_dir}/reports/demand_baseline"
     size_class_confusion(pairs).write.mode("overwrite").parquet(f"{report_dir}/quantile_confusion")
     normal_quantile_points(pairs).write.mode("overwrite").parquet(f"{report_dir}/residual_qq_points")
@@ -332,9 +337,11 @@ def train_demand_trees(
 
     positive = with_model_inputs(features).where(F.col("target_next7") > 0)
     samples = split_by_time(positive, settings.validation_days).withColumn("log_target", F.log1p("target_next7"))
-    samples = samples.fillna({"weight": 1.0}) if settings.use_sample_weight else samples.withColumn("weight", F.lit(1.0))
     samples = samples.checkpoint()
-    train, validation = samples.where(F.col("split") == "train"), samples.where(F.col("split") == "validation")
+    train = samples.where(F.col("split") == "train")
+    validation = samples.where(F.col("split") == "validation").withColumn("weight", F.lit(1.0))
+    if not settings.use_sample_weight:
+        train = train.withColumn("weight", F.lit(1.0))
     if train.isEmpty():
         return spark.createDataFrame([], VALIDATED_SCORES)
 
@@ -426,7 +433,9 @@ def cross_validate_tweedie(blocks: DataFrame, trials: Sequence[Mapping[str, floa
     rows = blocks.select("block", "log_target", (F.col("weight") * F.col("copies")).alias("weight"), *inputs).persist()
 
     def sum_equations(batches: Iterator[pd.DataFrame], coefficients: np.ndarray | None) -> Iterator[pd.DataFrame]:
-        equations, errors = np.zeros((FOLDS, len(powers), terms, terms + 1)), np.zeros((FOLDS, len(powers)))
+        # Per model: the weighted cross products of the terms, with the response as one more row and column.
+        products = np.zeros((FOLDS, len(powers), terms + 1, terms + 1))
+        errors = np.zeros((FOLDS, len(powers)))
         for batch in batches:
             design = np.column_stack([batch[inputs], np.ones(len(batch))])
             block, target, weight = (batch[name].to_numpy() for name in ("block", "log_target", "weight"))
@@ -436,29 +445,30 @@ def cross_validate_tweedie(blocks: DataFrame, trials: Sequence[Mapping[str, floa
                 for trial, power in enumerate(powers):
                     log_mean = np.log(y) if coefficients is None else x @ coefficients[fold, trial]
                     mean = np.exp(log_mean)
-                    weighted = x.T * (weight[train] * mean ** (2 - power))
-                    equations[fold, trial, :, :-1] += weighted @ x
-                    equations[fold, trial, :, -1] += weighted @ (log_mean + y / mean - 1)
+                    scaled = np.column_stack([x, log_mean + y / mean - 1])
+                    scaled *= np.sqrt(weight[train] * mean ** (2 - power))[:, None]
+                    products[fold, trial] += scaled.T @ scaled
                 if coefficients is not None:
                     with np.errstate(over="ignore"):
                         sold = np.expm1(np.exp(coefficients[fold] @ design[validation].T)).clip(max=MAX_PREDICTION)
                     errors[fold] += np.abs(sold - np.expm1(target[validation])).sum(axis=1)
-        yield pd.DataFrame(
-            {"model": range(errors.size), "equations": list(equations.reshape(errors.size, -1)), "error": errors.ravel()}
-        )
+        flat_products = list(products.reshape(errors.size, -1))
+        yield pd.DataFrame({"model": range(errors.size), "products": flat_products, "error": errors.ravel()})
 
     coefficients = None
     for _ in range(max_iterations + 1):
+        one_pass = partial(sum_equations, coefficients=coefficients)
         models = (
-            rows.mapInPandas(partial(sum_equations, coefficients=coefficients), "model bigint, equations array<double>, error double")
+            rows.mapInPandas(one_pass, "model bigint, products array<double>, error double")
             .groupBy("model")
-            .agg(Summarizer.sum(array_to_vector("equations")).alias("equations"), F.sum("error").alias("error"))
+            .agg(Summarizer.sum(array_to_vector("products")).alias("products"), F.sum("error").alias("error"))
             .collect()
         )
         models.sort(key=lambda row: row.model)
-        equations = np.reshape([row.equations.toArray() for row in models], (FOLDS, len(trials), terms, terms + 1))
-        total_weight = equations[..., -1:, -2:-1]
-        improved = np.linalg.solve(equations[..., :-1] + total_weight * penalties, equations[..., -1:])[..., 0]
+        products = np.reshape([row.products.toArray() for row in models], (FOLDS, len(trials), terms + 1, terms + 1))
+        left, right = products[..., :terms, :terms], products[..., :terms, terms:]
+        # As in MLlib, the penalty is relative to the total weight, which is the intercept's product with itself.
+        improved = np.linalg.solve(left + left[..., -1:, -1:] * penalties, right)[..., 0]
         if coefficients is not None and np.abs(improved - coefficients).max() < TOLERANCE:
             break
         coefficients = improved
@@ -545,7 +555,7 @@ def score_demand_model(spark: SparkSession, features_dir: str, out_dir: str, mod
     scores.write.mode("overwrite").parquet(f"{out_dir}/demand_scores")
     scores = spark.read.schema(scores.schema).parquet(f"{out_dir}/demand_scores")
 
-    pairs = scores.select(F.col("target_next7").cast("double").alias("sales"), F.col("prediction").alias("forecast"))
+    pairs = scores.withColumnsRenamed(AS_FORECAST_PAIRS)
     report_dir = f"{out_dir}/reports/demand_scores"
     size_class_confusion(pairs).write.mode("overwrite").parquet(f"{report_dir}/quantile_confusion")
     normal_quantile_points(pairs).write.mode("overwrite").parquet(f"{report_dir}/residual_qq_points")

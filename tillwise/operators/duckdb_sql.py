@@ -98,7 +98,9 @@ FROM (SELECT itemid, count(*) AS event_count FROM ({CLEAN_EVENTS}) GROUP BY ALL)
 WINDOW by_rank AS (ORDER BY event_count DESC, itemid)
 """
 
-TOP_ITEMS = f"SELECT item_rank::INT AS item_rank, itemid, event_count FROM ({ITEM_COVERAGE_CURVE}) WHERE item_rank <= 15"
+TOP_ITEMS = f"""
+SELECT item_rank::INT AS item_rank, itemid, event_count FROM ({ITEM_COVERAGE_CURVE}) WHERE item_rank <= 15
+"""
 
 LONG_TAIL_SUMMARY = f"""
 SELECT count(*) AS total_items,
@@ -365,7 +367,8 @@ CATEGORY_INDEX = f"SELECT categoryid, row_number() OVER (ORDER BY categoryid) AS
 SEQUENCE_STEPS = f"""
 SELECT visitorid, timestamp, itemid, row_number() OVER (PARTITION BY visitorid ORDER BY timestamp, itemid) AS step,
        count(*) OVER (PARTITION BY visitorid) AS steps
-FROM (FROM ({CLEAN_EVENTS}) QUALIFY row_number() OVER (PARTITION BY visitorid ORDER BY timestamp DESC, itemid DESC) <= 50)
+FROM (FROM ({CLEAN_EVENTS})
+      QUALIFY row_number() OVER (PARTITION BY visitorid ORDER BY timestamp DESC, itemid DESC) <= 50)
 """
 
 RECO_SEQUENCES = f"""
@@ -429,7 +432,8 @@ COOCCURRENCE_MATRIX = f"WITH steps AS ({SEQUENCE_STEPS}) {PAIRS_OF_STEPS}"
 COOCCURRENCE_RECS = f"""
 SELECT itemid, (row_number() OVER (PARTITION BY itemid ORDER BY round(weight, 6) DESC, other_item))::INT AS rec_rank,
        other_item AS rec_item, weight, least(100 * weight / holders, 100) AS confidence,
-       CASE WHEN round(confidence, 6) > 70 THEN 'high' WHEN round(confidence, 6) > 40 THEN 'medium' ELSE 'low' END AS band
+       CASE WHEN round(confidence, 6) > 70 THEN 'high' WHEN round(confidence, 6) > 40 THEN 'medium'
+            ELSE 'low' END AS band
 FROM ({COOCCURRENCE_MATRIX})
 JOIN (SELECT itemid, count(DISTINCT visitorid) AS holders FROM ({SEQUENCE_STEPS}) GROUP BY ALL) USING (itemid)
 QUALIFY rec_rank <= 5
@@ -506,7 +510,9 @@ category AS (
     SELECT categoryid, sum(sales) AS total FROM bookings WHERE categoryid IS NOT NULL
     GROUP BY categoryid ORDER BY round(total, 2) DESC, categoryid LIMIT 1
 ),
-item AS (SELECT itemid, sum(sales) AS total FROM bookings GROUP BY itemid ORDER BY round(total, 2) DESC, itemid LIMIT 1),
+item AS (
+    SELECT itemid, sum(sales) AS total FROM bookings GROUP BY itemid ORDER BY round(total, 2) DESC, itemid LIMIT 1
+),
 line AS (SELECT regr_slope(total, step) AS slope FROM days HAVING count(*) > 1)
 SELECT count(*) AS ledger_rows, sum(sales) AS total_sales, avg(sales) AS avg_sale,
        count(DISTINCT itemid) AS active_items, count(DISTINCT categoryid) AS categories,
@@ -691,7 +697,8 @@ bins AS (
            low + (range + 1) * ((high - low) / 40) AS upper_edge, range = 39 AS is_last, median_error
     FROM range(40), ends
     UNION ALL
-    SELECT 'log', range::INT, 0.001 * ratio ** (range / 59), 0.001 * ratio ** ((range + 1) / 59), range = 58, median_error
+    SELECT 'log', range::INT, 0.001 * ratio ** (range / 59), 0.001 * ratio ** ((range + 1) / 59),
+           range = 58, median_error
     FROM range(59), ends
 )
 SELECT axis, bin, lower_edge, upper_edge, count(error) AS samples, median_error
@@ -701,7 +708,8 @@ FROM bins LEFT JOIN pairs ON error >= lower_edge AND (error < upper_edge OR is_l
 SALES_DRIFT = f"""
 WITH pairs AS (SELECT *, date > max(date) OVER () - 30 AS recent FROM ({FORECAST_PAIRS})),
 amounts AS (
-    SELECT 'sales' AS measure, sales AS amount, recent FROM pairs UNION ALL SELECT 'forecast', forecast, recent FROM pairs
+    SELECT 'sales' AS measure, sales AS amount, recent FROM pairs
+    UNION ALL SELECT 'forecast', forecast, recent FROM pairs
 ),
 deciles AS (
     SELECT measure, quantile_cont(amount, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
@@ -712,8 +720,8 @@ counts AS (
            count(*) FILTER (own_bin = range AND recent) AS recent_rows,
            greatest(base_rows / count(*) FILTER (NOT recent), 0.000001) AS base_share,
            greatest(recent_rows / count(*) FILTER (recent), 0.000001) AS recent_share
-    FROM (SELECT *, len([edge FOR edge IN edges IF edge < amount]) AS own_bin FROM amounts JOIN deciles USING (measure)),
-         range(10)
+    FROM (SELECT *, len([edge FOR edge IN edges IF edge < amount]) AS own_bin
+          FROM amounts JOIN deciles USING (measure)), range(10)
     GROUP BY measure, range
 )
 SELECT measure, bin, base_rows, recent_rows,

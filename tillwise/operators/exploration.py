@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,21 +27,12 @@ from tillwise.sources.cleaning import (
     utc_date,
     valid_events,
 )
-from tillwise.sources.schemas import (
-    CLEAN_CATEGORIES,
-    CLEAN_EVENTS,
-    CLEAN_PROPERTIES,
-    HOUR_MS,
-    MAX_EPOCH_MS,
-    MINUTE_MS,
-    RAW_EVENTS,
-)
+from tillwise.sources.schemas import CLEAN_CATEGORIES, CLEAN_EVENTS, CLEAN_PROPERTIES, HOUR_MS, MAX_EPOCH_MS, RAW_EVENTS
 from tillwise.sources.storage import new_run_folder, write_report
 
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 ACTIVITY_HISTOGRAM_BINS = 14
 GAP_EDGES_SECONDS = [0, 60, 300, 600, 900, 1200, 1800]
-GAP_SLOT_MS = 10 * MINUTE_MS
 
 
 # Traffic in the raw export
@@ -159,32 +149,31 @@ def visitor_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def _event_gaps(raw: DataFrame) -> DataFrame:
     """List the gaps between each visitor's consecutive rows as ``seconds``; ``gaps`` says how often a row counts.
 
-    A lag over a visitor's rows would send a crawler through one task. Instead, the gaps inside a ten-minute slot come
-    from its sorted distinct times, of which there are 600,000 at most, and the gaps between slots from a lag over the
-    slots. Rows that repeat a time are only counted: they are the gaps of zero.
+    A lag over a visitor's rows would send a crawler through one task. So rows that repeat a time are only counted,
+    as the gaps of zero. One lag then runs over the distinct times within an hour, and another over the hours.
     """
-    slots = raw.where(F.col("timestamp").between(0, MAX_EPOCH_MS) & F.col("visitorid").isNotNull()).groupBy(
-        "visitorid", F.floor(F.col("timestamp") / GAP_SLOT_MS)
+    timed = raw.where(F.col("timestamp").between(0, MAX_EPOCH_MS) & F.col("visitorid").isNotNull()).withColumn(
+        "hour", F.floor(F.col("timestamp") / HOUR_MS)
     )
-    # The first time of a slot has no gap inside it, so its row carries the slot's zeros.
-    is_first = F.col("position") == 0
-    inside = (
-        slots.agg(F.sort_array(F.collect_set("timestamp")).alias("times"), F.count("*").alias("rows"))
-        .select(
-            (F.col("rows") - F.size("times")).alias("repeats"),
-            F.posexplode(F.transform("times", lambda time, at: time - F.get("times", at - 1))).alias("position", "ms"),
-        )
-        .select(
-            F.when(is_first, 0).otherwise(F.col("ms")).alias("ms"),
-            F.when(is_first, F.col("repeats")).otherwise(1).alias("gaps"),
-        )
+
+    previous_time = F.lag("timestamp").over(Window.partitionBy("visitorid", "hour").orderBy("timestamp"))
+    step = F.struct((F.col("timestamp") - F.col("previous_time")).alias("ms"), F.lit(1).alias("gaps"))
+    repeats = F.struct(F.lit(0).alias("ms"), (F.col("count") - 1).alias("gaps"))
+    within_hours = (
+        timed.groupBy("visitorid", "hour", "timestamp")
+        .count()
+        .withColumn("previous_time", previous_time)
+        .select(F.inline(F.array(step, repeats)))
     )
-    in_order = Window.partitionBy("visitorid").orderBy("first")
-    between = slots.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).select(
-        (F.col("first") - F.lag("last").over(in_order)).alias("ms"), F.lit(1).alias("gaps")
+
+    previous_end = F.lag("last").over(Window.partitionBy("visitorid").orderBy("hour"))
+    between_hours = (
+        timed.groupBy("visitorid", "hour")
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .select((F.col("first") - previous_end).alias("ms"), F.lit(1).alias("gaps"))
     )
     return (
-        inside.unionByName(between)
+        within_hours.unionByName(between_hours)
         .where(F.col("ms").isNotNull() & (F.col("gaps") > 0))
         .select((F.col("ms") / 1000).alias("seconds"), "gaps")
     )
@@ -223,8 +212,8 @@ def histogram_of_gaps(raw: DataFrame) -> DataFrame:
     bins = []
     for lower, upper in zip(GAP_EDGES_SECONDS, GAP_EDGES_SECONDS[1:]):
         inside = (seconds >= lower) & (seconds <= upper if upper == limit else seconds < upper)
-        gaps = F.coalesce(F.sum(F.when(inside, F.col("gaps"))), F.lit(0))
-        bins.append(F.struct(F.lit(lower).alias("lower_seconds"), F.lit(upper).alias("upper_seconds"), gaps.alias("gaps")))
+        gaps = F.coalesce(F.sum(F.when(inside, F.col("gaps"))), F.lit(0)).alias("gaps")
+        bins.append(F.struct(F.lit(lower).alias("lower_seconds"), F.lit(upper).alias("upper_seconds"), gaps))
     return _event_gaps(raw).agg(F.array(*bins).alias("bins")).select(F.inline("bins"))
 
 

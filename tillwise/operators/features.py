@@ -46,27 +46,33 @@ def _smooth_toward_category(panel: DataFrame, sales_smoothing: float, past_only:
             "buyrate_7d": F.try_divide("sales_sum_7d", "views_sum_7d"),
         }
     )
-    smoothed = {
-        "ctr_sm_7d": (F.coalesce("ctr_7d", F.lit(0.0)), RATE_SMOOTHING),
-        "buyrate_sm_7d": (F.coalesce("buyrate_7d", F.lit(0.0)), RATE_SMOOTHING),
-        "sales_sm_7d": (F.col("sales_sum_7d"), sales_smoothing),
-    }
+    ctr, buyrate = F.coalesce("ctr_7d", F.lit(0.0)), F.coalesce("buyrate_7d", F.lit(0.0))
     category_days = (
         panel.where(F.col("categoryid").isNotNull())
         .groupBy("categoryid", "date")
-        .agg(F.count("*").alias("rows"), *[F.sum(own).alias(f"{name}_total") for name, (own, _) in smoothed.items()])
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(ctr).alias("ctr_total"),
+            F.sum(buyrate).alias("buyrate_total"),
+            F.sum("sales_sum_7d").alias("cat_sales_7d"),
+        )
     )
     pooled = Window.partitionBy("categoryid").orderBy("date") if past_only else Window.partitionBy("categoryid")
+    pooled_rows = F.sum("rows").over(pooled)
     category_means = category_days.select(
         "categoryid",
         "date",
-        F.col("sales_sm_7d_total").alias("cat_sales_7d"),
-        *[(F.sum(f"{name}_total").over(pooled) / F.sum("rows").over(pooled)).alias(f"{name}_mean") for name in smoothed],
-    )
-    return panel.join(category_means, ["categoryid", "date"], "left").select(
-        *panel.columns,
         "cat_sales_7d",
-        *[((own + weight * F.col(f"{name}_mean")) / (1 + weight)).alias(name) for name, (own, weight) in smoothed.items()],
+        (F.sum("ctr_total").over(pooled) / pooled_rows).alias("mean_ctr"),
+        (F.sum("buyrate_total").over(pooled) / pooled_rows).alias("mean_buyrate"),
+        (F.sum("cat_sales_7d").over(pooled) / pooled_rows).alias("mean_sales"),
+    )
+    return panel.join(category_means, ["categoryid", "date"], "left").withColumns(
+        {
+            "ctr_sm_7d": (ctr + RATE_SMOOTHING * F.col("mean_ctr")) / (1 + RATE_SMOOTHING),
+            "buyrate_sm_7d": (buyrate + RATE_SMOOTHING * F.col("mean_buyrate")) / (1 + RATE_SMOOTHING),
+            "sales_sm_7d": (F.col("sales_sum_7d") + sales_smoothing * F.col("mean_sales")) / (1 + sales_smoothing),
+        }
     )
 
 

@@ -143,15 +143,23 @@ def sample_pairs(pairs: DataFrame, size: int = 500, seed: int = 42) -> DataFrame
     with a billion copies costs no more than that and still gets its full share.
     """
     columns = ["itemid", "date", *AMOUNTS]
-    copies = (
-        pairs.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("drawn_before", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
-    )
     uniform = (F.shiftrightunsigned(F.xxhash64(*columns, "drawn_before", F.lit(seed)), 11) + 1) / 2.0**53
     step = -F.log(uniform) / (F.col("copies") - F.col("drawn_before"))
-    waiting_time = F.sum(step).over(Window.partitionBy(*columns).orderBy("drawn_before"))
-    return copies.withColumn("waiting_time", waiting_time).orderBy("waiting_time", *columns).limit(size).select(*columns)
+
+    # A group whose first copy is not among the first `size` groups' cannot win with a later one either.
+    leading_groups = (
+        pairs.groupBy(*columns)
+        .agg(F.count("*").alias("copies"), F.lit(0).cast("bigint").alias("drawn_before"))
+        .orderBy(step, *columns)
+        .limit(size)
+    )
+    return (
+        leading_groups.withColumn("drawn_before", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+        .withColumn("waiting_time", F.sum(step).over(Window.partitionBy(*columns).orderBy("drawn_before")))
+        .orderBy("waiting_time", *columns)
+        .limit(size)
+        .select(*columns)
+    )
 
 
 def forecast_scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
@@ -308,8 +316,9 @@ def sales_drift(spark: SparkSession, data_dir: str, recent_days: int = 30) -> Da
 
     deciles = [Fraction(tenths, 10) for tenths in range(1, 10)]
     edges = {name: exact_percentiles(pairs.where(is_base), name, deciles) for name in AMOUNTS}
+    bins = [_bin_number(F.col(name), edges[name], on_edge_goes_up=False).alias(name) for name in AMOUNTS]
     counts = (
-        pairs.select("date", *[_bin_number(F.col(name), edges[name], on_edge_goes_up=False).alias(name) for name in AMOUNTS])
+        pairs.select("date", *bins)
         .unpivot("date", AMOUNTS, "measure", "bin")
         .groupBy("measure", "bin")
         .agg(F.count_if(is_base).alias("base_rows"), F.count_if(~is_base).alias("recent_rows"))

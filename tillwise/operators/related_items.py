@@ -28,16 +28,15 @@ MIN_NDCG = 0.14
 
 
 def cooccurrence_weights(sequences: DataFrame) -> DataFrame:
-    """Weigh every ordered pair of different items that share a sequence.
+    """Weigh every ordered pair of items that share a sequence.
 
     Seen from an item's first position, each position of the other item adds 1 / (distance + 1), twice that if it
-    comes later: what people look at next says more than what they looked at before.
+    comes later: what people look at next says more than what they looked at before. Each item is also paired with
+    itself; that row's ``shared_sequences`` tells how many sequences hold the item.
     """
     anchors = sequences.select("item_seq", F.explode(F.array_distinct("item_seq")).alias("itemid"))
-    pairs = (
-        anchors.withColumn("anchor_at", F.array_position("item_seq", F.col("itemid")) - 1)
-        .select("item_seq", "itemid", "anchor_at", F.posexplode("item_seq").alias("other_at", "other_item"))
-        .where(F.col("other_item") != F.col("itemid"))
+    pairs = anchors.withColumn("anchor_at", F.array_position("item_seq", F.col("itemid")) - 1).select(
+        "*", F.posexplode("item_seq").alias("other_at", "other_item")
     )
     distance = F.col("other_at") - F.col("anchor_at")
     first_mention = F.array_position("item_seq", F.col("other_item")) - 1 == F.col("other_at")
@@ -57,7 +56,7 @@ def cooccurrence_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_folder(spark, "cooccurrence_matrix")
     events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
 
-    matrix = cooccurrence_weights(visitor_sequences(events))
+    matrix = cooccurrence_weights(visitor_sequences(events)).where(F.col("other_item") != F.col("itemid"))
 
     matrix.write.mode("overwrite").parquet(f"{out_dir}/cooccurrence_matrix")
     return spark.read.schema(matrix.schema).parquet(f"{out_dir}/cooccurrence_matrix")
@@ -65,21 +64,20 @@ def cooccurrence_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def recommend_related(sequences: DataFrame, count: int = RELATED_ITEMS) -> DataFrame:
     """List each item's heaviest partners. Confidence is the weight per sequence that holds the item, in percent."""
+    # An item's own row takes the first place and hands its number of sequences to the partners behind it.
+    own_row_first = Window.partitionBy("itemid").orderBy(F.col("other_item") != F.col("itemid"), *_heaviest_first())
     partners = (
         cooccurrence_weights(sequences)
-        .withColumn("rec_rank", F.row_number().over(Window.partitionBy("itemid").orderBy(*_heaviest_first())))
-        .where(F.col("rec_rank") <= count)
-    )
-    support = (
-        sequences.select(F.explode(F.array_distinct("item_seq")).alias("itemid"))
-        .groupBy("itemid")
-        .agg(F.count("*").alias("sequences"))
+        .withColumn("place", F.row_number().over(own_row_first))
+        .where(F.col("place") <= count + 1)
+        .withColumn("sequences", F.min_by("shared_sequences", "place").over(Window.partitionBy("itemid")))
+        .where(F.col("place") > 1)
     )
     confidence = F.least(100 * F.col("weight") / F.col("sequences"), F.lit(100.0))
     band = F.when(F.round(confidence, 6) > 70, "high").when(F.round(confidence, 6) > 40, "medium").otherwise("low")
-    return partners.join(support, "itemid").select(
+    return partners.select(
         "itemid",
-        "rec_rank",
+        (F.col("place") - 1).alias("rec_rank"),
         F.col("other_item").alias("rec_item"),
         "weight",
         confidence.alias("confidence"),
@@ -102,8 +100,9 @@ def visitor_last_item_recs(spark: SparkSession, data_dir: str, visitor: int | No
     sequences = visitor_sequences(events)
 
     # Rebalancing puts a plain shuffle under the join, so adaptive execution can split a best-seller's visitors.
-    related = recommend_related(sequences).hint("rebalance", "itemid", "rec_rank").withColumnRenamed("itemid", "last_item")
-    recs = sequences.withColumn("last_item", F.element_at("item_seq", -1)).join(related, "last_item")
+    related = recommend_related(sequences).hint("rebalance", "itemid", "rec_rank")
+    visitors = sequences.withColumn("last_item", F.element_at("item_seq", -1))
+    recs = visitors.join(related, F.col("last_item") == F.col("itemid"))
 
     columns = ["visitorid", "last_item", "rec_rank", "rec_item", "confidence", "band"]
     if visitor is None:
@@ -128,6 +127,7 @@ def diversified_recs(
     within_category = Window.partitionBy("itemid", "rec_category").orderBy(*_heaviest_first())
     allowed = (
         cooccurrence_weights(visitor_sequences(events))
+        .where(F.col("other_item") != F.col("itemid"))
         .join(categories, "other_item", "left")
         .withColumn("category_rank", F.row_number().over(within_category))
         .where(F.col("category_rank") <= count)
@@ -206,8 +206,9 @@ def recommender_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     # Visitors with the same last item and label are one row, so a best-seller does not skew the joins below.
     cases = histories.groupBy(F.element_at("item_seq", -1).alias("itemid"), "label").count()
 
+    positions = histories.select(F.explode("item_seq").alias("itemid"))
     lists = {
-        "popularity": most_frequent_items(histories.select(F.explode("item_seq").alias("itemid")), LIST_LENGTH).select(
+        "popularity": most_frequent_items(positions, LIST_LENGTH).select(
             F.col("itemid").alias("label"), F.col("item_rank").alias("hit_rank")
         ),
         "transition": most_frequent_successors(histories, LIST_LENGTH).select(

@@ -143,7 +143,8 @@ def daily_sales_trend(
 def ledger_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the filters can be set to: the ledger's categories in order, each beside its first and last date overall."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
-    spans = select_bookings(ledger, ["sales"]).groupBy("categoryid").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    bookings = select_bookings(ledger, ["sales"])
+    spans = bookings.groupBy("categoryid").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     period = spans.agg(F.struct(F.min("first").alias("first_date"), F.max("last").alias("last_date"))).scalar()
     return (
         spans.where(F.col("categoryid").isNotNull())
@@ -239,7 +240,7 @@ def named_item_performance(
         )
     )
 
-    # The mapping may give an id several names, or blank ones. Reducing it to one per id keeps the joins from fanning out.
+    # The mapping may give an id several names, or blank ones. One name per id keeps the joins from fanning out.
     item_names = mapping.groupBy(F.col("item_id").alias("itemid")).agg(
         F.min(F.nullif(F.trim("item_name"), F.lit(""))).alias("item_name")
     )

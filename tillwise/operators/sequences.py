@@ -40,8 +40,15 @@ def recent_events(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
 
 def visitor_sequences(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     """One row per visitor with ``item_seq``, the item ids of their latest events, oldest first."""
-    steps = F.sort_array(F.collect_list(F.struct("timestamp", "itemid")))
-    return recent_events(events, max_length).groupBy("visitorid").agg(steps["itemid"].alias("item_seq"))
+    # Collecting over the window that numbered the events reuses their order; a groupBy would sort them again.
+    newest_first = Window.partitionBy("visitorid").orderBy(F.desc("timestamp"), F.desc("itemid"))
+    all_kept = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        recent_events(events, max_length)
+        .withColumn("items", F.collect_list("itemid").over(all_kept))
+        .where(F.col("recency") == 1)
+        .select("visitorid", F.reverse("items").alias("item_seq"))
+    )
 
 
 # Indexes

@@ -95,23 +95,25 @@ def session_sequences(
     )
 
     # Spark applies a filter on row_number before the shuffle too, so an endless visit arrives already cut short.
-    steps = (
+    newest_first = session.orderBy(F.desc("millis"), F.desc("itemid"))
+    all_kept = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    visits = (
         events.withColumns({"millis": F.unix_millis("timestamp"), "slot": _time_slot(gap_minutes)})
         .join(numbered_slots, ["visitorid", "slot"])
-        .withColumn("recency", F.row_number().over(session.orderBy(F.desc("millis"), F.desc("itemid"))))
+        .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= max_length)
-        .groupBy("visitorid", "session_no", "event_count")
-        .agg(F.sort_array(F.collect_list(F.struct("millis", "itemid"))).alias("steps"))
+        .withColumns({f"{name}_list": F.collect_list(name).over(all_kept) for name in ("itemid", "millis")})
+        .where(F.col("recency") == 1)
     )
-    started = F.col("steps")[0]["millis"]
-    minutes = F.transform("steps.millis", lambda millis: F.floor((millis - started) / MINUTE_MS).cast("double"))
-    return steps.select(
+    started = F.element_at("millis_list", -1)
+    minutes = F.transform("millis_list", lambda millis: F.floor((millis - started) / MINUTE_MS).cast("double"))
+    return visits.select(
         "visitorid",
         "session_no",
         "event_count",
-        F.size("steps").alias("seq_length"),
-        F.col("steps.itemid").alias("item_seq"),
-        minutes.alias("time_seq"),
+        F.size("itemid_list").alias("seq_length"),
+        F.reverse("itemid_list").alias("item_seq"),
+        F.reverse(minutes).alias("time_seq"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -55,7 +54,7 @@ def full_refresh(
     out_dir = out_dir or new_run_folder(spark, "full_refresh")
 
     # Check the inputs before hours of work depend on them, and fingerprint their files for the receipts.
-    fingerprint = hashlib.sha256(repr((settings.clean, settings.features, settings.demand, settings.next_item)).encode())
+    fingerprints = []
     for name, schema, csv_files in (
         ("raw_events", RAW_EVENTS, settings.clean.events_csv),
         ("raw_properties", RAW_PROPERTIES, settings.clean.properties_csv),
@@ -70,8 +69,8 @@ def full_refresh(
             raise ValueError(f"The input {name} at {path} lacks the columns {', '.join(missing)}.")
         # Without its content column, the binary file source only lists the files.
         files = spark.read.format("binaryFile").load(path)
-        fingerprint.update(str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]).encode())
-    receipt = fingerprint.hexdigest()
+        fingerprints.append(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    receipt = repr([fingerprints, settings.clean, settings.features, settings.demand, settings.next_item])
 
     def build_sequences() -> None:
         build_reco_sequences(spark, out_dir, out_dir, config_file)
@@ -190,6 +189,8 @@ def dashboard_refresh(
 
     # Most of these tables end in a few small tasks, so writing several at a time keeps the cluster busy.
     with ThreadPoolExecutor(7) as pool:
-        published = [pool.submit(inheritable_thread_target(spark)(publish), tab, name) for tab in tabs for name in tabs[tab]]
+        published = [
+            pool.submit(inheritable_thread_target(spark)(publish), tab, name) for tab in tabs for name in tabs[tab]
+        ]
     ledger.unpersist()
     return spark.createDataFrame(pa.Table.from_pylist([table.result() for table in published]))

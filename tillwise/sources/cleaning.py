@@ -6,10 +6,9 @@ with the same columns under a header. Each job writes one table into the output
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +143,18 @@ def clean_categories(
     return spark.read.schema(CLEAN_CATEGORIES).parquet(f"{out_dir}/clean_categories")
 
 
+def _account_for_rows(raw: DataFrame, fault: Column, reasons: Sequence[str], kept: DataFrame) -> dict[str, object]:
+    """Explain every raw row as dropped for a reason, dropped as a duplicate, or kept.
+
+    ``kept`` is a one-row profile of the clean table that includes ``rows_after``.
+    """
+    faults = [F.count_if(fault == reason).alias(f"rows_dropped_{reason}") for reason in reasons]
+    before = raw.agg(F.count("*").alias("rows_before"), *faults).first()
+    after = kept.first()
+    duplicates = before.rows_before - sum(before[1:]) - after.rows_after
+    return {**before.asDict(), "duplicates_dropped": duplicates, **after.asDict()}
+
+
 def clean_all_sources(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
 ) -> DataFrame:
@@ -154,73 +165,55 @@ def clean_all_sources(
     settings = load_settings(config_file).clean
     out_dir = out_dir or new_run_folder(spark, "clean_all_sources")
 
-    bad_time = F.col("timestamp").isNull() | ~F.col("timestamp").between(0, MAX_EPOCH_MS)
+    raw = {}
+    for source, schema, csv_files in (
+        ("events", RAW_EVENTS, settings.events_csv),
+        ("properties", RAW_PROPERTIES, settings.properties_csv),
+        ("categories", RAW_CATEGORIES, settings.categories_csv),
+    ):
+        if csv_files:
+            raw[source] = spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{data_dir}/{csv_files}")
+        else:
+            raw[source] = spark.read.schema(schema).parquet(f"{data_dir}/raw_{source}.parquet")
+    summaries = {}
+
+    kept_events = clean_events(spark, data_dir, out_dir, settings.events_csv).agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("visitorid").alias("unique_visitors"),
+        F.count_distinct("itemid").alias("unique_items"),
+        utc_date(F.min("timestamp")).alias("date_min"),
+        utc_date(F.max("timestamp")).alias("date_max"),
+    )
+    reasons = ["bad_ts", "bad_event", "missing_visitor", "missing_item"]
+    summaries["events"] = _account_for_rows(raw["events"], event_fault(), reasons, kept_events)
+
+    kept_properties = clean_properties(spark, data_dir, out_dir, settings.properties_csv).agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("itemid").alias("unique_items"),
+        F.count_distinct("property").alias("unique_properties"),
+    )
     property_fault = (
-        F.when(bad_time, "bad_ts")
+        F.when(F.col("timestamp").isNull() | ~F.col("timestamp").between(0, MAX_EPOCH_MS), "bad_ts")
         .when(F.col("value").isNull() | ~F.col("value").rlike("[0-9]"), "bad_value")
         .when(F.col("itemid").isNull() | F.col("property").isNull(), "missing_ids")
     )
-    sources = {
-        "events": {
-            "job": clean_events,
-            "schema": RAW_EVENTS,
-            "csv_files": settings.events_csv,
-            "fault": event_fault(),
-            "reasons": ["bad_ts", "bad_event", "missing_visitor", "missing_item"],
-            "profile": [
-                F.count_distinct("visitorid").alias("unique_visitors"),
-                F.count_distinct("itemid").alias("unique_items"),
-                utc_date(F.min("timestamp")).alias("date_min"),
-                utc_date(F.max("timestamp")).alias("date_max"),
-            ],
-        },
-        "properties": {
-            "job": clean_properties,
-            "schema": RAW_PROPERTIES,
-            "csv_files": settings.properties_csv,
-            "fault": property_fault,
-            "reasons": ["bad_ts", "bad_value", "missing_ids"],
-            "profile": [
-                F.count_distinct("itemid").alias("unique_items"),
-                F.count_distinct("property").alias("unique_properties"),
-            ],
-        },
-        "categories": {
-            "job": clean_categories,
-            "schema": RAW_CATEGORIES,
-            "csv_files": settings.categories_csv,
-            "fault": F.when(F.col("categoryid").isNull(), "missing"),
-            "reasons": ["missing"],
-            "profile": [F.count("*").alias("unique_categories"), F.count_distinct("parentid").alias("unique_parents")],
-        },
-    }
-
-    def clean_and_summarize(name: str) -> list[dict]:
-        source = sources[name]
-        if source["csv_files"]:
-            raw = spark.read.schema(source["schema"]).options(**CSV_OPTIONS).csv(f"{data_dir}/{source['csv_files']}")
-        else:
-            raw = spark.read.schema(source["schema"]).parquet(f"{data_dir}/raw_{name}.parquet")
-        clean = source["job"](spark, data_dir, out_dir, source["csv_files"])
-
-        rows_by_fault = dict(raw.groupBy(source["fault"]).count().collect())
-        kept = clean.agg(F.count("*").alias("rows_after"), *source["profile"]).first()
-        metrics = {
-            "rows_before": sum(rows_by_fault.values()),
-            **{f"rows_dropped_{reason}": rows_by_fault.get(reason, 0) for reason in source["reasons"]},
-            "duplicates_dropped": rows_by_fault.get(None, 0) - kept.rows_after,
-            **kept.asDict(),
-        }
-        write_report(spark, f"{out_dir}/reports/cleaning_{name}.md", f"Cleaning of {name}", {"Summary": metrics})
-        return [
-            {"source": name, "metric": metric, "value": None if value is None else str(value)}
-            for metric, value in metrics.items()
-        ]
-
-    # The sources do not depend on each other, so their Spark jobs share the cluster.
-    with ThreadPoolExecutor(len(sources)) as pool:
-        summaries = [pool.submit(inheritable_thread_target(spark)(clean_and_summarize), name) for name in sources]
-    return spark.createDataFrame(pa.Table.from_pylist([row for summary in summaries for row in summary.result()]))
+    reasons = ["bad_ts", "bad_value", "missing_ids"]
+    summaries["properties"] = _account_for_rows(raw["properties"], property_fault, reasons, kept_properties)
+
+    kept_categories = clean_categories(spark, data_dir, out_dir, settings.categories_csv).agg(
+        F.count("*").alias("rows_after"),
+        F.count("categoryid").alias("unique_categories"),
+        F.count_distinct("parentid").alias("unique_parents"),
+    )
+    category_fault = F.when(F.col("categoryid").isNull(), "missing")
+    summaries["categories"] = _account_for_rows(raw["categories"], category_fault, ["missing"], kept_categories)
+
+    report = []
+    for source, metrics in summaries.items():
+        write_report(spark, f"{out_dir}/reports/cleaning_{source}.md", f"Cleaning of {source}", {"Summary": metrics})
+        for metric, value in metrics.items():
+            report.append({"source": source, "metric": metric, "value": None if value is None else str(value)})
+    return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
 def quarantine_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

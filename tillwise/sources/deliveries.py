@@ -95,11 +95,10 @@ def ingest_event_files(
     outcomes = parse_event_lines(lines).select(
         *line_key, "status", *EVENT_COLUMNS, F.when(~is_ok, F.col("line")).alias("raw_line")
     )
-    tables = {
-        f"{out_dir}/ingested_events": outcomes.where(is_ok).select(*line_key, *EVENT_COLUMNS),
-        f"{out_dir}/rejected_lines": outcomes.where(~is_ok).select(*line_key, F.col("status").alias("reason"), "raw_line"),
-    }
-    for table_dir, rows in tables.items():
+    accepted = outcomes.where(is_ok).select(*line_key, *EVENT_COLUMNS)
+    rejected = outcomes.where(~is_ok).select(*line_key, F.col("status").alias("reason"), "raw_line")
+
+    for rows, table_dir in ((accepted, f"{out_dir}/ingested_events"), (rejected, f"{out_dir}/rejected_lines")):
         if matching_paths(spark, table_dir):
             # File names carry their date, so Parquet's statistics skip nearly all earlier loads.
             first_file, last_file = lines.agg(F.min("file_name"), F.max("file_name")).first()
@@ -172,9 +171,8 @@ def refresh_item_day_features(spark: SparkSession, data_dir: str, out_dir: str |
         table.upsert(_with_sums_and_target(item_day_counts(events.where(F.col("first_delivered_on").isNull()))))
 
     lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
-    mentioned = (
-        valid_events(parse_event_lines(lines)).select("itemid", utc_date("timestamp").alias("date")).distinct().persist()
-    )
+    delivered = valid_events(parse_event_lines(lines))
+    mentioned = delivered.select("itemid", utc_date("timestamp").alias("date")).distinct().persist()
     # At most one value per calendar day; as literals they keep Spark from opening the other partitions.
     dates = [row.date for row in mentioned.select("date").distinct().collect()]
     recounted = item_day_counts(events.where(F.col("date").isin(dates))).join(mentioned, item_day, "left_semi")
@@ -237,17 +235,19 @@ def upsert_item_properties(spark: SparkSession, data_dir: str, out_dir: str | No
     table = KeyedTable(spark, f"{out_dir}/property_history", CLEAN_PROPERTIES, key)
 
     if table.next_version() == 0:
-        table.upsert(property_snapshots(spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")))
-    table.upsert(property_snapshots(spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/property_updates.parquet")))
+        exported = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")
+        table.upsert(property_snapshots(exported))
+    updates = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/property_updates.parquet")
+    table.upsert(property_snapshots(updates))
 
     history = table.read()
     starting = table.read(before=1).withColumnRenamed("value", "was")
     # The latest time is aggregated and joined on the whole key, so an item with a long history skews nothing.
-    latest = history.groupBy("itemid", "property").agg(F.max("timestamp").alias("timestamp"), F.lit(True).alias("latest"))
+    latest = history.groupBy("itemid", "property").agg(F.max("timestamp").alias("timestamp"))
     value, was = F.col("value"), F.col("was")
     action = F.when(was.isNull(), "inserted").when(value == was, "unchanged").otherwise("updated")
     return (
         history.join(starting, key, "left")
-        .join(latest, key, "left")
+        .join(latest.withColumn("latest", F.lit(True)), key, "left")
         .select(*key, value, action.alias("action"), F.col("latest").isNotNull().alias("is_current"))
     )

@@ -125,7 +125,8 @@ GROUP BY ALL
 
 REFRESHED_ITEM_DAYS = f"""
 WITH events AS (
-    SELECT 'before' AS state, * FROM ({CLEAN_EVENTS}) UNION ALL BY NAME SELECT 'after' AS state, * FROM ({MERGED_EVENTS})
+    SELECT 'before' AS state, * FROM ({CLEAN_EVENTS})
+    UNION ALL BY NAME SELECT 'after' AS state, * FROM ({MERGED_EVENTS})
 ),
 counts AS (
     SELECT state, itemid, timestamp::DATE AS date, count(*) FILTER (event = 'view') AS views,

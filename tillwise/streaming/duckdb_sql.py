@@ -21,7 +21,8 @@ FROM ({SEQUENCE_STEPS}) GROUP BY visitorid
 LIVE_RECS = f"""
 SELECT DISTINCT visitorid, timestamp, itemid, coalesce(recs, []) AS recs
 FROM ({CLEAN_EVENTS})
-LEFT JOIN (SELECT itemid, list(rec_item ORDER BY rec_rank) AS recs FROM ({COOCCURRENCE_RECS}) GROUP BY ALL) USING (itemid)
+LEFT JOIN (SELECT itemid, list(rec_item ORDER BY rec_rank) AS recs FROM ({COOCCURRENCE_RECS}) GROUP BY ALL)
+USING (itemid)
 """
 
 # A stream's watermark starts at the epoch, so an event of that very millisecond is already late.

@@ -59,8 +59,10 @@ def stream_clean_events(
     """Clean events as they arrive and append each one once to ``live_clean_events``, partitioned by date."""
     out_dir = out_dir or new_run_folder(spark, "stream_clean_events")
     table_dir = f"{out_dir}/live_clean_events"
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def append_batch(batch: DataFrame, _: int) -> None:
@@ -84,8 +86,10 @@ def stream_event_volume(
     out_dir = out_dir or new_run_folder(spark, "stream_event_volume")
     key = ["window_hours", "window_start", "event"]
     table = KeyedTable(spark, f"{out_dir}/live_event_volume", EVENT_VOLUME, key)
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
@@ -119,13 +123,17 @@ def stream_item_counts(
     out_dir = out_dir or new_run_folder(spark, "stream_item_counts")
     key = ["itemid", "date"]
     table = KeyedTable(spark, f"{out_dir}/live_item_counts", ITEM_COUNTS, key)
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         added = item_day_counts(_first_arrivals(batch, batch_id, f"{out_dir}/seen/live_item_counts"))
-        stored = table.read(before=batch_id).join(added, key, "left_semi")
+        # Cutting off the days before the batch's first keeps the table's history out of the join.
+        recent = table.read(before=batch_id).where(F.col("date") >= added.agg(F.min("date")).scalar())
+        stored = recent.join(added, key, "left_semi")
         totals = added.unionByName(stored).groupBy(*key).agg(*[F.sum(count).alias(count) for count in COUNTS])
         table.upsert(totals, batch_id)
 
@@ -155,17 +163,21 @@ def stream_sessions(
     out_dir = out_dir or new_run_folder(spark, "stream_sessions")
     key = ["visitorid", "session_start"]
     table = KeyedTable(spark, f"{out_dir}/live_sessions", SESSIONS, key)
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         spans = activity_spans(_first_arrivals(batch, batch_id, f"{out_dir}/seen/live_sessions"), gap_minutes)
-        reach = spans.groupBy("visitorid").agg(F.unix_millis(F.min("first_seen")).alias("earliest_ms"))
+        # Only sessions that end within a gap of a visitor's first new event, or later, can change.
+        reach_ms = F.unix_millis(F.min("first_seen")) - gap_minutes * MINUTE_MS
         reached = (
             table.read(before=batch_id)
-            .join(reach, "visitorid")
-            .where(F.unix_millis("session_end") >= F.col("earliest_ms") - gap_minutes * MINUTE_MS)
+            .where(F.unix_millis("session_end") >= spans.agg(reach_ms).scalar())
+            .join(spans.groupBy("visitorid").agg(reach_ms.alias("reach_ms")), "visitorid")
+            .where(F.unix_millis("session_end") >= F.col("reach_ms"))
         )
         stored_spans = reached.withColumnsRenamed({"session_start": "first_seen", "session_end": "last_seen"})
         size = F.col("event_count")
@@ -199,8 +211,10 @@ def stream_visitor_histories(
     """
     out_dir = out_dir or new_run_folder(spark, "stream_visitor_histories")
     table = KeyedTable(spark, f"{out_dir}/live_histories", HISTORIES, ["visitorid"])
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def update_histories(batch: DataFrame, batch_id: int) -> None:
@@ -256,8 +270,10 @@ def stream_live_recs(
         .agg(F.sort_array(F.collect_list(F.struct("rec_rank", "rec_item")))["rec_item"].alias("recs"))
         .hint("rebalance")
     )
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def answer_batch(batch: DataFrame, _: int) -> None:
@@ -297,8 +313,10 @@ def stream_settled_hours(
     The watermark bounds Spark's state to the last day's events, and an event that comes later is not counted.
     """
     out_dir = out_dir or new_run_folder(spark, "stream_settled_hours")
-    raw = spark.readStream.schema(RAW_EVENTS).load(
-        f"{data_dir}/raw_events*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    raw = (
+        spark.readStream.schema(RAW_EVENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     hours = (
@@ -336,8 +354,10 @@ def stream_late_cutoff(
     out_dir = out_dir or new_run_folder(spark, "stream_late_cutoff")
     key = ["delivered_on", "date"]
     table = KeyedTable(spark, f"{out_dir}/delivery_counts", DELIVERY_COUNTS, key)
-    lines = spark.readStream.schema(EVENT_LINES).load(
-        f"{data_dir}/event_lines*.parquet", format="parquet", maxFilesPerTrigger=files_per_batch
+    lines = (
+        spark.readStream.schema(EVENT_LINES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{data_dir}/event_lines*.parquet")
     )
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
