@@ -2,6 +2,7 @@ import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.odd_rows import LAST_MS, RAW_EVENTS
 from tests.support import assert_same_rows, millis, run_sql, write_csv_exports, write_inputs
@@ -71,6 +72,13 @@ def test_category_ids_that_are_not_numbers_count_as_null(spark, tmp_path):
     assert sorted(map(tuple, tree.collect())) == [(1, -1), (2, 1), (3, -1)]
 
 
+def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
+    Path(tmp_path, "tree.csv").write_text("parentid,categoryid\n1,2\n")
+
+    with pytest.raises(Exception, match="CSV header does not conform to the schema"):
+        cleaning.clean_categories(spark, str(tmp_path), csv_files="tree.csv")
+
+
 def test_quarantined_and_clean_rows_add_up_to_the_export(spark, odd_dir):
     dropped = sum(row.dropped_rows for row in cleaning.quarantine_events(spark, odd_dir).collect())
 

@@ -13,6 +13,7 @@ from tillwise.__main__ import main
 from tillwise.operators import duckdb_sql as operators_sql
 from tillwise.plans import duckdb_sql, refresh
 from tillwise.settings import Settings, load_settings
+from tillwise.sources import cleaning
 
 
 def test_a_stopped_refresh_resumes_with_the_unfinished_stages(spark, small_dir, tmp_path, monkeypatch, caplog):
@@ -39,8 +40,9 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_stages(spark, small_dir,
     (out_dir / "reco_sequences" / "_SUCCESS").unlink()
     assert stages_run() == ["sequences", "next_item_model"]
 
+    # A changed export starts the chain again from the beginning.
     (exports / "raw_categories_0.csv").touch()
-    monkeypatch.setattr(refresh, "clean_all_sources", stop)
+    monkeypatch.setattr(cleaning, "clean_events", stop)
     with pytest.raises(InterruptedError):
         stages_run()
 

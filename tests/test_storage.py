@@ -59,6 +59,16 @@ def test_an_unfinished_version_is_invisible_and_gets_replaced(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, 10), (3, 30)]
 
 
+def test_only_the_latest_version_may_be_written_again(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), spark.createDataFrame([(1, 10)], SCHEMA)
+    for version in (0, 1, 1):
+        table.upsert(rows, version)
+
+    for version in (0, 3):
+        with pytest.raises(ValueError, match="expects version 2"):
+            table.upsert(rows, version)
+
+
 def test_appending_compares_nulls_as_equal_and_reads_only_the_rows_own_dates(spark, tmp_path):
     schema = "id bigint, tag string, date date"
     append_missing(spark.createDataFrame([(1, None, day(1)), (2, "b", day(2))], schema), str(tmp_path), ["id", "tag"])

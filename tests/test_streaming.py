@@ -56,6 +56,19 @@ def test_shuffled_and_resent_rows_survive_a_crash(spark, odd_dir, tmp_path, job)
     assert_same_rows(table.toArrow(), run_sql(STATEMENTS[job], odd_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [*STATEMENTS, live_tables.stream_late_cutoff, live_tables.stream_settled_hours],
+    ids=lambda job: job.__name__,
+)
+def test_a_run_before_the_first_file_gives_an_empty_table(spark, empty_dir, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    if job is live_tables.stream_live_recs:
+        cooccurrence_recs(spark, empty_dir).write.parquet(f"{tmp_path}/out/cooccurrence_recs")
+
+    assert job(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").isEmpty()
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", f"{tmp_path}/out"
     deliver(inbox, "raw_events", [(millis(0, hour), 1, "view", 10, None) for hour in (7, 10, 11)])

@@ -362,7 +362,10 @@ FROM (SELECT itemid, row_number() OVER (ORDER BY visitorid, timestamp, itemid) A
 GROUP BY itemid
 """
 
-CATEGORY_INDEX = f"SELECT categoryid, row_number() OVER (ORDER BY categoryid) AS cat_idx FROM ({CLEAN_CATEGORIES})"
+CATEGORY_INDEX = f"""
+SELECT categoryid, row_number() OVER (ORDER BY categoryid) AS cat_idx, count(itemid) AS items
+FROM ({CLEAN_CATEGORIES}) LEFT JOIN ({ITEM_ATTRIBUTES}) USING (categoryid) GROUP BY categoryid
+"""
 
 SEQUENCE_STEPS = f"""
 SELECT visitorid, timestamp, itemid, row_number() OVER (PARTITION BY visitorid ORDER BY timestamp, itemid) AS step,

@@ -28,7 +28,7 @@ from tillwise.sources.cleaning import (
     valid_events,
 )
 from tillwise.sources.schemas import CLEAN_CATEGORIES, CLEAN_EVENTS, CLEAN_PROPERTIES, HOUR_MS, MAX_EPOCH_MS, RAW_EVENTS
-from tillwise.sources.storage import new_run_folder, write_report
+from tillwise.sources.storage import ensure_checkpoint_dir, new_run_folder, write_report
 
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 ACTIVITY_HISTOGRAM_BINS = 14
@@ -181,28 +181,23 @@ def _event_gaps(raw: DataFrame) -> DataFrame:
 
 def event_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between a visitor's events: its exact median, and the quick, active and comparing shoppers' shares."""
-    gaps = _event_gaps(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).persist()
-    seconds, weight = F.col("seconds"), F.col("gaps")
-    groups = gaps.agg(
-        F.sum(weight).alias("gaps"),
-        F.sum(F.when(seconds <= 60, weight)).alias("quick_gaps"),
-        F.sum(F.when((seconds > 60) & (seconds <= 300), weight)).alias("active_gaps"),
-        F.sum(F.when(seconds > 300, weight)).alias("comparison_gaps"),
-    ).toArrow()
-    (median,) = exact_percentiles(gaps, "seconds", [Fraction(1, 2)], frequency="gaps") or [None]
-    gaps.unpersist()
+    ensure_checkpoint_dir(spark)
+    raw = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
+    # Finding the median takes a few passes. They read this count per length instead of the events.
+    lengths = _event_gaps(raw).groupBy("seconds").agg(F.sum("gaps").alias("gaps")).checkpoint()
+    (median,) = exact_percentiles(lengths, "seconds", [Fraction(1, 2)], frequency="gaps") or [None]
 
+    seconds, gaps = F.col("seconds"), F.col("gaps")
     return (
-        spark.createDataFrame(groups)
-        .fillna(0)
-        .select(
-            "gaps",
+        lengths.agg(
+            F.sum(gaps).alias("gaps"),
             F.lit(median).cast("double").alias("median_seconds"),
-            "quick_gaps",
-            "active_gaps",
-            "comparison_gaps",
-            F.try_divide(100 * F.col("quick_gaps"), "gaps").alias("within_minute_pct"),
+            F.sum(F.when(seconds <= 60, gaps)).alias("quick_gaps"),
+            F.sum(F.when((seconds > 60) & (seconds <= 300), gaps)).alias("active_gaps"),
+            F.sum(F.when(seconds > 300, gaps)).alias("comparison_gaps"),
         )
+        .fillna(0, ["gaps", "quick_gaps", "active_gaps", "comparison_gaps"])
+        .withColumn("within_minute_pct", F.try_divide(100 * F.col("quick_gaps"), "gaps"))
     )
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.order_statistics import number_rows
 from tillwise.operators.catalog import latest_attributes
 from tillwise.settings import FeatureSettings, load_settings
-from tillwise.sources.cleaning import category_parents, clean_categories, clean_events, clean_properties, valid_events
+from tillwise.sources.cleaning import (
+    category_parents,
+    clean_categories,
+    clean_events,
+    clean_properties,
+    valid_events,
+    valid_properties,
+)
 from tillwise.sources.schemas import (
     CLEAN_CATEGORIES,
     CLEAN_EVENTS,
@@ -19,6 +26,7 @@ from tillwise.sources.schemas import (
     MINUTE_MS,
     RAW_CATEGORIES,
     RAW_EVENTS,
+    RAW_PROPERTIES,
 )
 from tillwise.sources.storage import new_run_folder
 
@@ -72,9 +80,13 @@ def item_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers that stand for categories in ``cat_seq``: the tree's categories from 1, in order of their ids."""
+    """The vocabulary of ``cat_seq``: the tree's categories numbered from 1 by id, with the items now filed in each."""
     tree = category_parents(spark.read.schema(RAW_CATEGORIES).parquet(f"{data_dir}/raw_categories.parquet"))
-    return number_rows(tree.select("categoryid"), ["categoryid"], "cat_idx")
+    properties = valid_properties(spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet"))
+
+    filed = latest_attributes(properties.where(F.col("property") == "categoryid"))
+    sizes = filed.groupBy("categoryid").agg(F.count("*").alias("items"))
+    return number_rows(tree.select("categoryid"), ["categoryid"], "cat_idx").join(sizes, "categoryid", "left").fillna(0)
 
 
 # Sequences

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,7 +26,7 @@ from tillwise.operators.sequences import (
     summarize_lengths,
     visitor_sequences,
 )
-from tillwise.settings import load_settings
+from tillwise.settings import CleanSettings, load_settings
 from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, valid_events
 from tillwise.sources.schemas import CLEAN_EVENTS, RAW_CATEGORIES, RAW_EVENTS, RAW_PROPERTIES
 from tillwise.sources.storage import matching_paths, new_run_folder, read_text_file, write_text_file
@@ -42,25 +44,41 @@ REFRESHED_TABLES = {
 }
 
 
-def full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
-) -> DataFrame:
-    """Run cleaning, features, sequences and both baseline models, and return the size of each table written.
+class Stage(NamedTuple):
+    name: str
+    job: Callable[[SparkSession, str, str, str | None], object]
+    # The stage whose output it reads; None for the raw exports.
+    source: str | None
+    # What it must leave complete in the output folder.
+    outputs: list[str]
 
-    Every stage reads what the earlier ones wrote to the output folder. A stage that has finished leaves a receipt
-    there, and a run that is started again skips the stages whose receipts match the present inputs and settings.
-    """
-    settings = load_settings(config_file)
-    out_dir = out_dir or new_run_folder(spark, "full_refresh")
 
-    # Check the inputs before hours of work depend on them, and fingerprint their files for the receipts.
+def _build_all_sequences(spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None) -> None:
+    """Write the numbered sequences, and the same by item id for the recommenders and the dashboard."""
+    build_reco_sequences(spark, clean_dir, out_dir, config_file)
+    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
+    sequences = visitor_sequences(events, load_settings(config_file).features.max_sequence_length)
+    sequences.write.mode("overwrite").parquet(f"{out_dir}/visitor_sequences")
+
+
+STAGES = [
+    Stage("cleaning", clean_all_sources, None, ["clean_events", "clean_properties", "clean_categories"]),
+    Stage("features", build_forecast_features, "cleaning", ["forecast_features"]),
+    Stage("sequences", _build_all_sequences, "cleaning", ["item_index", "reco_sequences", "visitor_sequences"]),
+    Stage("demand_model", fit_demand_baseline, "features", ["models/demand_baseline/metadata"]),
+    Stage("next_item_model", fit_next_item_model, "sequences", ["models/next_item/rules", "next_item_recs"]),
+]
+
+
+def _check_inputs(spark: SparkSession, data_dir: str, settings: CleanSettings) -> list[int]:
+    """Fail on a missing export or column before hours of work depend on it, and fingerprint each export's files."""
     fingerprints = []
     for name, schema, csv_files in (
-        ("raw_events", RAW_EVENTS, settings.clean.events_csv),
-        ("raw_properties", RAW_PROPERTIES, settings.clean.properties_csv),
-        ("raw_categories", RAW_CATEGORIES, settings.clean.categories_csv),
+        ("raw_events", RAW_EVENTS, settings.events_csv),
+        ("raw_properties", RAW_PROPERTIES, settings.properties_csv),
+        ("raw_categories", RAW_CATEGORIES, settings.categories_csv),
     ):
-        path = f"{data_dir}/{csv_files or name + '.parquet'}"
+        path = f"{data_dir}/{csv_files}" if csv_files else f"{data_dir}/{name}.parquet"
         if not matching_paths(spark, path):
             raise FileNotFoundError(f"The input {name} is missing: nothing matches {path}.")
         source = spark.read.options(**CSV_OPTIONS).csv(path) if csv_files else spark.read.parquet(path)
@@ -70,50 +88,34 @@ def full_refresh(
         # Without its content column, the binary file source only lists the files.
         files = spark.read.format("binaryFile").load(path)
         fingerprints.append(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
-    receipt = repr([fingerprints, settings.clean, settings.features, settings.demand, settings.next_item])
+    return fingerprints
 
-    def build_sequences() -> None:
-        build_reco_sequences(spark, out_dir, out_dir, config_file)
-        # The same sequences by item id instead of item number, for the rule-based recommender and the dashboard.
-        events = spark.read.schema(CLEAN_EVENTS).parquet(f"{out_dir}/clean_events")
-        by_item_id = visitor_sequences(events, settings.features.max_sequence_length)
-        by_item_id.write.mode("overwrite").parquet(f"{out_dir}/visitor_sequences")
 
-    # Each stage: what it runs, the stage it reads from, and the tables that it must leave complete.
-    stages = {
-        "cleaning": (
-            lambda: clean_all_sources(spark, data_dir, out_dir, config_file),
-            None,
-            ["clean_events", "clean_properties", "clean_categories"],
-        ),
-        "features": (
-            lambda: build_forecast_features(spark, out_dir, out_dir, config_file),
-            "cleaning",
-            ["forecast_features"],
-        ),
-        "sequences": (build_sequences, "cleaning", ["item_index", "reco_sequences", "visitor_sequences"]),
-        "demand_model": (
-            lambda: fit_demand_baseline(spark, out_dir, out_dir, config_file),
-            "features",
-            ["models/demand_baseline/metadata"],
-        ),
-        "next_item_model": (
-            lambda: fit_next_item_model(spark, out_dir, out_dir, config_file),
-            "sequences",
-            ["models/next_item/rules", "next_item_recs"],
-        ),
-    }
-    for stage, (run, _, tables) in stages.items():
-        complete = all(matching_paths(spark, f"{out_dir}/{table}/_SUCCESS") for table in tables)
-        if complete and read_text_file(spark, f"{out_dir}/receipts/{stage}") == receipt:
-            log.info("Skipping the finished stage %s", stage)
+def full_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+) -> DataFrame:
+    """Run cleaning, features, sequences and both baseline models, and return the size of each table written.
+
+    Every stage reads what the earlier ones wrote to the output folder. A stage that has finished leaves a receipt
+    there, and a run that is started again skips the stages whose receipts match the present inputs and settings.
+    """
+    settings = load_settings(config_file)
+    out_dir = out_dir or new_run_folder(spark, "full_refresh")
+
+    fingerprints = _check_inputs(spark, data_dir, settings.clean)
+    receipt = repr([fingerprints, settings.clean, settings.features, settings.demand, settings.next_item])
+
+    for stage in STAGES:
+        complete = all(matching_paths(spark, f"{out_dir}/{output}/_SUCCESS") for output in stage.outputs)
+        if complete and read_text_file(spark, f"{out_dir}/receipts/{stage.name}") == receipt:
+            log.info("Skipping the finished stage %s", stage.name)
             continue
         # This stage and those that read from it count as unfinished from before its first write on.
-        for affected in [stage, *[later for later, (_, source, _) in stages.items() if source == stage]]:
-            write_text_file(spark, f"{out_dir}/receipts/{affected}", "unfinished")
-        log.info("Running the stage %s", stage)
-        run()
-        write_text_file(spark, f"{out_dir}/receipts/{stage}", receipt)
+        for affected in [stage, *[later for later in STAGES if later.source == stage.name]]:
+            write_text_file(spark, f"{out_dir}/receipts/{affected.name}", "unfinished")
+        log.info("Running the stage %s", stage.name)
+        stage.job(spark, out_dir if stage.source else data_dir, out_dir, config_file)
+        write_text_file(spark, f"{out_dir}/receipts/{stage.name}", receipt)
 
     sizes = [
         spark.read.schema(f"{id_column} bigint")

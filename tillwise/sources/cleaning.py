@@ -28,8 +28,9 @@ from tillwise.sources.schemas import (
 )
 from tillwise.sources.storage import new_run_folder, write_report
 
-# A field that does not fit its declared type becomes null and leaves the rest of its row intact.
-CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
+# A field that does not fit its declared type becomes null and leaves the rest of its row intact. A header that does
+# not match the declared columns is an error, because the values would land in the wrong ones.
+CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "PERMISSIVE"}
 
 # The first number in a property value: 'n12.500' holds 12.5, '-8 x 2' holds -8 and '4,90' holds 4.
 FIRST_NUMBER = r"-?[0-9]+(\.[0-9]+)?"

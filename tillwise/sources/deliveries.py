@@ -21,7 +21,7 @@ from tillwise.sources.schemas import (
     RAW_EVENTS,
     RAW_PROPERTIES,
 )
-from tillwise.sources.storage import KeyedTable, append_missing, matching_paths, new_run_folder
+from tillwise.sources.storage import KeyedTable, append_missing, ensure_checkpoint_dir, matching_paths, new_run_folder
 
 HEADER = ",".join(EVENT_COLUMNS)
 
@@ -115,6 +115,7 @@ def merge_event_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or new_run_folder(spark, "merge_event_deliveries")
     table_dir = f"{out_dir}/merged_events"
+    ensure_checkpoint_dir(spark)
 
     if not matching_paths(spark, f"{table_dir}/_SUCCESS"):
         exported = (
@@ -130,10 +131,9 @@ def merge_event_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
         .groupBy(*EVENT_COLUMNS)
         .agg(F.min("delivered_on").alias("first_delivered_on"))
         .withColumn("date", utc_date("timestamp"))
-        .persist()
+        .checkpoint()
     )
     append_missing(delivered, table_dir, EVENT_COLUMNS)
-    delivered.unpersist()
 
     return spark.read.schema(MERGED_EVENTS).parquet(table_dir).drop("date")
 
@@ -172,7 +172,7 @@ def refresh_item_day_features(spark: SparkSession, data_dir: str, out_dir: str |
 
     lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
     delivered = valid_events(parse_event_lines(lines))
-    mentioned = delivered.select("itemid", utc_date("timestamp").alias("date")).distinct().persist()
+    mentioned = delivered.select("itemid", utc_date("timestamp").alias("date")).distinct().checkpoint()
     # At most one value per calendar day; as literals they keep Spark from opening the other partitions.
     dates = [row.date for row in mentioned.select("date").distinct().collect()]
     recounted = item_day_counts(events.where(F.col("date").isin(dates))).join(mentioned, item_day, "left_semi")
@@ -180,7 +180,6 @@ def refresh_item_day_features(spark: SparkSession, data_dir: str, out_dir: str |
     stored = table.read().join(mentioned, "itemid", "left_semi")
     counts = stored.join(mentioned, item_day, "left_anti").select(*item_day, *COUNTS).unionByName(recounted)
     table.upsert(_with_sums_and_target(counts).join(stored, stored.columns, "left_anti"))
-    mentioned.unpersist()
 
     current = table.read()
     values = F.struct(*[name for name in current.columns if name not in item_day])

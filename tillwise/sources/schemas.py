@@ -15,6 +15,8 @@ CLEAN_CATEGORIES = "categoryid bigint, parentid bigint"
 
 # No column identifies an event: two rows are the same event when all five are equal.
 EVENT_COLUMNS = ["timestamp", "visitorid", "event", "itemid", "transactionid"]
+
+# The event names that the shop sends. Case and white space matter.
 EVENT_TYPES = ["view", "addtocart", "removefromcart", "transaction"]
 
 # The parent id that marks a root of the category tree.

@@ -166,7 +166,10 @@ class KeyedTable:
 
         A stream passes its batch id as the version, so that a replayed batch replaces its own earlier attempt.
         """
-        version = self.next_version() if version is None else version
+        expected = self.next_version()
+        version = expected if version is None else version
+        if version not in (expected - 1, expected):
+            raise ValueError(f"{self.path} expects version {expected}, not {version}. Was the stream's progress lost?")
         changes = rows.withColumn("removed", F.lit(False))
         if removed_keys is not None:
             changes = changes.unionByName(removed_keys.withColumn("removed", F.lit(True)), allowMissingColumns=True)

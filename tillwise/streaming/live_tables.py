@@ -37,6 +37,7 @@ HISTORIES = (
     "visitorid bigint, "
     "events array<struct<timestamp: timestamp, itemid: bigint, event: string, transactionid: bigint>>"
 )
+LIVE_RECS = "visitorid bigint, timestamp timestamp, itemid bigint, recs array<bigint>"
 DELIVERY_COUNTS = "delivered_on date, date date, on_time_rows bigint, late_rows bigint, newest timestamp"
 
 
@@ -76,7 +77,9 @@ def stream_clean_events(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(CLEAN_EVENTS).parquet(table_dir).select(*EVENT_COLUMNS)
+    if not matching_paths(spark, table_dir):
+        return spark.createDataFrame([], CLEAN_EVENTS)
+    return spark.read.schema(CLEAN_EVENTS).parquet(table_dir).drop("date")
 
 
 def stream_event_volume(
@@ -293,8 +296,9 @@ def stream_live_recs(
         .start()
         .awaitTermination()
     )
-    schema = "visitorid bigint, timestamp timestamp, itemid bigint, recs array<bigint>"
-    return spark.read.schema(schema).parquet(table_dir).select(*key, "recs")
+    if not matching_paths(spark, table_dir):
+        return spark.createDataFrame([], LIVE_RECS)
+    return spark.read.schema(LIVE_RECS).parquet(table_dir).drop("date")
 
 
 # Tables with a lateness limit
