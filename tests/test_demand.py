@@ -15,6 +15,7 @@ JOBS = [
     demand.demand_feature_importance,
     demand.tune_demand_model,
     demand.score_saved_demand_model,
+    demand.compare_demand_models,
 ]
 
 
@@ -76,6 +77,17 @@ def test_the_trees_beat_the_mean_on_the_last_week(spark, steady_shop):
     assert rows.mae[0] < 0.7 * (rows.target_next7 - rows.target_next7.mean()).abs().mean()
 
 
+def test_the_comparison_measures_all_models_on_the_last_week(spark, steady_shop):
+    split = run_sql(duckdb_sql.DEMAND_HOLDOUT_SPLIT, steady_shop).to_pandas()
+    train, validation = (split.target_next7[split.split == name] for name in ("train", "validation"))
+
+    scores = demand.compare_demand_models(spark, steady_shop).toPandas().set_index("model")
+
+    assert (scores.samples == len(validation)).all()
+    assert scores.mae["training_mean"] == pytest.approx((validation - train.mean()).abs().mean())
+    assert (scores.wmape[["poisson", "tweedie", "recent_daily_mean"]] < 0.7 * scores.wmape["training_mean"]).all()
+
+
 def test_importance_finds_the_features_that_explain_the_target(spark, steady_shop):
     ranking = demand.demand_feature_importance(spark, steady_shop).toPandas()
 
@@ -157,7 +169,7 @@ def test_without_a_positive_target_nothing_is_trained(spark, tmp_path, job):
     assert job(spark, data_dir).count() == 0
 
 
-@pytest.mark.parametrize(("job", "rows"), list(zip(JOBS, [1, 1, 20, 0, 4])), ids=[job.__name__ for job in JOBS])
+@pytest.mark.parametrize(("job", "rows"), list(zip(JOBS, [1, 1, 20, 0, 4, 4])), ids=[job.__name__ for job in JOBS])
 def test_a_single_training_sample_is_enough(spark, tmp_path, job, rows):
     events = [(millis(number), 1, "transaction", 1, None) for number in (0, 7, 20, 27)]
     # A made-up price too large for a double.

@@ -104,6 +104,7 @@ JOBS = [
     demand.search_demand_model,
     demand.score_saved_demand_model,
     demand.score_demand_model,
+    demand.compare_demand_models,
     sales.business_insights,
     sales.daily_sales_trend,
     sales.ledger_filter_choices,
@@ -112,6 +113,7 @@ JOBS = [
     sales.named_item_performance,
     sales.item_forecast_14d,
     sales.category_forecast_14d,
+    sales.item_sales_chart,
     sales.item_forecast_backtest,
     sales.item_deep_dive,
     sales.category_deep_dive,
@@ -173,7 +175,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = arguments.pop("job")
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tillwise {job.__name__}").config("spark.ui.enabled", False).getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tillwise {job.__name__}")
+        # Unlike Spark's default encoding, this one has statistics, so readers can skip files of time-ordered tables.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.ui.enabled", False)
+        .getOrCreate()
+    )
 
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, **arguments)

@@ -79,13 +79,12 @@ def exact_percentiles(
         mixed = {cell for cell in cell_at.values() if cell.low < cell.high}
         if not mixed:
             break
-        finer = [
-            F.when(
-                value.between(cell.low, cell.high),
-                number * (CELLS_PER_SPLIT + 1) + F.floor((value - cell.low) / (cell.high - cell.low) * CELLS_PER_SPLIT),
-            )
-            for number, cell in enumerate(sorted(mixed))
-        ]
+        finer = []
+        for number, cell in enumerate(sorted(mixed)):
+            # A cell with few rows is cut straight into its distinct values.
+            place = (value - cell.low) / (cell.high - cell.low)
+            part = value if cell.size <= CELLS_PER_SPLIT else F.floor(place * CELLS_PER_SPLIT)
+            finer.append(F.when(value.between(cell.low, cell.high), F.array(F.lit(float(number)), part)))
         cells = sorted([cell for cell in cells if cell not in mixed] + count_cells(F.coalesce(*finer)))
 
     percentiles = []

@@ -271,6 +271,36 @@ def _save_and_report(
 # Hold-out training
 
 
+def _train_and_validation(features: DataFrame, settings: DemandSettings) -> tuple[DataFrame, DataFrame]:
+    """Split the feature rows with a positive target by time, with their inputs, log target and weight.
+
+    Fits read them many times, so they are checkpointed apart from the far larger rest of the table.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    positive = with_model_inputs(features).where(F.col("target_next7") > 0)
+    weight = F.coalesce("weight", F.lit(1.0)) if settings.use_sample_weight else F.lit(1.0)
+    samples = (
+        split_by_time(positive, settings.validation_days)
+        .withColumns({"log_target": F.log1p("target_next7"), "weight": weight})
+        .checkpoint()
+    )
+    return samples.where(F.col("split") == "train"), samples.where(F.col("split") == "validation")
+
+
+def fit_poisson(samples: DataFrame, settings: DemandSettings) -> PipelineModel:
+    """Fit a Poisson regression to the samples' ``target_next7``."""
+    poisson = GeneralizedLinearRegression(
+        family="poisson",
+        link="log",
+        regParam=settings.ridge,
+        labelCol="target_next7",
+        weightCol="weight",
+        maxIter=settings.max_iterations,
+        tol=TOLERANCE,
+    )
+    return Pipeline(stages=[_varying_inputs(samples), poisson]).fit(samples)
+
+
 def fit_demand_baseline(
     spark: SparkSession, features_dir: str, out_dir: str, config_file: str | None = None
 ) -> DataFrame:
@@ -280,29 +310,13 @@ def fit_demand_baseline(
     Missing the gate is a finding, not an error. If no sample lies before the last week, nothing is trained.
     """
     settings = load_settings(config_file).demand
-    ensure_checkpoint_dir(spark)
-    features = spark.read.parquet(f"{features_dir}/forecast_features")
-
-    positive = with_model_inputs(features).where(F.col("target_next7") > 0)
-    samples = split_by_time(positive, settings.validation_days).checkpoint()
-    train, validation = samples.where(F.col("split") == "train"), samples.where(F.col("split") == "validation")
-    if not settings.use_sample_weight:
-        train = train.withColumn("weight", F.lit(1.0))
+    train, validation = _train_and_validation(spark.read.parquet(f"{features_dir}/forecast_features"), settings)
     train_rows = train.count()
     if train_rows == 0:
         write_report(spark, f"{out_dir}/reports/demand_baseline.md", "Demand baseline", {"Model": {"train_rows": 0}})
         return spark.createDataFrame([], VALIDATED_SCORES)
 
-    poisson = GeneralizedLinearRegression(
-        family="poisson",
-        link="log",
-        labelCol="target_next7",
-        weightCol="weight",
-        regParam=settings.ridge,
-        maxIter=settings.max_iterations,
-        tol=TOLERANCE,
-    )
-    model = Pipeline(stages=[_varying_inputs(train), poisson]).fit(train)
+    model = fit_poisson(train, settings)
     details = {"family": "poisson", "ridge": settings.ridge, "train_rows": train_rows}
     validated = _save_and_report(model, "demand_baseline", train, validation, out_dir, details)
 
@@ -332,16 +346,7 @@ def train_demand_trees(
     """
     settings = load_settings(config_file).demand
     out_dir = out_dir or new_run_folder(spark, "train_demand_trees")
-    ensure_checkpoint_dir(spark)
-    features = forecast_features(spark, data_dir, out_dir, config_file)
-
-    positive = with_model_inputs(features).where(F.col("target_next7") > 0)
-    samples = split_by_time(positive, settings.validation_days).withColumn("log_target", F.log1p("target_next7"))
-    samples = samples.checkpoint()
-    train = samples.where(F.col("split") == "train")
-    validation = samples.where(F.col("split") == "validation").withColumn("weight", F.lit(1.0))
-    if not settings.use_sample_weight:
-        train = train.withColumn("weight", F.lit(1.0))
+    train, validation = _train_and_validation(forecast_features(spark, data_dir, out_dir, config_file), settings)
     if train.isEmpty():
         return spark.createDataFrame([], VALIDATED_SCORES)
 
@@ -582,3 +587,38 @@ def score_saved_demand_model(
     model.write().overwrite().save(f"{out_dir}/models/demand_current")
 
     return score_demand_model(spark, out_dir, out_dir, f"{out_dir}/models/demand_current")
+
+
+def compare_demand_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+) -> DataFrame:
+    """Measure the Poisson and the Tweedie model on the same held-out week, beside two rules of thumb.
+
+    The tuned model's own report is about the rows that it was fitted on, so it cannot be set against the baseline's.
+    Here the Tweedie model is refitted without the last week, with the settings of an earlier search if there was one.
+    """
+    settings = load_settings(config_file).demand
+    out_dir = out_dir or new_run_folder(spark, "compare_demand_models")
+    train, validation = _train_and_validation(forecast_features(spark, data_dir, out_dir, config_file), settings)
+    if train.isEmpty():
+        return spark.createDataFrame([], "model string, samples bigint, mae double, wmape double, passed boolean")
+
+    tuned_params = read_text_file(spark, f"{out_dir}/models/demand_tuned.json")
+    tweedie = fit_tweedie(train, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings.max_iterations)
+    poisson = fit_poisson(train, settings)
+    rules_of_thumb = validation.withColumns(
+        {"training_mean": train.agg(F.avg("target_next7")).scalar(), "recent_daily_mean": F.col("sales_sum_7d") / 7}
+    ).unpivot(["itemid", "date", "target_next7"], ["training_mean", "recent_daily_mean"], "model", "prediction")
+
+    error = F.abs(F.col("target_next7") - F.col("prediction"))
+    return (
+        rules_of_thumb.unionByName(predict_demand(poisson, validation).withColumn("model", F.lit("poisson")))
+        .unionByName(predict_demand(tweedie, validation).withColumn("model", F.lit("tweedie")))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("samples"),
+            F.avg(error).alias("mae"),
+            (F.sum(error) / F.sum("target_next7")).alias("wmape"),
+        )
+        .withColumn("passed", F.col("wmape") <= MAX_WMAPE)
+    )

@@ -599,6 +599,12 @@ ITEM_FORECAST_14D = PROJECTION_TEMPLATE.format(key="itemid", wave=0.15, days=REC
 
 CATEGORY_FORECAST_14D = PROJECTION_TEMPLATE.format(key="categoryid", wave=0.2, days=RECENT_CATEGORY_DAYS)
 
+ITEM_SALES_CHART = f"""
+SELECT itemid, date, 'booked' AS kind, sum(sales) AS sales, sum(forecast) FILTER (isfinite(forecast)) AS forecast
+FROM ({BOOKINGS}) GROUP BY itemid, date
+UNION ALL SELECT itemid, date, 'projected', NULL, forecast FROM ({ITEM_FORECAST_14D})
+"""
+
 GROWTH_PCT = """
     if(current_avg > 0 AND abs(100 * (future_avg - current_avg) / current_avg) >= 1e-9,
        100 * (future_avg - current_avg) / current_avg, 0) AS growth_pct

@@ -337,6 +337,25 @@ def category_forecast_14d(
     return project_sales(select_bookings(ledger, ["sales"], start, end, categories), "categoryid", CATEGORY_WAVE)
 
 
+def item_sales_chart(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    categories: Sequence[int] = (),
+) -> DataFrame:
+    """The lines of every item's chart: its booked days with what was planned for them, then its 14 projected days."""
+    ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
+    bookings = select_bookings(ledger, ["sales"], start, end, categories)
+
+    finite_forecast = F.when(F.abs("forecast") < math.inf, F.col("forecast"))
+    booked = bookings.groupBy("itemid", "date").agg(
+        F.lit("booked").alias("kind"), F.sum("sales").alias("sales"), F.sum(finite_forecast).alias("forecast")
+    )
+    projected = project_sales(bookings, "itemid", ITEM_WAVE).drop("horizon").withColumn("kind", F.lit("projected"))
+    return booked.unionByName(projected, allowMissingColumns=True)
+
+
 def item_forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
     """Project the items without their last week, and measure by horizon how far that lands from what they sold."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
