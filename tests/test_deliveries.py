@@ -98,13 +98,11 @@ def test_an_upsert_can_be_restarted_and_repeated(spark, odd_dir, tmp_path, job,
 
 
 def test_extending_the_index_again_changes_no_number(spark, odd_dir, tmp_path):
-    saved = dict(item_index(spark, odd_dir, f"{tmp_path}/monday").collect())
-    extended = deliveries.extend_item_index(spark, odd_dir, f"{tmp_path}/tuesday", f"{tmp_path}/monday/item_index")
-    again = deliveries.extend_item_index(
-        spark, odd_dir, f"{tmp_path}/wednesday", f"{tmp_path}/tuesday/extended_item_index"
-    ).collect()
-
-    numbers = {row.itemid: row.item_idx for row in extended.collect()}
-    assert saved.items() < numbers.items()
-    assert {row.itemid: row.item_idx for row in again} == numbers
-    assert not any(row.is_new for row in again)
+    numbers = dict(item_index(spark, odd_dir, str(tmp_path)).collect())
+
+    for run, (days, newcomers) in enumerate([([32], [600, 602]), ([32], []), ([31, 32], [601])]):
+        data_dir = inputs_with_deliveries(tmp_path / f"run{run}", days)
+        extended = deliveries.extend_item_index(spark, data_dir, str(tmp_path), saved_index=f"{tmp_path}/item_index")
+
+        numbers |= {item: number for number, item in enumerate(newcomers, len(numbers) + 1)}
+        assert {row.itemid: row.item_idx for row in extended.collect()} == numbers

@@ -350,7 +350,7 @@ def train_demand_trees(
     if train.isEmpty():
         return spark.createDataFrame([], VALIDATED_SCORES)
 
-    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
+    assembler = VectorAssembler(inputCols=_input_columns(train), outputCol="features")
     trees = GBTRegressor(
         labelCol="log_target",
         weightCol="weight",

@@ -78,7 +78,7 @@ def summarize_business(bookings: DataFrame) -> DataFrame:
         F.avg("total").alias("avg_daily_sales"),
         F.min(F.struct(-cents, "date", "total")).alias("best"),
         F.min(F.struct(cents, "date", "total")).alias("worst"),
-        F.regr_slope("total", "step").alias("trend_slope"),
+        F.regr_slope("total", "step").alias("slope"),
     )
 
     def count_and_leader(key: str) -> Column:
@@ -86,7 +86,7 @@ def summarize_business(bookings: DataFrame) -> DataFrame:
         leader = F.min(F.struct(-cents, F.col(key).alias("id"), "total"))
         return totals.agg(F.struct(F.count("*").alias("count"), leader.alias("leader"))).scalar()
 
-    slope = F.col("trend_slope")
+    slope = F.when(F.abs("slope") < NEGLIGIBLE, 0.0).otherwise(F.col("slope"))
     return by_day.withColumns({"item": count_and_leader("itemid"), "category": count_and_leader("categoryid")}).select(
         "ledger_rows",
         "total_sales",
@@ -102,7 +102,7 @@ def summarize_business(bookings: DataFrame) -> DataFrame:
         F.col("category.leader.total").alias("top_category_sales"),
         F.col("item.leader.id").alias("top_item"),
         F.col("item.leader.total").alias("top_item_sales"),
-        slope,
+        slope.alias("trend_slope"),
         F.when(slope > 0, "growing").when(slope <= 0, "declining").alias("trend"),
     )
 

@@ -142,9 +142,10 @@ def merge_event_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _with_sums_and_target(counts: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy("itemid").orderBy(F.unix_date("date"))
+    """Add the sales over each item's last 7 and 30 rows, and its sales exactly one week later."""
+    by_day = Window.partitionBy("itemid").orderBy("day_no")
     target = F.sum("sales").over(by_day.rangeBetween(HORIZON_DAYS, HORIZON_DAYS))
-    return counts.select(
+    return counts.withColumn("day_no", F.unix_date("date")).select(
         "itemid",
         "date",
         *COUNTS,
@@ -191,34 +192,28 @@ def refresh_item_day_features(spark: SparkSession, data_dir: str, out_dir: str |
 def extend_item_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, saved_index: str | None = None
 ) -> DataFrame:
-    """Give the items that only the deliveries know the next free numbers, and save ``extended_item_index``.
+    """Add the items that only the deliveries know to ``extended_item_index``, under the next free numbers.
 
-    ``saved_index`` is the index to start from, by default that of the raw export. It is never changed, because trained
-    models depend on it; the next extension starts from this one's result and writes to a folder of its own.
+    The table starts from ``saved_index``, as written by the job ``item_index``, or else from the raw export.
+    A number is never changed once it is given, because trained models depend on it.
     """
     out_dir = out_dir or new_run_folder(spark, "extend_item_index")
-    if saved_index is None:
-        saved_index = f"{out_dir}/item_index"
-        if not matching_paths(spark, f"{saved_index}/_SUCCESS"):
-            exported = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet"))
-            index_items(exported).write.mode("overwrite").parquet(saved_index)
+    table = KeyedTable(spark, f"{out_dir}/extended_item_index", f"{ITEM_INDEX}, is_new boolean", ["itemid"])
 
-    known = spark.read.schema(ITEM_INDEX).parquet(saved_index)
+    if table.next_version() == 0:
+        if saved_index:
+            starting = spark.read.schema(ITEM_INDEX).parquet(saved_index)
+        else:
+            exported = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
+            starting = index_items(valid_events(exported))
+        table.upsert(starting.withColumn("is_new", F.lit(False)))
+
+    known = table.read()
     lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
-    # One row per item before the join, so a best-seller cannot skew it.
-    newcomers = (
-        valid_events(parse_event_lines(lines))
-        .groupBy("itemid")
-        .agg(F.min(F.struct("visitorid", "timestamp")).alias("first"))
-        .join(known, "itemid", "left_anti")
-        .select("itemid", "first.*")
-    )
+    newcomers = index_items(valid_events(parse_event_lines(lines)).join(known, "itemid", "left_anti"))
     last_number = known.agg(F.coalesce(F.max("item_idx"), F.lit(0))).scalar()
-    added = index_items(newcomers).withColumns({"item_idx": F.col("item_idx") + last_number, "is_new": F.lit(True)})
-    extended = known.withColumn("is_new", F.lit(False)).unionByName(added)
-
-    extended.write.mode("overwrite").parquet(f"{out_dir}/extended_item_index")
-    return spark.read.schema(extended.schema).parquet(f"{out_dir}/extended_item_index")
+    table.upsert(newcomers.withColumns({"item_idx": F.col("item_idx") + last_number, "is_new": F.lit(True)}))
+    return table.read()
 
 
 # Item properties

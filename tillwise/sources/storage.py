@@ -87,7 +87,7 @@ def write_report(
         else:
             header, rows = list(content[0].asDict()), content
         for row in [header, ["---"] * len(header), *rows]:
-            cells = ["n/a" if cell is None else f"{cell:.6g}" if isinstance(cell, float) else str(cell) for cell in row]
+            cells = [f"{cell:.6g}" if isinstance(cell, float) else str(cell) for cell in row]
             lines.append(f"| {' | '.join(cells)} |")
     write_text_file(spark, file, "\n".join(lines) + "\n")
 
@@ -127,8 +127,7 @@ class KeyedTable:
 
     An upsert costs as much as the change, not the table, and never rewrites earlier versions. A version counts once
     Spark has marked it ``_SUCCESS``, so a stopped write is invisible and the next attempt replaces it. Every
-    sixteenth version is a full snapshot, which bounds the folders that a read has to combine; whatever lies before
-    the latest snapshot is history and may be expired.
+    sixteenth version is a full snapshot, which bounds the folders that a read has to combine.
     """
 
     spark: SparkSession
@@ -156,13 +155,13 @@ class KeyedTable:
             .option("basePath", self.path)
             .parquet(*[f"{self.path}/version={version}" for version in range(snapshot_version + 1, end)])
         )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"), "removed")
         latest = changes.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti").select(*snapshot.columns)
         return untouched.unionByName(latest.where(~F.col("removed")).select(*snapshot.columns))
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed_keys: DataFrame | None = None) -> None:
-        """Insert or replace the rows, one per key, and take out ``removed_keys``.
+        """Take out ``removed_keys``, then insert or replace the rows, of which there is one per key.
 
         A stream passes its batch id as the version, so that a replayed batch replaces its own earlier attempt.
         """

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.features import COUNTS, item_day_counts
-from tillwise.operators.related_items import cooccurrence_recs
-from tillwise.operators.sequences import MAX_LENGTH
+from tillwise.operators.related_items import recommend_related
+from tillwise.operators.sequences import MAX_LENGTH, visitor_sequences
 from tillwise.operators.sessions import SESSION_GAP_MINUTES, activity_spans, summarize_sessions
 from tillwise.sources.cleaning import utc_date, valid_events
 from tillwise.sources.deliveries import parse_event_lines
 from tillwise.sources.schemas import CLEAN_EVENTS, EVENT_COLUMNS, EVENT_LINES, HOUR_MS, MINUTE_MS, RAW_EVENTS
 from tillwise.sources.storage import KeyedTable, append_missing, matching_paths, new_run_folder, read_same_dates
 
+# More files than will ever wait, so that one micro-batch takes them all.
 WHOLE_BACKLOG = 2**31 - 1
 
 EVENT_VOLUME = "window_hours int, window_start timestamp, event string, event_count bigint"
@@ -187,7 +188,7 @@ def stream_sessions(
         merged = summarize_sessions(spans.unionByName(stored_spans, allowMissingColumns=True), gap_minutes).withColumn(
             "band", F.when(size < 5, "short").when(size <= 15, "medium").otherwise("long")
         )
-        table.upsert(merged, batch_id, removed_keys=reached.select(*key).join(merged, key, "left_anti"))
+        table.upsert(merged, batch_id, removed_keys=reached.select(*key))
 
     (
         valid_events(raw)
@@ -257,14 +258,16 @@ def stream_live_recs(
 ) -> DataFrame:
     """Answer every arriving event with related items, and append the answers to ``live_recs``.
 
-    The answers come from the table ``cooccurrence_recs`` in the output folder, which the first run computes.
+    The answers come from the table ``cooccurrence_recs`` in the output folder. If there is none, it is computed from
+    the files that have arrived so far.
     """
     out_dir = out_dir or new_run_folder(spark, "stream_live_recs")
     table_dir = f"{out_dir}/live_recs"
     key = ["visitorid", "timestamp", "itemid"]
 
     if not matching_paths(spark, f"{out_dir}/cooccurrence_recs/_SUCCESS"):
-        cooccurrence_recs(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/cooccurrence_recs")
+        events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events*.parquet")).distinct()
+        recommend_related(visitor_sequences(events)).write.mode("overwrite").parquet(f"{out_dir}/cooccurrence_recs")
     # Rebalancing puts a plain shuffle under the join, so adaptive execution can split a best-seller's events.
     lists = (
         spark.read.schema("itemid bigint, rec_rank int, rec_item bigint")
@@ -323,11 +326,14 @@ def stream_settled_hours(
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
+    # The first aggregation removes copies. Unlike dropDuplicates on a stream, it starts doing so before the shuffle.
     hours = (
         valid_events(raw)
         .withWatermark("timestamp", f"{lateness_hours} hours")
-        .dropDuplicates(EVENT_COLUMNS)
-        .groupBy(F.window("timestamp", "1 hour"), "event")
+        .withColumn("millis", F.unix_millis("timestamp"))
+        .groupBy(F.window("timestamp", "1 hour"), "millis", "visitorid", "event", "itemid", "transactionid")
+        .count()
+        .groupBy("window", "event")
         .agg(F.count("*").alias("event_count"))
         .select(F.col("window.start").alias("hour_start"), "event", "event_count")
     )
