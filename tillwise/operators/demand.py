@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -82,6 +84,12 @@ MAX_PREDICTION = 1e12
 
 # The names under which the forecast diagnostics expect a model's target and prediction.
 AS_FORECAST_PAIRS = {"target_next7": "sales", "prediction": "forecast"}
+ERROR_HISTOGRAM = {"error_histogram": histograms_of_errors}
+RESIDUAL_DIAGNOSTICS = {
+    "quantile_confusion": size_class_confusion,
+    "residual_qq_points": normal_quantile_points,
+    "mape_by_quintile": mape_by_quintile,
+}
 
 SCORES = "itemid bigint, date date, target_next7 bigint, prediction double"
 VALIDATED_SCORES = f"{SCORES}, mae double, wmape double, passed boolean"
@@ -240,10 +248,27 @@ def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
     return samples.sparkSession.createDataFrame(pa.table(ranking), IMPORTANCES)
 
 
+def _run_diagnostics(pairs: DataFrame, diagnostics: Mapping[str, Callable], report_dir: str) -> None:
+    """Write a table per diagnostic. Each is a chain of short passes that leaves gaps, so they run side by side."""
+
+    def run(name: str) -> None:
+        diagnostics[name](pairs).write.mode("overwrite").parquet(f"{report_dir}/{name}")
+
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(pairs.sparkSession)(run), name) for name in diagnostics]:
+            running.result()
+
+
 def _save_and_report(
-    model: PipelineModel, name: str, train: DataFrame, test: DataFrame, out_dir: str, details: Mapping[str, object]
+    model: PipelineModel,
+    name: str,
+    train: DataFrame,
+    test: DataFrame,
+    out_dir: str,
+    details: Mapping[str, object],
+    diagnostics: Mapping[str, Callable] = ERROR_HISTOGRAM,
 ) -> DataFrame:
-    """Save a model, test it on the given rows, and write its report, error histogram and most important features.
+    """Save a model, test it on the given rows, and write its report, diagnostics and most important features.
 
     Returns the test rows' predictions, each beside the overall errors and the gate's verdict.
     """
@@ -253,7 +278,7 @@ def _save_and_report(
     predict_demand(model, test).write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/predictions")
     predictions = spark.read.schema(SCORES).parquet(f"{out_dir}/reports/{name}/predictions")
     pairs = predictions.withColumnsRenamed(AS_FORECAST_PAIRS)
-    histograms_of_errors(pairs).write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/error_histogram")
+    _run_diagnostics(pairs, diagnostics, f"{out_dir}/reports/{name}")
     leading_features = rank_features(model, train)
     leading_features.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}/feature_importance")
 
@@ -318,14 +343,8 @@ def fit_demand_baseline(
 
     model = fit_poisson(train, settings)
     details = {"family": "poisson", "ridge": settings.ridge, "train_rows": train_rows}
-    validated = _save_and_report(model, "demand_baseline", train, validation, out_dir, details)
-
-    pairs = validated.withColumnsRenamed(AS_FORECAST_PAIRS)
-    report_dir = f"{out_dir}/reports/demand_baseline"
-    size_class_confusion(pairs).write.mode("overwrite").parquet(f"{report_dir}/quantile_confusion")
-    normal_quantile_points(pairs).write.mode("overwrite").parquet(f"{report_dir}/residual_qq_points")
-    mape_by_quintile(pairs).write.mode("overwrite").parquet(f"{report_dir}/mape_by_quintile")
-    return validated
+    diagnostics = ERROR_HISTOGRAM | RESIDUAL_DIAGNOSTICS
+    return _save_and_report(model, "demand_baseline", train, validation, out_dir, details, diagnostics)
 
 
 def train_demand_baseline(
@@ -561,10 +580,7 @@ def score_demand_model(spark: SparkSession, features_dir: str, out_dir: str, mod
     scores = spark.read.schema(scores.schema).parquet(f"{out_dir}/demand_scores")
 
     pairs = scores.withColumnsRenamed(AS_FORECAST_PAIRS)
-    report_dir = f"{out_dir}/reports/demand_scores"
-    size_class_confusion(pairs).write.mode("overwrite").parquet(f"{report_dir}/quantile_confusion")
-    normal_quantile_points(pairs).write.mode("overwrite").parquet(f"{report_dir}/residual_qq_points")
-    mape_by_quintile(pairs).write.mode("overwrite").parquet(f"{report_dir}/mape_by_quintile")
+    _run_diagnostics(pairs, RESIDUAL_DIAGNOSTICS, f"{out_dir}/reports/demand_scores")
     return scores
 
 
