@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tests.odd_rows import UNUSABLE_EVENTS
 from tests.support import assert_same_rows, millis, run_sql, write_inputs
 from tillwise.operators import demand, duckdb_sql
 from tillwise.operators.features import forecast_features
@@ -36,7 +37,7 @@ def steady_shop(tmp_path_factory):
         for number in range(60)
         for piece in range(random.poisson(item))
     ]
-    return write_inputs(tmp_path_factory.mktemp("steady"), raw_events=rows)
+    return write_inputs(tmp_path_factory.mktemp("steady"), raw_events=rows + rows[::10] + UNUSABLE_EVENTS)
 
 
 def test_the_baseline_beats_the_mean_on_the_last_week(spark, medium_dir, features_dir, tmp_path):
@@ -71,8 +72,9 @@ def test_the_baseline_does_not_learn_from_validation_targets(spark, features_dir
     assert_same_rows(*[rows.select("itemid", "date", "prediction").toArrow() for rows in (honest, tampered)])
 
 
-def test_the_trees_beat_the_mean_on_the_last_week(spark, steady_shop):
-    rows = demand.train_demand_trees(spark, steady_shop).toPandas()
+@pytest.mark.parametrize("job", JOBS[:2], ids=lambda job: job.__name__)
+def test_steady_demand_is_predicted_far_better_than_by_its_mean(spark, steady_shop, job):
+    rows = job(spark, steady_shop).toPandas()
 
     assert rows.mae[0] < 0.7 * (rows.target_next7 - rows.target_next7.mean()).abs().mean()
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.support import day, millis, write_inputs
-from tillwise.operators import catalog, exploration, features, related_items, sales, sequences, sessions
+from tillwise.operators import catalog, exploration, features, next_item, related_items, sales, sequences, sessions
+from tillwise.settings import NextItemSettings
 
 ROWS = 45_000
 
@@ -85,6 +86,15 @@ def test_lists_are_cut_before_the_shuffle(spark, small_dir, capsys, job):
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == plan.count("Window [row_number()") > 0
 
 
+def test_rules_are_cut_before_the_shuffle(spark, spark_conf, capsys):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = next_item.count_items(spark.createDataFrame([([1, 2, 1],)], "item_seq array<bigint>"))
+
+    next_item.derive_rules(*counts, NextItemSettings()).explain()
+
+    assert re.search(r"WindowGroupLimit .* Partial", capsys.readouterr().out)
+
+
 def test_the_as_of_lookup_compares_no_pairs_and_reads_only_two_properties(spark, spark_conf, small_dir, capsys):
     spark_conf({"spark.sql.maxMetadataStringLength": "1000"})
 

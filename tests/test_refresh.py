@@ -11,6 +11,7 @@ from tests.odd_rows import ODD_TABLES
 from tests.support import assert_same_rows, day, run_sql, write_csv_exports, write_inputs
 from tillwise.__main__ import main
 from tillwise.operators import duckdb_sql as operators_sql
+from tillwise.operators import sequences
 from tillwise.plans import duckdb_sql, refresh
 from tillwise.settings import Settings, load_settings
 from tillwise.sources import cleaning
@@ -31,13 +32,13 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_stages(spark, small_dir,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "build_reco_sequences", stop)
+        patch.setattr(sequences, "recent_events", stop)
         stages_run()
-    assert stages_run() == ["sequences", "demand_model", "next_item_model"]
+    assert stages_run() == ["numbered_sequences", "sequences", "demand_model", "next_item_model"]
     assert stages_run() == []
     assert (out_dir / "reports" / "demand_baseline.md").exists() and (out_dir / "reports" / "next_item.md").exists()
 
-    (out_dir / "reco_sequences" / "_SUCCESS").unlink()
+    (out_dir / "visitor_sequences" / "_SUCCESS").unlink()
     assert stages_run() == ["sequences", "next_item_model"]
 
     # A changed export starts the chain again from the beginning.

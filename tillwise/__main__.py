@@ -77,6 +77,7 @@ JOBS = [
     sequences.category_index,
     sequences.reco_sequences,
     sequences.build_reco_sequences,
+    sequences.build_visitor_sequences,
     sequences.sequence_kpis,
     sequences.trending_items,
     sequences.next_item_pairs,

@@ -18,7 +18,7 @@ from tillwise.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 RELATED_ITEMS = 5
 
-# Recommenders are judged on lists of this length and accepted from these scores on.
+# Recommenders are measured on lists of this length and accepted from these scores on.
 LIST_LENGTH = 20
 MIN_HIT_RATE = 0.35
 MIN_NDCG = 0.14
@@ -206,22 +206,23 @@ def recommender_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     # Visitors with the same last item and label are one row, so a best-seller does not skew the joins below.
     cases = histories.groupBy(F.element_at("item_seq", -1).alias("itemid"), "label").count()
 
-    positions = histories.select(F.explode("item_seq").alias("itemid"))
-    lists = {
-        "popularity": most_frequent_items(positions, LIST_LENGTH).select(
-            F.col("itemid").alias("label"), F.col("item_rank").alias("hit_rank")
-        ),
-        "transition": most_frequent_successors(histories, LIST_LENGTH).select(
-            "itemid", F.col("next_item").alias("label"), F.col("rec_rank").alias("hit_rank")
-        ),
-        "cooccurrence": recommend_related(histories, LIST_LENGTH).select(
-            "itemid", F.col("rec_item").alias("label"), F.col("rec_rank").alias("hit_rank")
-        ),
+    # The popularity list has 20 rows in all, so it can be broadcast.
+    popular = most_frequent_items(histories.select(F.explode("item_seq").alias("itemid")), LIST_LENGTH).select(
+        F.col("itemid").alias("label"), F.col("item_rank").alias("hit_rank")
+    )
+    successors = most_frequent_successors(histories, LIST_LENGTH).select(
+        "itemid", F.col("next_item").alias("label"), F.col("rec_rank").alias("hit_rank")
+    )
+    partners = recommend_related(histories, LIST_LENGTH).select(
+        "itemid", F.col("rec_item").alias("label"), F.col("rec_rank").alias("hit_rank")
+    )
+    ranked_cases = {
+        "popularity": cases.join(F.broadcast(popular), "label", "left"),
+        "transition": cases.join(successors, ["itemid", "label"], "left"),
+        "cooccurrence": cases.join(partners, ["itemid", "label"], "left"),
     }
     popularity, transition, cooccurrence = [
-        ranking_scores(cases.join(listed, listed.drop("hit_rank").columns, "left"), F.col("count")).select(
-            F.lit(model).alias("model"), "*"
-        )
-        for model, listed in lists.items()
+        ranking_scores(ranked, F.col("count")).select(F.lit(model).alias("model"), "*")
+        for model, ranked in ranked_cases.items()
     ]
     return popularity.union(transition).union(cooccurrence)

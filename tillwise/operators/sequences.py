@@ -62,9 +62,14 @@ def visitor_sequences(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFr
 # Indexes
 
 
-def index_items(events: DataFrame) -> DataFrame:
-    """Number the items from 1 by first appearance in the order visitor, time, item. Zero stays free for padding."""
+def index_items(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Number the items from 1 by first appearance in the order visitor, time, item. Zero stays free for padding.
+
+    Items in ``known`` are left out. That happens after the aggregation, when a best-seller is a single row.
+    """
     first_seen = events.groupBy("itemid").agg(F.min(F.struct("visitorid", "timestamp")).alias("first"))
+    if known is not None:
+        first_seen = first_seen.join(known, "itemid", "left_anti")
     return number_rows(first_seen, ["first.visitorid", "first.timestamp", "itemid"], "item_idx").drop("first")
 
 
@@ -92,6 +97,17 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sequences
 
 
+def build_visitor_sequences(
+    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None
+) -> DataFrame:
+    """Read the clean events and write ``visitor_sequences``: plain item ids, for the recommenders and the dashboard."""
+    max_length = load_settings(config_file).features.max_sequence_length
+    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
+
+    visitor_sequences(events, max_length).write.mode("overwrite").parquet(f"{out_dir}/visitor_sequences")
+    return spark.read.schema(VISITOR_SEQUENCES).parquet(f"{out_dir}/visitor_sequences")
+
+
 def build_reco_sequences(
     spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None
 ) -> DataFrame:

@@ -22,13 +22,14 @@ from tillwise.operators.related_items import recommend_related
 from tillwise.operators.sequences import (
     VISITOR_SEQUENCES,
     build_reco_sequences,
+    build_visitor_sequences,
     most_frequent_items,
     summarize_lengths,
     visitor_sequences,
 )
 from tillwise.settings import CleanSettings, load_settings
 from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, valid_events
-from tillwise.sources.schemas import CLEAN_EVENTS, RAW_CATEGORIES, RAW_EVENTS, RAW_PROPERTIES
+from tillwise.sources.schemas import RAW_CATEGORIES, RAW_EVENTS, RAW_PROPERTIES
 from tillwise.sources.storage import matching_paths, new_run_folder, read_text_file, write_text_file
 
 log = logging.getLogger(__name__)
@@ -46,25 +47,18 @@ REFRESHED_TABLES = {
 
 class Stage(NamedTuple):
     name: str
-    job: Callable[[SparkSession, str, str, str | None], object]
+    job: Callable[[SparkSession, str, str, str | None], DataFrame]
     # The stage whose output it reads; None for the raw exports.
     source: str | None
     # What it must leave complete in the output folder.
     outputs: list[str]
 
 
-def _build_all_sequences(spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None) -> None:
-    """Write the numbered sequences, and the same by item id for the recommenders and the dashboard."""
-    build_reco_sequences(spark, clean_dir, out_dir, config_file)
-    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
-    sequences = visitor_sequences(events, load_settings(config_file).features.max_sequence_length)
-    sequences.write.mode("overwrite").parquet(f"{out_dir}/visitor_sequences")
-
-
 STAGES = [
     Stage("cleaning", clean_all_sources, None, ["clean_events", "clean_properties", "clean_categories"]),
     Stage("features", build_forecast_features, "cleaning", ["forecast_features"]),
-    Stage("sequences", _build_all_sequences, "cleaning", ["item_index", "reco_sequences", "visitor_sequences"]),
+    Stage("numbered_sequences", build_reco_sequences, "cleaning", ["item_index", "reco_sequences"]),
+    Stage("sequences", build_visitor_sequences, "cleaning", ["visitor_sequences"]),
     Stage("demand_model", fit_demand_baseline, "features", ["models/demand_baseline/metadata"]),
     Stage("next_item_model", fit_next_item_model, "sequences", ["models/next_item/rules", "next_item_recs"]),
 ]

@@ -210,7 +210,7 @@ def extend_item_index(
 
     known = table.read()
     lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
-    newcomers = index_items(valid_events(parse_event_lines(lines)).join(known, "itemid", "left_anti"))
+    newcomers = index_items(valid_events(parse_event_lines(lines)), known)
     last_number = known.agg(F.coalesce(F.max("item_idx"), F.lit(0))).scalar()
     table.upsert(newcomers.withColumns({"item_idx": F.col("item_idx") + last_number, "is_new": F.lit(True)}))
     return table.read()
