@@ -94,6 +94,7 @@ JOBS = [
     next_item.tune_next_item_model,
     embeddings.visitor_factor_recs,
     embeddings.train_recurrent_recommender,
+    embeddings.search_recurrent_model,
     embeddings.apply_recurrent_model,
     demand.demand_holdout_split,
     demand.demand_time_folds,
