@@ -245,7 +245,10 @@ def raw_event_overview(
     """Return the export's size, period and audience, and write the tables of four standard charts with a summary."""
     out_dir = out_dir or new_run_folder(spark, "raw_event_overview")
     if csv_files:
+        # Every chart takes a pass of its own, so the text is parsed once beforehand.
+        ensure_checkpoint_dir(spark)
         raw = spark.read.schema(RAW_EVENTS).options(**CSV_OPTIONS).csv(f"{data_dir}/{csv_files}")
+        raw = raw.select("timestamp", "visitorid", "itemid").checkpoint()
     else:
         raw = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
 
