@@ -84,6 +84,13 @@ def test_every_residual_gets_its_normal_quantile(spark, request, tables):
     assert quantiles == [-quantile for quantile in reversed(quantiles)]
 
 
+def test_normal_quantiles_are_accurate_far_into_the_tail(spark):
+    tails = spark.createDataFrame([(tail,) for tail in np.geomspace(1e-16, 0.5, 200).tolist()], "tail double")
+
+    for row in forecast_quality.with_normal_distance(tails).collect():
+        assert row.distance == pytest.approx(-NormalDist().inv_cdf(row.tail), abs=1e-13)
+
+
 @pytest.mark.parametrize("total", [1, 3, 7])
 def test_the_middle_residual_has_quantile_zero(spark, tmp_path, total):
     data_dir = write_inputs(tmp_path, daily_ledger=[(1, day(0), 1, 2.0, 1.0)] * total)

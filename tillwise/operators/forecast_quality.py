@@ -146,7 +146,7 @@ def sample_pairs(pairs: DataFrame, size: int = 500, seed: int = 42) -> DataFrame
     uniform = (F.shiftrightunsigned(F.xxhash64(*columns, "drawn_before", F.lit(seed)), 11) + 1) / 2.0**53
     step = -F.log(uniform) / (F.col("copies") - F.col("drawn_before"))
 
-    # A group whose first copy is not among the first `size` groups' cannot win with a later one either.
+    # Only the groups whose first copies wait the shortest can have a winner.
     leading_groups = (
         pairs.groupBy(*columns)
         .agg(F.count("*").alias("copies"), F.lit(0).cast("bigint").alias("drawn_before"))
@@ -263,6 +263,26 @@ def forecast_error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms_of_errors(select_bookings(ledger, AMOUNTS))
 
 
+def with_normal_distance(tails: DataFrame) -> DataFrame:
+    """Add ``distance``: how far from the mean a standard normal tail of probability ``tail``, up to a half, begins."""
+
+    def ratio(x: Column, polynomials: tuple[Sequence[float], Sequence[float]]) -> Column:
+        numerator, denominator = F.lit(0.0), F.lit(0.0)
+        for above, below in reversed(list(zip(*polynomials))):
+            numerator, denominator = numerator * x + above, denominator * x + below
+        return numerator / denominator
+
+    # As columns of their own, these two are computed once per row and not once per term of the polynomials.
+    tails = tails.withColumns({"off_centre": F.abs(0.5 - F.col("tail")), "depth": F.sqrt(-F.log("tail"))})
+    off_centre, depth = F.col("off_centre"), F.col("depth")
+    distance = (
+        F.when(off_centre <= 0.425, off_centre * ratio(0.180625 - off_centre * off_centre, NORMAL_CENTRE))
+        .when(depth <= 5, ratio(depth - 1.6, NORMAL_TAIL))
+        .otherwise(ratio(depth - 5, NORMAL_FAR_TAIL))
+    )
+    return tails.withColumn("distance", distance)
+
+
 def normal_quantile_points(pairs: DataFrame) -> DataFrame:
     """Rank every residual and pair it with the standard normal quantile of its rank's median (Filliben 1975)."""
     # The salt spreads a very common residual over many tasks. The pairs come straight from files, whose row order is
@@ -273,26 +293,14 @@ def normal_quantile_points(pairs: DataFrame) -> DataFrame:
     ranked = number_rows(residuals, ["residual", "salt"], "residual_rank")
     total = ranked.count()
 
-    def ratio(x: Column, polynomials: tuple[Sequence[float], Sequence[float]]) -> Column:
-        numerator, denominator = F.lit(0.0), F.lit(0.0)
-        for above, below in reversed(list(zip(*polynomials))):
-            numerator, denominator = numerator * x + above, denominator * x + below
-        return numerator / denominator
-
     # Both halves are computed from the distance to their own end, which makes the points exactly symmetric.
     rank = F.col("residual_rank")
     from_end = F.least(rank, total + 1 - rank)
     outermost = -np.expm1(np.log(0.5) / max(total, 1))
-    tails = ranked.withColumn("tail", F.when(from_end == 1, outermost).otherwise((from_end - 0.3175) / (total + 0.365)))
-    tails = tails.withColumns({"off_centre": 0.5 - F.col("tail"), "depth": F.sqrt(-F.log("tail"))})
-
-    off_centre, depth = F.col("off_centre"), F.col("depth")
-    distance = (
-        F.when(off_centre <= 0.425, F.abs(off_centre) * ratio(0.180625 - off_centre * off_centre, NORMAL_CENTRE))
-        .when(depth <= 5, ratio(depth - 1.6, NORMAL_TAIL))
-        .otherwise(ratio(depth - 5, NORMAL_FAR_TAIL))
-    )
-    return tails.select(rank, "residual", (F.signum(2 * rank - (total + 1)) * distance).alias("normal_quantile"))
+    tail = F.when(from_end == 1, outermost).otherwise((from_end - 0.3175) / (total + 0.365))
+    quantile = F.signum(2 * rank - (total + 1)) * F.col("distance")
+    points = with_normal_distance(ranked.withColumn("tail", tail))
+    return points.select(rank, "residual", quantile.alias("normal_quantile"))
 
 
 def residual_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
