@@ -6,8 +6,8 @@ Nothing here deletes a file.
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,24 +21,39 @@ SNAPSHOT_EVERY = 16
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and make sure ``checkpoint()`` has one to use.
 
-    Only a single-machine session may fall back on a temporary folder; on a cluster, executors could not share it.
+    A single-machine session that leaves the setting out may name a folder in ``TILLWISE_LOCAL_DIR`` instead.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = folder or _local_folder(spark, "checkpoints")
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tillwise-")
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """Name an unused folder on shared storage, for a job that was given no output folder."""
+def new_scratch_folder(spark: SparkSession, job: str) -> str:
+    """Name an unused folder beside the checkpoints, for files that nobody needs once the job's result is stored."""
     return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """Name an unused folder in the warehouse, for the tables and models of a job that was given no output folder."""
+    ensure_checkpoint_dir(spark)
+    parent = _local_folder(spark, "output") or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+def _local_folder(spark: SparkSession, name: str) -> str | None:
+    """The stand-in for shared storage of a session that has none. A cluster never gets one."""
+    parent = os.environ.get("TILLWISE_LOCAL_DIR")
+    single_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if parent and single_machine and not spark.conf.get("spark.checkpoint.dir", None):
+        return f"{parent}/{name}"
+    return None
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the files and folders that match a path or glob; the list is empty if there are none."""
     file_system, path = _locate(spark, pattern)
