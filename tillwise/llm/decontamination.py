@@ -5,8 +5,7 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ STRIDES = (1, 2, 4, 8, 16)
 MAX_STRIDES = 6
 # Long documents are fingerprinted in overlapping segments, which bounds the memory that a row needs.
 SEGMENT_WORDS = 4096
-# The 64 vote counters of a SimHash lie in the bytes of eight longs, so that one addition advances eight of them.
-LOW_BITS = 0x0101010101010101
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +30,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_leaks(
-    documents: DataFrame, benchmark: DataFrame, radius: int = 11, min_similarity: float = 0.5, shingle_words: int = 3
+    documents: DataFrame, benchmark: DataFrame, radius: int = 7, min_similarity: float = 0.5, shingle_words: int = 3
 ) -> DataFrame:
     """Match whole documents against benchmark items by the SimHash of sliding windows, and verify each match.
 
@@ -52,7 +49,7 @@ def find_benchmark_leaks(
     an id and items shorter than one shingle give no rows. Repeated rows count once and other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{javaLetterOrDigit}+"), "")
     word_hashes = F.transform(words, lambda word: F.xxhash64(word))
     documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
@@ -151,23 +148,29 @@ def find_benchmark_leaks(
 def _fingerprint_windows(rows: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
     """Replace the hashes in ``words`` by a row ``stride, strides, start, fingerprint`` per window of each shape.
 
-    A shape is a stride and a number of strides. Votes are summed once for runs of 2, 4, 8 and 16 words, each from the
-    size before, so a window costs a few additions however long it is. Windows that overrun the text are left out.
+    A bit of a fingerprint is set if it is set in at least half of the window's word hashes. These votes are counted
+    once for runs of 2, 4, 8 and 16 words, each from the size before, so a window costs a few additions however long
+    it is. Windows that overrun the text are left out.
     """
     carried = [name for name in rows.columns if name != "words"]
-    lanes = [f"lane{bit}" for bit in range(8)]
+    digits = [f"digit{place}" for place in range(len(STRIDES))]
 
-    def votes_of(word: Column) -> Column:
-        return F.struct(*[F.shiftright(word, bit).bitwiseAND(LOW_BITS).alias(lane) for bit, lane in enumerate(lanes)])
+    # Counts are scaled to the longest stride, so that the same expressions serve every stride below.
+    def scaled(count: list[Column]) -> Column:
+        padded = [F.lit(0).cast("long")] * (len(digits) - len(count)) + count
+        return F.struct(*[digit.alias(name) for digit, name in zip(padded, digits)])
 
-    def add_votes(left: Column, right: Column) -> Column:
-        return F.struct(*[(left[lane] + right[lane]).alias(lane) for lane in lanes])
+    rows = rows.withColumns({"length": F.size("words"), "votes1": F.transform("words", lambda word: scaled([word]))})
+    for stride in STRIDES[:-1]:
 
-    rows = rows.select(*carried, F.size("words").alias("length"), F.transform("words", votes_of).alias("votes1"))
-    for stride in STRIDES[1:]:
-        evens = F.filter(f"votes{stride // 2}", lambda _, position: position % 2 == 0)
-        odds = F.filter(f"votes{stride // 2}", lambda _, position: position % 2 == 1)
-        rows = rows.withColumn(f"votes{stride}", F.zip_with(evens, odds, add_votes))
+        def join_runs(left: Column, right: Column) -> Column:
+            used = digits[-stride.bit_length() :]
+            return scaled(_add_votes(*[[run[name] for name in used] if stride > 1 else [run] for run in (left, right)]))
+
+        runs = f"votes{stride}" if stride > 1 else "words"
+        evens = F.filter(runs, lambda _, position: position.bitwiseAND(1) == 0)
+        odds = F.filter(runs, lambda _, position: position.bitwiseAND(1) == 1)
+        rows = rows.withColumn(f"votes{2 * stride}", F.zip_with(evens, odds, join_runs))
 
     levels = [
         F.struct(
@@ -177,30 +180,42 @@ def _fingerprint_windows(rows: DataFrame, shapes: list[tuple[int, int]]) -> Data
         )
         for stride in sorted({size for size, _ in shapes})
     ]
-    following = F.arrays_zip(*[F.slice("votes", n + 1, F.size("votes")).alias(f"run{n}") for n in range(MAX_STRIDES)])
-    windows = (
-        rows.select(*carried, "length", F.inline(F.array(*levels)))
-        .select(*carried, "length", "stride", "choices", F.posexplode(following).alias("step", "runs"))
-        .withColumn("strides", F.explode_outer("choices"))
-        .where((F.col("step") + F.col("strides")) * F.col("stride") <= F.col("length"))
+    following = F.arrays_zip(
+        F.sequence(F.lit(0), F.col("length"), F.col("stride")).alias("start"),
+        *[F.slice("votes", n + 1, F.size("votes")).alias(f"run{n}") for n in range(MAX_STRIDES)],
     )
-
-    # Counters start so that a majority of votes just carries them into the top bit of their byte.
-    head_start = (127 - F.shiftright(F.col("stride") * F.col("strides"), 1)) * F.lit(LOW_BITS)
-    bits = []
-    for bit, lane in enumerate(lanes):
-        runs = [F.when(F.col("strides") > n, F.col(f"runs.run{n}.{lane}")).otherwise(0) for n in range(MAX_STRIDES)]
-        # Setting the sign bit keeps the top counter from overflowing. It inverts that bit for every window alike.
-        counters = sum(runs, head_start.bitwiseOR(-(2**63)))
-        bits.append(F.shiftleft(F.shiftright(counters, 7).bitwiseAND(LOW_BITS), bit))
-    return windows.select(
-        *carried,
-        "stride",
-        "strides",
-        (F.col("step") * F.col("stride")).alias("start"),
-        reduce(lambda left, right: left.bitwiseOR(right), bits).alias("fingerprint"),
+    starts = rows.select(*carried, "length", F.inline(F.array(*levels))).select(
+        *carried, "length", "stride", "choices", F.inline(following)
     )
 
+    sizes = {strides for _, strides in shapes}
+    total, fingerprints = [], [F.lit(None)]
+    for strides in range(1, max(sizes) + 1):
+        run = {f"run{strides}_{name}": F.coalesce(f"run{strides - 1}.{name}", F.lit(0)) for name in digits}
+        added = _add_votes(total, [F.col(name) for name in run])[: (strides * STRIDES[-1]).bit_length()]
+        added = {f"total{strides}_{place}": digit for place, digit in enumerate(added)}
+        starts, total = starts.withColumns(run).withColumns(added), [F.col(name) for name in added]
+
+        # Compare the 64 counts with half of the votes, from the lowest binary digit upwards.
+        half, majority = strides * STRIDES[-1] // 2, F.lit(-1)
+        for place, digit in enumerate(total):
+            majority = majority.bitwiseAND(digit) if half >> place & 1 else majority.bitwiseOR(digit)
+        wanted = F.array_contains("choices", strides) & (F.col("start") + F.col("stride") * strides <= F.col("length"))
+        fingerprints.append(F.when(wanted, majority) if strides in sizes else F.lit(None))
+    windows = starts.select(*carried, "stride", "start", F.posexplode(F.array(*fingerprints)))
+    windows = windows.withColumnsRenamed({"pos": "strides", "col": "fingerprint"})
+    return windows.where(F.col("fingerprint").isNotNull())
+
+
+def _add_votes(left: list[Column], right: list[Column]) -> list[Column]:
+    """Add 64 pairs of counters at once. Each long holds one binary digit of all 64, the lowest digit first."""
+    (one, other), *higher = zip_longest(left, right, fillvalue=F.lit(0))
+    total, carry = [one.bitwiseXOR(other)], one.bitwiseAND(other)
+    for one, other in higher:
+        total.append(one.bitwiseXOR(other).bitwiseXOR(carry))
+        carry = one.bitwiseAND(other).bitwiseOR(one.bitwiseXOR(other).bitwiseAND(carry))
+    return [*total, carry]
+
 
 def _weighted_similarity(passages: DataFrame, items: DataFrame, n_items: int, shingle_words: int) -> DataFrame:
     """Compare each passage with its item: the weight of the shingles in both, over that of the shingles in either."""
