@@ -6,17 +6,22 @@ Nothing here deletes a file.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 SNAPSHOT_EVERY = 16
 
+# For tables of a few numbers per row: how many rows are worth a task, and how many may be broadcast.
+NARROW_ROWS_PER_TASK = 200_000
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and make sure ``checkpoint()`` has one to use.
@@ -54,6 +59,22 @@ def _local_folder(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def checkpoint_sized(rows: DataFrame, for_join: bool = False) -> DataFrame:
+    """Checkpoint a table of narrow rows, counting them on the way, and plan what follows by that count.
+
+    The optimizer knows nothing about a checkpoint's size. Here an empty table is marked as such, so that the steps
+    after it cost nothing, and a small one is read by few tasks. With ``for_join``, one of at most a million rows is
+    broadcast; a larger one gets a shuffle of its own, which lets adaptive execution split the join's hot keys.
+    """
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows")).checkpoint()
+    count = written.get["rows"]
+    if count == 0:
+        return rows.limit(0)
+    rows = rows.coalesce(math.ceil(count / NARROW_ROWS_PER_TASK))
+    return F.broadcast(rows) if for_join and count <= MAX_BROADCAST_ROWS else rows
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the files and folders that match a path or glob; the list is empty if there are none."""
     file_system, path = _locate(spark, pattern)
