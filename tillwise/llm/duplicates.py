@@ -16,16 +16,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.storage import ensure_checkpoint_dir, matching_paths, new_scratch_folder
+from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir, matching_paths, new_scratch_folder
 
-# Lists of ids or locators are broadcast up to this many rows, which spares the texts a shuffle.
-MAX_BROADCAST_ROWS = 500_000
+# Locators hold a file name. They are broadcast up to this many, which spares the texts a shuffle.
+MAX_BROADCAST_ROWS = 200_000
 
+# An executor holds many stores. They share one memory budget, and none reserves disk space in advance.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -89,15 +91,14 @@ def stream_exact_duplicates(
 
     def check_hits(batch: DataFrame, batch_id: int) -> None:
         """Take a batch's documents with the state entries that they touched, and compare the bytes of all hits."""
-        batch = batch.checkpoint()
+        batch = checkpoint_sized(batch)
         entries = batch.where(F.col("first").isNotNull()).select(
             "key", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("first_locator")
         )
-        rows = (
+        rows = checkpoint_sized(
             batch.where(F.col("first").isNull())
             .join(entries, "key")
             .select("doc_id", "text_sha256", "locator", "first_id", "first_locator")
-            .checkpoint()
         )
         is_hit = F.col("locator") != F.col("first_locator")
         hits = rows.where(is_hit)
