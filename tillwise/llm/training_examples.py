@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -174,6 +175,10 @@ def audit_chat_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+# Latin-1 letters, which Unicode normalisation leaves alone, and any ASCII punctuation behind them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+
+
 class SequenceLimits(NamedTuple):
     """What one training sequence may hold."""
 
@@ -296,19 +301,36 @@ def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
-def _text_encoder(tokenizer: Tokenizer):
+def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     """Make a function from a whole text to its ids as 32-bit numbers.
 
-    A tokenizer that marks word ends and drops white space encodes every word on its own. Most words recur, so
-    remembering their ids gives the same result several times faster.
+    A tokenizer that drops white space, lower-cases and parts letters from punctuation encodes every word on its own.
+    Then the ids of recurring words can be remembered, and plain words can go straight to its merge rules, which gives
+    the same ids several times faster. Any other tokenizer gets the whole text.
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
     def encode(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    if not getattr(tokenizer.model, "end_of_word_suffix", None) or encode(" \t\n\v\f\r"):
+    if not (getattr(model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer):
         return encode
-    encode_word = lru_cache(maxsize=400_000)(lambda word: encode(word.decode()))
-    return lambda text: b"".join(map(encode_word, text.encode().split()))
+    # The merge rules see a letter in lower case, and spelt as the pre-tokenizer spells its bytes.
+    letters = filter(PLAIN_WORD.fullmatch, map(chr, range(256)))
+    spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter.lower())[0][0] for letter in letters}
+    encode_marks = lru_cache(maxsize=1000)(encode)
+
+    @lru_cache(maxsize=300_000)
+    def encode_word(word: bytes) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word.decode()):
+            ids = array("I", [token.id for token in model.tokenize(plain[1].translate(spelling))])
+            return ids.tobytes() + encode_marks(plain[2])
+        return encode(word.decode())
+
+    def encode_by_word(text: str) -> bytes:
+        return b"".join(map(encode_word, text.encode().split()))
+
+    probe = " Étude,\tDON'T\r\n\v\fstop...  at 42!"
+    return encode_by_word if encode_by_word(probe) == encode(probe) else encode
