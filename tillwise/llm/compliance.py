@@ -192,11 +192,13 @@ class _NoticeMatcher:
 
     def __init__(self, wordings: list[tuple[str, list[str]]], min_similarity: float):
         self.min_similarity = min_similarity
-        self.plain = zstandard.ZstdCompressor(level=6)
+        # Negative levels store unmatched bytes as they are, so a saving measures shared wording and nothing else.
+        self.plain = zstandard.ZstdCompressor(level=-1)
         self.templates = []
         for name, words in wordings:
-            dictionary = zstandard.ZstdCompressionDict(" ".join(words).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-            self.templates.append((name, words, zstandard.ZstdCompressor(level=6, dict_data=dictionary)))
+            content = " ".join(["<" * 8, *words, ">" * 8]).encode()
+            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            self.templates.append((name, words, zstandard.ZstdCompressor(level=-1, dict_data=dictionary)))
         self.vocabulary = {word for _, words in wordings for word in words}
 
     def find(self, text: str, start: int, end: int) -> Iterator[dict]:
@@ -216,8 +218,9 @@ class _NoticeMatcher:
 
     def _rank(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
         """List the templates that save at least half a byte for each of their words, best first."""
-        # Words that no template knows save nothing, and would only add the noise of entropy coding.
-        block = " ".join(word for word in words if word in self.vocabulary).encode()
+        # Words that no template knows cannot save anything. The filler is there because zstandard starts no match in
+        # the last bytes of its input, and stores a block unchanged if there is little to gain.
+        block = " ".join([*(word for word in words if word in self.vocabulary), "#" * 64]).encode()
         alone = len(self.plain.compress(block))
         savings = [(alone - len(primed.compress(block)), name, wording) for name, wording, primed in self.templates]
         return sorted((entry for entry in savings if 2 * entry[0] >= len(entry[2])), reverse=True)
