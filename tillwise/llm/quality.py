@@ -50,7 +50,7 @@ def score_quality(
     size and layout. Both start from a repeatable sample of at most ``max_labelled`` labelled documents. In each
     exchange they score all unlabelled documents, and each hands its most confident ones to the other as pseudo-labels,
     ``labels_per_exchange`` more each time (never more than there are real labels) and in the proportion of the classes.
-    Each view is then calibrated on out-of-fold predictions for the real labels, and a last logistic model weighs them.
+    Each view is then calibrated on out-of-fold predictions for the real labels, and the blend that fits them best wins.
 
     Returns ``doc_id, text_score, metadata_score, score, kept`` per row. A null or blank text scores 0. If the labels
     lack one of the classes there is nothing to learn, and every other text scores 1. Null metadata is a value of its
@@ -125,12 +125,16 @@ def score_quality(
         slope, intercept = fit_logistic(margin[:, None], targets).tolist()
         held_out.append(slope * margin + intercept)
         calibrated[view] = slope * _margin(view, fit(view)) + intercept
-    text_weight, metadata_weight, intercept = fit_logistic(np.column_stack(held_out), targets).tolist()
+
+    # A weighted mean of the log-odds cannot count either view against itself, as a free regression on both might.
+    shares = np.linspace(0.1, 0.9, 9)
+    blends = np.outer(shares, held_out[0]) + np.outer(1 - shares, held_out[1])
+    text_share = float(shares[(np.logaddexp(0, blends) - targets * blends).sum(axis=1).argmin()])
 
     log_odds = {
         "text_score": F.col("text"),
         "metadata_score": F.col("metadata"),
-        "score": text_weight * F.col("text") + metadata_weight * F.col("metadata") + intercept,
+        "score": text_share * F.col("text") + (1 - text_share) * F.col("metadata"),
     }
     scores = {name: F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-odds))) for name, odds in log_odds.items()}
     return (
@@ -159,7 +163,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 math.log((len(text) + 30) / (len(words) + 5)),
                 sum(not line.rstrip().endswith((b".", b"?")) for line in lines if line) / (len(lines) + 1),
                 (len(lines) - len(set(lines))) / (len(lines) + 1),
-                max(math.log((len(text) + 1) / len(compressor.compress(text)) / 3), 0),
+                max(1 - 3 * len(compressor.compress(text)) / (len(text) + 1), 0),
             ]
             blank.append(not len(words))
             text_views.append(_text_view(text, words).astype(np.float32))
