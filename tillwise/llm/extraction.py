@@ -83,7 +83,7 @@ def training_pages(pages: DataFrame, max_crawled: int = 200, composed: int = 120
     return seeds.select(compose("id").alias("html")).unionByName(crawled)
 
 
-def train_extractor(labelled_pages: DataFrame, model_dir: str, trees: int = 16, depth: int = 6) -> None:
+def train_extractor(labelled_pages: DataFrame, model_dir: str, trees: int = 10, depth: int = 6) -> None:
     """Learn whether a DOM node holds main text, and save the trees.
 
     In the ``html`` of a labelled page, the attribute ``data-main`` marks the element with the main text. What is
@@ -350,6 +350,8 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
             kind = [node.tag == "text", node.tag == "p", node.tag == "h1", node.tag in ("article", "main")]
             kind += [node.tag in group for group in (HEADING_TAGS, LIST_TAGS, TABLE_TAGS, FURNITURE_TAGS)]
             cues = [node.cue, node.content_cues, page.content_cues > 0, node.titles, page.titles > 0, node.controls]
+            # Furniture that wraps a whole page, as a form can, is different from furniture beside marked content.
+            cues.append((node.cue < 0 or furniture_share <= 1) and page.content_cues > 0)
             subtree = [node.chars, node.chars / page.chars, node.blocks, node.chars / node.blocks]
             subtree += [node.link_chars / node.chars, node.stops / node.chars]
             among_siblings = [
