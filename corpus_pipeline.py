@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the stage before it kept, and ``sf_dir``, the folder with the input tables. All
 but the last return those documents that stay, with their columns unchanged. A row without an id cannot be judged and
-goes, as does a null or blank text; of a repeated row one copy stays. An empty table stays empty.
+goes, as does a null or blank text; of a repeated row one copy stays. An empty table stays empty. The ids to drop are
+broadcast while they are few, which spares the texts a shuffle.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 """
@@ -18,19 +19,15 @@ from tillwise.llm.decontamination import find_benchmark_leaks
 from tillwise.llm.duplicates import group_near_duplicates, stream_exact_duplicates
 from tillwise.llm.quality import score_quality
 from tillwise.llm.training_examples import pack_examples
-from tillwise.sources.storage import new_scratch_folder
-
-# Up to this many ids are broadcast, which spares the texts a shuffle.
-MAX_BROADCAST_IDS = 2_000_000
+from tillwise.sources.storage import checkpoint_sized, new_scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = score_quality(docs, labels).where(~F.col("kept")).select("doc_id").checkpoint()
-    if rejected.count() <= MAX_BROADCAST_IDS:
-        rejected = F.broadcast(rejected)
-    return docs.where(F.col("doc_id").isNotNull()).join(rejected, "doc_id", "left_anti")
+    rejected = score_quality(docs, labels).where(~F.col("kept")).select("doc_id")
+    docs = docs.where(F.col("doc_id").isNotNull())
+    return docs.join(checkpoint_sized(rejected, for_join=True), "doc_id", "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,16 +35,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     # The stream's state points into files, and the documents may be any DataFrame.
     work_dir = new_scratch_folder(spark, "exact_copies")
     docs.select("doc_id", "text").write.parquet(f"{work_dir}/documents")
-    verdicts = (
+    affected = checkpoint_sized(
         stream_exact_duplicates(spark, f"{work_dir}/documents", work_dir)
         .groupBy("doc_id")
         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-        .where(~F.col("kept") | (F.col("rows") > 1))
-        .checkpoint()
+        .where(~F.col("kept") | (F.col("rows") > 1)),
+        for_join=True,
     )
-    is_small = verdicts.count() <= MAX_BROADCAST_IDS
-    affected, repeated = verdicts.select("doc_id"), verdicts.where(F.col("kept")).select("doc_id")
-    kept = docs.join(F.broadcast(affected) if is_small else affected, "doc_id", "left_anti")
+    kept = docs.join(affected.select("doc_id"), "doc_id", "left_anti")
+    repeated = affected.where(F.col("kept")).select("doc_id")
     if repeated.isEmpty():
         return kept
     # A repeated row shares its id with the row that stays, so the id alone cannot remove it.
@@ -56,19 +52,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by five-word shingles at a similarity of 0.8 or more, keep the smallest id."""
-    copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").checkpoint()
-    if copies.count() <= MAX_BROADCAST_IDS:
-        copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(checkpoint_sized(copies, for_join=True), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaking = find_benchmark_leaks(docs, benchmark).select("doc_id").checkpoint()
-    if leaking.count() <= MAX_BROADCAST_IDS:
-        leaking = F.broadcast(leaking)
-    return docs.join(leaking, "doc_id", "left_anti")
+    leaking = find_benchmark_leaks(docs, benchmark).select("doc_id")
+    return docs.join(checkpoint_sized(leaking, for_join=True), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
