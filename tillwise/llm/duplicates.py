@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir, matching_paths, new_scratch_folder
 
 # Locators hold a file name. They are broadcast up to this many, which spares the texts a shuffle.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_LOCATORS = 200_000
 
 # An executor holds many stores. They share one memory budget, and none reserves disk space in advance.
 STATE_STORE_SETTINGS = {
@@ -105,7 +105,7 @@ def stream_exact_duplicates(
 
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator")).distinct()
         wanted_per_file = dict(wanted.groupBy("locator.file").count().collect())
-        if sum(wanted_per_file.values()) <= MAX_BROADCAST_ROWS:
+        if sum(wanted_per_file.values()) <= MAX_BROADCAST_LOCATORS:
             wanted = F.broadcast(wanted)
         contents = (
             batch.sparkSession.read.schema(schema)
@@ -290,29 +290,28 @@ def group_near_duplicates(documents: DataFrame, sketch: SetSketch = SetSketch(),
     ]
     banded = nodes.select(F.explode(F.array(*band_keys)).alias("bucket"), "node", "size")
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    # Here and below, a rebalance hint gives an aggregate a shuffle of its own, so that the join can split hot keys.
-    members = banded.join(leaders.where(F.col("members") > 1).hint("rebalance"), "bucket").checkpoint()
+    leaders = checkpoint_sized(leaders.where(F.col("members") > 1).drop("members"), for_join=True)
+    members = checkpoint_sized(banded.join(leaders, "bucket"))
 
-    involved = members.select("node").distinct()
-    if involved.count() <= MAX_BROADCAST_ROWS:
-        involved = F.broadcast(involved)
+    # Only the nodes that share a bucket with another take any further part.
+    involved = checkpoint_sized(members.select("node").distinct(), for_join=True)
     texts = documents.toDF("node", "text").join(involved, "node", "left_semi").checkpoint()
+    registers = checkpoint_sized(nodes.select("node", "size", "registers").join(involved, "node", "left_semi"))
 
     with_leader = members.where(F.col("node") != F.col("leader")).select("node", F.col("leader").alias("other"))
-    components = connected_components(_verify_pairs(with_leader, nodes, texts, sketch))
+    components = connected_components(_verify_pairs(with_leader, registers, texts, sketch))
     unsettled = _unsettled_buckets(members.withColumn("position", F.lit(0)), components)
 
     is_crowded = F.col("members") > crowded_above
-    crowd = texts.join(unsettled.where(is_crowded).select("node").distinct(), "node", "left_semi")
-    dealt_anew = _rare_shingle_buckets(crowd, sketch)
+    crowd = checkpoint_sized(unsettled.where(is_crowded).select("node").distinct(), for_join=True)
+    dealt_anew = _rare_shingle_buckets(texts.join(crowd, "node", "left_semi"), sketch)
     unsettled = unsettled.where(~is_crowded).unionByName(dealt_anew, allowMissingColumns=True)
 
     for choose_pairs in (_pairs_with_leader, _pairs_across_groups):
         unsettled = _unsettled_buckets(unsettled, components)
-        links = _verify_pairs(choose_pairs(unsettled, sketch.threshold), nodes, texts, sketch)
+        links = _verify_pairs(choose_pairs(unsettled, sketch.threshold), registers, texts, sketch)
         if not links.isEmpty():
-            known_links = components.where(F.col("node") != F.col("component")).toDF("node", "other")
-            components = connected_components(links.unionByName(known_links))
+            components = connected_components(links.union(components))
 
     component_id = F.coalesce("component", "doc_id")
     groups = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
@@ -324,7 +323,7 @@ def group_near_duplicates(documents: DataFrame, sketch: SetSketch = SetSketch(),
     )
 
 
-def _verify_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, sketch: SetSketch) -> DataFrame:
+def _verify_pairs(pairs: DataFrame, registers: DataFrame, texts: DataFrame, sketch: SetSketch) -> DataFrame:
     """Keep the pairs ``node, other`` that are links. Only those that the sketches find plausible fetch their texts."""
     threshold = Fraction(str(sketch.threshold))
 
@@ -348,17 +347,16 @@ def _verify_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, sketch:
                 linked.append(shared > 0 and shared >= threshold * (len(left) + len(right) - shared))
             yield batch.select(["node", "other"]).filter(pa.array(linked))
 
-    registers = nodes.select("node", "size", "registers")
-    return (
-        pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        .distinct()
-        .join(registers, "node")
+    pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    plausible = (
+        registers.join(checkpoint_sized(pairs, for_join=True), "node")
         .join(registers.toDF("other", "other_size", "other_registers"), "other")
         .mapInArrow(screen, "node long, other long")
-        .join(texts, "node")
+    )
+    return checkpoint_sized(
+        texts.join(checkpoint_sized(plausible, for_join=True), "node")
         .join(texts.toDF("other", "other_text"), "other")
         .mapInArrow(verify, "node long, other long")
-        .checkpoint()
     )
 
 
@@ -379,7 +377,7 @@ def _unsettled_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         )
         .where(F.col("groups") > 1)
     )
-    return members.join(buckets.hint("rebalance"), "bucket").checkpoint()
+    return checkpoint_sized(members.join(checkpoint_sized(buckets, for_join=True), "bucket"))
 
 
 def _rare_shingle_buckets(texts: DataFrame, sketch: SetSketch) -> DataFrame:
@@ -402,8 +400,8 @@ def _rare_shingle_buckets(texts: DataFrame, sketch: SetSketch) -> DataFrame:
     shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     # Shingles that no other text holds come first and meet nobody, so counting back from the commonest is enough.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
-    return (
-        shingles.join(shared.hint("rebalance"), "bucket")
+    return checkpoint_sized(
+        shingles.join(checkpoint_sized(shared, for_join=True), "bucket")
         .withColumn("position", F.col("size") - F.row_number().over(commonest_first))
         .where(F.col("size") - F.col("position") >= sketch.threshold * F.col("size") - 1e-6)
         .select("bucket", "node", "size", "position")
@@ -448,30 +446,24 @@ def _pairs_across_groups(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each node of the links ``node, other`` with the smallest node that it reaches, as ``node, component``.
+    """Give each node of the links ``node > other`` the smallest node that it reaches, as ``node, component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until every component is a star. The
-    number of passes grows with the logarithm of a component's size, and no step gathers a node's neighbours.
+    That smallest node has no row itself. Each pass combines the small-star and large-star steps of Kiveris et al.
+    (SoCC 2014), until every component is a star. Chains halve with every pass, and none gathers a node's neighbours.
     """
     while True:
-        both_ways = links.union(links.select("other", "node"))
-        nodes = (
-            both_ways.groupBy("node")
-            .agg(F.least(F.min("other"), F.col("node")).alias("component"), F.count("*").alias("degree"))
-            .checkpoint()
-        )
-        if nodes.where((F.col("component") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-            return nodes.select("node", "component")
-
-        # Every node hands its larger neighbours to the smallest node that it sees ...
-        moved = both_ways.where(F.col("other") > F.col("node")).join(nodes, "node")
-        moved = moved.select(F.col("other").alias("node"), F.col("component").alias("other"))
-        # ... and then itself and its smaller neighbours.
-        smallest = moved.groupBy("node").agg(F.min("other").alias("smallest"))
-        handed = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-        links = (
-            moved.join(smallest.hint("rebalance"), "node")
-            .select(handed.alias("node"), F.col("smallest").alias("other"))
+        smallest = links.groupBy("node").agg(F.min("other").alias("component"))
+        smallest = checkpoint_sized(smallest, for_join=True)
+        onward = smallest.toDF("other", "onward")
+        ends = links.join(smallest, "node").join(onward, "other", "left")
+        if ends.where((F.col("other") != F.col("component")) | F.col("onward").isNotNull()).isEmpty():
+            return smallest
+
+        # A node stays with its smallest neighbour and hands over the others, and every link skips one step down.
+        target = F.coalesce("onward", "other")
+        source = F.when(F.col("other") == F.col("component"), F.col("node")).otherwise(F.col("component"))
+        links = checkpoint_sized(
+            ends.where(source != target)
+            .select(F.greatest(source, target).alias("node"), F.least(source, target).alias("other"))
             .distinct()
-            .checkpoint()
         )
