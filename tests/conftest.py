@@ -43,13 +43,20 @@ def spark_conf(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

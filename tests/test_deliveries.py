@@ -28,11 +28,24 @@ def test_csv_files_keep_their_line_numbers_when_split_over_tasks(spark, spark_co
         (tmp_path / "inbox" / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
     spark_conf({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
 
-    outcomes = deliveries.ingest_event_files(spark, str(tmp_path), csv_files="inbox")
+    outcomes = deliveries.ingest_event_files(spark, f"{tmp_path}/inbox", csv_files="*")
 
     assert_same_rows(outcomes.toArrow(), run_sql(duckdb_sql.INGESTED_LINES, small_dir))
 
 
+def test_files_of_one_name_in_different_folders_are_kept_apart(spark, tmp_path):
+    for folder, visitor in (("d 1+", 1), ("d2", 2)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "events.csv").write_text(f"5,{visitor},view,7,\n6,{visitor},view,7,\n")
+
+    deliveries.ingest_event_files(spark, str(tmp_path), f"{tmp_path}/out", csv_files="d2")
+    outcomes = deliveries.ingest_event_files(spark, str(tmp_path), f"{tmp_path}/out", csv_files="d*/events.csv")
+
+    expected = [(f"{name}/events.csv", line, visitor) for name, visitor in (("d 1+", 1), ("d2", 2)) for line in (1, 2)]
+    for rows in (outcomes, spark.read.parquet(f"{tmp_path}/out/ingested_events")):
+        assert sorted(rows.select("file_name", "line_no", "visitorid").collect()) == expected
+
+
 def test_loading_a_file_again_adds_nothing(spark, odd_dir, tmp_path):
     out_dir = f"{tmp_path}/out"
     deliveries.ingest_event_files(spark, inputs_with_deliveries(tmp_path / "first", [31]), out_dir)

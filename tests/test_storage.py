@@ -1,29 +1,46 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import day
+from tillwise.sources import storage
 from tillwise.sources.storage import (
-    SNAPSHOT_EVERY,
+    MIN_VERSIONS_PER_SNAPSHOT,
     KeyedTable,
     append_missing,
+    checkpoint_sized,
     ensure_checkpoint_dir,
     new_run_folder,
+    new_scratch_folder,
     read_same_dates,
 )
 
 SCHEMA = "id bigint, value bigint"
 
 
-def test_run_folders_lie_in_the_configured_checkpoint_dir(spark):
+def test_results_are_kept_apart_from_checkpoints(spark):
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
 
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first.startswith(spark.conf.get("spark.sql.warehouse.dir"))
     assert first != second
+    assert new_scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize(("rows", "operator"), [(0, "LocalTableScan"), (5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_a_checkpoint_is_broadcast_only_up_to_the_limit(spark, spark_conf, monkeypatch, capsys, rows, operator):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 5)
+    ensure_checkpoint_dir(spark)
+
+    spark.range(10).join(checkpoint_sized(spark.range(rows), for_join=True), "id").explain()
+
+    assert operator in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_temporary_folder(master):
+def test_a_cluster_never_falls_back_on_a_temporary_folder(master, monkeypatch, tmp_path):
+    monkeypatch.setenv("TILLWISE_LOCAL_DIR", str(tmp_path))
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -31,21 +48,25 @@ def test_a_cluster_never_falls_back_on_a_temporary_folder(master):
 
 
 def test_upserts_and_removals_behave_like_a_dictionary_across_a_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
-    expected = {}
-    for version in range(SNAPSHOT_EVERY + 2):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], F.col("id") % 3)
+    expected, snapshot = {}, MIN_VERSIONS_PER_SNAPSHOT
+    for version in range(snapshot + 2):
         first = version * 3 % 10
         rows = spark.range(first, first + 2, numPartitions=1)
         removed = spark.range(first + 2, first + 3, numPartitions=1)
 
-        table.upsert(rows.withColumn("value", rows.id * 0 + version), removed_keys=removed)
+        table.upsert(rows.withColumn("value", rows.id * 0 + version), removed_rows=removed)
 
         expected |= {first: version, first + 1: version}
         expected.pop(first + 2, None)
-        if version in (0, 1, SNAPSHOT_EVERY - 1, SNAPSHOT_EVERY, SNAPSHOT_EVERY + 1):
+        if version in (0, 1, snapshot, snapshot + 1):
             assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert folders == {f"version={SNAPSHOT_EVERY}", f"version={SNAPSHOT_EVERY + 1}"}
+    folders = {file.split("/")[-3] for file in table.read().inputFiles()}
+    assert folders == {f"snapshot={snapshot}", f"version={snapshot + 1}"}
+
+    wanted = spark.range(1, 2)
+    assert table.read(parts=table.parts_of(wanted), keys=wanted).collect() == [(1, expected[1])]
+    assert {row.id % 3 for row in table.read(parts=table.parts_of(wanted)).collect()} == {1}
 
 
 def test_an_unfinished_version_is_invisible_and_gets_replaced(spark, tmp_path):

@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import ODD_TABLES, RAW_EVENTS
 from tests.support import assert_same_rows, millis, run_sql, write_rows
@@ -34,9 +35,10 @@ def deliver(inbox: Path, table: str, rows: list[tuple]) -> None:
 
 def forget_last_commit(out_dir: Path) -> None:
     """Leave things as a crash would: the last batch's output is written, but Spark has not recorded that."""
-    last = max(out_dir.glob("progress/*/commits/[0-9]*"), key=lambda file: int(file.name))
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-    last.unlink()
+    for commits in out_dir.glob("progress/*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        last.unlink()
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
@@ -102,13 +104,28 @@ def test_a_longer_lateness_limit_lets_more_rows_in(spark, odd_dir):
     assert sum(row.late_rows for row in counts) == 1
 
 
-def test_a_settled_hour_never_changes(spark, tmp_path):
+def test_a_delivery_out_of_order_stops_the_count(spark, tmp_path):
+    lines = ODD_TABLES["event_lines"]
+    deliver(tmp_path / "inbox", "event_lines", lines[20:])
+    deliver(tmp_path / "inbox", "event_lines", lines[:20])
+
+    with pytest.raises(StreamingQueryException, match="came after that of"):
+        live_tables.stream_late_cutoff(spark, f"{tmp_path}/inbox", files_per_batch=1)
+
+
+def test_a_settled_hour_never_changes_and_every_event_is_accounted_for(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", f"{tmp_path}/out"
-    deliver(inbox, "raw_events", [(millis(number, 10), 1, "view", 10, None) for number in (0, 0, 2)])
-    assert [row.event_count for row in live_tables.stream_settled_hours(spark, str(inbox), out_dir).collect()] == [1]
+
+    def statuses():
+        hours = live_tables.stream_settled_hours(spark, str(inbox), out_dir).orderBy("hour_start", "status")
+        return [(row.status, row.event_count) for row in hours.collect()]
+
+    # The last event is made up to come from a clock that is a century ahead.
+    deliver(inbox, "raw_events", [(millis(number, 10), 1, "view", 10, None) for number in (0, 0, 2, 36_500)])
+    assert statuses() == [("settled", 1), ("pending", 1), ("future", 1)]
 
     too_late, resent = (millis(0, 10), 2, "view", 10, None), (millis(2, 10), 1, "view", 10, None)
     deliver(inbox, "raw_events", [too_late, resent, *[(millis(number, 10), 2, "view", 10, None) for number in (2, 4)]])
-    hours = live_tables.stream_settled_hours(spark, str(inbox), out_dir).orderBy("hour_start").collect()
-
-    assert [row.event_count for row in hours] == [1, 2]
+    assert statuses() == [("late", 1), ("settled", 1), ("settled", 2), ("pending", 1), ("future", 1)]
+    set_aside = spark.read.parquet(f"{out_dir}/unsettled_events").select("outcome", "visitorid")
+    assert sorted(set_aside.collect()) == [("future", 1), ("late", 2)]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import ensure_checkpoint_dir
@@ -92,3 +92,13 @@ def exact_percentiles(
         below, above = cell_at[math.floor(position)].low, cell_at[math.ceil(position)].low
         percentiles.append(below + (above - below) * float(position % 1))
     return percentiles
+
+
+def allow_group_limit(spark: SparkSession, limit: int) -> None:
+    """Make sure that a filter on ``row_number`` up to ``limit`` is also applied before the window's shuffle.
+
+    Spark does so only up to a threshold, 1000 by default. Beyond it, all rows of a hot key would meet in one task.
+    """
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(setting)) < limit:
+        spark.conf.set(setting, limit)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.cleaning import category_parents, property_snapshots, utc_date, valid_events, valid_properties
 from tillwise.sources.schemas import EVENT_COLUMNS, RAW_CATEGORIES, RAW_EVENTS, RAW_PROPERTIES, ROOT_PARENT
-from tillwise.sources.storage import ensure_checkpoint_dir
+from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir
 
 ATTRIBUTES = ["price", "categoryid"]
 
-# The as-of lookup splits an item's day into shards of about this many events ...
+# The as-of lookup splits an item's day into shards of about this many events.
 EVENTS_PER_SHARD = 200_000
-# ... for this many of the busiest item-days. Any other holds under a ten-thousandth of all events and stays whole.
-BUSIEST_ITEM_DAYS = 10_000
 
 
 # Item attributes
@@ -25,11 +23,17 @@ def _category_id(number: Column) -> Column:
     return F.when((number >= -(2.0**63)) & (number < 2.0**63), number.cast("bigint"))
 
 
-def latest_attributes(properties: DataFrame) -> DataFrame:
-    """Reduce a parsed property history to each item's latest price and category; on a tie the smaller value wins."""
-    newest_first = F.struct((-F.unix_millis("timestamp")).alias("age"), "value")
-    price = F.min(F.when(F.col("property") == "price", newest_first))["value"]
-    category = F.min(F.when(F.col("property") == "categoryid", newest_first))["value"]
+def latest_attributes(properties: DataFrame, which: str = "latest") -> DataFrame:
+    """Reduce a parsed property history to each item's latest price and category; on a tie the smaller value wins.
+
+    With ``which="first"`` it takes the earliest snapshot instead, which later changes cannot leak into.
+    """
+    if which not in ("latest", "first"):
+        raise ValueError(f"The snapshot must be 'latest' or 'first', not {which!r}.")
+    millis = F.unix_millis("timestamp")
+    preferred_first = F.struct((-millis if which == "latest" else millis).alias("order"), "value")
+    price = F.min(F.when(F.col("property") == "price", preferred_first))["value"]
+    category = F.min(F.when(F.col("property") == "categoryid", preferred_first))["value"]
     return (
         properties.where(F.col("property").isin(ATTRIBUTES))
         .groupBy("itemid")
@@ -37,10 +41,10 @@ def latest_attributes(properties: DataFrame) -> DataFrame:
     )
 
 
-def item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current price and category per item. A property that the item lacks is null."""
+def item_attributes(spark: SparkSession, data_dir: str, which: str = "latest") -> DataFrame:
+    """One price and category per item, its 'latest' or its 'first'. A property that the item lacks is null."""
     raw = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")
-    return latest_attributes(valid_properties(raw))
+    return latest_attributes(valid_properties(raw), which)
 
 
 def events_asof_attributes(spark: SparkSession, data_dir: str, events_per_shard: int = EVENTS_PER_SHARD) -> DataFrame:
@@ -50,6 +54,7 @@ def events_asof_attributes(spark: SparkSession, data_dir: str, events_per_shard:
     by item and day, and each piece opens with the values known at midnight. A busy item-day is salted into shards
     that each get a copy of its snapshots, so no task ever sorts a best-seller's whole traffic.
     """
+    ensure_checkpoint_dir(spark)
     raw_events = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
     raw_properties = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")
     item_day = ["itemid", "date"]
@@ -79,11 +84,7 @@ def events_asof_attributes(spark: SparkSession, data_dir: str, events_per_shard:
         .drop("events")
     )
 
-    busy_days = F.broadcast(
-        active_days.where(F.col("events") > events_per_shard)
-        .orderBy(F.desc("events"), *item_day)
-        .limit(BUSIEST_ITEM_DAYS)
-    )
+    busy_days = checkpoint_sized(active_days.where(F.col("events") > events_per_shard), for_join=True)
     shards = F.coalesce(F.ceil(F.col("events") / events_per_shard), F.lit(1))
     sharded_events = events.join(busy_days, item_day, "left").withColumn(
         "shard", F.pmod(F.xxhash64(*EVENT_COLUMNS), shards)

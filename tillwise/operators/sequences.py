@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.order_statistics import number_rows
+from tillwise.functions.order_statistics import allow_group_limit, number_rows
 from tillwise.operators.catalog import latest_attributes
 from tillwise.settings import FeatureSettings, load_settings
 from tillwise.sources.cleaning import (
@@ -39,9 +39,10 @@ VISITOR_SEQUENCES = "visitorid bigint, item_seq array<bigint>"
 def recent_events(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     """Keep each visitor's latest events and number them by ``recency``, 1 being the last.
 
-    Spark applies a filter on ``row_number`` before the shuffle as well, for limits up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``. So each task forwards only ``max_length`` of a crawler's events.
+    Spark applies a filter on ``row_number`` before the shuffle as well, so each task forwards only ``max_length`` of a
+    crawler's events.
     """
+    allow_group_limit(events.sparkSession, max_length)
     newest_first = Window.partitionBy("visitorid").orderBy(F.desc("timestamp"), F.desc("itemid"))
     return events.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= max_length)
 
@@ -109,9 +110,9 @@ def build_visitor_sequences(
 
 
 def build_reco_sequences(
-    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None
+    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None, keep_index: bool = False
 ) -> DataFrame:
-    """Read the clean tables and write ``item_index`` and ``reco_sequences``.
+    """Read the clean tables and write ``item_index`` and ``reco_sequences``. ``keep_index`` reuses the stored index.
 
     Each visitor gets three arrays of equal length: item numbers, category numbers (0 for an unknown or unlisted
     category) and whole minutes since the first event kept.
@@ -121,7 +122,8 @@ def build_reco_sequences(
     properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties")
     tree = spark.read.schema(CLEAN_CATEGORIES).parquet(f"{clean_dir}/clean_categories")
 
-    index_items(events).write.mode("overwrite").parquet(f"{out_dir}/item_index")
+    if not keep_index:
+        index_items(events).write.mode("overwrite").parquet(f"{out_dir}/item_index")
 
     # Both numbers are looked up per item, so the events are joined once. Adaptive execution splits a best-seller.
     category_numbers = (

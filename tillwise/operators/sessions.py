@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.order_statistics import allow_group_limit
 from tillwise.operators.catalog import latest_attributes
 from tillwise.sources.cleaning import valid_events, valid_properties
 from tillwise.sources.schemas import EVENT_COLUMNS, MINUTE_MS, RAW_EVENTS, RAW_PROPERTIES
@@ -95,6 +96,7 @@ def session_sequences(
     )
 
     # Spark applies a filter on row_number before the shuffle too, so an endless visit arrives already cut short.
+    allow_group_limit(spark, max_length)
     newest_first = session.orderBy(F.desc("millis"), F.desc("itemid"))
     all_kept = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     visits = (

@@ -44,17 +44,20 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(instant) / DAY_MS).cast("int"))
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
+def valid_events(raw: DataFrame, *carried: str) -> DataFrame:
     """Keep the rows with a usable time, a known event name, a visitor and an item, and make the time an instant.
 
     Repeated rows stay. Removing them takes a shuffle, so a job adds ``distinct()`` only if they affect its result.
+    Only the five event columns and the ``carried`` ones are returned: Spark appends an export's partition columns to
+    any declared schema, and a day of arrival would make the copies of a re-sent event differ.
     """
-    return raw.where(
+    events = raw.where(
         F.col("timestamp").between(0, MAX_EPOCH_MS)
         & F.col("event").isin(EVENT_TYPES)
         & F.col("visitorid").isNotNull()
         & F.col("itemid").isNotNull()
-    ).withColumn("timestamp", F.timestamp_millis("timestamp"))
+    )
+    return events.select(*EVENT_COLUMNS, *carried).withColumn("timestamp", F.timestamp_millis("timestamp"))
 
 
 def event_fault() -> Column:

@@ -7,6 +7,8 @@ still missing from what it finds stored. So a delivery may be applied twice, and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,20 @@ from tillwise.sources.schemas import (
     RAW_EVENTS,
     RAW_PROPERTIES,
 )
-from tillwise.sources.storage import KeyedTable, append_missing, ensure_checkpoint_dir, matching_paths, new_run_folder
+from tillwise.sources.storage import (
+    KeyedTable,
+    append_missing,
+    checkpoint_sized,
+    ensure_checkpoint_dir,
+    matching_paths,
+    new_run_folder,
+)
 
 HEADER = ",".join(EVENT_COLUMNS)
+LINE_KEY = ["file_name", "line_no"]
+SCHEME = r"^[^/:]+:/+"
+# The features of an item are recomputed together, so their table is partitioned by item.
+ITEM_BUCKETS = 16
 
 MERGED_EVENTS = f"{CLEAN_EVENTS}, first_delivered_on date, date date"
 ITEM_DAY_FEATURES = (
@@ -67,14 +80,20 @@ def ingest_event_files(
     """Load delivered lines into the typed table ``ingested_events`` and set malformed ones aside in ``rejected_lines``.
 
     The lines come from ``event_lines.parquet``, or from the folder or glob ``csv_files`` inside the input folder.
-    File name and line number identify a line, so loading a file again adds nothing. Returns every line's outcome.
+    A file is named by its path from there on, and name and line number identify a line, so loading a file again adds
+    nothing. Returns the outcome of every line of these files, as stored.
     """
     out_dir = out_dir or new_run_folder(spark, "ingest_event_files")
+    ensure_checkpoint_dir(spark)
     if csv_files:
+        (input_folder,) = matching_paths(spark, data_dir)
+        # Spark gives a file's path as a URL, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", SCHEME, ""), F.lit("+"), F.lit("%2B")))
+        file_name = F.substr(path, F.lit(len(re.sub(SCHEME, "", f"{input_folder.rstrip('/')}/")) + 1))
         # Large files are read in blocks by many tasks. Each block numbers its own lines, and is then shifted by the
         # lines of the blocks before it.
         text = spark.read.text(f"{data_dir}/{csv_files}").select(
-            "_metadata.file_name",
+            file_name.alias("file_name"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
@@ -90,22 +109,29 @@ def ingest_event_files(
     else:
         lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
 
-    line_key = ["file_name", "line_no"]
     is_ok = F.col("status") == "ok"
     outcomes = parse_event_lines(lines).select(
-        *line_key, "status", *EVENT_COLUMNS, F.when(~is_ok, F.col("line")).alias("raw_line")
+        *LINE_KEY, "status", *EVENT_COLUMNS, F.when(~is_ok, F.col("line")).alias("raw_line")
     )
-    accepted = outcomes.where(is_ok).select(*line_key, *EVENT_COLUMNS)
-    rejected = outcomes.where(~is_ok).select(*line_key, F.col("status").alias("reason"), "raw_line")
+    accepted = outcomes.where(is_ok).select(*LINE_KEY, *EVENT_COLUMNS)
+    rejected = outcomes.where(~is_ok).select(*LINE_KEY, F.col("status").alias("reason"), "raw_line")
 
+    files = checkpoint_sized(lines.select("file_name").distinct(), for_join=True)
+    # File names carry their date, so Parquet's statistics skip nearly all earlier loads.
+    in_range = F.col("file_name").between(*files.agg(F.min("file_name"), F.max("file_name")).first())
+    stored = []
     for rows, table_dir in ((accepted, f"{out_dir}/ingested_events"), (rejected, f"{out_dir}/rejected_lines")):
         if matching_paths(spark, table_dir):
-            # File names carry their date, so Parquet's statistics skip nearly all earlier loads.
-            first_file, last_file = lines.agg(F.min("file_name"), F.max("file_name")).first()
-            loaded = spark.read.schema(rows.schema).parquet(table_dir)
-            rows = rows.join(loaded.where(F.col("file_name").between(first_file, last_file)), line_key, "left_anti")
+            rows = rows.join(spark.read.schema(rows.schema).parquet(table_dir).where(in_range), LINE_KEY, "left_anti")
         rows.write.mode("append").parquet(table_dir)
-    return outcomes
+        stored.append(spark.read.schema(rows.schema).parquet(table_dir).where(in_range))
+
+    return (
+        stored[0]
+        .unionByName(stored[1], allowMissingColumns=True)
+        .join(files, "file_name", "left_semi")
+        .select(*LINE_KEY, F.coalesce("reason", F.lit("ok")).alias("status"), *EVENT_COLUMNS, "raw_line")
+    )
 
 
 def merge_event_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,11 +153,10 @@ def merge_event_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
 
     lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
     delivered = (
-        valid_events(parse_event_lines(lines))
+        valid_events(parse_event_lines(lines), "delivered_on")
         .groupBy(*EVENT_COLUMNS)
         .agg(F.min("delivered_on").alias("first_delivered_on"))
         .withColumn("date", utc_date("timestamp"))
-        .checkpoint()
     )
     append_missing(delivered, table_dir, EVENT_COLUMNS)
 
@@ -164,7 +189,8 @@ def refresh_item_day_features(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = out_dir or new_run_folder(spark, "refresh_item_day_features")
     item_day = ["itemid", "date"]
-    table = KeyedTable(spark, f"{out_dir}/item_day_features", ITEM_DAY_FEATURES, item_day)
+    bucket = F.pmod(F.hash("itemid"), ITEM_BUCKETS)
+    table = KeyedTable(spark, f"{out_dir}/item_day_features", ITEM_DAY_FEATURES, item_day, bucket)
 
     merge_event_deliveries(spark, data_dir, out_dir)
     events = spark.read.schema(MERGED_EVENTS).parquet(f"{out_dir}/merged_events")
@@ -173,12 +199,13 @@ def refresh_item_day_features(spark: SparkSession, data_dir: str, out_dir: str |
 
     lines = spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet")
     delivered = valid_events(parse_event_lines(lines))
-    mentioned = delivered.select("itemid", utc_date("timestamp").alias("date")).distinct().checkpoint()
+    mentioned = delivered.select("itemid", utc_date("timestamp").alias("date")).distinct()
+    mentioned = checkpoint_sized(mentioned, for_join=True)
     # At most one value per calendar day; as literals they keep Spark from opening the other partitions.
     dates = [row.date for row in mentioned.select("date").distinct().collect()]
-    recounted = item_day_counts(events.where(F.col("date").isin(dates))).join(mentioned, item_day, "left_semi")
+    recounted = item_day_counts(events.where(F.col("date").isin(dates)).join(mentioned, item_day, "left_semi"))
 
-    stored = table.read().join(mentioned, "itemid", "left_semi")
+    stored = table.read(parts=table.parts_of(mentioned), keys=mentioned.select("itemid"))
     counts = stored.join(mentioned, item_day, "left_anti").select(*item_day, *COUNTS).unionByName(recounted)
     table.upsert(_with_sums_and_target(counts).join(stored, stored.columns, "left_anti"))
 

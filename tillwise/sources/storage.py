@@ -13,10 +13,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-SNAPSHOT_EVERY = 16
+# A keyed table considers a snapshot after this many versions. Opening a version costs as much as reading these bytes.
+MIN_VERSIONS_PER_SNAPSHOT = 16
+VERSION_COST_BYTES = 4 * 2**20
 
 # For tables of a few numbers per row: how many rows are worth a task, and how many may be broadcast.
 NARROW_ROWS_PER_TASK = 200_000
@@ -81,6 +84,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def fingerprint_files(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under the path or glob is added, removed or rewritten."""
+    # Without its content column, the binary file source only lists the files.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_text_file(spark: SparkSession, file: str) -> str | None:
     """Return the content of a small text file, or None if it does not exist."""
     file_system, path = _locate(spark, file)
@@ -145,16 +155,30 @@ def read_same_dates(rows: DataFrame, table_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).option("basePath", table_dir).parquet(*partitions)
 
 
+def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key, with null equal to null, is not in a table that may be far larger than they are.
+
+    An anti join cannot broadcast its left side, and would shuffle the whole table. So the table is first thinned out,
+    in its scan, to the rows whose key hashes like one of the new ones.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    digests = checkpoint_sized(rows.select(F.xxhash64(*keys).alias("digest")), for_join=True)
+    stored = stored.join(digests, F.xxhash64(*keys) == F.col("digest"), "left_semi")
+    return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+
+
 def append_missing(rows: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
     """Add to a table partitioned by ``date`` those of the rows whose key it does not hold yet.
 
     The rows must be distinct in their key, and the key must determine the date. No stored file is touched, and if
     the write stops half-way, repeating the call adds exactly the rest.
     """
-    stored = read_same_dates(rows, table_dir)
-    missing = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+    if matching_paths(rows.sparkSession, f"{table_dir}/date=*"):
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = checkpoint_sized(rows)
+        rows = missing_rows(rows, read_same_dates(rows, table_dir), keys)
     # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
-    missing.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table_dir)
+    rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table_dir)
 
 
 @dataclass(frozen=True)
@@ -162,53 +186,93 @@ class KeyedTable:
     """A Parquet table that takes upserts, each as a folder ``version=N`` that holds only the changed rows.
 
     An upsert costs as much as the change, not the table, and never rewrites earlier versions. A version counts once
-    Spark has marked it ``_SUCCESS``, so a stopped write is invisible and the next attempt replaces it. Every
-    sixteenth version is a full snapshot, which bounds the folders that a read has to combine.
+    Spark has marked it ``_SUCCESS``, so a stopped write is invisible and the next attempt replaces it. Every folder
+    is partitioned by ``part``, the value of the integer expression ``partition``. Once the changes weigh as much as
+    the table did, a ``snapshot=N`` sums them up, so rewriting never costs more than the changes themselves have.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: list[str]
+    partition: Column | int = 0
 
     def next_version(self) -> int:
-        markers = matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return max((int(re.search(r"version=(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=-1) + 1
+        return max(self._finished("version"), default=-1) + 1
+
+    def parts_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that these rows belong to."""
+        return F.col("part").isin([row[0] for row in rows.select(F.lit(self.partition)).distinct().collect()])
+
+    def read(self, before: int | None = None, parts: Column | bool = True, keys: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or the rows as they were before the given version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the current rows, or the rows as they were before the given version."""
+        Only the partitions that pass ``parts`` are opened. With ``keys``, a table of some or all key columns, the
+        other rows are dropped in the scan, before anything is shuffled.
+        """
         end = self.next_version() if before is None else before
         if end == 0:
             # The limit tells the optimizer that the table is empty, so joins against it cost nothing.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot_version = (end - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        snapshot = self.spark.read.schema(self.schema).parquet(f"{self.path}/version={snapshot_version}")
-        if snapshot_version == end - 1:
-            return snapshot
-
-        changes = (
-            self.spark.read.schema(f"{self.schema}, removed boolean, version int")
-            .option("basePath", self.path)
-            .parquet(*[f"{self.path}/version={version}" for version in range(snapshot_version + 1, end)])
-        )
+        if keys is not None:
+            ensure_checkpoint_dir(self.spark)
+            keys = checkpoint_sized(keys.distinct(), for_join=True)
+
+        def scan(folders: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, removed boolean, version int, part int")
+            rows = reader.option("basePath", self.path).parquet(*folders).where(F.lit(parts))
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+        columns = StructType.fromDDL(self.schema).fieldNames()
+        base, *later = self._folders(end)
+        if not later:
+            return scan([base]).select(*columns)
+        changes = scan(later)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"), "removed")
         latest = changes.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti").select(*snapshot.columns)
-        return untouched.unionByName(latest.where(~F.col("removed")).select(*snapshot.columns))
+        untouched = scan([base]).join(changes.select(*self.keys), self.keys, "left_anti").select(*columns)
+        return untouched.unionByName(latest.where(~F.col("removed")).select(*columns))
 
-    def upsert(self, rows: DataFrame, version: int | None = None, removed_keys: DataFrame | None = None) -> None:
-        """Take out ``removed_keys``, then insert or replace the rows, of which there is one per key.
+    def upsert(self, rows: DataFrame, version: int | None = None, removed_rows: DataFrame | None = None) -> None:
+        """Take out ``removed_rows``, then insert or replace the rows, of which there is one per key.
 
-        A stream passes its batch id as the version, so that a replayed batch replaces its own earlier attempt.
+        A row that moves to another partition must be among the removed ones. A stream passes its batch id as the
+        version, so that a replayed batch replaces its own earlier attempt.
         """
         expected = self.next_version()
         version = expected if version is None else version
         if version not in (expected - 1, expected):
             raise ValueError(f"{self.path} expects version {expected}, not {version}. Was the stream's progress lost?")
+
         changes = rows.withColumn("removed", F.lit(False))
-        if removed_keys is not None:
-            changes = changes.unionByName(removed_keys.withColumn("removed", F.lit(True)), allowMissingColumns=True)
-        if version % SNAPSHOT_EVERY == 0:
-            untouched = self.read(before=version).join(changes.select(*self.keys), self.keys, "left_anti")
-            changes = untouched.unionByName(rows)
-        changes.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        # The first version has nothing to remove, and serves as the first snapshot.
+        if removed_rows is not None and version > 0:
+            changes = changes.unionByName(removed_rows.withColumn("removed", F.lit(True)), allowMissingColumns=True)
+        writes = {f"version={version}": changes}
+        base, *later = self._folders(version)
+        if len(later) >= MIN_VERSIONS_PER_SNAPSHOT and sum(map(self._read_cost, later)) >= self._read_cost(base):
+            writes[f"snapshot={version - 1}"] = self.read(before=version)
+
+        for folder, table in writes.items():
+            (
+                table.withColumn("part", F.lit(self.partition))
+                .hint("rebalance", "part")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("part")
+                .parquet(f"{self.path}/{folder}")
+            )
+
+    def _finished(self, kind: str) -> list[int]:
+        markers = matching_paths(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
+        return [int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
+
+    def _folders(self, before: int) -> list[str]:
+        """The latest snapshot before a version, followed by the versions since."""
+        latest = max((number for number in self._finished("snapshot") if number < before), default=0)
+        base = f"{self.path}/snapshot={latest}" if latest else f"{self.path}/version=0"
+        return [base, *[f"{self.path}/version={version}" for version in range(latest + 1, before)]]
+
+    def _read_cost(self, folder: str) -> int:
+        file_system, path = _locate(self.spark, folder)
+        return file_system.getContentSummary(path).getLength() + VERSION_COST_BYTES

@@ -27,8 +27,10 @@ USING (itemid)
 
 SETTLED_HOURS = f"""
 WITH events AS ({CLEAN_EVENTS})
-SELECT date_trunc('hour', timestamp) AS hour_start, event, count(*) AS event_count
-FROM events WHERE date_trunc('hour', timestamp) + INTERVAL 25 HOUR <= (SELECT max(timestamp) FROM events) GROUP BY ALL
+SELECT date_trunc('hour', timestamp) AS hour_start, event,
+       if(hour_start + INTERVAL 25 HOUR <= (SELECT max(timestamp) FROM events), 'settled', 'pending') AS status,
+       count(*) AS event_count
+FROM events GROUP BY hour_start, event
 """
 
 LATE_ROWS_BY_DATE = f"""

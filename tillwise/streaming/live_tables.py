@@ -6,9 +6,10 @@ the table should be refreshed. ``files_per_batch`` splits a large backlog into s
 
 No event is too late for most of these tables, and a copy may come weeks after its original. A watermark would drop such
 events, and Spark's state store without one would have to hold every event for ever. So the memory lives in Parquet
-instead: events in a table partitioned by date, of which a batch reads only its own dates, and results in tables that
-take a batch's changed rows as one version. A replayed batch finds the same memory as its first attempt did and
-replaces that attempt's version, which makes every job exactly-once across restarts.
+instead. Events are de-duplicated once, into ``live_clean_events``, and the jobs that count follow the new files of that
+table; those that share an output folder must therefore run one after the other. Results lie in tables that take a
+batch's changed rows as one version. A batch reads only the partitions and keys that it touches. A replayed batch finds
+the same memory as its first attempt did and replaces that attempt's version, so every job is exactly-once.
 """
 
 from __future__ import annotations
@@ -16,17 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.order_statistics import allow_group_limit
 from tillwise.operators.features import COUNTS, item_day_counts
 from tillwise.operators.related_items import recommend_related
 from tillwise.operators.sequences import MAX_LENGTH, visitor_sequences
 from tillwise.operators.sessions import SESSION_GAP_MINUTES, activity_spans, summarize_sessions
 from tillwise.sources.cleaning import utc_date, valid_events
 from tillwise.sources.deliveries import parse_event_lines
-from tillwise.sources.schemas import CLEAN_EVENTS, EVENT_COLUMNS, EVENT_LINES, HOUR_MS, MINUTE_MS, RAW_EVENTS
-from tillwise.sources.storage import KeyedTable, append_missing, matching_paths, new_run_folder, read_same_dates
+from tillwise.sources.schemas import CLEAN_EVENTS, DAY_MS, EVENT_COLUMNS, EVENT_LINES, HOUR_MS, MINUTE_MS, RAW_EVENTS
+from tillwise.sources.storage import KeyedTable, append_missing, matching_paths, new_run_folder
 
 # More files than will ever wait, so that one micro-batch takes them all.
 WHOLE_BACKLOG = 2**31 - 1
+# Tables that grow with time are partitioned into periods of this many days, those of visitors into buckets.
+PERIOD_DAYS = 14
+VISITOR_BUCKETS = 16
 
 EVENT_VOLUME = "window_hours int, window_start timestamp, event string, event_count bigint"
 ITEM_COUNTS = "itemid bigint, date date, views bigint, adds bigint, sales bigint"
@@ -39,22 +44,13 @@ HISTORIES = (
     "events array<struct<timestamp: timestamp, itemid: bigint, event: string, transactionid: bigint>>"
 )
 LIVE_RECS = "visitorid bigint, timestamp timestamp, itemid bigint, recs array<bigint>"
+HOUR_COUNTS = "hour_start timestamp, event string, outcome string, event_count bigint, newest timestamp"
 DELIVERY_COUNTS = "delivered_on date, date date, on_time_rows bigint, late_rows bigint, newest timestamp"
 
 
 # Tables for which no event is too late
 
 
-def _first_arrivals(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """Record the batch's events in ``seen_dir`` and return those that no earlier batch brought.
-
-    Each event is stamped with the batch that first brought it, so a replay gets the same answer.
-    """
-    events = batch.distinct().withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "date": utc_date("timestamp")})
-    append_missing(events, seen_dir, EVENT_COLUMNS)
-    return read_same_dates(events, seen_dir).where(F.col("batch_id") == batch_id).select(*EVENT_COLUMNS)
-
-
 def stream_clean_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = WHOLE_BACKLOG
 ) -> DataFrame:
@@ -63,7 +59,7 @@ def stream_clean_events(
     table_dir = f"{out_dir}/live_clean_events"
     raw = (
         spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
@@ -90,15 +86,11 @@ def stream_event_volume(
     out_dir = out_dir or new_run_folder(spark, "stream_event_volume")
     key = ["window_hours", "window_start", "event"]
     table = KeyedTable(spark, f"{out_dir}/live_event_volume", EVENT_VOLUME, key)
-    raw = (
-        spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/raw_events*.parquet")
-    )
+    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
+    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
-        events = _first_arrivals(batch, batch_id, f"{out_dir}/seen/live_event_volume")
-        hours = events.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "event").agg(
+        hours = batch.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "event").agg(
             F.lit(1).alias("window_hours"), F.count("*").alias("event_count")
         )
         # It is the hourly counts that are copied into the 24 sliding windows, not the events.
@@ -106,12 +98,11 @@ def stream_event_volume(
             {"window_hours": F.lit(24), "window_start": F.window("window_start", "24 hours", "1 hour").start}
         )
         added = hours.unionByName(days)
-        stored = table.read(before=batch_id).join(added, key, "left_semi")
+        stored = table.read(before=batch_id, keys=added.select(*key))
         table.upsert(added.unionByName(stored).groupBy(*key).agg(F.sum("event_count").alias("event_count")), batch_id)
 
     (
-        valid_events(raw)
-        .writeStream.foreachBatch(update_counts)
+        events.writeStream.foreachBatch(update_counts)
         .option("checkpointLocation", f"{out_dir}/progress/live_event_volume")
         .trigger(availableNow=True)
         .start()
@@ -126,24 +117,20 @@ def stream_item_counts(
     """Keep ``live_item_counts``: views, cart additions and sales per item and day. A late event corrects its day."""
     out_dir = out_dir or new_run_folder(spark, "stream_item_counts")
     key = ["itemid", "date"]
-    table = KeyedTable(spark, f"{out_dir}/live_item_counts", ITEM_COUNTS, key)
-    raw = (
-        spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/raw_events*.parquet")
-    )
+    period = F.floor(F.unix_date("date") / PERIOD_DAYS)
+    table = KeyedTable(spark, f"{out_dir}/live_item_counts", ITEM_COUNTS, key, period)
+    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
+    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
-        added = item_day_counts(_first_arrivals(batch, batch_id, f"{out_dir}/seen/live_item_counts"))
-        # Cutting off the days before the batch's first keeps the table's history out of the join.
-        recent = table.read(before=batch_id).where(F.col("date") >= added.agg(F.min("date")).scalar())
-        stored = recent.join(added, key, "left_semi")
+        added = item_day_counts(batch).persist()
+        stored = table.read(batch_id, table.parts_of(added), added.select(*key))
         totals = added.unionByName(stored).groupBy(*key).agg(*[F.sum(count).alias(count) for count in COUNTS])
         table.upsert(totals, batch_id)
+        added.unpersist()
 
     (
-        valid_events(raw)
-        .writeStream.foreachBatch(update_counts)
+        events.writeStream.foreachBatch(update_counts)
         .option("checkpointLocation", f"{out_dir}/progress/live_item_counts")
         .trigger(availableNow=True)
         .start()
@@ -166,20 +153,18 @@ def stream_sessions(
     """
     out_dir = out_dir or new_run_folder(spark, "stream_sessions")
     key = ["visitorid", "session_start"]
-    table = KeyedTable(spark, f"{out_dir}/live_sessions", SESSIONS, key)
-    raw = (
-        spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/raw_events*.parquet")
-    )
+    period = F.floor(F.unix_millis("session_end") / (PERIOD_DAYS * DAY_MS))
+    table = KeyedTable(spark, f"{out_dir}/live_sessions", SESSIONS, key, period)
+    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
+    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
 
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(_first_arrivals(batch, batch_id, f"{out_dir}/seen/live_sessions"), gap_minutes)
+        spans = activity_spans(batch, gap_minutes).persist()
         # Only sessions that end within a gap of a visitor's first new event, or later, can change.
         reach_ms = F.unix_millis(F.min("first_seen")) - gap_minutes * MINUTE_MS
+        first_period = spans.agg(F.floor(reach_ms / (PERIOD_DAYS * DAY_MS))).first()[0]
         reached = (
-            table.read(before=batch_id)
-            .where(F.unix_millis("session_end") >= spans.agg(reach_ms).scalar())
+            table.read(batch_id, F.col("part") >= first_period, spans.select("visitorid"))
             .join(spans.groupBy("visitorid").agg(reach_ms.alias("reach_ms")), "visitorid")
             .where(F.unix_millis("session_end") >= F.col("reach_ms"))
         )
@@ -188,11 +173,11 @@ def stream_sessions(
         merged = summarize_sessions(spans.unionByName(stored_spans, allowMissingColumns=True), gap_minutes).withColumn(
             "band", F.when(size < 5, "short").when(size <= 15, "medium").otherwise("long")
         )
-        table.upsert(merged, batch_id, removed_keys=reached.select(*key))
+        table.upsert(merged, batch_id, removed_rows=reached.select(*key, "session_end"))
+        spans.unpersist()
 
     (
-        valid_events(raw)
-        .writeStream.foreachBatch(update_sessions)
+        events.writeStream.foreachBatch(update_sessions)
         .option("checkpointLocation", f"{out_dir}/progress/live_sessions")
         .trigger(availableNow=True)
         .start()
@@ -214,16 +199,17 @@ def stream_visitor_histories(
     copy of an older one falls off the end again.
     """
     out_dir = out_dir or new_run_folder(spark, "stream_visitor_histories")
-    table = KeyedTable(spark, f"{out_dir}/live_histories", HISTORIES, ["visitorid"])
+    bucket = F.pmod(F.hash("visitorid"), VISITOR_BUCKETS)
+    table = KeyedTable(spark, f"{out_dir}/live_histories", HISTORIES, ["visitorid"], bucket)
+    allow_group_limit(spark, max_length)
     raw = (
         spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def update_histories(batch: DataFrame, batch_id: int) -> None:
-        visitors = batch.select("visitorid").distinct()
-        stored = table.read(before=batch_id).join(visitors, "visitorid", "left_semi")
+        stored = table.read(batch_id, table.parts_of(batch), batch.select("visitorid"))
         order = ["timestamp", "itemid", "event", "transactionid"]
         # Spark applies the filter on row_number before the shuffle too, so a crawler arrives already cut short.
         newest_first = Window.partitionBy("visitorid").orderBy(*[F.desc(name) for name in order])
@@ -278,7 +264,7 @@ def stream_live_recs(
     )
     raw = (
         spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
@@ -312,40 +298,57 @@ def stream_settled_hours(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int = WHOLE_BACKLOG,
-    lateness_hours: int = 24,
+    lateness_hours: float = 24,
+    clock_skew_hours: float = 1,
 ) -> DataFrame:
-    """Append to ``settled_hours`` the event counts of each hour once it is over and the lateness limit has passed.
+    """Keep ``settled_hours``: event counts per hour that never change again once the lateness limit has passed.
 
-    This is the cheap counterpart of ``stream_event_volume``, for readers who need figures that never change again.
-    The watermark bounds Spark's state to the last day's events, and an event that comes later is not counted.
+    Every clean event is counted under one ``status``. An hour is 'pending' until the newest event lies the limit beyond
+    its end, and 'settled' from then on. An event that comes for a settled hour is 'late'. One that is dated more than
+    ``clock_skew_hours`` after it was received is 'future', and does not count as the newest, or a single bad clock
+    would settle all hours to come. Late and future events are also written to ``unsettled_events``.
     """
     out_dir = out_dir or new_run_folder(spark, "stream_settled_hours")
-    raw = (
-        spark.readStream.schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/raw_events*.parquet")
-    )
+    key = ["hour_start", "event", "outcome"]
+    table = KeyedTable(spark, f"{out_dir}/settled_hours", HOUR_COUNTS, key)
+    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
+    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
 
-    # The first aggregation removes copies. Unlike dropDuplicates on a stream, it starts doing so before the shuffle.
-    hours = (
-        valid_events(raw)
-        .withWatermark("timestamp", f"{lateness_hours} hours")
-        .withColumn("millis", F.unix_millis("timestamp"))
-        .groupBy(F.window("timestamp", "1 hour"), "millis", "visitorid", "event", "itemid", "transactionid")
-        .count()
-        .groupBy("window", "event")
-        .agg(F.count("*").alias("event_count"))
-        .select(F.col("window.start").alias("hour_start"), "event", "event_count")
-    )
+    is_counted = F.col("outcome") == "counted"
+    # The start of the last settled hour, or any later moment within that hour.
+    settled_ms = F.unix_millis(F.max(F.when(is_counted, F.col("newest")))) - (lateness_hours + 1) * HOUR_MS
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = table.read(before=batch_id)
+        ahead_ms = F.unix_millis("timestamp") - F.unix_millis("received")
+        rows = batch.withColumn("hour_start", F.window("timestamp", "1 hour").start).withColumn(
+            "outcome",
+            F.when(ahead_ms > clock_skew_hours * HOUR_MS, "future")
+            .when(F.unix_millis("hour_start") <= stored.agg(settled_ms).first()[0], "late")
+            .otherwise("counted"),
+        )
+        rows.where(~is_counted).write.mode("overwrite").parquet(f"{out_dir}/unsettled_events/batch_id={batch_id}")
+
+        added = rows.groupBy(*key).agg(F.count("*").alias("event_count"), F.max("timestamp").alias("newest"))
+        totals = (
+            added.unionByName(stored.join(added, key, "left_semi"))
+            .groupBy(*key)
+            .agg(F.sum("event_count").alias("event_count"), F.max("newest").alias("newest"))
+        )
+        table.upsert(totals, batch_id)
 
     (
-        hours.writeStream.format("parquet")
+        events.withColumn("received", F.col("_metadata.file_modification_time"))
+        .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{out_dir}/progress/settled_hours")
         .trigger(availableNow=True)
-        .start(f"{out_dir}/settled_hours")
+        .start()
         .awaitTermination()
     )
-    return spark.read.schema(hours.schema).parquet(f"{out_dir}/settled_hours")
+    hours = table.read()
+    is_settled = F.unix_millis("hour_start") <= hours.agg(settled_ms).scalar()
+    status = F.when(~is_counted, F.col("outcome")).when(is_settled, "settled").otherwise("pending")
+    return hours.select("hour_start", "event", status.alias("status"), "event_count")
 
 
 def stream_late_cutoff(
@@ -358,8 +361,9 @@ def stream_late_cutoff(
     """Count delivered events per day under a lateness limit, and set those that come later aside in ``late_events``.
 
     A row is late when it lies more than the limit before the newest event of all earlier deliveries. That is a
-    watermark, but one that advances by delivery instead of by micro-batch and that keeps the rows it rejects. Files
-    must arrive in order of ``delivered_on``; a batch may hold several deliveries or part of one.
+    watermark, but one that advances by delivery instead of by micro-batch and that keeps the rows it rejects. A batch
+    may hold several deliveries or part of one. A delivery older than one already counted would change what was late,
+    so it stops the job with an error.
     """
     out_dir = out_dir or new_run_folder(spark, "stream_late_cutoff")
     key = ["delivered_on", "date"]
@@ -373,6 +377,11 @@ def stream_late_cutoff(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         stored = table.read(before=batch_id)
+        oldest, counted = batch.agg(F.min("delivered_on")).first()[0], stored.agg(F.max("delivered_on")).first()[0]
+        if oldest and counted and oldest < counted:
+            raise ValueError(
+                f"The delivery of {oldest} came after that of {counted} was counted. Recount into a new output folder."
+            )
         # One row per delivery day: small enough for a single window and for the broadcast.
         earlier_deliveries = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
         watermarks = (
@@ -403,8 +412,7 @@ def stream_late_cutoff(
         batch.unpersist()
 
     (
-        valid_events(parse_event_lines(lines))
-        .select("file_name", "line_no", "delivered_on", *EVENT_COLUMNS)
+        valid_events(parse_event_lines(lines), "file_name", "line_no", "delivered_on")
         .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{out_dir}/progress/delivery_counts")
         .trigger(availableNow=True)
