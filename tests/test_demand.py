@@ -87,7 +87,8 @@ def test_the_comparison_measures_all_models_on_the_last_week(spark, steady_shop)
 
     assert (scores.samples == len(validation)).all()
     assert scores.mae["training_mean"] == pytest.approx((validation - train.mean()).abs().mean())
-    assert (scores.wmape[["poisson", "tweedie", "recent_daily_mean"]] < 0.7 * scores.wmape["training_mean"]).all()
+    assert (scores.wmape[["poisson", "tweedie", "trees"]] < 0.7 * scores.wmape["training_mean"]).all()
+    assert scores.wmape["recent_daily_mean"] < 0.7 * scores.wmape["training_mean"]
 
 
 def test_importance_finds_the_features_that_explain_the_target(spark, steady_shop):
@@ -106,8 +107,10 @@ def test_the_batched_search_finds_the_same_models_as_mllib(spark, features_dir):
     blocks = demand.assign_time_blocks(samples).repartition(3).checkpoint()
     trials = [{"variance_power": 1.2, "ridge": 0.3}, {"variance_power": 1.8, "ridge": 0.002}]
 
-    errors = demand.cross_validate_tweedie(blocks, trials, max_iterations=25)
+    errors, converged = demand.cross_validate_tweedie(blocks, trials, max_iterations=25)
 
+    assert converged.all()
+    assert not demand.cross_validate_tweedie(blocks, trials, max_iterations=1)[1].any()
     for fold, trial in [(1, 0), (4, 1)]:
         oversampled = blocks.where(F.col("block") < fold).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         model = demand.fit_tweedie(oversampled, trials[trial], max_iterations=25)
@@ -132,8 +135,9 @@ def test_the_search_reports_every_fold_and_hands_its_winner_to_later_runs(spark,
     assert rows.variance_power.between(1.1, 1.9).all()
     assert np.allclose(rows.cv_wmape, rows.groupby("trial").wmape.transform("mean"))
     assert (rows.is_best == (rows.cv_wmape == rows.cv_wmape.min())).all()
+    assert f"| cv_passed | {rows.cv_wmape.min() <= 0.1} |" in (tmp_path / "reports" / "demand_tuned.md").read_text()
 
-    demand.score_saved_demand_model(spark, odd_dir, str(tmp_path))
+    demand.score_saved_demand_model(spark, f"{tmp_path}/no_exports", str(tmp_path), features_dir=str(tmp_path))
     best = json.loads(rows[rows.is_best].params.iloc[0])
     for name in ("demand_tuned", "demand_current"):
         regression = PipelineModel.load(f"{tmp_path}/models/{name}").stages[-1]

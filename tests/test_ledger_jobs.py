@@ -22,7 +22,7 @@ DEGENERATE_CASES = FILTERED_JOBS | {
     forecast_quality.forecast_error_histograms: duckdb_sql.FORECAST_ERROR_HISTOGRAMS,
     forecast_quality.mape_by_forecast_quintile: duckdb_sql.MAPE_BY_FORECAST_QUINTILE,
     forecast_quality.sales_drift: duckdb_sql.SALES_DRIFT,
-    sales.filtered_category_ranking: duckdb_sql.FILTERED_CATEGORY_RANKING,
+    sales.winter_category_ranking: duckdb_sql.FILTERED_CATEGORY_RANKING,
 }
 
 
@@ -121,3 +121,19 @@ def test_the_sample_is_fair_to_copies_and_ignores_row_order(spark, tmp_path):
         drawn, everything = (np.sort([row[column] for row in part]) for part in (sample, population))
         shares = [np.searchsorted(part, everything, side="right") / len(part) for part in (drawn, everything)]
         assert np.abs(shares[0] - shares[1]).max() < 0.08
+
+
+def test_the_ranking_covers_all_dates_unless_it_is_given_a_range(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, daily_ledger=[(1, day(0), 3, 10.0, 0.0), (1, day(180), 3, 5.0, 0.0)])
+
+    assert sales.filtered_category_ranking(spark, data_dir).first().total_sales == 15
+    assert sales.winter_category_ranking(spark, data_dir).first().total_sales == 10
+
+
+def test_a_longer_horizon_only_adds_rows_to_a_category_chart(spark, odd_dir):
+    fortnight = set(sales.category_sales_chart(spark, odd_dir).collect())
+
+    longer = set(sales.category_sales_chart(spark, odd_dir, days=16, category=4).collect())
+
+    assert {row for row in fortnight if row.categoryid == 4} < longer
+    assert sorted(row.horizon for row in longer - fortnight) == [15, 16]

@@ -1,12 +1,25 @@
 """The jobs rely on Spark to split hot keys in certain places. These tests check that its plans really do."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tests.support import day, millis, write_inputs
-from tillwise.operators import catalog, exploration, features, next_item, related_items, sales, sequences, sessions
+from tillwise.operators import (
+    catalog,
+    embeddings,
+    exploration,
+    features,
+    next_item,
+    related_items,
+    sales,
+    sequences,
+    serving,
+    sessions,
+)
 from tillwise.settings import NextItemSettings
+from tillwise.streaming import live_tables
 
 ROWS = 45_000
 
@@ -48,10 +61,16 @@ def executed_plan(rows, capsys) -> str:
         (features.item_conversion_and_share, {"categoryid"}),
         (exploration.item_coverage_curve, {"event_count"}),
         (sales.named_item_performance, {"categoryid"}),
+        (sequences.reco_sequences, {"itemid"}),
+        (serving.served_next_item_recs, {"itemid"}),
+        (serving.session_explorer, {"last_item"}),
+        (related_items.cold_start_item_recs, {"categoryid"}),
+        (live_tables.stream_live_recs, {"itemid"}),
+        (partial(embeddings.visitor_factor_recs, min_events=2, factors=2, iterations=1), {"visitorid"}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_joins_on_a_hot_key_are_split_without_a_broadcast(spark, spark_conf, lopsided_dir, capsys, job, hot_keys):
+def test_joins_on_a_hot_key_are_split_without_a_broadcast(spark, spark_conf, lopsided_dir, job, hot_keys):
     spark_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,9 +81,18 @@ def test_joins_on_a_hot_key_are_split_without_a_broadcast(spark, spark_conf, lop
         }
     )
 
-    plan = executed_plan(job(spark, lopsided_dir), capsys)
+    # Spark's own record of executed plans also covers the writes and checkpoints inside a job.
+    history = spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    first = history.executionsList().last().executionId() + 1
+
+    job(spark, lopsided_dir).toArrow()
 
-    assert set(re.findall(r"Join\(skew=true\) \[([a-z_]+)#", plan)) >= hot_keys
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = range(first, history.executionsList().last().executionId() + 1)
+    plans = [history.planGraph(number).makeDotFile(history.executionMetrics(number)) for number in executions]
+    assert set(re.findall(r"Join\(skew=true\) \[([a-z_]+)#", "".join(plans))) >= hot_keys
 
 
 @pytest.mark.parametrize(
@@ -88,7 +116,7 @@ def test_lists_are_cut_before_the_shuffle(spark, small_dir, capsys, job):
 
 def test_rules_are_cut_before_the_shuffle(spark, spark_conf, capsys):
     spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    counts = next_item.count_items(spark.createDataFrame([([1, 2, 1],)], "item_seq array<bigint>"))
+    counts = next_item.count_items(spark.createDataFrame([([1, 2, 1],)], "item_seq array<bigint>"), steps=3)
 
     next_item.derive_rules(*counts, NextItemSettings()).explain()
 
@@ -102,3 +130,11 @@ def test_the_as_of_lookup_compares_no_pairs_and_reads_only_two_properties(spark,
 
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Exchange SinglePartition", plan)
     assert "In(property, [categoryid,price])" in plan
+
+
+def test_a_long_sequence_is_still_cut_before_the_shuffle(spark, spark_conf, small_dir, capsys):
+    spark_conf({"spark.sql.optimizer.windowGroupLimitThreshold": "1000"})
+
+    sessions.session_sequences(spark, small_dir, max_length=5000).explain()
+
+    assert re.search(r"WindowGroupLimit .* 5000, Partial", capsys.readouterr().out)

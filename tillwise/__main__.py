@@ -24,6 +24,7 @@ from tillwise.operators import (
     related_items,
     sales,
     sequences,
+    serving,
     sessions,
 )
 from tillwise.plans import refresh
@@ -86,16 +87,15 @@ JOBS = [
     related_items.cooccurrence_recs,
     related_items.visitor_last_item_recs,
     related_items.diversified_recs,
+    related_items.cold_start_item_recs,
     related_items.transition_recs,
     related_items.recommender_ranking_metrics,
     next_item.train_next_item_model,
     next_item.fit_next_item_model,
-    next_item.apply_next_item_model,
     next_item.tune_next_item_model,
     embeddings.visitor_factor_recs,
     embeddings.train_recurrent_recommender,
     embeddings.search_recurrent_model,
-    embeddings.apply_recurrent_model,
     demand.demand_holdout_split,
     demand.demand_time_folds,
     demand.train_demand_baseline,
@@ -111,11 +111,13 @@ JOBS = [
     sales.daily_sales_trend,
     sales.ledger_filter_choices,
     sales.filtered_category_ranking,
+    sales.winter_category_ranking,
     sales.top_products_by_category,
     sales.named_item_performance,
     sales.item_forecast_14d,
     sales.category_forecast_14d,
     sales.item_sales_chart,
+    sales.category_sales_chart,
     sales.item_forecast_backtest,
     sales.item_deep_dive,
     sales.category_deep_dive,
@@ -128,7 +130,17 @@ JOBS = [
     forecast_quality.forecast_error_histograms,
     forecast_quality.residual_qq_points,
     forecast_quality.sales_drift,
+    serving.served_demand_forecast,
+    serving.forecast_demand,
+    serving.model_vs_actual_daily,
+    serving.chart_model_forecasts,
+    serving.served_next_item_recs,
+    serving.recommend_next_items,
+    serving.monitor_recommender_daily,
+    serving.related_items_lookup,
+    serving.session_explorer,
     refresh.full_refresh,
+    refresh.daily_refresh,
     refresh.dashboard_refresh,
     live_tables.stream_clean_events,
     live_tables.stream_event_volume,

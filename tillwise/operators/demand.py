@@ -1,14 +1,16 @@
 """Demand models: how many of an item will sell on the day one week from now.
 
-The models learn from the rows of ``forecast_features`` whose target is positive, with busy items weighing more.
+The models learn from the rows of ``forecast_features``, by default those with a positive target; busy items weigh more.
 Generalized linear models give the losses that suit counts: Poisson for the baseline, and Tweedie on the logarithm of
 the target for the tuned model. Tree ensembles give interactions between features and a gain per feature. Every model
-is saved as an MLlib ``PipelineModel``, and ``score_demand_model`` applies any of them.
+is saved as an MLlib ``PipelineModel``, and ``score_demand_model`` applies any of them. Jobs that start from the raw
+exports build the features themselves, unless ``features_dir`` names the output folder of an earlier run.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import math
 import random
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -54,6 +56,8 @@ from tillwise.sources.storage import (
     write_text_file,
 )
 
+log = logging.getLogger(__name__)
+
 NOT_INPUTS = ["itemid", "date", *COUNTS, "target_next7"]
 
 # Inputs that start again every year, with their periods.
@@ -79,7 +83,8 @@ UNTUNED_PARAMS = {"variance_power": 1.5, "ridge": 0.03}
 # A linear model has converged once no coefficient moves further than this in one iteration.
 TOLERANCE = 1e-4
 
-# Keeps a prediction finite when a model is asked about inputs far outside anything it has seen.
+# Keeps a prediction finite when a model is asked about inputs far outside anything it has seen. Reports count how
+# often that happens.
 MAX_PREDICTION = 1e12
 
 # The names under which the forecast diagnostics expect a model's target and prediction.
@@ -216,11 +221,26 @@ def _varying_inputs(samples: DataFrame) -> VectorAssembler:
     return VectorAssembler(inputCols=list(compress(inputs, varies)), outputCol="features")
 
 
-def predict_demand(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_demand(model: PipelineModel, rows: DataFrame, *carried: str) -> DataFrame:
     """Apply a demand model to rows that have its inputs, and return finite, non-negative predictions in items sold."""
     sold = F.expm1("prediction") if model.stages[-1].getLabelCol() == "log_target" else F.col("prediction")
     prediction = F.least(F.greatest(sold, F.lit(0.0)), F.lit(MAX_PREDICTION))
-    return model.transform(rows).select("itemid", "date", "target_next7", prediction.alias("prediction"))
+    return model.transform(rows).select("itemid", "date", *carried, "target_next7", prediction.alias("prediction"))
+
+
+def count_overflows(scores: DataFrame, column: str = "prediction") -> int:
+    """Count the predictions that stand in for an overflow or NaN, and warn if there are any."""
+    overflows = scores.where(F.col(column) >= MAX_PREDICTION).count()
+    if overflows:
+        log.warning("%d predictions overflowed and were set to %g.", overflows, MAX_PREDICTION)
+    return overflows
+
+
+def load_demand_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    if not matching_paths(spark, f"{model_dir}/metadata"):
+        saved = [path.split("/")[-2] for path in matching_paths(spark, f"{model_dir.rpartition('/')[0]}/*/stages")]
+        raise FileNotFoundError(f"There is no saved demand model at {model_dir}. Train one, or choose among {saved}.")
+    return PipelineModel.load(model_dir)
 
 
 def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
@@ -285,7 +305,7 @@ def _save_and_report(
     errors = measure_accuracy(pairs).first()
     verdict = {"mae": errors.mae, "wmape": errors.wmape, "passed": errors.wmape <= MAX_WMAPE}
     sections = {
-        "Model": details,
+        "Model": {**details, "overflowed_predictions": count_overflows(predictions)},
         "Accuracy": {"samples": errors.samples, "gate": f"wmape <= {MAX_WMAPE}", **verdict},
         "Most important features": leading_features.collect(),
     }
@@ -297,15 +317,15 @@ def _save_and_report(
 
 
 def _train_and_validation(features: DataFrame, settings: DemandSettings) -> tuple[DataFrame, DataFrame]:
-    """Split the feature rows with a positive target by time, with their inputs, log target and weight.
+    """Split the samples among the feature rows by time, with their inputs, log target and weight.
 
     Fits read them many times, so they are checkpointed apart from the far larger rest of the table.
     """
     ensure_checkpoint_dir(features.sparkSession)
-    positive = with_model_inputs(features).where(F.col("target_next7") > 0)
+    chosen = with_model_inputs(features).where((F.col("target_next7") > 0) | F.lit(not settings.drop_zero_target))
     weight = F.coalesce("weight", F.lit(1.0)) if settings.use_sample_weight else F.lit(1.0)
     samples = (
-        split_by_time(positive, settings.validation_days)
+        split_by_time(chosen, settings.validation_days)
         .withColumns({"log_target": F.log1p("target_next7"), "weight": weight})
         .checkpoint()
     )
@@ -337,16 +357,38 @@ def fit_demand_baseline(
     settings = load_settings(config_file).demand
     train, validation = _train_and_validation(spark.read.parquet(f"{features_dir}/forecast_features"), settings)
     train_rows = train.count()
-    if train_rows == 0:
+    if train.where(F.col("target_next7") > 0).isEmpty():
         write_report(spark, f"{out_dir}/reports/demand_baseline.md", "Demand baseline", {"Model": {"train_rows": 0}})
         return spark.createDataFrame([], VALIDATED_SCORES)
 
     model = fit_poisson(train, settings)
-    details = {"family": "poisson", "ridge": settings.ridge, "train_rows": train_rows}
+    converged = model.stages[-1].summary.numIterations < settings.max_iterations
+    details = {"family": "poisson", "ridge": settings.ridge, "train_rows": train_rows, "converged": converged}
     diagnostics = ERROR_HISTOGRAM | RESIDUAL_DIAGNOSTICS
     return _save_and_report(model, "demand_baseline", train, validation, out_dir, details, diagnostics)
 
 
+def fit_demand_forecaster(spark: SparkSession, features_dir: str, model_dir: str, settings: DemandSettings) -> bool:
+    """Train and save the Poisson model that forecasts are served from. Returns whether there were sales to learn from.
+
+    The last week's rows have no target yet and the week before is held out, so only earlier rows train.
+    """
+    ensure_checkpoint_dir(spark)
+    features = spark.read.parquet(f"{features_dir}/forecast_features")
+    weight = F.greatest("sales_sum_7d", F.lit(BASELINE_MIN_WEIGHT)) if settings.use_sample_weight else F.lit(1.0)
+    train = (
+        with_model_inputs(features)
+        .where(F.col("date") < features.agg(F.date_sub(F.max("date"), 2 * HORIZON_DAYS)).scalar())
+        .where((F.col("target_next7") > 0) | F.lit(not settings.drop_zero_target))
+        .withColumn("weight", weight)
+        .checkpoint()
+    )
+    if train.where(F.col("target_next7") > 0).isEmpty():
+        return False
+    fit_poisson(train, settings).write().overwrite().save(model_dir)
+    return True
+
+
 def train_demand_baseline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
 ) -> DataFrame:
@@ -356,19 +398,8 @@ def train_demand_baseline(
     return fit_demand_baseline(spark, out_dir, out_dir, config_file)
 
 
-def train_demand_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
-) -> DataFrame:
-    """Train gradient-boosted trees on the log target, as a challenger to the baseline on the same split.
-
-    The last week decides how many trees are kept. Saves ``models/demand_trees`` and returns the validation predictions.
-    """
-    settings = load_settings(config_file).demand
-    out_dir = out_dir or new_run_folder(spark, "train_demand_trees")
-    train, validation = _train_and_validation(forecast_features(spark, data_dir, out_dir, config_file), settings)
-    if train.isEmpty():
-        return spark.createDataFrame([], VALIDATED_SCORES)
-
+def fit_trees(train: DataFrame, validation: DataFrame, settings: DemandSettings) -> PipelineModel:
+    """Fit gradient-boosted trees to the ``log_target``, as many as do best on the validation rows."""
     assembler = VectorAssembler(inputCols=_input_columns(train), outputCol="features")
     trees = GBTRegressor(
         labelCol="log_target",
@@ -385,13 +416,42 @@ def train_demand_trees(
     best_size = int(np.argmin(curve)) + 1
     if best_size < settings.trees:
         model = Pipeline(stages=[assembler, trees.setMaxIter(best_size)]).fit(train)
+    return model
 
+
+def train_demand_trees(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_file: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Train gradient-boosted trees on the log target, as a challenger to the baseline on the same split.
+
+    The last week decides how many trees are kept. Saves ``models/demand_trees`` and returns the validation predictions.
+    """
+    settings = load_settings(config_file).demand
+    out_dir = out_dir or new_run_folder(spark, "train_demand_trees")
+    if features_dir is None:
+        forecast_features(spark, data_dir, out_dir, config_file)
+    features = spark.read.parquet(f"{features_dir or out_dir}/forecast_features")
+
+    train, validation = _train_and_validation(features, settings)
+    if train.where(F.col("target_next7") > 0).isEmpty():
+        return spark.createDataFrame([], VALIDATED_SCORES)
+
+    model = fit_trees(train, validation, settings)
+    best_size = model.stages[-1].getNumTrees
     details = {"trees": best_size, "tree_depth": settings.tree_depth, "learning_rate": settings.learning_rate}
     return _save_and_report(model, "demand_trees", train, validation, out_dir, details)
 
 
 def demand_feature_importance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_file: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Rank the 20 features whose splits gain the most in a random forest that learns the log target.
 
@@ -400,10 +460,12 @@ def demand_feature_importance(
     """
     settings = load_settings(config_file).demand
     out_dir = out_dir or new_run_folder(spark, "demand_feature_importance")
-    features = forecast_features(spark, data_dir, out_dir, config_file)
+    if features_dir is None:
+        forecast_features(spark, data_dir, out_dir, config_file)
+    features = spark.read.parquet(f"{features_dir or out_dir}/forecast_features")
 
     samples = _weigh_all_samples(features, settings)
-    if samples.isEmpty():
+    if samples.where(F.col("target_next7") > 0).isEmpty():
         return spark.createDataFrame([], IMPORTANCES)
     assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
     forest = RandomForestRegressor(
@@ -419,10 +481,10 @@ def demand_feature_importance(
 
 
 def _weigh_all_samples(features: DataFrame, settings: DemandSettings) -> DataFrame:
-    """Every feature row with a positive target, with its inputs, log target and weight, for fits without a hold-out."""
+    """Every sample among the feature rows, with its inputs, log target and weight, for fits without a hold-out."""
     ensure_checkpoint_dir(features.sparkSession)
     weight = F.greatest("sales_sum_7d", F.lit(TUNED_MIN_WEIGHT)) if settings.use_sample_weight else F.lit(1.0)
-    samples = with_model_inputs(features).where(F.col("target_next7") > 0)
+    samples = with_model_inputs(features).where((F.col("target_next7") > 0) | F.lit(not settings.drop_zero_target))
     return samples.withColumns({"log_target": F.log1p("target_next7"), "weight": weight}).checkpoint()
 
 
@@ -441,8 +503,10 @@ def fit_tweedie(samples: DataFrame, params: Mapping[str, float], max_iterations:
     return Pipeline(stages=[_varying_inputs(samples), tweedie]).fit(samples)
 
 
-def cross_validate_tweedie(blocks: DataFrame, trials: Sequence[Mapping[str, float]], max_iterations: int) -> np.ndarray:
-    """Fit the model of ``fit_tweedie`` for every fold and trial, and return the summed absolute validation errors.
+def cross_validate_tweedie(
+    blocks: DataFrame, trials: Sequence[Mapping[str, float]], max_iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit ``fit_tweedie``'s model for every fold and trial. Returns the summed validation errors and which converged.
 
     Such a model is fitted by solving a weighted least-squares problem over and over. Fitted one by one, 125 models
     would read the samples about a thousand times. Here each pass sums the normal equations of all models at once, so
@@ -467,7 +531,7 @@ def cross_validate_tweedie(blocks: DataFrame, trials: Sequence[Mapping[str, floa
                 train, validation = block <= fold, block == fold + 1
                 x, y = design[train], target[train]
                 for trial, power in enumerate(powers):
-                    log_mean = np.log(y) if coefficients is None else x @ coefficients[fold, trial]
+                    log_mean = np.log(np.maximum(y, 0.1)) if coefficients is None else x @ coefficients[fold, trial]
                     mean = np.exp(log_mean)
                     scaled = np.column_stack([x, log_mean + y / mean - 1])
                     scaled *= np.sqrt(weight[train] * mean ** (2 - power))[:, None]
@@ -493,11 +557,14 @@ def cross_validate_tweedie(blocks: DataFrame, trials: Sequence[Mapping[str, floa
         left, right = products[..., :terms, :terms], products[..., :terms, terms:]
         # As in MLlib, the penalty is relative to the total weight, which is the intercept's product with itself.
         improved = np.linalg.solve(left + left[..., -1:, -1:] * penalties, right)[..., 0]
-        if coefficients is not None and np.abs(improved - coefficients).max() < TOLERANCE:
+        converged = np.abs(improved - (np.inf if coefficients is None else coefficients)).max(axis=-1) < TOLERANCE
+        if converged.all():
             break
         coefficients = improved
     rows.unpersist()
-    return np.reshape([row.error for row in models], (FOLDS, len(trials)))
+    if not converged.all():
+        log.warning("%d fits did not converge in %d iterations.", (~converged).sum(), max_iterations)
+    return np.reshape([row.error for row in models], (FOLDS, len(trials))), converged
 
 
 def search_demand_model(
@@ -517,7 +584,8 @@ def search_demand_model(
         .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"), F.sum("target_next7").alias("sold"))
         .collect()
     )
-    if not block_sizes:
+    # Without sales in a block, its fold has no wMAPE or nothing to learn from.
+    if not block_sizes or not all(block.sold for block in block_sizes):
         return spark.createDataFrame([], TRIALS)
 
     draw = random.Random(settings.seed)
@@ -525,7 +593,7 @@ def search_demand_model(
         {"variance_power": round(draw.uniform(1.1, 1.9), 6), "ridge": round(10 ** draw.uniform(-3, 0), 8)}
         for _ in range(settings.trials)
     ]
-    errors = cross_validate_tweedie(blocks, trials, settings.max_iterations)
+    errors, converged = cross_validate_tweedie(blocks, trials, settings.max_iterations)
     wmapes = errors / [[block.sold] for block in block_sizes[1:]]
     cv_wmapes = wmapes.mean(axis=0)
     best = int(cv_wmapes.argmin())
@@ -550,7 +618,14 @@ def search_demand_model(
     write_text_file(spark, f"{out_dir}/models/demand_tuned.json", json.dumps(trials[best]))
 
     model = fit_tweedie(samples, trials[best], settings.max_iterations)
-    details = {"best_trial": best, "cv_wmape": cv_wmapes[best], **trials[best], "accuracy_measured_on": "training rows"}
+    details = {
+        "best_trial": best,
+        **trials[best],
+        "cv_wmape": cv_wmapes[best],
+        "cv_passed": bool(cv_wmapes[best] <= MAX_WMAPE),
+        "unconverged_fits": int((~converged).sum()),
+        "accuracy_measured_on": "training rows",
+    }
     _save_and_report(model, "demand_tuned", samples, samples, out_dir, details)
     return study
 
@@ -569,15 +644,14 @@ def tune_demand_model(
 
 def score_demand_model(spark: SparkSession, features_dir: str, out_dir: str, model_dir: str) -> DataFrame:
     """Score the whole written feature table with a saved model; write ``demand_scores`` and residual diagnostics."""
-    if not matching_paths(spark, f"{model_dir}/metadata"):
-        raise FileNotFoundError(f"There is no saved demand model at {model_dir}. Train or tune one first.")
-    model = PipelineModel.load(model_dir)
+    model = load_demand_model(spark, model_dir)
     features = spark.read.parquet(f"{features_dir}/forecast_features")
 
     scores = predict_demand(model, with_model_inputs(features))
     scores = scores.withColumn("residual", F.col("target_next7") - F.col("prediction"))
     scores.write.mode("overwrite").parquet(f"{out_dir}/demand_scores")
     scores = spark.read.schema(scores.schema).parquet(f"{out_dir}/demand_scores")
+    count_overflows(scores)
 
     pairs = scores.withColumnsRenamed(AS_FORECAST_PAIRS)
     _run_diagnostics(pairs, RESIDUAL_DIAGNOSTICS, f"{out_dir}/reports/demand_scores")
@@ -585,7 +659,11 @@ def score_demand_model(spark: SparkSession, features_dir: str, out_dir: str, mod
 
 
 def score_saved_demand_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_file: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Retrain the Tweedie model on fresh features, save it, and score every feature row with the saved model.
 
@@ -593,10 +671,12 @@ def score_saved_demand_model(
     """
     settings = load_settings(config_file).demand
     out_dir = out_dir or new_run_folder(spark, "score_saved_demand_model")
-    features = forecast_features(spark, data_dir, out_dir, config_file)
+    if features_dir is None:
+        forecast_features(spark, data_dir, out_dir, config_file)
+    features = spark.read.parquet(f"{features_dir or out_dir}/forecast_features")
 
     samples = _weigh_all_samples(features, settings)
-    if samples.isEmpty():
+    if samples.where(F.col("target_next7") > 0).isEmpty():
         return spark.createDataFrame([], f"{SCORES}, residual double")
     tuned_params = read_text_file(spark, f"{out_dir}/models/demand_tuned.json")
     model = fit_tweedie(samples, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings.max_iterations)
@@ -606,22 +686,30 @@ def score_saved_demand_model(
 
 
 def compare_demand_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_file: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Measure the Poisson and the Tweedie model on the same held-out week, beside two rules of thumb.
+    """Measure the Poisson model, the Tweedie model and the trees on the same held-out week, beside two rules of thumb.
 
     The tuned model's own report is about the rows that it was fitted on, so it cannot be set against the baseline's.
     Here the Tweedie model is refitted without the last week, with the settings of an earlier search if there was one.
     """
     settings = load_settings(config_file).demand
     out_dir = out_dir or new_run_folder(spark, "compare_demand_models")
-    train, validation = _train_and_validation(forecast_features(spark, data_dir, out_dir, config_file), settings)
-    if train.isEmpty():
+    if features_dir is None:
+        forecast_features(spark, data_dir, out_dir, config_file)
+    features = spark.read.parquet(f"{features_dir or out_dir}/forecast_features")
+
+    train, validation = _train_and_validation(features, settings)
+    if train.where(F.col("target_next7") > 0).isEmpty():
         return spark.createDataFrame([], "model string, samples bigint, mae double, wmape double, passed boolean")
 
     tuned_params = read_text_file(spark, f"{out_dir}/models/demand_tuned.json")
     tweedie = fit_tweedie(train, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings.max_iterations)
-    poisson = fit_poisson(train, settings)
+    poisson, trees = fit_poisson(train, settings), fit_trees(train, validation, settings)
     rules_of_thumb = validation.withColumns(
         {"training_mean": train.agg(F.avg("target_next7")).scalar(), "recent_daily_mean": F.col("sales_sum_7d") / 7}
     ).unpivot(["itemid", "date", "target_next7"], ["training_mean", "recent_daily_mean"], "model", "prediction")
@@ -630,6 +718,7 @@ def compare_demand_models(
     return (
         rules_of_thumb.unionByName(predict_demand(poisson, validation).withColumn("model", F.lit("poisson")))
         .unionByName(predict_demand(tweedie, validation).withColumn("model", F.lit("tweedie")))
+        .unionByName(predict_demand(trees, validation).withColumn("model", F.lit("trees")))
         .groupBy("model")
         .agg(
             F.count("*").alias("samples"),

@@ -4,7 +4,7 @@ The tests compare each job with its statement. The statements use the obvious fo
 visitor's events, and so check the jobs' distributed methods independently.
 """
 
-from tillwise.sources.duckdb_sql import CLEAN_CATEGORIES, CLEAN_EVENTS, CLEAN_PROPERTIES
+from tillwise.sources.duckdb_sql import CLEAN_CATEGORIES, CLEAN_EVENTS, CLEAN_PROPERTIES, MERGED_EVENTS
 
 EVENT_COUNTS = """
     count(*) FILTER (event = 'view') AS views,
@@ -737,3 +737,63 @@ SELECT measure, bin, base_rows, recent_rows,
        sum((recent_share - base_share) * ln(recent_share / base_share)) OVER (PARTITION BY measure) AS psi
 FROM counts
 """
+
+CATEGORY_SALES_CHART = f"""
+SELECT categoryid, 'booked' AS kind, date, 0 AS horizon,
+       if(abs(sales) >= 1e-9, sales, 0) AS sales, if(abs(forecast) >= 1e-9, forecast, 0) AS forecast
+FROM (
+    SELECT categoryid, date, sum(sales) FILTER (isfinite(sales)) AS sales,
+           sum(forecast) FILTER (isfinite(forecast)) AS forecast
+    FROM daily_ledger WHERE itemid IS NOT NULL AND date IS NOT NULL AND categoryid IS NOT NULL GROUP BY ALL
+)
+UNION ALL SELECT categoryid, 'projected', date, horizon, NULL, forecast FROM ({CATEGORY_FORECAST_14D})
+"""
+
+COLD_START_RECS = f"""
+WITH items AS (
+    SELECT itemid, categoryid, row_number() OVER (ORDER BY coalesce(events, 0) DESC, itemid) AS place
+    FROM (SELECT itemid, count(*) AS events FROM ({CLEAN_EVENTS}) GROUP BY ALL)
+    FULL JOIN ({ITEM_ATTRIBUTES}) USING (itemid)
+),
+offers AS (
+    SELECT itemid, rec_item, [1, rec_rank] AS turn FROM ({COOCCURRENCE_RECS})
+    UNION ALL SELECT own.itemid, other.itemid, [2, other.place]
+    FROM items own
+    JOIN (FROM items QUALIFY row_number() OVER (PARTITION BY categoryid ORDER BY place) <= 20) other USING (categoryid)
+    UNION ALL SELECT own.itemid, other.itemid, [3, other.place] FROM items own, items other WHERE other.place <= 20
+)
+SELECT itemid, (row_number() OVER (PARTITION BY itemid ORDER BY min(turn)))::INT AS rec_rank, rec_item,
+       ['cooccurrence', 'category', 'popular'][min(turn)[1]] AS source
+FROM offers WHERE rec_item <> itemid GROUP BY itemid, rec_item QUALIFY rec_rank <= 5
+"""
+
+EXPLORED_SESSIONS = f"""
+SELECT visitorid, session_no, seq_length, item_seq[:10] AS first_items, item_seq[-1] AS last_item,
+       coalesce(rec_rank, 0) AS rec_rank, rec_item, confidence, band
+FROM ({SESSION_SEQUENCES}) LEFT JOIN ({COOCCURRENCE_RECS}) ON itemid = item_seq[-1]
+"""
+
+NAMED_RELATED_ITEMS = f"""
+WITH names AS (SELECT item_id, min(nullif(trim(item_name, ' '), '')) AS name FROM product_mapping GROUP BY ALL)
+SELECT itemid, coalesce(own.name, itemid::VARCHAR) AS item_name, coalesce(rec_rank, 0) AS rec_rank, rec_item,
+       coalesce(other.name, rec_item::VARCHAR) AS rec_name, confidence, band
+FROM (SELECT DISTINCT itemid FROM daily_ledger WHERE itemid IS NOT NULL)
+LEFT JOIN ({COOCCURRENCE_RECS}) USING (itemid)
+LEFT JOIN names own ON own.item_id = itemid
+LEFT JOIN names other ON other.item_id = rec_item
+"""
+
+DAILY_RECOMMENDER_SCORES = f"""
+WITH replayed AS (
+    SELECT timestamp::DATE AS date, itemid AS next_item, first_delivered_on IS NOT NULL AS is_new,
+           lag(itemid) OVER (PARTITION BY visitorid ORDER BY timestamp, itemid, is_new) AS previous
+    FROM ({MERGED_EVENTS})
+),
+lists AS ({TRANSITION_RECS})
+SELECT date, count(*) - count(previous) AS cold_starts, count(previous) AS samples,
+       count(previous) FILTER (previous NOT IN (SELECT itemid FROM lists)) AS unanswered, count(rec_rank) AS hits,
+       hits / nullif(samples, 0) AS hit_rate, coalesce(sum(1 / log2(rec_rank + 1)), 0) / nullif(samples, 0) AS ndcg,
+       hit_rate >= 0.35 AND ndcg >= 0.14 AS passed
+FROM replayed LEFT JOIN lists ON lists.itemid = previous AND lists.next_item = replayed.next_item
+WHERE is_new GROUP BY date
+"""

@@ -95,6 +95,7 @@ def visitor_last_item_recs(spark: SparkSession, data_dir: str, visitor: int | No
     """Recommend to every visitor what goes with the item they touched last.
 
     Naming a ``visitor`` looks up that one alone and adds ``first_items``, the first ten items of their sequence.
+    This computes everything afresh; ``serving.session_explorer`` answers such requests from stored tables.
     """
     events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
     sequences = visitor_sequences(events)
@@ -140,6 +141,59 @@ def diversified_recs(
     )
 
 
+def cold_start_item_recs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = RELATED_ITEMS
+) -> DataFrame:
+    """Write ``cold_start_recs``: five recommendations for every item of the catalog, also for those nobody has seen.
+
+    A list takes the item's co-occurrence partners, then the most popular items of its category, then those of the whole
+    shop. Each source's first six are enough to fill it, since only the item itself and earlier entries are skipped.
+    """
+    out_dir = out_dir or new_run_folder(spark, "cold_start_item_recs")
+    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
+    properties = valid_properties(spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet"))
+
+    items = (
+        events.groupBy("itemid")
+        .agg(F.count("*").alias("events"))
+        .join(latest_attributes(properties), "itemid", "full")
+        .select("itemid", "categoryid", (-F.coalesce("events", F.lit(0))).alias("rarity"))
+    )
+    by_popularity = F.sort_array(F.collect_list(F.struct("rarity", "itemid")))["itemid"]
+    popular = items.orderBy("rarity", "itemid").limit(count + 1).agg(by_popularity).scalar()
+    # Rebalancing puts a plain shuffle under the join, so adaptive execution can split a large category.
+    category_leaders = (
+        items.where(F.col("categoryid").isNotNull())
+        .withColumn("place", F.row_number().over(Window.partitionBy("categoryid").orderBy("rarity", "itemid")))
+        .where(F.col("place") <= count + 1)
+        .groupBy("categoryid")
+        .agg(by_popularity.alias("leaders"))
+        .hint("rebalance")
+    )
+    partners = (
+        recommend_related(visitor_sequences(events), count)
+        .groupBy("itemid")
+        .agg(F.sort_array(F.collect_list(F.struct("rec_rank", "rec_item")))["rec_item"].alias("partners"))
+    )
+
+    candidates = F.concat(F.coalesce("partners", F.array()), F.coalesce("leaders", F.array()), popular)
+    source = (
+        F.when(F.array_contains("partners", F.col("rec_item")), "cooccurrence")
+        .when(F.array_contains("leaders", F.col("rec_item")), "category")
+        .otherwise("popular")
+    )
+    recs = (
+        items.join(partners, "itemid", "left")
+        .join(category_leaders, "categoryid", "left")
+        .withColumn("entries", F.slice(F.array_except(candidates, F.array("itemid")), 1, count))
+        .select("*", F.posexplode("entries").alias("entries_before", "rec_item"))
+        .select("itemid", (F.col("entries_before") + 1).alias("rec_rank"), "rec_item", source.alias("source"))
+    )
+
+    recs.write.mode("overwrite").parquet(f"{out_dir}/cold_start_recs")
+    return spark.read.schema(recs.schema).parquet(f"{out_dir}/cold_start_recs")
+
+
 # Transitions
 
 

@@ -27,7 +27,7 @@ CATEGORY_WAVE = 0.2
 # Smaller amounts are floating-point residue and count as zero.
 NEGLIGIBLE = 1e-9
 
-# The season that the category ranking covers unless it is given another range.
+# The season of the winter report.
 WINTER_START = dt.date(2024, 12, 1)
 WINTER_END = dt.date(2025, 2, 28)
 
@@ -176,20 +176,21 @@ def rank_categories(bookings: DataFrame, selection: DataFrame | None = None) ->
 def filtered_category_ranking(
     spark: SparkSession,
     data_dir: str,
-    start: dt.date | None = WINTER_START,
-    end: dt.date | None = WINTER_END,
-    categories: Sequence[int] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    categories: Sequence[int] = (),
 ) -> DataFrame:
-    """Rank the selected categories by their revenue in a date range; ``ledger_filter_choices`` lists the options.
+    """Rank the selected categories by their revenue in a date range; ``ledger_filter_choices`` lists the options."""
+    ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
+    return rank_categories(select_bookings(ledger, ["sales"], start, end, categories))
 
-    Without ``categories``, the selection is every category of the tree. An empty selection means all.
-    """
+
+def winter_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winter report: the categories of the tree, or all if it is empty, ranked from December 2024 to February."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
-    bookings = select_bookings(ledger, ["sales"], start, end, categories or ())
-    if categories is not None:
-        return rank_categories(bookings)
     tree = spark.read.schema(RAW_CATEGORIES).parquet(f"{data_dir}/raw_categories.parquet")
     listed = tree.where(F.col("categoryid").isNotNull())
+    bookings = select_bookings(ledger, ["sales"], WINTER_START, WINTER_END)
     return rank_categories(bookings, None if listed.isEmpty() else listed)
 
 
@@ -268,7 +269,7 @@ def named_item_performance(
 # Projections and deep dives
 
 
-def _summarize_series(bookings: DataFrame, key: str) -> DataFrame:
+def summarize_series(bookings: DataFrame, key: str) -> DataFrame:
     """Describe the series of day totals of every item or category: its totals, its peak and how it ends.
 
     The window runs over day totals, so a key has at most one row per calendar day.
@@ -304,9 +305,11 @@ def _projected_sales(wave: float, days: int) -> list[Column]:
     return values
 
 
-def project_sales(bookings: DataFrame, key: str, wave: float, days: int = PROJECTION_DAYS) -> DataFrame:
-    """Project the daily revenue of every item or category, counting from the last date of its own series."""
-    projections = _summarize_series(bookings, key).select(
+def project_sales(series: DataFrame, key: str, wave: float, days: int = PROJECTION_DAYS) -> DataFrame:
+    """Project the daily revenue of every summarized item or category, counting from the last date of its own series."""
+    if days < 1:
+        raise ValueError(f"A projection needs at least one day, not {days}.")
+    projections = series.select(
         key, "last_date", F.posexplode(F.array(*_projected_sales(wave, days))).alias("days_between", "forecast")
     )
     horizon = F.col("days_between") + 1
@@ -319,10 +322,12 @@ def item_forecast_14d(
     start: dt.date | None = None,
     end: dt.date | None = None,
     categories: Sequence[int] = (),
+    days: int = PROJECTION_DAYS,
 ) -> DataFrame:
-    """Project every item's daily revenue 14 days ahead from its recent level, its trend and a weekly wave."""
+    """Project every item's daily revenue ``days`` ahead from its recent level, its trend and a weekly wave."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
-    return project_sales(select_bookings(ledger, ["sales"], start, end, categories), "itemid", ITEM_WAVE)
+    series = summarize_series(select_bookings(ledger, ["sales"], start, end, categories), "itemid")
+    return project_sales(series, "itemid", ITEM_WAVE, days)
 
 
 def category_forecast_14d(
@@ -331,10 +336,12 @@ def category_forecast_14d(
     start: dt.date | None = None,
     end: dt.date | None = None,
     categories: Sequence[int] = (),
+    days: int = PROJECTION_DAYS,
 ) -> DataFrame:
-    """Project every category's daily revenue 14 days ahead, with a stronger weekly wave than single items show."""
+    """Project every category's daily revenue ``days`` ahead, with a stronger weekly wave than single items show."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
-    return project_sales(select_bookings(ledger, ["sales"], start, end, categories), "categoryid", CATEGORY_WAVE)
+    series = summarize_series(select_bookings(ledger, ["sales"], start, end, categories), "categoryid")
+    return project_sales(series, "categoryid", CATEGORY_WAVE, days)
 
 
 def item_sales_chart(
@@ -343,8 +350,9 @@ def item_sales_chart(
     start: dt.date | None = None,
     end: dt.date | None = None,
     categories: Sequence[int] = (),
+    days: int = PROJECTION_DAYS,
 ) -> DataFrame:
-    """The lines of every item's chart: its booked days with what was planned for them, then its 14 projected days."""
+    """The lines of every item's chart: its booked days with what was planned for them, then the projected ones."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
     bookings = select_bookings(ledger, ["sales"], start, end, categories)
 
@@ -352,7 +360,34 @@ def item_sales_chart(
     booked = bookings.groupBy("itemid", "date").agg(
         F.lit("booked").alias("kind"), F.sum("sales").alias("sales"), F.sum(finite_forecast).alias("forecast")
     )
-    projected = project_sales(bookings, "itemid", ITEM_WAVE).drop("horizon").withColumn("kind", F.lit("projected"))
+    projected = project_sales(summarize_series(bookings, "itemid"), "itemid", ITEM_WAVE, days).drop("horizon")
+    return booked.unionByName(projected.withColumn("kind", F.lit("projected")), allowMissingColumns=True)
+
+
+def category_sales_chart(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    categories: Sequence[int] = (),
+    days: int = PROJECTION_DAYS,
+    category: int | None = None,
+) -> DataFrame:
+    """The lines of every category's chart, or of the one named: booked and planned revenue, then the projected days.
+
+    Sales and plans are summed independently, so a booking with an unusable amount still adds its other one.
+    """
+    ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
+    wanted = F.col("categoryid").isNotNull() if category is None else F.col("categoryid") == category
+    rows = select_bookings(ledger, [], start, end, categories).where(wanted)
+
+    totals = {name: F.sum(F.when(F.abs(name) < math.inf, F.col(name))) for name in ("sales", "forecast")}
+    booked = rows.groupBy("categoryid", F.lit("booked").alias("kind"), "date").agg(
+        F.lit(0).alias("horizon"),
+        *[F.when(F.abs(total) >= NEGLIGIBLE, total).otherwise(0.0).alias(name) for name, total in totals.items()],
+    )
+    series = summarize_series(select_bookings(rows, ["sales"]), "categoryid")
+    projected = project_sales(series, "categoryid", CATEGORY_WAVE, days).withColumn("kind", F.lit("projected"))
     return booked.unionByName(projected, allowMissingColumns=True)
 
 
@@ -362,7 +397,7 @@ def item_forecast_backtest(spark: SparkSession, data_dir: str, holdout_days: int
     bookings = select_bookings(ledger, ["sales"])
     cut = bookings.agg(F.date_sub(F.max("date"), holdout_days)).scalar()
 
-    projected = project_sales(bookings.where(F.col("date") < cut), "itemid", ITEM_WAVE)
+    projected = project_sales(summarize_series(bookings.where(F.col("date") < cut), "itemid"), "itemid", ITEM_WAVE)
     actual = bookings.where(F.col("date") >= cut).groupBy("itemid", "date").agg(F.sum("sales").alias("sales"))
 
     error = F.abs(F.col("sales") - F.col("forecast"))
@@ -387,9 +422,9 @@ def _with_outlook(series: DataFrame, wave: float) -> DataFrame:
     )
 
 
-def summarize_items(bookings: DataFrame) -> DataFrame:
+def summarize_items(series: DataFrame) -> DataFrame:
     """One row per item with its totals, its peak day and its outlook."""
-    return _with_outlook(_summarize_series(bookings, "itemid"), ITEM_WAVE).select(
+    return _with_outlook(series, ITEM_WAVE).select(
         "itemid",
         "total_sales",
         (F.col("total_sales") / F.col("ledger_rows")).alias("avg_sale"),
@@ -412,16 +447,16 @@ def item_deep_dive(
 ) -> DataFrame:
     """Sales, peak day, recent level and projected growth of every item, or of the one named."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
-    summary = summarize_items(select_bookings(ledger, ["sales"], start, end, categories))
+    summary = summarize_items(summarize_series(select_bookings(ledger, ["sales"], start, end, categories), "itemid"))
     return summary if item is None else summary.where(F.col("itemid") == item)
 
 
-def summarize_categories(bookings: DataFrame) -> DataFrame:
+def summarize_categories(series: DataFrame, bookings: DataFrame) -> DataFrame:
     """One row per category with its totals and outlook. The market includes sales booked without a category."""
     assortment = bookings.groupBy("categoryid").agg(F.count_distinct("itemid").alias("products"))
     market = bookings.agg(F.sum("sales")).scalar()
     return (
-        _with_outlook(_summarize_series(bookings, "categoryid"), CATEGORY_WAVE)
+        _with_outlook(series, CATEGORY_WAVE)
         .join(assortment, "categoryid")
         .select(
             "categoryid",
@@ -446,5 +481,6 @@ def category_deep_dive(
 ) -> DataFrame:
     """Revenue, range, market share, recent level and projected growth of every category, or of the one named."""
     ledger = spark.read.schema(DAILY_LEDGER).parquet(f"{data_dir}/daily_ledger.parquet")
-    summary = summarize_categories(select_bookings(ledger, ["sales"], start, end, categories))
+    bookings = select_bookings(ledger, ["sales"], start, end, categories)
+    summary = summarize_categories(summarize_series(bookings, "categoryid"), bookings)
     return summary if category is None else summary.where(F.col("categoryid") == category)

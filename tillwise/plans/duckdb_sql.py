@@ -29,3 +29,29 @@ UNION ALL SELECT 'category_deep_dive', 'detail', count(*) FROM ({operators.CATEG
 UNION ALL SELECT 'category_forecast_14d', 'detail', count(*) FROM ({operators.CATEGORY_FORECAST_14D})
 UNION ALL SELECT 'top_products_by_category', 'detail', count(*) FROM ({operators.TOP_PRODUCTS_BY_CATEGORY})
 """
+
+TABLE_MEASURES = f"""
+WITH features AS ({operators.FORECAST_FEATURES}), sequences AS ({operators.RECO_SEQUENCES})
+SELECT 'clean_events' AS table_name, 'rows' AS measure, count(*) AS value FROM ({sources.CLEAN_EVENTS})
+UNION ALL SELECT 'clean_properties', 'rows', count(*) FROM ({sources.CLEAN_PROPERTIES})
+UNION ALL SELECT 'item_index', 'rows', count(*) FROM ({operators.ITEM_INDEX})
+UNION ALL SELECT 'forecast_features', unnest(['rows', 'target_next7', 'views_sum_60d', 'cat_sales_7d']),
+    unnest([count(*), sum(target_next7), sum(views_sum_60d), sum(cat_sales_7d)]) FROM features
+UNION ALL SELECT 'reco_sequences', unnest(['rows', 'item_seq', 'cat_seq', 'time_seq']),
+    unnest([count(*), sum(list_sum(item_seq)), sum(list_sum(cat_seq)), sum(list_sum(time_seq))::BIGINT]) FROM sequences
+"""
+
+# The same measures over the merged events, the corrected properties and the extended index.
+UPDATED_TABLE_MEASURES = (
+    TABLE_MEASURES.replace(operators.ITEM_INDEX, "SELECT itemid, item_idx FROM extended")
+    .replace(sources.CLEAN_EVENTS, "SELECT * EXCLUDE (first_delivered_on) FROM merged")
+    .replace(sources.CLEAN_PROPERTIES, "SELECT timestamp, itemid, property, value FROM upserted")
+)
+
+MEASURES_BEFORE_AND_AFTER = f"""
+WITH merged AS ({sources.MERGED_EVENTS}), upserted AS ({sources.UPSERTED_PROPERTIES}),
+extended AS ({sources.EXTENDED_ITEM_INDEX})
+SELECT table_name, measure,
+       coalesce(was.value, 0)::BIGINT AS value_before, coalesce(now.value, 0)::BIGINT AS value_after
+FROM ({TABLE_MEASURES}) was JOIN ({UPDATED_TABLE_MEASURES}) now USING (table_name, measure)
+"""

@@ -1,8 +1,10 @@
-"""The scheduled runs: the full refresh from raw exports to saved models, and the refresh of the dashboard's tables."""
+"""The scheduled runs: the full refresh from raw exports to saved models, the daily update and the dashboard."""
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -10,27 +12,45 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators import forecast_quality, sales
+from tillwise.operators import forecast_quality, sales, serving
 from tillwise.operators.demand import fit_demand_baseline
 from tillwise.operators.features import build_forecast_features
 from tillwise.operators.next_item import fit_next_item_model
 from tillwise.operators.related_items import recommend_related
 from tillwise.operators.sequences import (
+    ITEM_INDEX,
     VISITOR_SEQUENCES,
     build_reco_sequences,
     build_visitor_sequences,
+    index_items,
     most_frequent_items,
     summarize_lengths,
     visitor_sequences,
 )
 from tillwise.settings import CleanSettings, load_settings
-from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, valid_events
-from tillwise.sources.schemas import RAW_CATEGORIES, RAW_EVENTS, RAW_PROPERTIES
-from tillwise.sources.storage import matching_paths, new_run_folder, read_text_file, write_text_file
+from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, property_snapshots, valid_events
+from tillwise.sources.deliveries import LINE_KEY, parse_event_lines
+from tillwise.sources.schemas import (
+    CLEAN_EVENTS,
+    CLEAN_PROPERTIES,
+    EVENT_COLUMNS,
+    EVENT_LINES,
+    RAW_CATEGORIES,
+    RAW_EVENTS,
+    RAW_PROPERTIES,
+)
+from tillwise.sources.storage import (
+    fingerprint_files,
+    matching_paths,
+    missing_rows,
+    new_run_folder,
+    read_text_file,
+    write_text_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +99,7 @@ def _check_inputs(spark: SparkSession, data_dir: str, settings: CleanSettings) -
         missing = [column for column in StructType.fromDDL(schema).fieldNames() if column not in source.columns]
         if missing:
             raise ValueError(f"The input {name} at {path} lacks the columns {', '.join(missing)}.")
-        # Without its content column, the binary file source only lists the files.
-        files = spark.read.format("binaryFile").load(path)
-        fingerprints.append(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        fingerprints.append(fingerprint_files(spark, path))
     return fingerprints
 
 
@@ -107,6 +125,9 @@ def full_refresh(
         # This stage and those that read from it count as unfinished from before its first write on.
         for affected in [stage, *[later for later in STAGES if later.source == stage.name]]:
             write_text_file(spark, f"{out_dir}/receipts/{affected.name}", "unfinished")
+        if stage.source is None:
+            # What a stopped daily update had staged belongs to the tables that are about to be replaced.
+            write_text_file(spark, f"{out_dir}/receipts/daily_update", "superseded")
         log.info("Running the stage %s", stage.name)
         stage.job(spark, out_dir if stage.source else data_dir, out_dir, config_file)
         write_text_file(spark, f"{out_dir}/receipts/{stage.name}", receipt)
@@ -124,6 +145,108 @@ def full_refresh(
     return reduce(DataFrame.union, sizes)
 
 
+def _measure_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Count the rows of the five tables that a daily update changes, and total some columns of the derived ones."""
+    measured = {
+        "clean_events": {},
+        "clean_properties": {},
+        "item_index": {},
+        "forecast_features": {name: F.col(name) for name in ("target_next7", "views_sum_60d", "cat_sales_7d")},
+        "reco_sequences": {
+            name: F.aggregate(F.col(name).cast("array<bigint>"), F.lit(0).cast("bigint"), lambda total, n: total + n)
+            for name in ("item_seq", "cat_seq", "time_seq")
+        },
+    }
+    tables = [
+        spark.read.parquet(f"{out_dir}/{table}")
+        .agg(F.count("*").alias("rows"), *[F.sum(value).alias(name) for name, value in sums.items()])
+        .fillna(0)
+        .unpivot(F.lit(table).alias("table_name"), ["rows", *sums], "measure", "value")
+        for table, sums in measured.items()
+    ]
+    return reduce(DataFrame.union, tables)
+
+
+def _stage_deliveries(spark: SparkSession, data_dir: str, out_dir: str, staging_dir: str) -> None:
+    """Write down what the deliveries change, and the measures before the change, without touching a stored table."""
+    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{out_dir}/clean_events")
+    properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{out_dir}/clean_properties")
+    index = spark.read.schema(ITEM_INDEX).parquet(f"{out_dir}/item_index")
+    lines = parse_event_lines(spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet"))
+    updates = property_snapshots(spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/property_updates.parquet"))
+
+    delivered = valid_events(lines)
+    last_number = index.agg(F.coalesce(F.max("item_idx"), F.lit(0))).scalar()
+    rejected = lines.where(F.col("status") != "ok").withColumnsRenamed({"status": "reason", "line": "raw_line"})
+    staged = {
+        "measures": _measure_tables(spark, out_dir),
+        "clean_events": missing_rows(delivered.distinct(), events, EVENT_COLUMNS),
+        "item_index": index_items(delivered, index).withColumn("item_idx", F.col("item_idx") + last_number),
+        "rejected_lines": rejected.select("file_name", "line_no", "reason", "raw_line"),
+        "clean_properties": updates.unionByName(properties.join(updates, ["timestamp", "itemid", "property"], "anti")),
+    }
+    for name, rows in staged.items():
+        rows.write.parquet(f"{staging_dir}/{name}")
+
+
+def _apply_staged(spark: SparkSession, staging_dir: str, out_dir: str, config_file: str | None) -> None:
+    """Bring the stored tables in line with a staged update and rescore. Every step may be repeated after a stop."""
+    for name, key in (("clean_events", EVENT_COLUMNS), ("item_index", ["itemid"]), ("rejected_lines", LINE_KEY)):
+        rows = spark.read.parquet(f"{staging_dir}/{name}")
+        if matching_paths(spark, f"{out_dir}/{name}"):
+            rows = missing_rows(rows, spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}"), key)
+        rows.write.mode("append").parquet(f"{out_dir}/{name}")
+    spark.read.parquet(f"{staging_dir}/clean_properties").write.mode("overwrite").parquet(f"{out_dir}/clean_properties")
+
+    # A new price or category, and the category means, reach into rows of any age, so these tables are built again.
+    build_forecast_features(spark, out_dir, out_dir, config_file)
+    build_reco_sequences(spark, out_dir, out_dir, config_file, keep_index=True)
+    build_visitor_sequences(spark, out_dir, out_dir, config_file)
+
+    models = load_settings(config_file).serving
+    # A shop that has not sold anything yet has no demand model at all.
+    if matching_paths(spark, f"{out_dir}/models/demand_*"):
+        serving.forecast_demand(spark, out_dir, out_dir, f"{out_dir}/models/{models.demand_model}")
+    serving.recommend_next_items(spark, out_dir, out_dir, f"{out_dir}/models/{models.next_item_model}")
+
+
+def daily_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+) -> DataFrame:
+    """Carry the deliveries through the tables of a full refresh, and rescore with its saved models, without retraining.
+
+    ``out_dir`` is the output folder of ``full_refresh``, which is run first if it has not finished there. New items get
+    the next free numbers, and malformed lines go to ``rejected_lines``. Returns row counts and column totals of the
+    five tables before and after.
+
+    The changes are staged under ``updates`` before any table is touched, and ``receipts/daily_update`` names them until
+    all are applied. A run that finds such a receipt completes that update first, so a stop loses and repeats nothing.
+    """
+    out_dir = out_dir or new_run_folder(spark, "daily_refresh")
+    receipts = [read_text_file(spark, f"{out_dir}/receipts/{stage.name}") for stage in STAGES]
+    if not all(receipts) or "unfinished" in receipts:
+        full_refresh(spark, data_dir, out_dir, config_file)
+
+    receipt_file = f"{out_dir}/receipts/daily_update"
+    deliveries = fingerprint_files(spark, f"{data_dir}/{{event_lines,property_updates}}.parquet")
+    receipt = read_text_file(spark, receipt_file) or ""
+    # A receipt counts only with its closing line break. One that a stop cut short came before any change.
+    update = json.loads(receipt) if receipt.endswith("\n") else None
+    if update and update["deliveries"] != deliveries:
+        _apply_staged(spark, update["staging_dir"], out_dir, config_file)
+        update = None
+    if not update:
+        update = {"deliveries": deliveries, "staging_dir": f"{out_dir}/updates/{uuid.uuid4().hex}"}
+        _stage_deliveries(spark, data_dir, out_dir, update["staging_dir"])
+        write_text_file(spark, receipt_file, json.dumps(update) + "\n")
+    _apply_staged(spark, update["staging_dir"], out_dir, config_file)
+    write_text_file(spark, receipt_file, "finished")
+
+    before = spark.read.parquet(f"{update['staging_dir']}/measures").withColumnRenamed("value", "value_before")
+    after = _measure_tables(spark, out_dir).withColumnRenamed("value", "value_after")
+    return before.join(after, ["table_name", "measure"])
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -146,47 +269,55 @@ def dashboard_refresh(
     bookings = sales.select_bookings(ledger, ["sales"])
     pairs = sales.select_bookings(ledger, ["sales", "forecast"])
 
-    if sequences_dir is None:
-        sequences_dir = out_dir
-        events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
-        by_item_id = visitor_sequences(events, settings.features.max_sequence_length)
-        by_item_id.write.mode("overwrite").parquet(f"{out_dir}/visitor_sequences")
-    sequences = spark.read.schema(VISITOR_SEQUENCES).parquet(f"{sequences_dir}/visitor_sequences")
-
-    tabs = {
-        "recommend": {
-            "cooccurrence_recs": recommend_related(sequences),
-            "sequence_kpis": summarize_lengths(sequences.select(F.size("item_seq").alias("seq_length"))),
-            "trending_items": most_frequent_items(sequences.select(F.explode("item_seq").alias("itemid")), 10),
-        },
-        "business": {
-            "business_insights": sales.summarize_business(bookings),
-            "daily_sales_trend": sales.sales_by_day(bookings),
-            "filtered_category_ranking": sales.rank_categories(bookings),
-        },
-        "forecast": {
-            "forecast_accuracy": forecast_quality.measure_accuracy(pairs),
-            "actual_vs_forecast_daily": forecast_quality.compare_by_day(ledger),
-            "forecast_scatter_sample": forecast_quality.sample_pairs(pairs),
-        },
-        "detail": {
-            "item_deep_dive": sales.summarize_items(bookings),
-            "item_forecast_14d": sales.project_sales(bookings, "itemid", sales.ITEM_WAVE),
-            "category_deep_dive": sales.summarize_categories(bookings),
-            "category_forecast_14d": sales.project_sales(bookings, "categoryid", sales.CATEGORY_WAVE),
-            "top_products_by_category": sales.best_sellers_by_category(bookings),
-        },
-    }
+    items, categories = (sales.summarize_series(bookings, key).persist() for key in ("itemid", "categoryid"))
+
+    def load_sequences() -> DataFrame:
+        if sequences_dir is None:
+            events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
+            by_item_id = visitor_sequences(events, settings.features.max_sequence_length)
+            by_item_id.write.mode("overwrite").parquet(f"{out_dir}/visitor_sequences")
+        return spark.read.schema(VISITOR_SEQUENCES).parquet(f"{sequences_dir or out_dir}/visitor_sequences")
 
-    def publish(tab: str, name: str) -> dict:
-        table, path = tabs[tab][name], f"{out_dir}/dashboard/{tab}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        return {"table_name": name, "tab": tab, "row_count": spark.read.schema(table.schema).parquet(path).count()}
+    def publish(tab: str, name: str, build: Callable[[], DataFrame]) -> dict:
+        written = Observation()
+        table = build().observe(written, F.count("*").alias("row_count"))
+        table.write.mode("overwrite").parquet(f"{out_dir}/dashboard/{tab}/{name}")
+        return {"table_name": name, "tab": tab, **written.get}
 
-    # Most of these tables end in a few small tasks, so writing several at a time keeps the cluster busy.
-    with ThreadPoolExecutor(7) as pool:
+    # Most of these tables end in a few small tasks, so building them side by side keeps the cluster busy.
+    with ThreadPoolExecutor(8) as pool:
+        sequences = pool.submit(inheritable_thread_target(spark)(load_sequences)).result
+        tabs = {
+            "recommend": {
+                "cooccurrence_recs": lambda: recommend_related(sequences()),
+                "sequence_kpis": lambda: summarize_lengths(sequences().select(F.size("item_seq").alias("seq_length"))),
+                "trending_items": lambda: most_frequent_items(
+                    sequences().select(F.explode("item_seq").alias("itemid")), 10
+                ),
+            },
+            "business": {
+                "filtered_category_ranking": lambda: sales.rank_categories(bookings),
+                "business_insights": lambda: sales.summarize_business(bookings),
+                "daily_sales_trend": lambda: sales.sales_by_day(bookings),
+            },
+            "detail": {
+                "item_deep_dive": lambda: sales.summarize_items(items),
+                "category_deep_dive": lambda: sales.summarize_categories(categories, bookings),
+                "top_products_by_category": lambda: sales.best_sellers_by_category(bookings),
+                "item_forecast_14d": lambda: sales.project_sales(items, "itemid", sales.ITEM_WAVE),
+                "category_forecast_14d": lambda: sales.project_sales(categories, "categoryid", sales.CATEGORY_WAVE),
+            },
+            "forecast": {
+                "forecast_scatter_sample": lambda: forecast_quality.sample_pairs(pairs),
+                "forecast_accuracy": lambda: forecast_quality.measure_accuracy(pairs),
+                "actual_vs_forecast_daily": lambda: forecast_quality.compare_by_day(ledger),
+            },
+        }
         published = [
-            pool.submit(inheritable_thread_target(spark)(publish), tab, name) for tab in tabs for name in tabs[tab]
+            pool.submit(inheritable_thread_target(spark)(publish), tab, name, build)
+            for tab, tables in tabs.items()
+            for name, build in tables.items()
         ]
-    ledger.unpersist()
+    for shared in (items, categories, ledger):
+        shared.unpersist()
     return spark.createDataFrame(pa.Table.from_pylist([table.result() for table in published]))

@@ -28,6 +28,7 @@ class FeatureSettings:
 @dataclass(frozen=True)
 class DemandSettings:
     validation_days: int = 7
+    drop_zero_target: bool = True
     use_sample_weight: bool = True
     ridge: float = 0.01
     max_iterations: int = 25
@@ -40,6 +41,7 @@ class DemandSettings:
 
 @dataclass(frozen=True)
 class NextItemSettings:
+    rule_steps: int = 3
     step_decay: float = 0.5
     history_decay: float = 0.7
     repeat_bonus: float = 0.3
@@ -54,14 +56,24 @@ class RecurrentSettings:
     embedding_size: int = 32
     hidden_size: int = 64
     epochs: int = 5
-    batch_size: int = 128
+    batch_size: int = 16
     learning_rate: float = 0.02
     weight_decay: float = 1e-5
-    sequences_per_shard: int = 8000
+    negatives: int = 256
+    copies: int = 8
+    steps_per_average: int = 128
     train_share: float = 0.8
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class ServingSettings:
+    """The saved models, by their folder names under ``models``, that the daily refresh applies."""
+
+    demand_model: str = "demand_baseline"
+    next_item_model: str = "next_item"
+
+
 @dataclass(frozen=True)
 class DashboardSettings:
     """The dashboard's filters. Without them it covers all dates and categories."""
@@ -78,6 +90,7 @@ class Settings:
     demand: DemandSettings = DemandSettings()
     next_item: NextItemSettings = NextItemSettings()
     recurrent: RecurrentSettings = RecurrentSettings()
+    serving: ServingSettings = ServingSettings()
     dashboard: DashboardSettings = DashboardSettings()
 
 
