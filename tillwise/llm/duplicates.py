@@ -170,13 +170,14 @@ class SetSketch:
     Words are split at ASCII white space after lower-casing A-Z. A text's set holds its distinct runs of
     ``shingle_words`` words; a shorter text is one shingle. There are enough bands of ``band_size`` registers for a
     pair at the ``threshold`` to share one, except with ``miss_probability``; closer pairs are missed far less often.
+    A ``base`` so close to 1 keeps unrelated texts out of each other's buckets even among billions.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_size: int = 6
     miss_probability: float = 1e-7
-    base: float = 1.2
+    base: float = 1.001
     rate: float = 20.0
 
     @cached_property
@@ -205,17 +206,17 @@ class SetSketch:
     def registers(self, hashes: np.ndarray) -> np.ndarray:
         """Give every element an exponential value per register, and keep each minimum as a truncated logarithm.
 
-        A register is one byte, ``floor(1 - log_base(minimum))``. The sketch of a union is the element-wise maximum
+        A register has 16 bits, ``floor(1 - log_base(minimum))``. The sketch of a union is the element-wise maximum
         of its parts' sketches, and that of the empty set is all zeros.
         """
         if not len(hashes):
-            return np.zeros(len(self._multipliers), np.uint8)
+            return np.zeros(len(self._multipliers), np.uint16)
         elements = (hashes >> 32).astype(np.uint32) | 1
         minima = np.full(len(self._multipliers), 2**32 - 1, np.uint32)
         for start in range(0, len(elements), 512):
             minima = np.minimum(minima, (elements[start : start + 512, None] * self._multipliers).min(axis=0))
         exponential = -np.log1p(-(minima / 2**32)) / self.rate
-        return np.clip(np.floor(1 - np.log(exponential) / math.log(self.base)), 0, 255).astype(np.uint8)
+        return np.clip(np.floor(1 - np.log(exponential) / math.log(self.base)), 0, 2**16 - 1).astype(np.uint16)
 
     def estimate(
         self, left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray
@@ -285,7 +286,7 @@ def group_near_duplicates(documents: DataFrame, sketch: SetSketch = SetSketch(),
     )
 
     band_keys = [
-        F.xxhash64(F.lit(band), F.substring("registers", band * sketch.band_size + 1, sketch.band_size))
+        F.xxhash64(F.lit(band), F.substring("registers", 2 * band * sketch.band_size + 1, 2 * sketch.band_size))
         for band in range(sketch.bands)
     ]
     banded = nodes.select(F.explode(F.array(*band_keys)).alias("bucket"), "node", "size")
@@ -330,7 +331,7 @@ def _verify_pairs(pairs: DataFrame, registers: DataFrame, texts: DataFrame, sket
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
-                np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(len(batch), -1)
+                np.frombuffer(b"".join(batch[name].to_pylist()), np.uint16).reshape(len(batch), -1)
                 for name in ("registers", "other_registers")
             )
             _, plausible = sketch.estimate(left, right, batch["size"].to_numpy(), batch["other_size"].to_numpy())
@@ -393,10 +394,11 @@ def _rare_shingle_buckets(texts: DataFrame, sketch: SetSketch) -> DataFrame:
                 hashes = [sketch.shingle_hashes(text.as_py()).view(np.int64) for text in part["text"]]
                 yield pa.record_batch({"node": part["node"], "shingles": pa.array(hashes, pa.list_(pa.int64()))})
 
-    shingles = texts.mapInArrow(list_shingles, "node long, shingles array<long>").select(
-        "node", F.size("shingles").cast("long").alias("size"), "shingles"
+    shingles = (
+        texts.mapInArrow(list_shingles, "node long, shingles array<long>")
+        .withColumn("size", F.size("shingles").cast("long"))
+        .select("node", "size", F.explode("shingles").alias("bucket"))
     )
-    shingles = shingles.select("node", "size", F.explode("shingles").alias("bucket"))
     shared = shingles.groupBy("bucket").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     # Shingles that no other text holds come first and meet nobody, so counting back from the commonest is enough.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
