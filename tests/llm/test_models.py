@@ -94,6 +94,7 @@ def test_other_layouts_and_odd_pages(spark, model_dir):
     expected = dict.fromkeys(LAYOUTS, " ".join(ARTICLE)) | {
         None: "",
         "": "",
+        "no markup at all": "no markup at all",
         f"<nav>{LINKS}</nav><footer>2020</footer>": "",
         f"<article><p>Hi.</article><div class='ad'>{REMARK}</div>": "Hi.",
         f"<nav>{LINKS}</nav><article>{BODY * 3000}</article>": " ".join(ARTICLE * 3000),

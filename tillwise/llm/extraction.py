@@ -429,6 +429,11 @@ def compose_page(rng: random.Random) -> str:
 
     title = f"<h1>{words(rng.randint(1, 10))}</h1>" * (rng.random() < 0.85)
     body = "".join(block() for _ in range(1 + int(rng.expovariate(1 / 6))))
+    if style == "bare" and rng.random() < 0.3:
+        return f"<body data-main>{rng.choice([title + body, prose(typical_words), words(3)])}"
+    is_stub = style == "semantic" and rng.random() < 0.3
+    if is_stub:
+        title, body = "", f"<p>{words(1)}</p>"
     tag = rng.choice(["article", "article", "main"]) if style == "semantic" else "div"
     name = rng.choice(sorted(CONTENT_TOKENS)) if style == "named" and rng.random() < 0.8 else ""
     page = f'<{tag} data-main class="{name}">{title}{rng.choice([body, body, f"<div>{body}</div>"])}</{tag}>'
@@ -437,7 +442,7 @@ def compose_page(rng: random.Random) -> str:
     wrappers = ["{}", "{}", "{}", "<div>{}</div>", "<table><tr><td>{}</table>"]
     inner = wrappers if style == "bare" else [*wrappers, "<main>{}</main>", '<div id="content">{}</div>']
     outer = [*wrappers, *wrappers, "<form>{}</form>", '<div class="with-sidebar">{}</div>']
-    chance = rng.choice([0, 0.3, 0.5, 0.5, 0.7, 0.7])
+    chance = 0.15 if is_stub else rng.choice([0, 0.3, 0.5, 0.5, 0.7, 0.7])
     for before, after, choices in [
         (["advert"], ["advert", "comments", "sidebar"], inner),
         (["notice", "header", "menu"], ["sidebar", "form", "footer"], outer),
