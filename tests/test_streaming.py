@@ -71,6 +71,30 @@ def test_a_run_before_the_first_file_gives_an_empty_table(spark, empty_dir, tmp_
     assert job(spark, f"{tmp_path}/inbox", f"{tmp_path}/out").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job", [live_tables.stream_item_counts, live_tables.stream_visitor_histories], ids=lambda job: job.__name__
+)
+def test_a_small_batch_shuffles_no_more_when_history_grows_tenfold(spark, spark_conf, tmp_path, job):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context = spark._jsc.sc()
+
+    def shuffled_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    costs = []
+    for history in (5_000, 50_000):
+        inbox, out_dir = tmp_path / f"inbox{history}", f"{tmp_path}/out{history}"
+        deliver(inbox, "raw_events", [(millis(row % 5, ms=row), row, "view", row, None) for row in range(history)])
+        job(spark, str(inbox), out_dir)
+        deliver(inbox, "raw_events", [(millis(row % 5, 1), row, "view", row, None) for row in range(100)])
+        before = shuffled_bytes()
+        job(spark, str(inbox), out_dir)
+        costs.append(shuffled_bytes() - before)
+
+    assert 0 < costs[1] < 1.2 * costs[0]
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", f"{tmp_path}/out"
     deliver(inbox, "raw_events", [(millis(0, hour), 1, "view", 10, None) for hour in (7, 10, 11)])
