@@ -144,6 +144,19 @@ def test_the_search_reports_every_fold_and_hands_its_winner_to_later_runs(spark,
         assert {"variance_power": regression.getVariancePower(), "ridge": regression.getRegParam()} == best
 
 
+def test_the_tree_search_drops_weak_trials_and_saves_the_winner(spark, features_dir, tmp_path):
+    (tmp_path / "config.toml").write_text("[demand]\ntrials = 2\ntrees = 2\n")
+
+    study = demand.search_demand_trees(spark, features_dir, str(tmp_path), f"{tmp_path}/config.toml").toPandas()
+
+    winner, loser = study[study.is_best], study[~study.is_best]
+    assert (list(winner.fold), list(loser.fold)) == ([1, 2, 3, 4, 5], [1])
+    assert winner.wmape.iloc[0] < loser.wmape.iloc[0]
+    trees = PipelineModel.load(f"{tmp_path}/models/demand_trees_tuned").stages[-1]
+    assert (trees.getNumTrees, trees.getLabelCol()) == (2, "log_target")
+    assert all(trees.getOrDefault(name) == value for name, value in json.loads(winner.params.iloc[0]).items())
+
+
 def test_a_loaded_model_scores_every_row_as_it_did_before_saving(spark, features_dir, tmp_path):
     features = demand.with_model_inputs(spark.read.parquet(f"{features_dir}/forecast_features"))
     samples = features.where(F.col("target_next7") > 0).withColumns(
@@ -175,7 +188,7 @@ def test_without_a_positive_target_nothing_is_trained(spark, tmp_path, job):
     assert job(spark, data_dir).count() == 0
 
 
-@pytest.mark.parametrize(("job", "rows"), list(zip(JOBS, [1, 1, 20, 0, 4, 4])), ids=[job.__name__ for job in JOBS])
+@pytest.mark.parametrize(("job", "rows"), list(zip(JOBS, [1, 1, 20, 0, 4, 5])), ids=[job.__name__ for job in JOBS])
 def test_a_single_training_sample_is_enough(spark, tmp_path, job, rows):
     events = [(millis(number), 1, "transaction", 1, None) for number in (0, 7, 20, 27)]
     # A made-up price too large for a double.

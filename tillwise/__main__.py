@@ -9,9 +9,9 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import (
     catalog,
@@ -104,6 +104,7 @@ JOBS = [
     demand.demand_feature_importance,
     demand.tune_demand_model,
     demand.search_demand_model,
+    demand.search_demand_trees,
     demand.score_saved_demand_model,
     demand.score_demand_model,
     demand.compare_demand_models,
@@ -161,10 +162,10 @@ def option_value(text: str) -> object:
         return text
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m tillwise", description="Run one of the shop's Spark jobs.")
+def build_parser(jobs: Sequence[Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwise", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -184,8 +185,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)

@@ -103,6 +103,7 @@ TRIALS = (
     "trial int, fold int, variance_power double, params string, train_rows bigint, valid_rows bigint, "
     "wmape double, cv_wmape double, is_best boolean"
 )
+TREE_TRIALS = "trial int, fold int, params string, wmape double, is_best boolean"
 
 
 # Samples
@@ -639,6 +640,70 @@ def tune_demand_model(
     return search_demand_model(spark, out_dir, out_dir, config_file)
 
 
+def search_demand_trees(
+    spark: SparkSession, features_dir: str, out_dir: str, config_file: str | None = None
+) -> DataFrame:
+    """Search the settings of boosted trees at random, by time-ordered cross-validation on the written feature table.
+
+    Trees cannot share their passes as linear models do, so after each fold the trials whose mean wMAPE is above the
+    median are dropped. Returns a row per trial and fold that ran. The best settings go to
+    ``models/demand_trees_tuned.json``, and the trees refitted with them on all samples to the folder of that name.
+    """
+    settings = load_settings(config_file).demand
+    samples = _weigh_all_samples(spark.read.parquet(f"{features_dir}/forecast_features"), settings)
+    blocks = assign_time_blocks(samples).withColumn("weight", F.col("weight") * F.col("copies")).checkpoint()
+    if blocks.where(F.col("target_next7") > 0).select("block").distinct().count() <= FOLDS:
+        return spark.createDataFrame([], TREE_TRIALS)
+
+    draw = random.Random(settings.seed)
+    trials = [
+        {
+            "stepSize": round(10 ** draw.uniform(-1.7, -0.6), 4),
+            "maxDepth": draw.randint(2, 8),
+            "minInstancesPerNode": draw.randint(5, 200),
+            "featureSubsetStrategy": f"{draw.uniform(0.4, 1):.2f}",
+            "subsamplingRate": round(draw.uniform(0.5, 1), 2),
+        }
+        for _ in range(settings.trials)
+    ]
+    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
+
+    def fit(rows: DataFrame, trial: int) -> PipelineModel:
+        trees = GBTRegressor(labelCol="log_target", weightCol="weight", maxIter=settings.trees, seed=settings.seed)
+        return Pipeline(stages=[assembler, trees.setParams(**trials[trial])]).fit(rows)
+
+    def validate(trial: int, fold: int) -> float:
+        model = fit(blocks.where(F.col("block") < fold), trial)
+        scores = predict_demand(model, blocks.where(F.col("block") == fold))
+        return measure_accuracy(scores.withColumnsRenamed(AS_FORECAST_PAIRS)).first().wmape
+
+    wmapes, running = {trial: [] for trial in range(len(trials))}, range(len(trials))
+    for fold in range(1, FOLDS + 1):
+        with ThreadPoolExecutor(4) as pool:
+            runs = {trial: pool.submit(inheritable_thread_target(spark)(validate), trial, fold) for trial in running}
+        for trial, run in runs.items():
+            wmapes[trial].append(run.result())
+        means = {trial: np.mean(wmapes[trial]) for trial in running}
+        running = [trial for trial in running if means[trial] <= np.median(list(means.values()))]
+    best = min(running, key=means.get)
+
+    results = [
+        {"trial": trial, "fold": fold, "params": json.dumps(trials[trial]), "wmape": wmape, "is_best": trial == best}
+        for trial in wmapes
+        for fold, wmape in enumerate(wmapes[trial], 1)
+    ]
+    write_text_file(spark, f"{out_dir}/models/demand_trees_tuned.json", json.dumps(trials[best]))
+    details = {
+        "best_trial": best,
+        **trials[best],
+        "cv_wmape": means[best],
+        "cv_passed": bool(means[best] <= MAX_WMAPE),
+        "accuracy_measured_on": "training rows",
+    }
+    _save_and_report(fit(samples, best), "demand_trees_tuned", samples, samples, out_dir, details)
+    return spark.createDataFrame(pa.Table.from_pylist(results), TREE_TRIALS)
+
+
 # Scoring
 
 

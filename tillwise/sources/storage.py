@@ -49,7 +49,10 @@ def new_scratch_folder(spark: SparkSession, job: str) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name an unused folder in the warehouse, for the tables and models of a job that was given no output folder."""
     ensure_checkpoint_dir(spark)
-    parent = _local_folder(spark, "output") or spark.conf.get("spark.sql.warehouse.dir")
+    parent = spark.conf.get("spark.sql.warehouse.dir")
+    # Spark's default warehouse lies in whatever folder the process happened to start in.
+    if parent.endswith("/spark-warehouse"):
+        parent = _local_folder(spark, "output") or parent
     return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
@@ -57,9 +60,7 @@ def _local_folder(spark: SparkSession, name: str) -> str | None:
     """The stand-in for shared storage of a session that has none. A cluster never gets one."""
     parent = os.environ.get("TILLWISE_LOCAL_DIR")
     single_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    if parent and single_machine and not spark.conf.get("spark.checkpoint.dir", None):
-        return f"{parent}/{name}"
-    return None
+    return f"{parent}/{name}" if parent and single_machine else None
 
 
 def checkpoint_sized(rows: DataFrame, for_join: bool = False) -> DataFrame:
