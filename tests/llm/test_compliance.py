@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from tests.llm.corpus import documents_of, made_up_words, run_corpus_sql, with_clashing_columns
 from tests.support import assert_same_rows
 from tillwise.llm import compliance
+from tillwise.llm.__main__ import JOBS, main
 from tillwise.llm.license_templates import LICENSE_TEMPLATES
 
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -24,6 +25,15 @@ def test_verdicts_match_their_sql_and_need_no_python(spark, medium_dir, capsys):
     assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop", capsys.readouterr().out)
 
 
+def test_the_command_line_takes_a_file_of_rules(spark, small_dir, tmp_path):
+    (tmp_path / "rules.csv").write_text("verdict,host,path\nblock,Example.ORG,\n")
+
+    main(["url_verdicts", small_dir, "--out-dir", str(tmp_path), "--rules-file", f"{tmp_path}/rules.csv"], JOBS)
+
+    rows = spark.read.parquet(f"{tmp_path}/url_verdicts").collect()
+    assert {(row.host.endswith(".example.org"), row.verdict) for row in rows} == {(True, "block"), (False, "allow")}
+
+
 def test_odd_urls_are_taken_apart_and_judged(spark):
     expected = {
         None: ("", "", None, "allow"),

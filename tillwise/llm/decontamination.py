@@ -35,7 +35,7 @@ def find_benchmark_leaks(
     """Match whole documents against benchmark items by the SimHash of sliding windows, and verify each match.
 
     Each item sets its own window: the longest one that every copy of the item must cover when windows start at
-    multiples of a stride. That is at least two thirds of the item, up to 96 words. All of the item's own windows of
+    multiples of a stride. That is over three fifths of the item, up to 96 words. All of the item's own windows of
     that size are indexed, so a verbatim copy is found wherever it starts. Fingerprints are cut into four blocks of 16
     bits. Two that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block, and the
     index lists all such variants, so no fingerprint within the radius is missed (Norouzi et al., CVPR 2012).
