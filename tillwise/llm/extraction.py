@@ -24,7 +24,7 @@ LIST_TAGS = frozenset("ul ol li dl dt dd".split())
 TABLE_TAGS = frozenset("table caption thead tbody tfoot tr td th".split())
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 BLOCK_TAGS = frozenset(
-    "body main article section div p pre blockquote figure figcaption address center details summary fieldset".split()
+    "main article section div p pre blockquote figure figcaption address center details summary fieldset".split()
 ).union(HEADING_TAGS, LIST_TAGS, TABLE_TAGS, FURNITURE_TAGS)
 UNREAD_TAGS = frozenset("script style title noscript template svg iframe object select textarea button".split())
 # The open elements that a start tag ends, where HTML lets authors leave out end tags. Any block also ends a <p>.
@@ -222,8 +222,9 @@ class _BlockParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.current = Node("document", None)
-        self.nodes = [self.current]
+        # As in a browser, every page has exactly one body, whether or not its markup says so.
+        self.current = Node("body", Node("document", None))
+        self.nodes = [self.current.parent, self.current]
         self.open_tags = Counter()
         self.run, self.run_link_chars, self.in_link = [], 0, False
         self.unread_tag, self.unread_depth = "", 0
@@ -240,6 +241,8 @@ class _BlockParser(HTMLParser):
             self.current = Node(tag, self.current, cue=_cue(tag, attributes), marked=marked, titles=int(tag == "h1"))
             self.nodes.append(self.current)
             self.open_tags[tag] += 1
+        elif tag == "body":
+            self.nodes[1].marked = "main" if "data-main" in dict(attrs) else ""
         elif tag == "a":
             self.in_link = any(name == "href" for name, _ in attrs)
         elif tag in ("br", "hr"):
@@ -291,8 +294,6 @@ def _cue(tag: str, attributes: dict[str, str]) -> int:
             return -2
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         tokens = {token.lower() for token in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    if tag == "body":
-        return 0
     if tag in FURNITURE_TAGS or tokens & ALL_FURNITURE_TOKENS:
         return -1
     return int(tag in ("article", "main") or bool(tokens & CONTENT_TOKENS))
@@ -333,7 +334,7 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
     rows, chars_before = {}, 0
     for node in nodes[1:]:
         parent = node.parent
-        if node.text and len(parent.children) == 1 and parent is not page:
+        if node.text and len(parent.children) == 1:
             # An element's only text is that element once more.
             rows[node] = rows[parent]
         else:
@@ -449,4 +450,4 @@ def compose_page(rng: random.Random) -> str:
     ]:
         ahead, behind = ("".join(furniture(k) for k in kinds if rng.random() < chance) for kinds in (before, after))
         page = rng.choice(choices).format(ahead + page + behind)
-    return rng.choice(["<html><body>{}</body></html>"] * 9 + ["{}"]).format(page)
+    return page
