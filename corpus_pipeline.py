@@ -21,9 +21,14 @@ from tillwise.llm.quality import score_quality
 from tillwise.llm.training_examples import pack_examples
 from tillwise.sources.storage import checkpoint_sized, new_scratch_folder
 
+# Spark's default of 10,000 rows per Arrow batch suits numbers. With whole texts, the buffers on both sides of a Python
+# worker would take hundreds of megabytes outside the heap, so the stages that run Python ask for fewer.
+ARROW_BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects."""
+    spark.conf.set(*ARROW_BATCH_ROWS)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     rejected = score_quality(docs, labels).where(~F.col("kept")).select("doc_id")
     docs = docs.where(F.col("doc_id").isNotNull())
@@ -52,6 +57,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by five-word shingles at a similarity of 0.8 or more, keep the smallest id."""
+    spark.conf.set(*ARROW_BATCH_ROWS)
     copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(checkpoint_sized(copies, for_join=True), "doc_id", "left_anti")
 
@@ -65,6 +71,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 4096 tokens."""
+    spark.conf.set(*ARROW_BATCH_ROWS)
     return pack_examples(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
