@@ -68,7 +68,7 @@ def executed_plan(rows, capsys) -> str:
         (live_tables.stream_live_recs, {"itemid"}),
         (partial(embeddings.visitor_factor_recs, min_events=2, factors=2, iterations=1), {"visitorid"}),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=lambda value: getattr(getattr(value, "func", value), "__name__", ""),
 )
 def test_joins_on_a_hot_key_are_split_without_a_broadcast(spark, spark_conf, lopsided_dir, job, hot_keys):
     spark_conf(
