@@ -33,6 +33,8 @@ LAYOUTS = [
     f"<nav>{LINKS}</nav><article>{BODY}<section id='comments'><p>{REMARK}<p>{REMARK}</section></article>",
     f"<div class='cookieNotice'>{REMARK}</div><div class='post-body'>{BODY}<div class='ad'>Buy now.</div></div>",
     f"<div>{LINKS}</div><div>{BODY}</div><div><ul><li>{LINKS}<li>{LINKS}</ul></div>",
+    f"<table><tr><td>{LINKS}<td>{BODY}<td><h3>More</h3>{LINKS}</table><div class='x1'>Harbour News, 2020.</div>",
+    f"<div>{LINKS}</div><div>{BODY}</div><div><h3>2 replies</h3>{f'<div><b>ann</b><p>{REMARK}</div>' * 2}</div>",
     f"<form><div class='menu'>{LINKS}</div><div id='content'>{BODY}</div><div class='footer'>2020</div></form>",
     f"<title>T</title><script>a = '<p>x</p>'</script><article>{BODY}<form><p>Sign up.<input></form><![odd]></article>",
 ]
@@ -121,7 +123,7 @@ def test_the_exported_trees_score_as_mllib_does(spark, model_dir):
 
 def test_no_node_is_kept_inside_one_that_is_dropped():
     nodes = extraction.parse_page("<div><p>saved</p></div><aside><p>stray</p></aside>")
-    for node, gain in zip(nodes[1:], [-1, 2, 2, -5, 1, 1], strict=True):
+    for node, gain in zip(nodes[1:], [0, -1, 2, 2, -5, 1, 1], strict=True):
         node.gain = gain
 
-    assert [node.text or node.tag for node in extraction.decode_hierarchy(nodes)] == ["div", "p", "saved"]
+    assert [node.text or node.tag for node in extraction.decode_hierarchy(nodes)] == ["body", "div", "p", "saved"]

@@ -324,13 +324,14 @@ def parse_page(html: str) -> list[Node]:
 def node_features(nodes: list[Node]) -> list[list[float]]:
     """Describe every node but the document: its kind, attribute cues, depth, subtree densities and siblings."""
     page = nodes[0]
-    # Depth, nearest cue, content cues above, page share of the smallest furniture above, hidden, steps below a title.
-    inherited = {page: (0, 0, 0, 2.0, False, 0)}
+    # Depth, nearest cue, content cues above, page share of the smallest furniture above, hidden, under a title.
+    inherited = {page: (0, 0, 0, 2.0, False, False)}
     siblings = {
         node: (max(child.chars - child.link_chars for child in node.children), Counter(c.tag for c in node.children))
         for node in nodes
         if node.children
     }
+    has_headline = any(node.tag == "h1" and not node.link_chars for node in nodes)
     rows, chars_before = {}, 0
     for node in nodes[1:]:
         parent = node.parent
@@ -338,14 +339,14 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
             # An element's only text is that element once more.
             rows[node] = rows[parent]
         else:
-            depth, nearest_cue, content_above, furniture_share, hidden, below_title = inherited[parent]
+            depth, nearest_cue, content_above, furniture_share, hidden, under_title = inherited[parent]
             inherited[node] = (
                 depth + 1,
                 node.cue or nearest_cue,
                 content_above + (node.cue > 0),
                 node.chars / page.chars if node.cue < 0 else furniture_share,
                 hidden or node.cue == -2,
-                0 if node.titles else below_title + 1,
+                under_title or any(child.titles == child.blocks == 1 for child in node.children),
             )
             most_prose, tags = siblings[parent]
             kind = [node.tag == "text", node.tag == "p", node.tag == "h1", node.tag in ("article", "main")]
@@ -353,6 +354,7 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
             cues = [node.cue, node.content_cues, page.content_cues > 0, node.titles, page.titles > 0, node.controls]
             # Furniture that wraps a whole page, as a form can, is different from furniture beside marked content.
             cues.append((node.cue < 0 or furniture_share <= 1) and page.content_cues > 0)
+            cues.append(has_headline and not node.titles and not under_title)
             subtree = [node.chars, node.chars / page.chars, node.blocks, node.chars / node.blocks]
             subtree += [node.link_chars / node.chars, node.stops / node.chars]
             among_siblings = [
@@ -377,7 +379,7 @@ def compose_page(rng: random.Random) -> str:
 
     The features see lengths and punctuation but never words, so filler words serve as well as real ones.
     """
-    style = rng.choices(["semantic", "named", "bare"], [5, 4, 1])[0]
+    style = rng.choices(["semantic", "named", "bare"], [4, 3, 3])[0]
     typical_words = rng.choice([3, 15, 40, 40, 90])
 
     def words(count: int) -> str:
@@ -396,6 +398,8 @@ def compose_page(rng: random.Random) -> str:
 
     def furniture(kind: str) -> str:
         comment = rng.choice(["<div>{}<p>{}</p></div>", '<article><b>{}</b><div class="text">{}</div></article>'])
+        author, heading = rng.choice([link(), words(2)]), rng.choice(["", f"<h3>{words(2)}</h3>"])
+        thread = "".join(comment.format(author, prose(40)) for _ in range(rng.randint(1, 7)))
         tag, content = {
             "menu": ("nav", links(2)),
             "header": ("header", rng.choice([f"<h1>{link()}</h1>", f"{link()}<p>{words(5)}</p>", words(3)]) + links(1)),
@@ -404,7 +408,7 @@ def compose_page(rng: random.Random) -> str:
             "notice": ("div", rng.choice([prose(20), f"<p>{prose(25)}</p><button>ok</button>"])),
             "advert": ("div", rng.choice([prose(15), link(10), f"<p>{prose(25)} {link()}</p>"])),
             "form": ("form", f"<p>{prose(10)}</p><label>{words(2)}</label><input>"),
-            "comments": ("section", "".join(comment.format(link(), prose(40)) for _ in range(rng.randint(1, 7)))),
+            "comments": ("section", heading + thread),
         }[kind]
         tag = tag if style == "semantic" else "div"
         named = style != "bare" and tag not in FURNITURE_TAGS and rng.random() < 0.95
@@ -430,14 +434,17 @@ def compose_page(rng: random.Random) -> str:
 
     title = f"<h1>{words(rng.randint(1, 10))}</h1>" * (rng.random() < 0.85)
     body = "".join(block() for _ in range(1 + int(rng.expovariate(1 / 6))))
-    if style == "bare" and rng.random() < 0.3:
+    if style == "bare" and rng.random() < 0.12:
         return f"<body data-main>{rng.choice([title + body, prose(typical_words), words(3)])}"
     is_stub = style == "semantic" and rng.random() < 0.3
     if is_stub:
         title, body = "", f"<p>{words(1)}</p>"
     tag = rng.choice(["article", "article", "main"]) if style == "semantic" else "div"
     name = rng.choice(sorted(CONTENT_TOKENS)) if style == "named" and rng.random() < 0.8 else ""
-    page = f'<{tag} data-main class="{name}">{title}{rng.choice([body, body, f"<div>{body}</div>"])}</{tag}>'
+    if not is_stub:
+        body = rng.choice([body, body, body, f"<div>{body}</div>", f"<div>{body}</div><div>{block()}{block()}</div>"])
+        title = rng.choice([title] * 5 + [f"<div>{title}</div>"])
+    page = f'<{tag} data-main class="{name}">{title}{body}</{tag}>'
     if style != "bare" and rng.random() < 0.03:
         page = ""
     wrappers = ["{}", "{}", "{}", "<div>{}</div>", "<table><tr><td>{}</table>"]
