@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -59,7 +59,10 @@ def test_any_turns_can_be_read_back_exactly(spark, small_dir, turns_per_segment)
         loss = "".join(text for _, role, text in ordered if role == "assistant")
         digest = sha256("".join(f"{role}\n{text}\n" for _, role, text in ordered))
         assert row[1:5] == (len(ordered), digest, len(loss), sha256(loss))
-    for row in examples.collect():
+    segments = examples.collect()
+    segment_counts = Counter(row.conv_id for row in segments)
+    for row in segments:
+        assert row.n_segments == segment_counts[row.conv_id]
         assert row.formatted.count("<|") == 3 * row.n_turns
         assert "</s>" not in row.formatted and "[INST]" not in row.formatted
 

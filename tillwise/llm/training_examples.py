@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir
+
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # The first character of this template's markers, and of <s>, </s>, [INST] and [/INST], which other templates use.
 # Escaping puts one more backslash behind that character, so escaped text can be escaped again and still be restored.
@@ -81,12 +83,14 @@ def format_conversations(
     Returns ``conv_id, segment, n_turns, formatted``; the ``loss_spans``, which cover the assistant's texts; the
     ``attachments`` with their placeholder's start, reference and expanded size; and ``expanded_tokens``, in which text
     counts by words, digits and runs of punctuation. Spans are in code points, end exclusive. Every
-    ``turns_per_segment`` turn numbers start a new row, so that no row or task has to hold a runaway conversation.
+    ``turns_per_segment`` turn numbers start a new row, so that no row or task has to hold a runaway conversation;
+    ``n_segments`` says how many rows the conversation has.
 
     A null text or role is empty, and a turn without parts has empty text. Turns without a number come last, ties are
     ordered by role and content, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
     conversation. Other columns are ignored.
     """
+    ensure_checkpoint_dir(turns.sparkSession)
     text_part = {"type": F.lit("text"), "text": F.col("text")}
     plain_parts = F.array(F.struct(*[text_part.get(n, F.lit(None)).cast(t).alias(n) for n, t in PART_FIELDS.items()]))
     turn_number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
@@ -94,15 +98,21 @@ def format_conversations(
     so_far = segment.orderBy("turn", "part_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_text = F.col("part.kind") == "text"
 
+    turns = turns.select(
+        "conv_id",
+        F.floor(turn_number / turns_per_segment).alias("segment"),
+        turn_number.alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        (F.col(parts_column) if parts_column else plain_parts).alias("parts"),
+    )
+    split_conversations = checkpoint_sized(
+        turns.groupBy(F.col("conv_id").alias("split_id"))
+        .agg(F.count_distinct("segment").alias("n_segments"))
+        .where(F.col("n_segments") > 1),
+        for_join=True,
+    )
     parts = (
-        turns.select(
-            "conv_id",
-            F.floor(turn_number / turns_per_segment).alias("segment"),
-            turn_number.alias("turn"),
-            F.coalesce("role", F.lit("")).alias("role"),
-            (F.col(parts_column) if parts_column else plain_parts).alias("parts"),
-        )
-        .withColumn("turn", F.row_number().over(segment.orderBy("turn", "role", "parts")))
+        turns.withColumn("turn", F.row_number().over(segment.orderBy("turn", "role", "parts")))
         .select("*", F.posexplode_outer("parts").alias("part_number", "source"))
         .withColumn("part", visit_part(F.col("source"), costs))
         .withColumn("number", F.count_if(~is_text).over(so_far))
@@ -125,13 +135,18 @@ def format_conversations(
 
     loss_span = F.when(is_text & (F.col("role") == "assistant"), F.struct("start", "end"))
     attachment = F.when(~is_text, F.struct("number", "part.kind", "source.uri", "start", "part.tokens"))
-    return pieces.groupBy("conv_id", "segment").agg(
+    examples = pieces.groupBy("conv_id", "segment").agg(
         F.max("turn").cast("long").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list(loss_span)).alias("loss_spans"),
         F.sort_array(F.collect_list(attachment)).alias("attachments"),
         F.sum("part.tokens").alias("expanded_tokens"),
     )
+    return (
+        examples.join(split_conversations, F.col("conv_id").eqNullSafe(F.col("split_id")), "left")
+        .drop("split_id")
+        .fillna({"n_segments": 1})
+    )
 
 
 def audit_chat_examples(examples: DataFrame) -> DataFrame:
@@ -139,7 +154,8 @@ def audit_chat_examples(examples: DataFrame) -> DataFrame:
 
     Returns ``conv_id, n_turns, turns_sha256`` (over role and text of each turn, each followed by a line break),
     ``loss_chars, loss_sha256`` (the unescaped text under the loss mask) and ``formatted_chars``. SHA-256 cannot be
-    merged from parts, so this audit, unlike the formatting, brings the segments of a conversation together.
+    merged from parts, so this audit, unlike the formatting, brings the segments of a split conversation together. Any
+    other conversation is digested where it was formatted, and its texts are not shuffled again.
     """
     escaped = CONTROL_START + r"\\"
 
@@ -152,24 +168,40 @@ def audit_chat_examples(examples: DataFrame) -> DataFrame:
         return F.regexp_replace(F.substr("formatted", span["start"] + 1, span["end"] - span["start"]), escaped, "$1")
 
     turns = F.array_remove(F.split("formatted", rf"\Q{TURN_END}\E"), "")
-    read_back = F.struct(
+    segments = examples.select(
+        "conv_id",
         "segment",
+        "n_segments",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
         F.array_join(F.transform(turns, read_turn), "").alias("turns"),
         F.array_join(F.transform("loss_spans", read_span), "").alias("loss"),
     )
+
+    def digest(turns: Column, loss: Column) -> Column:
+        return F.struct(
+            F.unhex(F.sha2(turns, 256)).alias("turns"),
+            F.length(loss).cast("long").alias("loss_chars"),
+            F.unhex(F.sha2(loss, 256)).alias("loss"),
+        )
+
+    is_whole = F.col("n_segments") == 1
+    joined = digest(F.array_join("segments.turns", ""), F.array_join("segments.loss", ""))
     return (
-        examples.groupBy("conv_id")
+        segments.groupBy("conv_id")
         .agg(
-            F.sum(F.size(turns)).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("segments"),
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+            F.first(F.when(is_whole, digest(F.col("turns"), F.col("loss")))).alias("digest"),
+            F.sort_array(F.collect_list(F.when(~is_whole, F.struct("segment", "turns", "loss")))).alias("segments"),
         )
+        .withColumn("digest", F.coalesce("digest", joined))
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.array_join("segments.turns", ""), 256).alias("turns_sha256"),
-            F.length(F.array_join("segments.loss", "")).cast("long").alias("loss_chars"),
-            F.sha2(F.array_join("segments.loss", ""), 256).alias("loss_sha256"),
+            F.lower(F.hex("digest.turns")).alias("turns_sha256"),
+            "digest.loss_chars",
+            F.lower(F.hex("digest.loss")).alias("loss_sha256"),
             "formatted_chars",
         )
     )
