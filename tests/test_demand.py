@@ -17,6 +17,7 @@ JOBS = [
     demand.tune_demand_model,
     demand.score_saved_demand_model,
     demand.compare_demand_models,
+    demand.tune_demand_trees,
 ]
 
 
@@ -144,17 +145,53 @@ def test_the_search_reports_every_fold_and_hands_its_winner_to_later_runs(spark,
         assert {"variance_power": regression.getVariancePower(), "ridge": regression.getRegParam()} == best
 
 
-def test_the_tree_search_drops_weak_trials_and_saves_the_winner(spark, features_dir, tmp_path):
-    (tmp_path / "config.toml").write_text("[demand]\ntrials = 2\ntrees = 2\n")
+def test_the_tree_search_drops_weak_trials_and_saves_the_winner(spark, medium_dir, features_dir, tmp_path):
+    (tmp_path / "config.toml").write_text("[demand]\ntrials = 2\nsearched_trees = 2\n")
+    folds = run_sql(duckdb_sql.DEMAND_TIME_FOLDS, medium_dir).to_pandas()
+    train, validation = (folds[folds.role == role].groupby("fold").target_next7 for role in ("train", "validation"))
 
     study = demand.search_demand_trees(spark, features_dir, str(tmp_path), f"{tmp_path}/config.toml").toPandas()
 
     winner, loser = study[study.is_best], study[~study.is_best]
-    assert (list(winner.fold), list(loser.fold)) == ([1, 2, 3, 4, 5], [1])
+    assert list(winner.fold) == list(loser.fold) == [1, 2, 3, 4, 5]
+    assert (list(winner.train_rows), list(winner.valid_rows)) == (list(train.size()), list(validation.size()))
     assert winner.wmape.iloc[0] < loser.wmape.iloc[0]
-    trees = PipelineModel.load(f"{tmp_path}/models/demand_trees_tuned").stages[-1]
-    assert (trees.getNumTrees, trees.getLabelCol()) == (2, "log_target")
-    assert all(trees.getOrDefault(name) == value for name, value in json.loads(winner.params.iloc[0]).items())
+    assert loser.wmape.iloc[1:].isna().all() and loser.cv_wmape.isna().all()
+    assert np.allclose(winner.cv_wmape, winner.wmape.mean())
+    by_the_mean = [(sold - train.mean()[fold]).abs().sum() / sold.sum() for fold, sold in validation]
+    assert winner.wmape.mean() < np.mean(by_the_mean)
+
+    best = json.loads((tmp_path / "models" / "demand_trees_tuned.json").read_text())
+    assert best == winner.iloc[0][list(best)].to_dict()
+    model = PipelineModel.load(f"{tmp_path}/models/demand_trees_tuned")
+    trees = [(2 ** tree.getMaxDepth(), tree.getMinInstancesPerNode()) for tree in model.stages[1:-1]]
+    assert trees == [(best["max_leaves"], best["min_leaf_rows"])] * 2
+    samples = spark.read.parquet(f"{features_dir}/forecast_features").where(F.col("target_next7") > 0)
+    reported = spark.read.parquet(f"{tmp_path}/reports/demand_trees_tuned/predictions")
+    assert_same_rows(demand.predict_demand(model, demand.with_model_inputs(samples)).toArrow(), reported.toArrow())
+    assert spark.read.parquet(f"{tmp_path}/reports/demand_trees_tuned/feature_importance").count() == 20
+
+
+def test_each_tree_takes_a_newton_step_on_the_tweedie_loss(spark):
+    targets, weights = np.array([[0.7, 1.1, 1.4], [3.0, 4.0, 6.0]]), np.array([1.0, 2.0, 5.0])
+    rows = [(float(side), float(y), float(w), 1.0) for side in (0, 1) for y, w in zip(targets[side], weights)]
+    samples = spark.createDataFrame(rows, "input_side double, log_target double, weight double, first_guess double")
+    shape = {"max_leaves": 2, "min_leaf_rows": 1, "feature_fraction": 1, "row_fraction": 1}
+
+    model = demand.fit_tweedie_trees(samples, {"variance_power": 1.3, "learning_rate": 0.5, **shape}, trees=5, seed=1)
+
+    means = np.ones(2)
+    for _ in range(5):
+        slope = weights.sum() * means**0.7 - targets @ weights * means**-0.3
+        curvature = 0.7 * weights.sum() * means**0.7 + 0.3 * (targets @ weights) * means**-0.3
+        means *= np.exp(-0.5 * slope / curvature)
+    assert np.allclose([row.prediction for row in model.transform(samples).collect()], np.repeat(means, 3))
+
+
+def test_scoring_can_take_its_features_from_an_earlier_run(spark, features_dir, tmp_path):
+    scores = demand.score_saved_demand_model(spark, f"{tmp_path}/no_exports", str(tmp_path), features_dir=features_dir)
+
+    assert scores.count() == spark.read.parquet(f"{features_dir}/forecast_features").count()
 
 
 def test_a_loaded_model_scores_every_row_as_it_did_before_saving(spark, features_dir, tmp_path):
@@ -188,7 +225,7 @@ def test_without_a_positive_target_nothing_is_trained(spark, tmp_path, job):
     assert job(spark, data_dir).count() == 0
 
 
-@pytest.mark.parametrize(("job", "rows"), list(zip(JOBS, [1, 1, 20, 0, 4, 5])), ids=[job.__name__ for job in JOBS])
+@pytest.mark.parametrize(("job", "rows"), list(zip(JOBS, [1, 1, 20, 0, 4, 5, 0])), ids=[job.__name__ for job in JOBS])
 def test_a_single_training_sample_is_enough(spark, tmp_path, job, rows):
     events = [(millis(number), 1, "transaction", 1, None) for number in (0, 7, 20, 27)]
     # A made-up price too large for a double.

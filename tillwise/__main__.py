@@ -104,6 +104,7 @@ JOBS = [
     demand.demand_feature_importance,
     demand.tune_demand_model,
     demand.search_demand_model,
+    demand.tune_demand_trees,
     demand.search_demand_trees,
     demand.score_saved_demand_model,
     demand.score_demand_model,

@@ -13,6 +13,7 @@ import json
 import logging
 import math
 import random
+import statistics
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -23,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressor,
@@ -76,6 +77,7 @@ LOW_SELLER_TARGET = 5
 LOW_SELLER_COPIES = 3
 
 TOP_FEATURES = 20
+TREES_PER_CHECKPOINT = 4
 
 # The Tweedie model's settings until a search has found better ones.
 UNTUNED_PARAMS = {"variance_power": 1.5, "ridge": 0.03}
@@ -103,7 +105,11 @@ TRIALS = (
     "trial int, fold int, variance_power double, params string, train_rows bigint, valid_rows bigint, "
     "wmape double, cv_wmape double, is_best boolean"
 )
-TREE_TRIALS = "trial int, fold int, params string, wmape double, is_best boolean"
+TREE_TRIALS = (
+    "trial int, fold int, variance_power double, learning_rate double, max_leaves int, min_leaf_rows int, "
+    "feature_fraction double, row_fraction double, train_rows bigint, valid_rows bigint, wmape double, "
+    "cv_wmape double, is_best boolean"
+)
 
 
 # Samples
@@ -197,7 +203,7 @@ def with_model_inputs(features: DataFrame) -> DataFrame:
     Counts span orders of magnitude, so they enter as signed logarithms, with zero for a missing or infinite value.
     Positions in the year enter as a cosine, so that January lies next to December and not far outside the known range.
     The bends give each size class of item its own slope. Without them, the heavily weighted best-sellers would decide
-    the fit for the long tail too.
+    the fit for the long tail too. ``first_guess`` is the log target if recent daily sales, at least one, were to go on.
     """
     inputs = {}
     for name in features.drop(*NOT_INPUTS).columns:
@@ -208,7 +214,8 @@ def with_model_inputs(features: DataFrame) -> DataFrame:
             size = F.abs(value)
             inputs[f"input_{name}"] = F.when(size < math.inf, F.signum(value) * F.log1p(size)).otherwise(0.0)
     bends = {name: F.greatest(F.log1p("sales_sum_7d") - knot, F.lit(0.0)) for name, knot in BENDS.items()}
-    return features.withColumns(inputs | bends)
+    first_guess = F.log1p(F.greatest(F.col("sales_sum_7d") / 7, F.lit(1.0)))
+    return features.withColumns({**inputs, **bends, "first_guess": first_guess})
 
 
 def _input_columns(samples: DataFrame) -> list[str]:
@@ -224,7 +231,9 @@ def _varying_inputs(samples: DataFrame) -> VectorAssembler:
 
 def predict_demand(model: PipelineModel, rows: DataFrame, *carried: str) -> DataFrame:
     """Apply a demand model to rows that have its inputs, and return finite, non-negative predictions in items sold."""
-    sold = F.expm1("prediction") if model.stages[-1].getLabelCol() == "log_target" else F.col("prediction")
+    last = model.stages[-1]
+    predicts_logarithm = isinstance(last, SQLTransformer) or last.getLabelCol() == "log_target"
+    sold = F.expm1("prediction") if predicts_logarithm else F.col("prediction")
     prediction = F.least(F.greatest(sold, F.lit(0.0)), F.lit(MAX_PREDICTION))
     return model.transform(rows).select("itemid", "date", *carried, "target_next7", prediction.alias("prediction"))
 
@@ -250,7 +259,7 @@ def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
     For trees, importance is the gain of the splits on a feature. For a linear model it is the standard deviation of
     what the feature adds to the logarithm of the output.
     """
-    assembler, regression = model.stages
+    assembler, regression, *_ = model.stages
     features = _input_columns(samples)
     if isinstance(regression, GeneralizedLinearRegressionModel):
         effects = dict.fromkeys(features, F.lit(0.0))
@@ -258,7 +267,8 @@ def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
             effects["input_sales_sum_7d" if name in BENDS else name] += F.col(name) * float(coefficient)
         importances = np.array(samples.agg(*[F.stddev_pop(effect) for effect in effects.values()]).first())
     else:
-        importances = regression.featureImportances.toArray()
+        ensembles = [stage for stage in model.stages[1:] if not isinstance(stage, SQLTransformer)]
+        importances = sum(ensemble.featureImportances.toArray() for ensemble in ensembles)
 
     leaders = np.argsort(-importances, kind="stable")[:TOP_FEATURES]
     ranking = {
@@ -640,68 +650,139 @@ def tune_demand_model(
     return search_demand_model(spark, out_dir, out_dir, config_file)
 
 
+def fit_tweedie_trees(samples: DataFrame, params: Mapping[str, float], trees: int, seed: int) -> PipelineModel:
+    """Boost regression trees on the samples' ``log_target`` under Tweedie loss with a log link.
+
+    MLlib's own boosting knows only squared and absolute loss, so it grows one tree at a time here. Each is a Newton
+    step: it learns the loss's downward slope over its curvature, weighted by the curvature. A forest of one tree
+    brings the sampling of rows and features, and it is as deep as ``max_leaves`` allows. Every level of a tree is a
+    pass over the samples, so boosting starts from ``first_guess`` and spends no trees on learning an item's size.
+    """
+    ensure_checkpoint_dir(samples.sparkSession)
+    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
+    rows = assembler.transform(samples).select("features", "log_target", "weight", F.log("first_guess").alias("margin"))
+
+    power, rate = params["variance_power"], params["learning_rate"]
+    observed = F.col("log_target") * F.exp((1 - power) * F.col("margin"))
+    expected = F.exp((2 - power) * F.col("margin"))
+    curvature = (power - 1) * observed + (2 - power) * expected
+    newton_step = {"step": (observed - expected) / curvature, "step_weight": F.col("weight") * curvature}
+    learner = RandomForestRegressor(
+        labelCol="step",
+        weightCol="step_weight",
+        numTrees=1,
+        bootstrap=False,
+        maxDepth=int(math.log2(params["max_leaves"])),
+        minInstancesPerNode=params["min_leaf_rows"],
+        featureSubsetStrategy=str(float(params["feature_fraction"])),
+        subsamplingRate=params["row_fraction"],
+    )
+
+    grown = {}
+    for number in range(trees):
+        # Storing the margins now and then spares every new tree the evaluation of all earlier ones.
+        if number % TREES_PER_CHECKPOINT == 0:
+            rows = rows.checkpoint()
+        name = f"tree_{number}"
+        grown[name] = learner.setParams(predictionCol=name, seed=seed + number).fit(rows.withColumns(newton_step))
+        rows = grown[name].transform(rows).withColumn("margin", F.col("margin") + rate * F.col(name)).drop(name)
+
+    # Unlike a Column, this stage is saved and loaded with the trees.
+    steps = " + ".join(grown)
+    total = SQLTransformer(statement=f"SELECT *, first_guess * exp({rate} * ({steps})) AS prediction FROM __THIS__")
+    return PipelineModel([assembler, *grown.values(), total])
+
+
 def search_demand_trees(
     spark: SparkSession, features_dir: str, out_dir: str, config_file: str | None = None
 ) -> DataFrame:
-    """Search the settings of boosted trees at random, by time-ordered cross-validation on the written feature table.
+    """Search the settings of Tweedie trees at random, by time-ordered cross-validation on the written feature table.
 
     Trees cannot share their passes as linear models do, so after each fold the trials whose mean wMAPE is above the
-    median are dropped. Returns a row per trial and fold that ran. The best settings go to
-    ``models/demand_trees_tuned.json``, and the trees refitted with them on all samples to the folder of that name.
+    median are dropped. Returns one row per trial and fold; the folds that a trial did not reach have no ``wmape``, and
+    such a trial has no ``cv_wmape``. The best settings go to ``models/demand_trees_tuned.json``, and the trees
+    refitted with them on all samples to the folder of that name.
     """
     settings = load_settings(config_file).demand
     samples = _weigh_all_samples(spark.read.parquet(f"{features_dir}/forecast_features"), settings)
-    blocks = assign_time_blocks(samples).withColumn("weight", F.col("weight") * F.col("copies")).checkpoint()
-    if blocks.where(F.col("target_next7") > 0).select("block").distinct().count() <= FOLDS:
+    # Samples are a thin slice of the feature table and are read many times, so their partitions are filled anew.
+    blocks = assign_time_blocks(samples).hint("rebalance").sortWithinPartitions("itemid", "date").checkpoint()
+    block_sizes = sorted(
+        blocks.groupBy("block")
+        .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"), F.sum("target_next7").alias("sold"))
+        .collect()
+    )
+    if not block_sizes or not all(block.sold for block in block_sizes):
         return spark.createDataFrame([], TREE_TRIALS)
 
     draw = random.Random(settings.seed)
     trials = [
         {
-            "stepSize": round(10 ** draw.uniform(-1.7, -0.6), 4),
-            "maxDepth": draw.randint(2, 8),
-            "minInstancesPerNode": draw.randint(5, 200),
-            "featureSubsetStrategy": f"{draw.uniform(0.4, 1):.2f}",
-            "subsamplingRate": round(draw.uniform(0.5, 1), 2),
+            "variance_power": round(draw.uniform(1.1, 1.9), 4),
+            "learning_rate": round(draw.uniform(0.001, 0.25), 4),
+            "max_leaves": 2 ** draw.randint(4, 8),
+            "min_leaf_rows": round(5 * 40 ** draw.random()),
+            "feature_fraction": round(draw.uniform(0.4, 1), 2),
+            "row_fraction": round(draw.uniform(0.5, 1), 2),
         }
         for _ in range(settings.trials)
     ]
-    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
-
-    def fit(rows: DataFrame, trial: int) -> PipelineModel:
-        trees = GBTRegressor(labelCol="log_target", weightCol="weight", maxIter=settings.trees, seed=settings.seed)
-        return Pipeline(stages=[assembler, trees.setParams(**trials[trial])]).fit(rows)
 
     def validate(trial: int, fold: int) -> float:
-        model = fit(blocks.where(F.col("block") < fold), trial)
+        copy_no = F.explode(F.sequence(F.lit(1), "copies"))
+        train = blocks.where(F.col("block") < fold).withColumn("copy_no", copy_no)
+        model = fit_tweedie_trees(train, trials[trial], settings.searched_trees, settings.seed)
         scores = predict_demand(model, blocks.where(F.col("block") == fold))
-        return measure_accuracy(scores.withColumnsRenamed(AS_FORECAST_PAIRS)).first().wmape
+        error = scores.agg(F.sum(F.abs(F.col("target_next7") - F.col("prediction")))).first()[0]
+        return error / block_sizes[fold].sold
 
-    wmapes, running = {trial: [] for trial in range(len(trials))}, range(len(trials))
+    wmapes, running = {trial: {} for trial in range(len(trials))}, range(len(trials))
     for fold in range(1, FOLDS + 1):
-        with ThreadPoolExecutor(4) as pool:
+        with ThreadPoolExecutor(settings.parallel_trials) as pool:
             runs = {trial: pool.submit(inheritable_thread_target(spark)(validate), trial, fold) for trial in running}
         for trial, run in runs.items():
-            wmapes[trial].append(run.result())
-        means = {trial: np.mean(wmapes[trial]) for trial in running}
-        running = [trial for trial in running if means[trial] <= np.median(list(means.values()))]
-    best = min(running, key=means.get)
+            wmapes[trial][fold] = run.result()
+        means = {trial: statistics.fmean(wmapes[trial].values()) for trial in running}
+        running = [trial for trial in running if means[trial] <= statistics.median(means.values())]
+    best = min(means, key=means.get)
 
     results = [
-        {"trial": trial, "fold": fold, "params": json.dumps(trials[trial]), "wmape": wmape, "is_best": trial == best}
-        for trial in wmapes
-        for fold, wmape in enumerate(wmapes[trial], 1)
+        {
+            "trial": trial,
+            "fold": fold,
+            **params,
+            "train_rows": sum(block.copies for block in block_sizes[:fold]),
+            "valid_rows": block_sizes[fold].rows,
+            "wmape": wmapes[trial].get(fold),
+            "cv_wmape": means.get(trial),
+            "is_best": trial == best,
+        }
+        for trial, params in enumerate(trials)
+        for fold in range(1, FOLDS + 1)
     ]
+    study = spark.createDataFrame(pa.Table.from_pylist(results), TREE_TRIALS)
+    study.write.mode("overwrite").parquet(f"{out_dir}/reports/demand_trees_tuned/trials")
     write_text_file(spark, f"{out_dir}/models/demand_trees_tuned.json", json.dumps(trials[best]))
+
+    model = fit_tweedie_trees(blocks, trials[best], settings.searched_trees, settings.seed)
     details = {
         "best_trial": best,
         **trials[best],
         "cv_wmape": means[best],
-        "cv_passed": bool(means[best] <= MAX_WMAPE),
+        "cv_passed": means[best] <= MAX_WMAPE,
         "accuracy_measured_on": "training rows",
     }
-    _save_and_report(fit(samples, best), "demand_trees_tuned", samples, samples, out_dir, details)
-    return spark.createDataFrame(pa.Table.from_pylist(results), TREE_TRIALS)
+    _save_and_report(model, "demand_trees_tuned", blocks, blocks, out_dir, details)
+    return study
+
+
+def tune_demand_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
+) -> DataFrame:
+    """Build the feature table from the raw exports, then search the boosted trees' settings on it."""
+    out_dir = out_dir or new_run_folder(spark, "tune_demand_trees")
+    forecast_features(spark, data_dir, out_dir, config_file)
+    return search_demand_trees(spark, out_dir, out_dir, config_file)
 
 
 # Scoring
@@ -747,7 +828,7 @@ def score_saved_demand_model(
     model = fit_tweedie(samples, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings.max_iterations)
     model.write().overwrite().save(f"{out_dir}/models/demand_current")
 
-    return score_demand_model(spark, out_dir, out_dir, f"{out_dir}/models/demand_current")
+    return score_demand_model(spark, features_dir or out_dir, out_dir, f"{out_dir}/models/demand_current")
 
 
 def compare_demand_models(

@@ -36,6 +36,8 @@ class DemandSettings:
     tree_depth: int = 3
     learning_rate: float = 0.2
     trials: int = 25
+    searched_trees: int = 8
+    parallel_trials: int = 8
     seed: int = 42
 
 
