@@ -55,8 +55,8 @@ def test_the_sample_has_exactly_the_leaks_that_a_text_search_finds(spark, medium
     assert sorted(leaks) == [(doc, item) for doc in documents for item in items if items[item] in documents[doc]] != []
 
 
-@pytest.mark.parametrize(("radius", "broadcast_rows"), [(7, 2_000_000), (10, 0)])
-def test_the_index_misses_no_window_within_the_radius(spark, monkeypatch, radius, broadcast_rows):
+@pytest.mark.parametrize(("radius", "broadcast_rows", "index_rows"), [(7, 2_000_000, 2_000_000), (10, 0, 80_000)])
+def test_the_index_misses_no_window_within_the_radius(spark, monkeypatch, radius, broadcast_rows, index_rows):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(radius)
     items = {length: made_up_words(length, length) for length in (3, 6, 7, 14, 15, 22, 30, 31, 59, 100, 400)}
@@ -78,6 +78,7 @@ def test_the_index_misses_no_window_within_the_radius(spark, monkeypatch, radius
         documents_of(spark, [*rows, rows[0], (None, rows[0][1]), (-1, None), (-2, ""), (-3, "too short")]),
         with_clashing_columns(spark.createDataFrame(item_rows, "item_id long, text string")),
         radius,
+        index_rows_per_pass=index_rows,
     ).collect()
 
     found = {(row.doc_id, row.item_id): row for row in leaks}

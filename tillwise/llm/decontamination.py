@@ -5,6 +5,8 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 
 from __future__ import annotations
 
+import math
+from functools import reduce
 from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +32,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_leaks(
-    documents: DataFrame, benchmark: DataFrame, radius: int = 7, min_similarity: float = 0.5, shingle_words: int = 3
+    documents: DataFrame,
+    benchmark: DataFrame,
+    radius: int = 7,
+    min_similarity: float = 0.5,
+    shingle_words: int = 3,
+    index_rows_per_pass: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Match whole documents against benchmark items by the SimHash of sliding windows, and verify each match.
 
@@ -40,6 +47,10 @@ def find_benchmark_leaks(
     bits. Two that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block, and the
     index lists all such variants, so no fingerprint within the radius is missed (Norouzi et al., CVPR 2012).
 
+    The corpus has several windows per word, far too many to shuffle, so the index always travels to them. It is
+    broadcast in even slices of about ``index_rows_per_pass`` rows at most, and the documents are read once per slice.
+    The default holds some 3,000 short items. The setting changes the cost and not the result.
+
     A hit aligns the item with a passage of the same length. It is a leak if the weighted Jaccard similarity of their
     word shingles reaches ``min_similarity``. Shingles weigh by their rarity in the benchmark, so the instructions
     that many items share count for little.
@@ -101,8 +112,7 @@ def find_benchmark_leaks(
             "offset",
         )
     )
-    if item_prints.count() * 4 * len(flips) <= MAX_BROADCAST_ROWS:
-        index = F.broadcast(index)
+    n_slices = max(math.ceil(item_prints.count() * 4 * len(flips) / index_rows_per_pass), 1)
 
     segments = documents.select("doc_id", word_hashes.alias("words")).select(
         "doc_id",
@@ -114,18 +124,21 @@ def find_benchmark_leaks(
         ).alias("segment", "words"),
     )
     first_word = F.greatest(F.col("segment") * SEGMENT_WORDS + F.col("start") - F.col("offset"), F.lit(0))
-    candidates = (
-        _fingerprint_windows(segments, shapes)
-        .withColumn("key", F.explode(block_keys))
-        .join(index, "key")
+    probes = _fingerprint_windows(segments, shapes).withColumn("key", F.explode(block_keys))
+    index_slice = F.pmod(F.xxhash64("item", "offset", "key"), n_slices)
+    # Each pass is stored before the next begins, so the executors need only one slice at a time.
+    hits = [
+        probes.join(F.broadcast(index.where(index_slice == number)), "key")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
         .select("doc_id", "item", first_word.alias("first_word"), "n_words")
         .distinct()
         .checkpoint()
-    )
+        for number in range(n_slices)
+    ]
+    candidates = reduce(DataFrame.unionByName, hits)
 
     per_document = candidates.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "first_word", "n_words")).alias("candidates")
+        F.collect_set(F.struct("item", "first_word", "n_words")).alias("candidates")
     )
     if candidates.count() <= MAX_BROADCAST_ROWS:
         per_document = F.broadcast(per_document)
