@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, made_up_words, run_corpus_sql
 from tests.support import assert_same_rows
@@ -62,6 +63,26 @@ def test_the_state_outlives_a_crash_and_colliding_keys_merge_nothing(spark, tmp_
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_the_copies_of_a_hot_text_are_compared_in_several_tasks(spark, spark_conf, tmp_path):
+    spark_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    text = F.when(F.col("id") % 3 == 0, "one and the same text").otherwise(F.col("id").cast("string"))
+    documents = spark.range(60_000, numPartitions=8).select(F.col("id").alias("doc_id"), text.alias("text"))
+    documents.write.parquet(f"{tmp_path}/in")
+
+    result = duplicates.stream_exact_duplicates(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    assert dict(result.groupBy("group_size").count().collect()) == {1: 40_000, 20_000: 20_000}
+    copies = spark.read.parquet(f"{tmp_path}/out/checked").where(F.col("first_id") == 0)
+    assert max(dict(copies.groupBy("_metadata.file_name").count().collect()).values()) < 10_000
+
+
 # Near copies
 
 

@@ -91,7 +91,11 @@ def stream_exact_duplicates(
 
     def check_hits(batch: DataFrame, batch_id: int) -> None:
         """Take a batch's documents with the state entries that they touched, and compare the bytes of all hits."""
-        batch = checkpoint_sized(batch)
+        # A stateful stream's session runs without adaptive execution. Read back through the caller's session, the
+        # joins below can split a text that has very many copies.
+        batch_dir = new_scratch_folder(spark, "arrivals")
+        batch.write.parquet(batch_dir)
+        batch = spark.read.schema(batch.schema).parquet(batch_dir)
         entries = batch.where(F.col("first").isNotNull()).select(
             "key", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("first_locator")
         )
@@ -108,7 +112,7 @@ def stream_exact_duplicates(
         if sum(wanted_per_file.values()) <= MAX_BROADCAST_LOCATORS:
             wanted = F.broadcast(wanted)
         contents = (
-            batch.sparkSession.read.schema(schema)
+            spark.read.schema(schema)
             .option("recursiveFileLookup", True)
             .parquet(documents_path)
             .where(F.col("_metadata.file_path").isin(list(wanted_per_file)))
