@@ -3,22 +3,15 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, made_up_words, with_clashing_columns
 from tillwise.llm import decontamination
 
 
-def leaks_by_brute_force(documents: dict, items: dict, hashes: dict, radius: int) -> dict[tuple[int, int], float]:
-    """Compare every window of every document with every window of every item, without any index."""
-    bits = {word: np.array([value >> bit & 1 for bit in range(64)]) for word, value in hashes.items()}
-
-    def fingerprints(words, size, stride):
-        votes = np.cumsum([np.zeros(64), *(bits[word] for word in words)], axis=0)
-        return [(at, 2 * (votes[at + size] - votes[at]) >= size) for at in range(0, len(words) - size + 1, stride)]
+def leaks_by_brute_force(documents: dict, items: dict) -> dict[tuple[int, int], tuple[int, float]]:
+    """Compare every passage of every document with every item. Returns the first best start and its similarity."""
 
     def shingles(words):
         return set(zip(words, words[1:], words[2:]))
@@ -30,16 +23,14 @@ def leaks_by_brute_force(documents: dict, items: dict, hashes: dict, radius: int
 
     leaks = {}
     for item_id, item in items.items():
-        stride = max([1, *(size for size in (2, 4, 8, 16) if len(item) + 1 >= 4 * size)])
-        size = stride * min((len(item) + 1) // stride - 1, 6)
-        own = np.array([fingerprint for _, fingerprint in fingerprints(item, size, 1)])
+        own = shingles(item)
         for doc_id, words in documents.items():
-            for start, fingerprint in fingerprints(words, size, stride):
-                for offset in np.flatnonzero((own != fingerprint).sum(axis=1) <= radius):
-                    passage = shingles(words[max(start - offset, 0) :][: len(item)])
-                    similarity = weigh(passage & shingles(item)) / weigh(passage | shingles(item))
-                    if round(similarity, 9) >= 0.5:
-                        leaks[doc_id, item_id] = max(similarity, leaks.get((doc_id, item_id), 0))
+            if own.isdisjoint(shingles(words)):
+                continue
+            passages = (shingles(words[start : start + len(item)]) for start in range(len(words)))
+            similarities = [round(weigh(passage & own) / weigh(passage | own), 9) for passage in passages]
+            if (best := max(similarities)) >= 0.5:
+                leaks[doc_id, item_id] = (similarities.index(best), pytest.approx(best))
     return leaks
 
 
@@ -55,10 +46,10 @@ def test_the_sample_has_exactly_the_leaks_that_a_text_search_finds(spark, medium
     assert sorted(leaks) == [(doc, item) for doc in documents for item in items if items[item] in documents[doc]] != []
 
 
-@pytest.mark.parametrize(("radius", "broadcast_rows", "index_rows"), [(7, 2_000_000, 2_000_000), (10, 0, 80_000)])
-def test_the_index_misses_no_window_within_the_radius(spark, monkeypatch, radius, broadcast_rows, index_rows):
+@pytest.mark.parametrize(("seed", "broadcast_rows", "index_rows"), [(7, 2_000_000, 2_000_000), (10, 0, 250)])
+def test_the_index_misses_no_passage(spark, monkeypatch, seed, broadcast_rows, index_rows):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
-    rng = random.Random(radius)
+    rng = random.Random(seed)
     items = {length: made_up_words(length, length) for length in (3, 6, 7, 14, 15, 22, 30, 31, 59, 100, 400)}
     documents, verbatim = {}, {}
     for length, item in items.items():
@@ -68,8 +59,6 @@ def test_the_index_misses_no_window_within_the_radius(spark, monkeypatch, radius
             if copy <= 3:
                 verbatim[len(documents), length] = len(lead)
             documents[len(documents)] = lead + edited + made_up_words(2000 + len(documents), copy)
-    vocabulary = spark.createDataFrame([(word,) for word in set().union(*documents.values())], "word string")
-    hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
     rows = [(doc_id, " ,\n".join(words).upper()) for doc_id, words in documents.items()]
     item_rows = [(item_id, " ".join(words)) for item_id, words in items.items()]
     item_rows += [item_rows[0], (None, None), (1, ""), (2, "too short")]
@@ -77,15 +66,41 @@ def test_the_index_misses_no_window_within_the_radius(spark, monkeypatch, radius
     leaks = decontamination.find_benchmark_leaks(
         documents_of(spark, [*rows, rows[0], (None, rows[0][1]), (-1, None), (-2, ""), (-3, "too short")]),
         with_clashing_columns(spark.createDataFrame(item_rows, "item_id long, text string")),
-        radius,
         index_rows_per_pass=index_rows,
     ).collect()
 
     found = {(row.doc_id, row.item_id): row for row in leaks}
     assert len(found) == len(leaks) > 0.8 * len(documents)
     assert {pair: found[pair].first_word for pair in verbatim} == verbatim
-    expected = leaks_by_brute_force(documents, items, hashes, radius)
-    assert {pair: row.similarity for pair, row in found.items()} == pytest.approx(expected)
+    expected = leaks_by_brute_force(documents, items)
+    assert {pair: (row.first_word, row.similarity) for pair, row in found.items()} == expected
+
+
+def test_every_edited_copy_that_is_similar_enough_is_found(spark):
+    # The items and their corrupted copies are made up for the test. Some items share an opening or repeat themselves.
+    rng = random.Random(3)
+    items = {length: made_up_words(length, length) for length in (8, 15, 22, 31, 45, 59, 130)}
+    items |= {200 + n: made_up_words(200, 30) + made_up_words(201 + n, 2 + 5 * n) for n in range(3)}
+    items[300] = made_up_words(300, 9) * 3
+    documents = {}
+    for item in items.values():
+        for copy in range(24):
+            edited = list(item)
+            for edit in range(1 + copy // 8):
+                removed, added = [(1, 1), (1, 0), (0, 1), (len(item) // 5, len(item) // 5)][copy % 4]
+                place = rng.randrange(1, len(edited))
+                edited[place : place + removed] = [f"edit{edit}x{n}" for n in range(added)]
+            lead, tail = (made_up_words(seed + len(documents), rng.randrange(40)) for seed in (1000, 2000))
+            documents[len(documents)] = lead + edited + tail
+
+    leaks = decontamination.find_benchmark_leaks(
+        documents_of(spark, [(doc_id, " ".join(words)) for doc_id, words in documents.items()]),
+        spark.createDataFrame([(key, " ".join(words)) for key, words in items.items()], "item_id long, text string"),
+    ).collect()
+
+    expected = leaks_by_brute_force(documents, items)
+    assert len(leaks) == len(expected) > 200
+    assert {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks} == expected
 
 
 def test_instructions_that_all_items_share_are_no_leak(spark):

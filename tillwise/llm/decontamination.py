@@ -7,9 +7,8 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from itertools import combinations, zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import ensure_checkpoint_dir
@@ -17,12 +16,6 @@ from tillwise.sources.storage import ensure_checkpoint_dir
 # Tables of a few numbers per row are broadcast up to this many rows, and joined by a shuffle beyond it.
 MAX_BROADCAST_ROWS = 2_000_000
 
-# A window is up to six strides long, and a stride is a power of two of words.
-STRIDES = (1, 2, 4, 8, 16)
-MAX_STRIDES = 6
-# Long documents are fingerprinted in overlapping segments, which bounds the memory that a row needs.
-SEGMENT_WORDS = 4096
-
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain a benchmark item, verbatim or lightly edited."""
@@ -34,229 +27,145 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
-    radius: int = 7,
+    *,
     min_similarity: float = 0.5,
     shingle_words: int = 3,
     index_rows_per_pass: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Match whole documents against benchmark items by the SimHash of sliding windows, and verify each match.
+    """Find every document with a passage that is similar to a benchmark item, wherever the passage starts.
 
-    Each item sets its own window: the longest one that every copy of the item must cover when windows start at
-    multiples of a stride. That is over three fifths of the item, up to 96 words. All of the item's own windows of
-    that size are indexed, so a verbatim copy is found wherever it starts. Fingerprints are cut into four blocks of 16
-    bits. Two that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block, and the
-    index lists all such variants, so no fingerprint within the radius is missed (Norouzi et al., CVPR 2012).
+    A passage has as many words as the item, or fewer where the text ends. It is a leak if the weighted Jaccard
+    similarity of their word shingles reaches ``min_similarity``. Shingles weigh by their rarity in the benchmark, so
+    the instructions that many items share count for little.
 
-    The corpus has several windows per word, far too many to shuffle, so the index always travels to them. It is
-    broadcast in even slices of about ``index_rows_per_pass`` rows at most, and the documents are read once per slice.
-    The default holds some 3,000 short items. The setting changes the cost and not the result.
+    The search is exact. A leak must hold at least ``min_similarity`` of its item's weight, so every shingle of the
+    corpus is looked up in an index of the items, and wherever the hits add up to that much, all passages are measured.
 
-    A hit aligns the item with a passage of the same length. It is a leak if the weighted Jaccard similarity of their
-    word shingles reaches ``min_similarity``. Shingles weigh by their rarity in the benchmark, so the instructions
-    that many items share count for little.
+    The corpus has a shingle per word, far too many to shuffle, so the index always travels to them. It is broadcast in
+    slices of about ``index_rows_per_pass`` rows, at most one row for each word of an item, and the documents are read
+    once per slice. The setting changes the cost and not the result.
 
-    Returns the best passage for each document and item: ``doc_id, item_id, first_word, n_words, similarity``. Words
-    are runs of letters and digits in any case, counted from 0. Clean documents, null or empty texts, documents without
-    an id and items shorter than one shingle give no rows. Repeated rows count once and other columns are ignored.
+    Returns the best passage for each document and item, the first among equals: ``doc_id, item_id, first_word,
+    n_words, similarity``. Words are runs of letters and digits in any case, counted from 0. Clean documents, null or
+    empty texts, documents without an id and items shorter than one shingle give no rows. Repeated rows count once and
+    other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{javaLetterOrDigit}+"), "")
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
     documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    n_words = F.col("n_words")
-    stride = F.coalesce(*[F.when(n_words + 1 >= 4 * size, size) for size in reversed(STRIDES)], F.lit(1))
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{javaLetterOrDigit}+"), "")
+    n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(0))
+    phrases = F.arrays_zip(*[F.slice("words", place + 1, n_shingles) for place in range(shingle_words)])
+    shingle = F.xxhash64("phrase").alias("shingle")
+    n_words, position = F.col("n_words"), F.col("position")
+
     items = (
-        benchmark.select("item_id", word_hashes.alias("words"))
+        benchmark.select("item_id", words.alias("words"))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
         .where(n_words >= shingle_words)
-        .withColumn("stride", stride)
-        .withColumn("strides", F.least(F.floor((n_words + 1) / F.col("stride")) - 1, F.lit(MAX_STRIDES)).cast("int"))
-        .checkpoint()
-    )
-    items_per_shape = {(row[0], row[1]): row[2] for row in items.groupBy("stride", "strides").count().collect()}
-    shapes = sorted(items_per_shape) or [(1, 1)]
-
-    window_words = F.col("stride") * F.col("strides")
-    item_windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), n_words - window_words))).select(
-        "item",
-        "n_words",
-        "offset",
-        F.col("stride").alias("item_stride"),
-        F.col("strides").alias("item_strides"),
-        F.slice("words", F.col("offset") + 1, window_words).alias("words"),
-    )
-    item_prints = (
-        _fingerprint_windows(item_windows, shapes)
-        .where((F.col("stride") == F.col("item_stride")) & (F.col("strides") == F.col("item_strides")))
         .checkpoint()
     )
-    # Shape, block number and block value make one small number, which a hash join can look up in a plain array.
-    shape = F.bit_count(F.col("stride") - 1) * MAX_STRIDES + F.col("strides")
-    block_keys = F.array(
-        *[
-            F.shiftleft(shape * 4 + block, 16) + F.shiftright("fingerprint", 16 * block).bitwiseAND(0xFFFF)
-            for block in range(4)
-        ]
-    )
-    flips = [sum(1 << bit for bit in bits) for n in range(radius // 4 + 1) for bits in combinations(range(16), n)]
+    item_shingles = items.withColumn("phrase", F.explode(phrases)).select("item", "item_id", "n_words", shingle)
+    item_shingles = item_shingles.distinct().checkpoint()
+    holders = item_shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    # A shingle that no item holds weighs as much as one that a single item holds.
+    weight = F.log1p(items.count() / F.coalesce("holders", F.lit(1)))
+    weighted = item_shingles.join(holders.hint("rebalance"), "shingle").withColumn("weight", weight)
+
+    # A shingle that many items share would propose all of them. An item's commonest shingles stay out of the index as
+    # long as they cannot make a leak by themselves, and every passage is credited with them instead.
+    # The 1e-9 admits the passages that reach the minimum only by rounding.
+    of_item = Window.partitionBy("item")
+    leak_weight = (min_similarity - 1e-9) * F.sum("weight").over(of_item)
+    common_weight = F.sum("weight").over(of_item.orderBy(F.desc("holders"), "shingle"))
+    credit = F.sum(F.when(F.col("credited"), F.col("weight")).otherwise(0.0)).over(of_item)
     index = (
-        item_prints.withColumn("key", F.explode(block_keys))
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .select(
-            F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
-            F.col("fingerprint").alias("item_fingerprint"),
-            "item",
-            "n_words",
-            "offset",
-        )
+        weighted.withColumn("credited", (F.col("holders") > 1) & (common_weight < leak_weight))
+        .withColumn("needed_weight", leak_weight - credit)
+        .where(~F.col("credited"))
+        .select("shingle", "item", "n_words", "weight", "needed_weight")
+        .checkpoint()
     )
-    n_slices = max(math.ceil(item_prints.count() * 4 * len(flips) / index_rows_per_pass), 1)
-
-    segments = documents.select("doc_id", word_hashes.alias("words")).select(
-        "doc_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("words"), F.lit(SEGMENT_WORDS)),
-                lambda start: F.slice("words", start + 1, SEGMENT_WORDS + STRIDES[-1] * MAX_STRIDES),
-            )
-        ).alias("segment", "words"),
+    n_slices = max(math.ceil(index.count() / index_rows_per_pass), 1)
+
+    # For an item of n words, a stretch of 2n words begins at every multiple of n. It holds all the passages that start
+    # in its first half, and each hit counts for the two stretches that it lies in.
+    probes = (
+        documents.select("doc_id", words.alias("words"))
+        .select("doc_id", F.posexplode(phrases).alias("position", "phrase"))
+        .select("doc_id", "position", shingle)
     )
-    first_word = F.greatest(F.col("segment") * SEGMENT_WORDS + F.col("start") - F.col("offset"), F.lit(0))
-    probes = _fingerprint_windows(segments, shapes).withColumn("key", F.explode(block_keys))
-    index_slice = F.pmod(F.xxhash64("item", "offset", "key"), n_slices)
+    last_offset = position - position % n_words
     # Each pass is stored before the next begins, so the executors need only one slice at a time.
-    hits = [
-        probes.join(F.broadcast(index.where(index_slice == number)), "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .select("doc_id", "item", first_word.alias("first_word"), "n_words")
-        .distinct()
+    passes = [
+        probes.join(F.broadcast(index.where(F.pmod("item", F.lit(n_slices)) == number)), "shingle")
+        .withColumn("offset", F.explode(F.array(last_offset - n_words, last_offset)))
+        .where(F.col("offset") >= 0)
+        .groupBy("doc_id", "item", "n_words", "offset", "needed_weight")
+        .agg(F.sum("weight").alias("hit_weight"))
+        .where(F.col("hit_weight") >= F.col("needed_weight"))
+        .select("doc_id", "item", "n_words", "offset")
         .checkpoint()
         for number in range(n_slices)
     ]
-    candidates = reduce(DataFrame.unionByName, hits)
+    candidates = reduce(DataFrame.unionByName, passes)
 
     per_document = candidates.groupBy("doc_id").agg(
-        F.collect_set(F.struct("item", "first_word", "n_words")).alias("candidates")
+        F.collect_list(F.struct("item", "n_words", "offset")).alias("candidates")
     )
     if candidates.count() <= MAX_BROADCAST_ROWS:
         per_document = F.broadcast(per_document)
-    passages = (
+    # The digest keeps apart different texts that share an id.
+    stretch = ["doc_id", "item", "n_words", "offset", "digest"]
+    stretches = (
         documents.join(per_document, "doc_id")
-        .select("doc_id", word_hashes.alias("words"), "candidates")
+        .select("doc_id", words.alias("words"), "candidates")
         .select("doc_id", "words", F.inline("candidates"))
-        .withColumn("words", F.slice("words", F.col("first_word") + 1, n_words))
+        .withColumn("words", F.slice("words", F.col("offset") + 1, 2 * n_words))
+        .withColumn("digest", F.xxhash64("words"))
+        .repartition(*stretch)
         .distinct()
     )
-    return (
-        _weighted_similarity(passages, items, sum(items_per_shape.values()), shingle_words)
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct(-F.col("similarity"), "first_word", "n_words", "similarity")).alias("best"))
-        .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.similarity")
-    )
-
-
-def _fingerprint_windows(rows: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """Replace the hashes in ``words`` by a row ``stride, strides, start, fingerprint`` per window of each shape.
-
-    A bit of a fingerprint is set if it is set in at least half of the window's word hashes. These votes are counted
-    once for runs of 2, 4, 8 and 16 words, each from the size before, so a window costs a few additions however long
-    it is. Windows that overrun the text are left out.
-    """
-    carried = [name for name in rows.columns if name != "words"]
-    digits = [f"digit{place}" for place in range(len(STRIDES))]
-
-    # Counts are scaled to the longest stride, so that the same expressions serve every stride below.
-    def scaled(count: list[Column]) -> Column:
-        padded = [F.lit(0).cast("long")] * (len(digits) - len(count)) + count
-        return F.struct(*[digit.alias(name) for digit, name in zip(padded, digits)])
 
-    rows = rows.withColumns({"length": F.size("words"), "votes1": F.transform("words", lambda word: scaled([word]))})
-    for stride in STRIDES[:-1]:
-
-        def join_runs(left: Column, right: Column) -> Column:
-            used = digits[-stride.bit_length() :]
-            return scaled(_add_votes(*[[run[name] for name in used] if stride > 1 else [run] for run in (left, right)]))
-
-        runs = f"votes{stride}" if stride > 1 else "words"
-        evens = F.filter(runs, lambda _, position: position.bitwiseAND(1) == 0)
-        odds = F.filter(runs, lambda _, position: position.bitwiseAND(1) == 1)
-        rows = rows.withColumn(f"votes{2 * stride}", F.zip_with(evens, odds, join_runs))
-
-    levels = [
-        F.struct(
-            F.lit(stride).alias("stride"),
-            F.lit([strides for size, strides in shapes if size == stride]).alias("choices"),
-            F.col(f"votes{stride}").alias("votes"),
-        )
-        for stride in sorted({size for size, _ in shapes})
-    ]
-    following = F.arrays_zip(
-        F.sequence(F.lit(0), F.col("length"), F.col("stride")).alias("start"),
-        *[F.slice("votes", n + 1, F.size("votes")).alias(f"run{n}") for n in range(MAX_STRIDES)],
-    )
-    starts = rows.select(*carried, "length", F.inline(F.array(*levels))).select(
-        *carried, "length", "stride", "choices", F.inline(following)
-    )
-
-    sizes = {strides for _, strides in shapes}
-    total, fingerprints = [], [F.lit(None)]
-    for strides in range(1, max(sizes) + 1):
-        run = {f"run{strides}_{name}": F.coalesce(f"run{strides - 1}.{name}", F.lit(0)) for name in digits}
-        added = _add_votes(total, [F.col(name) for name in run])[: (strides * STRIDES[-1]).bit_length()]
-        added = {f"total{strides}_{place}": digit for place, digit in enumerate(added)}
-        starts, total = starts.withColumns(run).withColumns(added), [F.col(name) for name in added]
-
-        # Compare the 64 counts with half of the votes, from the lowest binary digit upwards.
-        half, majority = strides * STRIDES[-1] // 2, F.lit(-1)
-        for place, digit in enumerate(total):
-            majority = majority.bitwiseAND(digit) if half >> place & 1 else majority.bitwiseOR(digit)
-        wanted = F.array_contains("choices", strides) & (F.col("start") + F.col("stride") * strides <= F.col("length"))
-        fingerprints.append(F.when(wanted, majority) if strides in sizes else F.lit(None))
-    windows = starts.select(*carried, "stride", "start", F.posexplode(F.array(*fingerprints)))
-    windows = windows.withColumnsRenamed({"pos": "strides", "col": "fingerprint"})
-    return windows.where(F.col("fingerprint").isNotNull())
-
-
-def _add_votes(left: list[Column], right: list[Column]) -> list[Column]:
-    """Add 64 pairs of counters at once. Each long holds one binary digit of all 64, the lowest digit first."""
-    (one, other), *higher = zip_longest(left, right, fillvalue=F.lit(0))
-    total, carry = [one.bitwiseXOR(other)], one.bitwiseAND(other)
-    for one, other in higher:
-        total.append(one.bitwiseXOR(other).bitwiseXOR(carry))
-        carry = one.bitwiseAND(other).bitwiseOR(one.bitwiseXOR(other).bitwiseAND(carry))
-    return [*total, carry]
-
-
-def _weighted_similarity(passages: DataFrame, items: DataFrame, n_items: int, shingle_words: int) -> DataFrame:
-    """Compare each passage with its item: the weight of the shingles in both, over that of the shingles in either."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    shingles = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, shingle_words))))
-    # A shingle that no item holds weighs as much as one that a single item holds.
-    weight = F.log1p(n_items / F.coalesce("holders", F.lit(1)))
-
-    item_shingles = items.select("item", "item_id", F.explode(shingles).alias("shingle"))
-    holders = item_shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    item_weights = (
-        item_shingles.join(holders.hint("rebalance"), "shingle")
-        .groupBy("item", "item_id")
-        .agg(F.sum(weight).alias("item_weight"))
-    )
     in_item = item_shingles.select("item", "shingle", F.lit(True).alias("in_item"))
+    item_weights = weighted.groupBy("item", "item_id").agg(F.sum("weight").alias("item_weight"))
     if item_shingles.count() <= MAX_BROADCAST_ROWS:
         holders, in_item, item_weights = F.broadcast(holders), F.broadcast(in_item), F.broadcast(item_weights)
 
-    return (
-        passages.select("doc_id", "item", "first_word", "n_words", F.explode(shingles).alias("shingle"))
+    # As a passage slides along a stretch, a shingle counts from the start that reaches it and has left its previous
+    # occurrence behind, until the start passes it. Running sums of these changes measure all passages in one sweep.
+    previous = F.lag("position", default=-1).over(Window.partitionBy(*stretch, "shingle").orderBy("position"))
+    enters = F.struct(F.col("counts_from").alias("start"), weight.alias("change"))
+    leaves = F.struct((position + 1).alias("start"), (-weight).alias("change"))
+    up_to_start = Window.partitionBy(*stretch).orderBy("start")
+    passages = (
+        stretches.select(*stretch, F.posexplode(phrases).alias("position", "phrase"))
+        .select(*stretch, "position", shingle)
+        .withColumn("counts_from", F.greatest(position + shingle_words - n_words, previous + 1))
         .join(holders, "shingle", "left")
         .join(in_item, ["item", "shingle"], "left")
-        .groupBy("doc_id", "item", "first_word", "n_words")
+        .select(*stretch, "in_item", F.inline(F.array(enters, leaves)))
+        .where(F.col("start") < n_words)
+        .groupBy(*stretch, "start")
         .agg(
-            F.sum(F.when(F.col("in_item"), weight).otherwise(0.0)).alias("shared_weight"),
-            F.sum(F.when(F.col("in_item"), 0.0).otherwise(weight)).alias("extra_weight"),
+            F.sum(F.when(F.col("in_item"), F.col("change")).otherwise(0.0)).alias("shared_change"),
+            F.sum(F.when(F.col("in_item"), 0.0).otherwise(F.col("change"))).alias("extra_change"),
+        )
+        .select(
+            "doc_id",
+            "item",
+            (F.col("offset") + F.col("start")).alias("first_word"),
+            "n_words",
+            F.sum("shared_change").over(up_to_start).alias("shared_weight"),
+            F.sum("extra_change").over(up_to_start).alias("extra_weight"),
         )
-        .join(item_weights, "item")
+    )
+    return (
+        passages.join(item_weights, "item")
         .withColumn("similarity", F.round(F.col("shared_weight") / (F.col("item_weight") + F.col("extra_weight")), 9))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("doc_id", "item_id")
+        .agg(F.min(F.struct(-F.col("similarity"), "first_word", "n_words", "similarity")).alias("best"))
+        .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.similarity")
     )
