@@ -90,6 +90,25 @@ def test_every_template_is_recognised_when_rewrapped_inside_other_text(spark):
     assert all(row.findings[0].saved_bytes > 0 and row.findings[0].similarity == 1 for row in rows)
 
 
+def test_short_notices_are_found_in_the_middle_of_long_english_texts(spark, medium_dir):
+    notices = {
+        "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+        "MIT": "Released under the MIT License.",
+        "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    }
+    sample = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    texts = [row["text"] for row in sample if row["lang"] == "en" and row["n_chars"] >= 3000]
+    texts = [text for text in texts if not any(cue in text.lower() for cue in compliance.LICENSE_CUES)]
+    # Documents made up for the test: sample texts with a notice put in.
+    planted = [f"{text[:999]} {notice} {text[999:]}" for text in texts for notice in notices.values()]
+
+    rows = sorted(compliance.scan_licenses(documents_of(spark, list(enumerate(planted)))).collect())
+
+    found = [[(finding.license, finding.start) for finding in row.findings] for row in rows]
+    assert found == [[(name, 1000)] for name in notices] * len(texts) != []
+    assert all(row.findings[0].saved_bytes > 0 and row.findings[0].similarity == 1 for row in rows)
+
+
 def test_wording_differences_decide(spark):
     expected = {
         None: [],
@@ -100,6 +119,7 @@ def test_wording_differences_decide(spark):
         "This code is licenced under the GNU General Public Licence, version 2": ["GPL-2.0"],
         "All rights reserved. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
         "word " * 300_000 + "Released under the MIT License.\n" * 200: ["MIT"],
+        "The logo is not licensed under the MIT License. The code is licensed under the MIT License.": ["MIT"],
     }
     documents = documents_of(spark, list(enumerate(expected)) * 2)
 

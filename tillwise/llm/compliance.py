@@ -138,12 +138,14 @@ def scan_licenses(
 
     The text around each cue is a candidate block. It is compressed alone and with every template as a raw zstandard
     dictionary, and the templates are ranked by the bytes that they save. Compression cannot tell version 2 from
-    version 3, so a winner must then pass a word-by-word comparison: ``min_similarity`` of the words agree, and no
-    difference is a decisive word. A confirmed notice is taken out and the rest of the block is ranked again.
+    version 3, and in a long block its noise can outweigh a short notice. So the ranking only sets the order, and a
+    word-by-word comparison decides: ``min_similarity`` of the words agree, and no difference is a decisive word. A
+    confirmed notice is taken out and the rest of the block is ranked again.
 
     Returns per row ``doc_id``, the sorted distinct ``licenses`` and the ``findings`` in text order, each with its span
-    (code points, end exclusive), the bytes saved and the words missing and added. Case, punctuation and line breaks
-    do not count. A null or empty text has no findings, rows are kept as they come, and other columns are ignored.
+    (code points, end exclusive), the bytes saved on that span and the words missing and added. Case, punctuation and
+    line breaks do not count. A null or empty text has no findings, rows are kept as they come, and other columns are
+    ignored.
     """
     wordings = [(name, LICENSE_WORD.findall(text.lower())) for name, texts in templates.items() for text in texts]
     if without_cue := [name for name, words in wordings if not any(cue in " ".join(words) for cue in cues)]:
@@ -206,24 +208,33 @@ class _NoticeMatcher:
         tokens = list(LICENSE_WORD.finditer(block))
         words = [token[0].lower().replace("licenc", "licens") for token in tokens]
         while True:
-            for saved, name, wording in self._rank(words):
+            for name, wording, primed in self._rank(words):
                 if match := self._compare(wording, words):
                     first, last, differences = match
                     span = {"start": start + tokens[first].start(), "end": start + tokens[last - 1].end()}
+                    saved = self._saved_bytes(primed, words[first:last])
                     yield {**span, "license": name, "saved_bytes": saved, **differences}
                     words[first:last] = [""] * (last - first)
                     break
             else:
                 return
 
-    def _rank(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
-        """List the templates that save at least half a byte for each of their words, best first."""
+    def _rank(self, words: list[str]) -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
+        """List all templates that have enough of their words here to pass the comparison, the best saving first."""
+        present = set(words)
+        possible = [
+            (name, wording, primed)
+            for name, wording, primed in self.templates
+            if sum(word in present for word in wording) / len(wording) >= self.min_similarity
+        ]
+        return sorted(possible, key=lambda entry: (self._saved_bytes(entry[2], words), entry[:2]), reverse=True)
+
+    def _saved_bytes(self, primed: zstandard.ZstdCompressor, words: list[str]) -> int:
+        """Measure how much smaller the words compress with a template than without one."""
         # Words that no template knows cannot save anything. The filler is there because zstandard starts no match in
         # the last bytes of its input, and stores a block unchanged if there is little to gain.
         block = " ".join([*(word for word in words if word in self.vocabulary), "#" * 64]).encode()
-        alone = len(self.plain.compress(block))
-        savings = [(alone - len(primed.compress(block)), name, wording) for name, wording, primed in self.templates]
-        return sorted((entry for entry in savings if 2 * entry[0] >= len(entry[2])), reverse=True)
+        return len(self.plain.compress(block)) - len(primed.compress(block))
 
     def _compare(self, wording: list[str], words: list[str]) -> tuple[int, int, dict] | None:
         """Align a template with the words around their longest common run. Returns the words' range if they agree."""
@@ -240,9 +251,11 @@ class _NoticeMatcher:
         missing = [word for position, word in enumerate(wording) if position not in in_template]
         added = [nearby[position] for position in range(first, last) if position not in in_text]
         similarity = len(in_text) / max(len(wording), last - first)
-        negated = nearby[max(first - 1, 0) : first] in (["not"], ["never"])
-        if similarity < self.min_similarity or negated or any(map(DECISIVE_WORD.fullmatch, missing + added)):
+        if similarity < self.min_similarity or any(map(DECISIVE_WORD.fullmatch, missing + added)):
             return None
+        if nearby[max(first - 1, 0) : first] in (["not"], ["never"]):
+            # A negated mention is no notice, but the block may hold a real one as well.
+            return self._compare(wording, words[: offset + first] + [""] * (last - first) + words[offset + last :])
         return offset + first, offset + last, {"similarity": similarity, "missing_words": missing, "added_words": added}
 
 
