@@ -1,7 +1,17 @@
 """The command line of the corpus jobs: ``python -m tillwise.llm JOB INPUT_FOLDER --out-dir FOLDER [job options]``."""
 
 from tillwise.__main__ import main
-from tillwise.llm import compliance, decontamination, duplicates, extraction, quality, training_examples
+from tillwise.llm import (
+    clustering,
+    compliance,
+    decontamination,
+    duplicates,
+    embedding_duplicates,
+    extraction,
+    quality,
+    spelling,
+    training_examples,
+)
 
 JOBS = [
     extraction.main_texts,
@@ -11,6 +21,9 @@ JOBS = [
     quality.quality_scores,
     duplicates.exact_duplicates,
     duplicates.near_duplicates,
+    embedding_duplicates.embedding_duplicates,
+    clustering.embedding_clusters,
+    spelling.spelling_variants,
     decontamination.benchmark_leaks,
     training_examples.chat_examples,
     training_examples.packed_documents,
