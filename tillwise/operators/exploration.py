@@ -390,8 +390,8 @@ def long_tail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_clean_tables(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
     """Return shape and missing values of the written clean tables, and report on events, sessions and popularity."""
     tables = {
-        "events": spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events"),
-        "properties": spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties"),
+        "events": spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events").drop("date"),
+        "properties": spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties").drop("date"),
         "categories": spark.read.schema(CLEAN_CATEGORIES).parquet(f"{clean_dir}/clean_categories"),
     }
     events_nulls, properties_nulls, categories_nulls = [

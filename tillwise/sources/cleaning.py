@@ -103,34 +103,52 @@ def category_parents(raw: DataFrame) -> DataFrame:
 
 
 def clean_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: str | None = None, by_date: bool = False
 ) -> DataFrame:
-    """Write ``clean_events``: every valid event once, in time order. Late and automated traffic stays."""
+    """Write ``clean_events``: every valid event once, in time order. Late and automated traffic stays.
+
+    With ``by_date`` the table is partitioned by UTC date, so that deliveries and backfills touch only their own days.
+    """
     out_dir = out_dir or new_run_folder(spark, "clean_events")
+    table_dir = f"{out_dir}/clean_events"
     if csv_files:
         raw = spark.read.schema(RAW_EVENTS).options(**CSV_OPTIONS).csv(f"{data_dir}/{csv_files}")
     else:
         raw = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
 
     # Sorting on all columns lets a burst of events with one timestamp spread over several files.
-    events = valid_events(raw).distinct().orderBy(*EVENT_COLUMNS)
+    events = valid_events(raw).distinct()
+    if by_date:
+        _replace_all_dates(events.withColumn("date", utc_date("timestamp")).orderBy("date", *EVENT_COLUMNS), table_dir)
+    else:
+        events.orderBy(*EVENT_COLUMNS).write.mode("overwrite").parquet(table_dir)
+    return spark.read.schema(CLEAN_EVENTS).parquet(table_dir).drop("date")
+
 
-    events.write.mode("overwrite").parquet(f"{out_dir}/clean_events")
-    return spark.read.schema(CLEAN_EVENTS).parquet(f"{out_dir}/clean_events")
+def _replace_all_dates(rows: DataFrame, table_dir: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(table_dir)
 
 
 def clean_properties(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: str | None = None, by_date: bool = False
 ) -> DataFrame:
-    """Write ``clean_properties``: the property history as numbers. ``csv_files`` may be a glob over several parts."""
+    """Write ``clean_properties``: the property history as numbers. ``csv_files`` may be a glob over several parts.
+
+    With ``by_date`` the table is partitioned by the snapshots' UTC date.
+    """
     out_dir = out_dir or new_run_folder(spark, "clean_properties")
+    table_dir = f"{out_dir}/clean_properties"
     if csv_files:
         raw = spark.read.schema(RAW_PROPERTIES).options(**CSV_OPTIONS).csv(f"{data_dir}/{csv_files}")
     else:
         raw = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")
 
-    property_snapshots(raw).write.mode("overwrite").parquet(f"{out_dir}/clean_properties")
-    return spark.read.schema(CLEAN_PROPERTIES).parquet(f"{out_dir}/clean_properties")
+    snapshots = property_snapshots(raw)
+    if by_date:
+        _replace_all_dates(snapshots.withColumn("date", utc_date("timestamp")).hint("rebalance", "date"), table_dir)
+    else:
+        snapshots.write.mode("overwrite").parquet(table_dir)
+    return spark.read.schema(CLEAN_PROPERTIES).parquet(table_dir).drop("date")
 
 
 def clean_categories(
@@ -165,6 +183,7 @@ def clean_all_sources(
     """Clean all three sources, write a Markdown summary for each, and return what every check dropped.
 
     A dropped row counts once, under the first check that it fails, so each source's counts add up to its raw rows.
+    Events and properties are partitioned by date, ready for daily updates and backfills.
     """
     settings = load_settings(config_file).clean
     out_dir = out_dir or new_run_folder(spark, "clean_all_sources")
@@ -181,7 +200,7 @@ def clean_all_sources(
             raw[source] = spark.read.schema(schema).parquet(f"{data_dir}/raw_{source}.parquet")
     summaries = {}
 
-    kept_events = clean_events(spark, data_dir, out_dir, settings.events_csv).agg(
+    kept_events = clean_events(spark, data_dir, out_dir, settings.events_csv, by_date=True).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("visitorid").alias("unique_visitors"),
         F.count_distinct("itemid").alias("unique_items"),
@@ -191,7 +210,7 @@ def clean_all_sources(
     reasons = ["bad_ts", "bad_event", "missing_visitor", "missing_item"]
     summaries["events"] = _account_for_rows(raw["events"], event_fault(), reasons, kept_events)
 
-    kept_properties = clean_properties(spark, data_dir, out_dir, settings.properties_csv).agg(
+    kept_properties = clean_properties(spark, data_dir, out_dir, settings.properties_csv, by_date=True).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("itemid").alias("unique_items"),
         F.count_distinct("property").alias("unique_properties"),

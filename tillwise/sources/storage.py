@@ -6,11 +6,13 @@ Nothing here deletes a file.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import math
 import os
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
@@ -50,8 +52,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name an unused folder in the warehouse, for the tables and models of a job that was given no output folder."""
     ensure_checkpoint_dir(spark)
     parent = spark.conf.get("spark.sql.warehouse.dir")
-    # Spark's default warehouse lies in whatever folder the process happened to start in.
+    # Spark's default warehouse lies in whatever folder the process happened to start in, which a cluster cannot reach.
     if parent.endswith("/spark-warehouse"):
+        if parent.startswith("file:") and not _is_single_machine(spark):
+            return new_scratch_folder(spark, job)
         parent = _local_folder(spark, "output") or parent
     return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
@@ -59,8 +63,19 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def _local_folder(spark: SparkSession, name: str) -> str | None:
     """The stand-in for shared storage of a session that has none. A cluster never gets one."""
     parent = os.environ.get("TILLWISE_LOCAL_DIR")
-    single_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    return f"{parent}/{name}" if parent and single_machine else None
+    return f"{parent}/{name}" if parent and _is_single_machine(spark) else None
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which leaves the caller's own alone."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
 
 def checkpoint_sized(rows: DataFrame, for_join: bool = False) -> DataFrame:
@@ -114,6 +129,17 @@ def write_text_file(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
 
 
+def read_record(spark: SparkSession, file: str):
+    """Return what ``write_record`` stored, or None if the file does not exist or a stop cut it short."""
+    text = read_text_file(spark, file) or ""
+    return json.loads(text) if text.endswith("\n") else None
+
+
+def write_record(spark: SparkSession, file: str, value: object) -> None:
+    """Store a small value as one line of JSON. It counts only with its closing line break."""
+    write_text_file(spark, file, json.dumps(value) + "\n")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
@@ -144,16 +170,19 @@ def read_same_dates(rows: DataFrame, table_dir: str) -> DataFrame:
 
     The table has the rows' schema. One that does not exist yet counts as empty.
     """
-    spark = rows.sparkSession
-    partitions = matching_paths(spark, f"{table_dir}/date=*")
-    if partitions:
-        # At most one value per calendar day.
-        wanted = {f"date={row.date}" for row in rows.select("date").distinct().collect()}
-        partitions = [path for path in partitions if path.rsplit("/", 1)[1] in wanted]
+    # At most one value per calendar day.
+    dates = rows.select("date").distinct().collect() if matching_paths(rows.sparkSession, f"{table_dir}/date=*") else []
+    return read_dates(rows.sparkSession, table_dir, rows.schema, [row.date for row in dates])
+
+
+def read_dates(spark: SparkSession, table_dir: str, schema: StructType | str, dates: Iterable[dt.date]) -> DataFrame:
+    """Read the given dates of a table that is partitioned by ``date``, without listing its other files."""
+    wanted = {f"date={date}" for date in dates}
+    partitions = [path for path in matching_paths(spark, f"{table_dir}/date=*") if path.rsplit("/", 1)[1] in wanted]
     if not partitions:
         # The limit tells the optimizer that there are no rows, so a join against them costs nothing.
-        return spark.createDataFrame([], rows.schema).limit(0)
-    return spark.read.schema(rows.schema).option("basePath", table_dir).parquet(*partitions)
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*partitions)
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -258,6 +287,7 @@ class KeyedTable:
             (
                 table.withColumn("part", F.lit(self.partition))
                 .hint("rebalance", "part")
+                .sortWithinPartitions("part", *self.keys)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
                 .partitionBy("part")
