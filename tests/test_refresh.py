@@ -34,7 +34,8 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_stages(spark, small_dir,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(sequences, "recent_events", stop)
         stages_run()
-    assert stages_run() == ["numbered_sequences", "sequences", "demand_model", "next_item_model"]
+    models, stores = ["demand_model", "next_item_model"], ["feature_store", "sequence_store"]
+    assert stages_run() == ["numbered_sequences", "sequences", *models, *stores]
     assert stages_run() == []
     assert (out_dir / "reports" / "demand_baseline.md").exists() and (out_dir / "reports" / "next_item.md").exists()
 

@@ -18,7 +18,7 @@ EVENTS_PER_SHARD = 200_000
 # Item attributes
 
 
-def _category_id(number: Column) -> Column:
+def category_id(number: Column) -> Column:
     """Property values are doubles. One that does not fit 64 bits names no category."""
     return F.when((number >= -(2.0**63)) & (number < 2.0**63), number.cast("bigint"))
 
@@ -37,7 +37,7 @@ def latest_attributes(properties: DataFrame, which: str = "latest") -> DataFrame
     return (
         properties.where(F.col("property").isin(ATTRIBUTES))
         .groupBy("itemid")
-        .agg(price.alias("price"), _category_id(category).alias("categoryid"))
+        .agg(price.alias("price"), category_id(category).alias("categoryid"))
     )
 
 
@@ -48,19 +48,24 @@ def item_attributes(spark: SparkSession, data_dir: str, which: str = "latest") -
 
 
 def events_asof_attributes(spark: SparkSession, data_dir: str, events_per_shard: int = EVENTS_PER_SHARD) -> DataFrame:
-    """Attach to every event the price and category that were valid when it happened.
+    """Attach to every event the price and category that were valid when it happened."""
+    raw_events = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
+    raw_properties = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")
+    return attach_attributes(valid_events(raw_events).distinct(), property_snapshots(raw_properties), events_per_shard)
+
+
+def attach_attributes(events: DataFrame, properties: DataFrame, events_per_shard: int = EVENTS_PER_SHARD) -> DataFrame:
+    """Give clean events the ``price`` and ``categoryid`` of their item's last snapshots up to their own time.
 
     Events and snapshots go on one timeline, and a window carries the last known values forward. The timeline is cut
     by item and day, and each piece opens with the values known at midnight. A busy item-day is salted into shards
     that each get a copy of its snapshots, so no task ever sorts a best-seller's whole traffic.
     """
-    ensure_checkpoint_dir(spark)
-    raw_events = spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")
-    raw_properties = spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/raw_properties.parquet")
+    ensure_checkpoint_dir(events.sparkSession)
     item_day = ["itemid", "date"]
 
-    events = valid_events(raw_events).distinct().withColumn("date", utc_date("timestamp"))
-    snapshots = property_snapshots(raw_properties.where(F.col("property").isin(ATTRIBUTES))).select(
+    events = events.withColumn("date", utc_date("timestamp"))
+    snapshots = properties.where(F.col("property").isin(ATTRIBUTES)).select(
         "itemid",
         utc_date("timestamp").alias("date"),
         "timestamp",
@@ -106,7 +111,7 @@ def events_asof_attributes(spark: SparkSession, data_dir: str, events_per_shard:
         sharded_events.unionByName(sharded_values, allowMissingColumns=True)
         .select(*EVENT_COLUMNS, *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in ATTRIBUTES])
         .where(F.col("event").isNotNull())
-        .withColumn("categoryid", _category_id(F.col("categoryid")))
+        .withColumn("categoryid", category_id(F.col("categoryid")))
     )
 
 

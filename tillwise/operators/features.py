@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.catalog import latest_attributes
@@ -34,29 +34,55 @@ def item_day_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _smooth_toward_category(panel: DataFrame, sales_smoothing: float, past_only: bool) -> DataFrame:
+def item_windows(settings: FeatureSettings) -> dict[str, Column]:
+    """The rolling sums and lags over an item's rows, by name. The rates need the weekly sums in any configuration."""
+    by_day = Window.partitionBy("itemid").orderBy("day_no")
+    rolling_sums = {
+        f"{count}_sum_{rows}d": F.sum(count).over(by_day.rowsBetween(1 - rows, 0))
+        for rows in sorted({7, *settings.rolling_windows})
+        for count in COUNTS
+    }
+    lags = {f"sales_lag_{rows}d": F.lag("sales", rows, 0).over(by_day) for rows in settings.sales_lags}
+    week_before = F.sum("sales").over(by_day.rangeBetween(-7, -7))
+    return {**rolling_sums, **lags, "sales_lag_dow": F.coalesce(week_before, F.lit(0))}
+
+
+def add_item_history(counts: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Add all that depends on an item's other days. The windows share one order, so Spark sorts once."""
+    by_day = Window.partitionBy("itemid").orderBy("day_no")
+    target = F.sum("sales").over(by_day.rangeBetween(HORIZON_DAYS, HORIZON_DAYS))
+    history = {"target_next7": F.coalesce(target, F.lit(0)), "has_price_lag": F.lag("date", 7).over(by_day).isNotNull()}
+    return counts.withColumn("day_no", F.unix_date("date")).withColumns(item_windows(settings) | history).drop("day_no")
+
+
+def weekly_rates() -> dict[str, Column]:
+    return {
+        "ctr_7d": F.try_divide("adds_sum_7d", "views_sum_7d"),
+        "buyrate_7d": F.try_divide("sales_sum_7d", "views_sum_7d"),
+    }
+
+
+def _smooth_toward_category(
+    panel: DataFrame, sales_smoothing: float, past_only: bool, category_days: DataFrame | None = None
+) -> DataFrame:
     """Add the weekly rates, pull them and the weekly sales toward the category's mean, and add its daily total.
 
     The mean runs over all of the category's rows, or with ``past_only`` over those up to the row's own date.
-    Items without a category are not pooled: they get nulls.
+    Items without a category are not pooled: they get nulls. ``category_days`` may bring the sums ready-made.
     """
-    panel = panel.withColumns(
-        {
-            "ctr_7d": F.try_divide("adds_sum_7d", "views_sum_7d"),
-            "buyrate_7d": F.try_divide("sales_sum_7d", "views_sum_7d"),
-        }
-    )
+    panel = panel.withColumns(weekly_rates())
     ctr, buyrate = F.coalesce("ctr_7d", F.lit(0.0)), F.coalesce("buyrate_7d", F.lit(0.0))
-    category_days = (
-        panel.where(F.col("categoryid").isNotNull())
-        .groupBy("categoryid", "date")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(ctr).alias("ctr_total"),
-            F.sum(buyrate).alias("buyrate_total"),
-            F.sum("sales_sum_7d").alias("cat_sales_7d"),
+    if category_days is None:
+        category_days = (
+            panel.where(F.col("categoryid").isNotNull())
+            .groupBy("categoryid", "date")
+            .agg(
+                F.count("*").alias("rows"),
+                F.sum(ctr).alias("ctr_total"),
+                F.sum(buyrate).alias("buyrate_total"),
+                F.sum("sales_sum_7d").alias("cat_sales_7d"),
+            )
         )
-    )
     pooled = Window.partitionBy("categoryid").orderBy("date") if past_only else Window.partitionBy("categoryid")
     pooled_rows = F.sum("rows").over(pooled)
     category_means = category_days.select(
@@ -76,58 +102,25 @@ def _smooth_toward_category(panel: DataFrame, sales_smoothing: float, past_only:
     )
 
 
-def build_forecast_features(
-    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None
-) -> DataFrame:
-    """Read the clean tables and write ``forecast_features``, the table that the demand models learn from.
-
-    Rolling sums and lags run over an item's rows, that is over the days on which it had any event. The same-weekday
-    lag and the target go by the calendar: they are the sales exactly seven days earlier and later.
-    """
-    settings = load_settings(config_file).features
-    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
-    properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties")
-
-    panel = item_day_counts(events).join(latest_attributes(properties), "itemid", "left")
-
-    # All item windows share one order, so Spark sorts once. The rates need the weekly sums in any configuration.
-    by_day = Window.partitionBy("itemid").orderBy("day_no")
-    rolling_sums = {
-        f"{count}_sum_{rows}d": F.sum(count).over(by_day.rowsBetween(1 - rows, 0))
-        for rows in sorted({7, *settings.rolling_windows})
-        for count in COUNTS
-    }
-    lags = {f"sales_lag_{rows}d": F.lag("sales", rows, 0).over(by_day) for rows in settings.sales_lags}
-    week_before = F.sum("sales").over(by_day.rangeBetween(-7, -7))
-    target = F.sum("sales").over(by_day.rangeBetween(HORIZON_DAYS, HORIZON_DAYS))
-    earlier_price = F.lag("price", 7).over(by_day)
-    panel = panel.withColumn("day_no", F.unix_date("date")).withColumns(
-        {
-            **rolling_sums,
-            **lags,
-            "sales_lag_dow": F.coalesce(week_before, F.lit(0)),
-            "price_pct_chg_7d": F.try_divide(F.col("price") - earlier_price, earlier_price),
-            "target_next7": F.coalesce(target, F.lit(0)),
-        }
-    )
-
+def assemble_features(panel: DataFrame, settings: FeatureSettings, category_days: DataFrame | None = None) -> DataFrame:
+    """Complete item-days that have their history, price and category to the columns of ``forecast_features``."""
+    # All rows of an item carry its latest price, and so does the one seven rows earlier, if there is one.
+    earlier_price = F.when(F.col("has_price_lag"), F.col("price"))
     weekday = F.weekday("date")
-    features = _smooth_toward_category(panel, settings.sales_smoothing, past_only=False).select(
+    return _smooth_toward_category(panel, settings.sales_smoothing, False, category_days).select(
         "itemid",
         "date",
         *COUNTS,
         "price",
         "categoryid",
-        *rolling_sums,
-        *lags,
-        "sales_lag_dow",
+        *item_windows(settings),
         "ctr_7d",
         "buyrate_7d",
         "ctr_sm_7d",
         "buyrate_sm_7d",
         "cat_sales_7d",
         "sales_sm_7d",
-        "price_pct_chg_7d",
+        F.try_divide(F.col("price") - earlier_price, earlier_price).alias("price_pct_chg_7d"),
         (weekday >= 5).cast("int").alias("is_weekend"),
         F.weekofyear("date").alias("weekofyear"),
         F.month("date").alias("month"),
@@ -136,6 +129,22 @@ def build_forecast_features(
         "target_next7",
     )
 
+
+def build_forecast_features(
+    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None
+) -> DataFrame:
+    """Read the clean tables and write ``forecast_features``, the table that the demand models learn from.
+
+    Rolling sums and lags run over an item's rows, that is over the days on which it had any event. The same-weekday
+    lag and the target go by the calendar: they are the sales exactly seven days earlier and later.
+    """
+    settings = load_settings(config_file).features
+    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
+    properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties")
+
+    panel = item_day_counts(events).join(latest_attributes(properties), "itemid", "left")
+    features = assemble_features(add_item_history(panel, settings), settings)
+
     features.write.mode("overwrite").parquet(f"{out_dir}/forecast_features")
     return spark.read.schema(features.schema).parquet(f"{out_dir}/forecast_features")
 

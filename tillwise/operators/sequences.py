@@ -36,14 +36,14 @@ ITEM_INDEX = "itemid bigint, item_idx bigint"
 VISITOR_SEQUENCES = "visitorid bigint, item_seq array<bigint>"
 
 
-def recent_events(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
+def recent_events(events: DataFrame, max_length: int = MAX_LENGTH, *tie_breaks: str) -> DataFrame:
     """Keep each visitor's latest events and number them by ``recency``, 1 being the last.
 
     Spark applies a filter on ``row_number`` before the shuffle as well, so each task forwards only ``max_length`` of a
     crawler's events.
     """
     allow_group_limit(events.sparkSession, max_length)
-    newest_first = Window.partitionBy("visitorid").orderBy(F.desc("timestamp"), F.desc("itemid"))
+    newest_first = Window.partitionBy("visitorid").orderBy(*map(F.desc, ["timestamp", "itemid", *tie_breaks]))
     return events.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= max_length)
 
 
@@ -109,51 +109,53 @@ def build_visitor_sequences(
     return spark.read.schema(VISITOR_SEQUENCES).parquet(f"{out_dir}/visitor_sequences")
 
 
-def build_reco_sequences(
-    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None, keep_index: bool = False
+def encode_sequences(
+    recent: DataFrame, items: DataFrame, properties: DataFrame, categories: DataFrame, keep_events: bool = False
 ) -> DataFrame:
-    """Read the clean tables and write ``item_index`` and ``reco_sequences``. ``keep_index`` reuses the stored index.
+    """Turn each visitor's recent events into three arrays of equal length, by the indexes of items and categories.
 
-    Each visitor gets three arrays of equal length: item numbers, category numbers (0 for an unknown or unlisted
-    category) and whole minutes since the first event kept.
+    They hold item numbers, category numbers (0 for an unknown or unlisted category) and whole minutes since the first
+    event. ``keep_events`` adds the events themselves as a fourth.
     """
-    max_length = load_settings(config_file).features.max_sequence_length
-    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
-    properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties")
-    tree = spark.read.schema(CLEAN_CATEGORIES).parquet(f"{clean_dir}/clean_categories")
-
-    if not keep_index:
-        index_items(events).write.mode("overwrite").parquet(f"{out_dir}/item_index")
-
     # Both numbers are looked up per item, so the events are joined once. Adaptive execution splits a best-seller.
     category_numbers = (
         latest_attributes(properties.where(F.col("property") == "categoryid"))
-        .join(number_rows(tree.select("categoryid"), ["categoryid"], "cat_idx"), "categoryid")
+        .join(categories, "categoryid")
         .select("itemid", F.col("cat_idx").cast("int"))
     )
-    numbers = (
-        spark.read.schema(ITEM_INDEX)
-        .parquet(f"{out_dir}/item_index")
-        .join(category_numbers, "itemid", "left")
-        .fillna({"cat_idx": 0})
-        .hint("rebalance")
-    )
-    step = F.struct(F.unix_millis("timestamp").alias("millis"), "itemid", "item_idx", "cat_idx")
+    numbers = items.join(category_numbers, "itemid", "left").fillna({"cat_idx": 0}).hint("rebalance")
+    kept = ["timestamp", "itemid", "event", "transactionid"] if keep_events else ["timestamp", "itemid"]
     steps = (
-        recent_events(events, max_length)
-        .join(numbers, "itemid")
+        recent.join(numbers, "itemid")
         .groupBy("visitorid")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .agg(F.sort_array(F.collect_list(F.struct(*kept, "item_idx", "cat_idx"))).alias("steps"))
     )
-    started = F.col("steps")[0]["millis"]
-    minutes = F.transform("steps.millis", lambda millis: F.floor((millis - started) / MINUTE_MS).cast("double"))
+    started = F.unix_millis(F.col("steps")[0]["timestamp"])
+    minutes = F.transform("steps.timestamp", lambda time: F.floor((F.unix_millis(time) - started) / MINUTE_MS))
     sequences = steps.select(
         "visitorid",
         F.size("steps").alias("seq_length"),
         F.col("steps.item_idx").alias("item_seq"),
         F.col("steps.cat_idx").alias("cat_seq"),
-        minutes.alias("time_seq"),
+        minutes.cast("array<double>").alias("time_seq"),
+        F.transform("steps", lambda step: step.dropFields("item_idx", "cat_idx")).alias("events"),
     )
+    return sequences if keep_events else sequences.drop("events")
+
+
+def build_reco_sequences(
+    spark: SparkSession, clean_dir: str, out_dir: str, config_file: str | None = None
+) -> DataFrame:
+    """Read the clean tables and write ``item_index`` and ``reco_sequences``: item, category and time per step."""
+    max_length = load_settings(config_file).features.max_sequence_length
+    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{clean_dir}/clean_events")
+    properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{clean_dir}/clean_properties")
+    tree = spark.read.schema(CLEAN_CATEGORIES).parquet(f"{clean_dir}/clean_categories")
+
+    index_items(events).write.mode("overwrite").parquet(f"{out_dir}/item_index")
+    items = spark.read.schema(ITEM_INDEX).parquet(f"{out_dir}/item_index")
+    categories = number_rows(tree.select("categoryid"), ["categoryid"], "cat_idx")
+    sequences = encode_sequences(recent_events(events, max_length), items, properties, categories)
 
     sequences.write.mode("overwrite").parquet(f"{out_dir}/reco_sequences")
     return spark.read.schema(sequences.schema).parquet(f"{out_dir}/reco_sequences")

@@ -1,4 +1,4 @@
-"""The sizes of the tables that the scheduled runs write, stated as DuckDB SQL for the tests to compare with."""
+"""What the scheduled runs and the maintained stores hold, stated as DuckDB SQL for the tests to compare with."""
 
 from tillwise.operators import duckdb_sql as operators
 from tillwise.sources import duckdb_sql as sources
@@ -41,17 +41,42 @@ UNION ALL SELECT 'reco_sequences', unnest(['rows', 'item_seq', 'cat_seq', 'time_
     unnest([count(*), sum(list_sum(item_seq)), sum(list_sum(cat_seq)), sum(list_sum(time_seq))::BIGINT]) FROM sequences
 """
 
-# The same measures over the merged events, the corrected properties and the extended index.
-UPDATED_TABLE_MEASURES = (
-    TABLE_MEASURES.replace(operators.ITEM_INDEX, "SELECT itemid, item_idx FROM extended")
-    .replace(sources.CLEAN_EVENTS, "SELECT * EXCLUDE (first_delivered_on) FROM merged")
-    .replace(sources.CLEAN_PROPERTIES, "SELECT timestamp, itemid, property, value FROM upserted")
-)
+DELIVERIES_APPLIED = f"""
+merged AS ({sources.MERGED_EVENTS}), upserted AS ({sources.UPSERTED_PROPERTIES}),
+extended AS ({sources.EXTENDED_ITEM_INDEX})
+"""
+
+
+def _rebuilt(statement: str) -> str:
+    """The same statement over the merged events, the corrected properties and the extended index."""
+    return (
+        statement.replace(operators.ITEM_INDEX, "SELECT itemid, item_idx FROM extended")
+        .replace(sources.CLEAN_EVENTS, "SELECT * EXCLUDE (first_delivered_on) FROM merged")
+        .replace(sources.CLEAN_PROPERTIES, "SELECT timestamp, itemid, property, value FROM upserted")
+    )
+
 
 MEASURES_BEFORE_AND_AFTER = f"""
-WITH merged AS ({sources.MERGED_EVENTS}), upserted AS ({sources.UPSERTED_PROPERTIES}),
-extended AS ({sources.EXTENDED_ITEM_INDEX})
+WITH {DELIVERIES_APPLIED}
 SELECT table_name, measure,
        coalesce(was.value, 0)::BIGINT AS value_before, coalesce(now.value, 0)::BIGINT AS value_after
-FROM ({TABLE_MEASURES}) was JOIN ({UPDATED_TABLE_MEASURES}) now USING (table_name, measure)
+FROM ({TABLE_MEASURES}) was JOIN ({_rebuilt(TABLE_MEASURES)}) now USING (table_name, measure)
+"""
+
+MAINTAINED_FEATURES = f"""
+WITH {DELIVERIES_APPLIED}
+SELECT now.*, was.itemid IS NOT NULL AND was.categoryid IS DISTINCT FROM now.categoryid AS moved
+FROM ({_rebuilt(operators.FORECAST_FEATURES)}) now
+LEFT JOIN (SELECT DISTINCT itemid, categoryid FROM ({operators.FORECAST_FEATURES})) was ON was.itemid = now.itemid
+"""
+
+MAINTAINED_SEQUENCES = f"""
+WITH {DELIVERIES_APPLIED}
+SELECT now.*,
+       CASE WHEN was.visitorid IS NULL THEN 'inserted'
+            WHEN now.item_seq = was.item_seq AND now.cat_seq = was.cat_seq AND now.time_seq = was.time_seq
+                THEN 'unchanged'
+            ELSE 'updated' END AS action
+FROM ({_rebuilt(operators.RECO_SEQUENCES)}) now
+LEFT JOIN ({operators.RECO_SEQUENCES}) was ON was.visitorid = now.visitorid
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable
@@ -26,29 +25,36 @@ from tillwise.operators.sequences import (
     VISITOR_SEQUENCES,
     build_reco_sequences,
     build_visitor_sequences,
-    index_items,
     most_frequent_items,
     summarize_lengths,
     visitor_sequences,
 )
+from tillwise.plans.maintenance import FeatureStore, SequenceStore, read_deliveries
 from tillwise.settings import CleanSettings, load_settings
-from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, property_snapshots, valid_events
-from tillwise.sources.deliveries import LINE_KEY, parse_event_lines
+from tillwise.sources.backfill import CHANGED_EVENTS, applied_backfills
+from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, property_snapshots, utc_date, valid_events
+from tillwise.sources.deliveries import LINE_KEY
 from tillwise.sources.schemas import (
+    CLEAN_CATEGORIES,
     CLEAN_EVENTS,
     CLEAN_PROPERTIES,
     EVENT_COLUMNS,
-    EVENT_LINES,
     RAW_CATEGORIES,
     RAW_EVENTS,
     RAW_PROPERTIES,
 )
 from tillwise.sources.storage import (
+    append_missing,
+    checkpoint_sized,
+    ensure_checkpoint_dir,
     fingerprint_files,
     matching_paths,
     missing_rows,
     new_run_folder,
+    read_record,
+    read_same_dates,
     read_text_file,
+    write_record,
     write_text_file,
 )
 
@@ -67,13 +73,29 @@ REFRESHED_TABLES = {
 
 class Stage(NamedTuple):
     name: str
-    job: Callable[[SparkSession, str, str, str | None], DataFrame]
+    job: Callable[[SparkSession, str, str, str | None], object]
     # The stage whose output it reads; None for the raw exports.
     source: str | None
     # What it must leave complete in the output folder.
     outputs: list[str]
 
 
+def _start_feature_store(spark: SparkSession, tables_dir: str, out_dir: str, config_file: str | None) -> None:
+    FeatureStore(spark, out_dir, load_settings(config_file).features).start(
+        spark.read.parquet(f"{tables_dir}/forecast_features"),
+        spark.read.schema(CLEAN_PROPERTIES).parquet(f"{tables_dir}/clean_properties"),
+    )
+
+
+def _start_sequence_store(spark: SparkSession, tables_dir: str, out_dir: str, config_file: str | None) -> None:
+    SequenceStore(spark, out_dir, load_settings(config_file).features).start(
+        spark.read.schema(CLEAN_EVENTS).parquet(f"{tables_dir}/clean_events"),
+        spark.read.schema(CLEAN_PROPERTIES).parquet(f"{tables_dir}/clean_properties"),
+        spark.read.schema(CLEAN_CATEGORIES).parquet(f"{tables_dir}/clean_categories"),
+        spark.read.schema(ITEM_INDEX).parquet(f"{tables_dir}/item_index"),
+    )
+
+
 STAGES = [
     Stage("cleaning", clean_all_sources, None, ["clean_events", "clean_properties", "clean_categories"]),
     Stage("features", build_forecast_features, "cleaning", ["forecast_features"]),
@@ -81,6 +103,8 @@ STAGES = [
     Stage("sequences", build_visitor_sequences, "cleaning", ["visitor_sequences"]),
     Stage("demand_model", fit_demand_baseline, "features", ["models/demand_baseline/metadata"]),
     Stage("next_item_model", fit_next_item_model, "sequences", ["models/next_item/rules", "next_item_recs"]),
+    Stage("feature_store", _start_feature_store, "features", []),
+    Stage("sequence_store", _start_sequence_store, "numbered_sequences", []),
 ]
 
 
@@ -110,6 +134,7 @@ def full_refresh(
 
     Every stage reads what the earlier ones wrote to the output folder. A stage that has finished leaves a receipt
     there, and a run that is started again skips the stages whose receipts match the present inputs and settings.
+    The last two stages prepare the stores from which ``daily_refresh`` goes on.
     """
     settings = load_settings(config_file)
     out_dir = out_dir or new_run_folder(spark, "full_refresh")
@@ -126,8 +151,9 @@ def full_refresh(
         for affected in [stage, *[later for later in STAGES if later.source == stage.name]]:
             write_text_file(spark, f"{out_dir}/receipts/{affected.name}", "unfinished")
         if stage.source is None:
-            # What a stopped daily update had staged belongs to the tables that are about to be replaced.
-            write_text_file(spark, f"{out_dir}/receipts/daily_update", "superseded")
+            # What a stopped daily update or backfill had staged belongs to the tables that are about to be replaced.
+            for staged in ("daily_update", "backfill"):
+                write_record(spark, f"{out_dir}/receipts/{staged}", None)
         log.info("Running the stage %s", stage.name)
         stage.job(spark, out_dir if stage.source else data_dir, out_dir, config_file)
         write_text_file(spark, f"{out_dir}/receipts/{stage.name}", receipt)
@@ -157,8 +183,10 @@ def _measure_tables(spark: SparkSession, out_dir: str) -> DataFrame:
             for name in ("item_seq", "cat_seq", "time_seq")
         },
     }
+    # Counting rows reads only the files' footers. An empty partitioned table has no file to take a schema from.
     tables = [
-        spark.read.parquet(f"{out_dir}/{table}")
+        (spark.read if sums else spark.read.schema("itemid bigint"))
+        .parquet(f"{out_dir}/{table}")
         .agg(F.count("*").alias("rows"), *[F.sum(value).alias(name) for name, value in sums.items()])
         .fillna(0)
         .unpivot(F.lit(table).alias("table_name"), ["rows", *sums], "measure", "value")
@@ -169,21 +197,18 @@ def _measure_tables(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _stage_deliveries(spark: SparkSession, data_dir: str, out_dir: str, staging_dir: str) -> None:
     """Write down what the deliveries change, and the measures before the change, without touching a stored table."""
-    events = spark.read.schema(CLEAN_EVENTS).parquet(f"{out_dir}/clean_events")
-    properties = spark.read.schema(CLEAN_PROPERTIES).parquet(f"{out_dir}/clean_properties")
-    index = spark.read.schema(ITEM_INDEX).parquet(f"{out_dir}/item_index")
-    lines = parse_event_lines(spark.read.schema(EVENT_LINES).parquet(f"{data_dir}/event_lines.parquet"))
-    updates = property_snapshots(spark.read.schema(RAW_PROPERTIES).parquet(f"{data_dir}/property_updates.parquet"))
-
-    delivered = valid_events(lines)
-    last_number = index.agg(F.coalesce(F.max("item_idx"), F.lit(0))).scalar()
+    ensure_checkpoint_dir(spark)
+    lines, updates = read_deliveries(spark, data_dir)
     rejected = lines.where(F.col("status") != "ok").withColumnsRenamed({"status": "reason", "line": "raw_line"})
+    snapshots = checkpoint_sized(property_snapshots(updates).withColumn("date", utc_date("timestamp")))
+    same_dates = read_same_dates(snapshots, f"{out_dir}/clean_properties")
+    uncorrected = same_dates.join(snapshots, ["timestamp", "itemid", "property"], "left_anti")
     staged = {
         "measures": _measure_tables(spark, out_dir),
-        "clean_events": missing_rows(delivered.distinct(), events, EVENT_COLUMNS),
-        "item_index": index_items(delivered, index).withColumn("item_idx", F.col("item_idx") + last_number),
-        "rejected_lines": rejected.select("file_name", "line_no", "reason", "raw_line"),
-        "clean_properties": updates.unionByName(properties.join(updates, ["timestamp", "itemid", "property"], "anti")),
+        "events": valid_events(lines).distinct().withColumn("date", utc_date("timestamp")),
+        "rejected_lines": rejected.select(*LINE_KEY, "reason", "raw_line"),
+        "snapshots": snapshots,
+        "property_dates": snapshots.unionByName(uncorrected),
     }
     for name, rows in staged.items():
         rows.write.parquet(f"{staging_dir}/{name}")
@@ -191,19 +216,41 @@ def _stage_deliveries(spark: SparkSession, data_dir: str, out_dir: str, staging_
 
 def _apply_staged(spark: SparkSession, staging_dir: str, out_dir: str, config_file: str | None) -> None:
     """Bring the stored tables in line with a staged update and rescore. Every step may be repeated after a stop."""
-    for name, key in (("clean_events", EVENT_COLUMNS), ("item_index", ["itemid"]), ("rejected_lines", LINE_KEY)):
-        rows = spark.read.parquet(f"{staging_dir}/{name}")
-        if matching_paths(spark, f"{out_dir}/{name}"):
-            rows = missing_rows(rows, spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}"), key)
-        rows.write.mode("append").parquet(f"{out_dir}/{name}")
-    spark.read.parquet(f"{staging_dir}/clean_properties").write.mode("overwrite").parquet(f"{out_dir}/clean_properties")
-
-    # A new price or category, and the category means, reach into rows of any age, so these tables are built again.
-    build_forecast_features(spark, out_dir, out_dir, config_file)
-    build_reco_sequences(spark, out_dir, out_dir, config_file, keep_index=True)
-    build_visitor_sequences(spark, out_dir, out_dir, config_file)
-
-    models = load_settings(config_file).serving
+    settings = load_settings(config_file)
+    features, sequences = (store(spark, out_dir, settings.features) for store in (FeatureStore, SequenceStore))
+    events, rejected, snapshots, property_dates = (
+        spark.read.parquet(f"{staging_dir}/{name}")
+        for name in ("events", "rejected_lines", "snapshots", "property_dates")
+    )
+
+    if backfills := applied_backfills(spark, out_dir):
+        changes = spark.read.schema(CHANGED_EVENTS).parquet(*[f"{folder}/changes" for folder in backfills])
+        features.update(changes, snapshots.limit(0))
+        sequences.update(changes.where(F.col("change") > 0), snapshots.limit(0), changes.where(F.col("change") < 0))
+        for folder in backfills:
+            write_record(spark, f"{folder}/status", "carried through")
+
+    append_missing(events, f"{out_dir}/clean_events", EVENT_COLUMNS)
+    if matching_paths(spark, f"{out_dir}/rejected_lines"):
+        stored = spark.read.schema(rejected.schema).parquet(f"{out_dir}/rejected_lines")
+        rejected = missing_rows(rejected, stored, LINE_KEY)
+    rejected.write.mode("append").parquet(f"{out_dir}/rejected_lines")
+    replacing_dates = property_dates.hint("rebalance", "date").write.option("partitionOverwriteMode", "dynamic")
+    replacing_dates.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/clean_properties")
+
+    features.update(events, snapshots)
+    sequences.update(events, snapshots)
+    # Models and other readers take plain tables. These are copied out of the stores, and no event is read for them.
+    published = {
+        "forecast_features": features.read(),
+        "item_index": sequences.item_index.read(sequences.version()),
+        "reco_sequences": sequences.read().drop("events"),
+        "visitor_sequences": sequences.read().select("visitorid", F.col("events.itemid").alias("item_seq")),
+    }
+    for name, rows in published.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    models = settings.serving
     # A shop that has not sold anything yet has no demand model at all.
     if matching_paths(spark, f"{out_dir}/models/demand_*"):
         serving.forecast_demand(spark, out_dir, out_dir, f"{out_dir}/models/{models.demand_model}")
@@ -219,6 +266,9 @@ def daily_refresh(
     the next free numbers, and malformed lines go to ``rejected_lines``. Returns row counts and column totals of the
     five tables before and after.
 
+    Of the stored events and properties, only the dates that the deliveries touch are read. Features and sequences
+    follow through their stores, which also take up any backfill made since the last run.
+
     The changes are staged under ``updates`` before any table is touched, and ``receipts/daily_update`` names them until
     all are applied. A run that finds such a receipt completes that update first, so a stop loses and repeats nothing.
     """
@@ -229,18 +279,16 @@ def daily_refresh(
 
     receipt_file = f"{out_dir}/receipts/daily_update"
     deliveries = fingerprint_files(spark, f"{data_dir}/{{event_lines,property_updates}}.parquet")
-    receipt = read_text_file(spark, receipt_file) or ""
-    # A receipt counts only with its closing line break. One that a stop cut short came before any change.
-    update = json.loads(receipt) if receipt.endswith("\n") else None
+    update = read_record(spark, receipt_file)
     if update and update["deliveries"] != deliveries:
         _apply_staged(spark, update["staging_dir"], out_dir, config_file)
         update = None
     if not update:
         update = {"deliveries": deliveries, "staging_dir": f"{out_dir}/updates/{uuid.uuid4().hex}"}
         _stage_deliveries(spark, data_dir, out_dir, update["staging_dir"])
-        write_text_file(spark, receipt_file, json.dumps(update) + "\n")
+        write_record(spark, receipt_file, update)
     _apply_staged(spark, update["staging_dir"], out_dir, config_file)
-    write_text_file(spark, receipt_file, "finished")
+    write_record(spark, receipt_file, None)
 
     before = spark.read.parquet(f"{update['staging_dir']}/measures").withColumnRenamed("value", "value_before")
     after = _measure_tables(spark, out_dir).withColumnRenamed("value", "value_after")
