@@ -24,13 +24,13 @@ STATEMENTS = {
 }
 
 
-def deliver(inbox: Path, table: str, rows: list[tuple]) -> None:
-    """Add one file to the inbox, with a later modification time than those before it."""
+def deliver(inbox: Path, table: str, rows: list[tuple], modified_ms: int = millis(100)) -> None:
+    """Add one file to the inbox, by default with a later modification time than those before it."""
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
     file = inbox / f"{table}_{number}.parquet"
     write_rows(file, table, rows)
-    os.utime(file, (0, 1_700_000_000 + number))
+    os.utime(file, (0, modified_ms // 1000 + number))
 
 
 def forget_last_commit(out_dir: Path) -> None:
@@ -42,7 +42,7 @@ def forget_last_commit(out_dir: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_shuffled_and_resent_rows_survive_a_crash(spark, odd_dir, tmp_path, job):
+def test_shuffled_resent_and_backdated_files_survive_a_crash(spark, odd_dir, tmp_path, job):
     inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
     if job is live_tables.stream_live_recs:
         cooccurrence_recs(spark, odd_dir).write.parquet(f"{out_dir}/cooccurrence_recs")
@@ -52,7 +52,8 @@ def test_shuffled_and_resent_rows_survive_a_crash(spark, odd_dir, tmp_path, job)
     deliver(inbox, "raw_events", rows[1::3] + rows[0::6])
     job(spark, str(inbox), str(out_dir), files_per_batch=1)
     forget_last_commit(out_dir)
-    deliver(inbox, "raw_events", rows[2::3] + rows[::4])
+    # This file looks a month older than the others, as one that was moved in from an archive does.
+    deliver(inbox, "raw_events", rows[2::3] + rows[::4], modified_ms=millis(70))
     table = job(spark, str(inbox), str(out_dir), files_per_batch=1)
 
     assert_same_rows(table.toArrow(), run_sql(STATEMENTS[job], odd_dir))
@@ -113,7 +114,7 @@ def test_late_rows_are_the_same_when_batches_cut_through_deliveries(spark, odd_d
     deliver(inbox, "event_lines", lines[3:20])
     live_tables.stream_late_cutoff(spark, str(inbox), str(out_dir), files_per_batch=1)
     forget_last_commit(out_dir)
-    deliver(inbox, "event_lines", lines[20:])
+    deliver(inbox, "event_lines", lines[20:], modified_ms=millis(70))
 
     counts = live_tables.stream_late_cutoff(spark, str(inbox), str(out_dir), files_per_batch=1)
 
@@ -144,8 +145,8 @@ def test_a_settled_hour_never_changes_and_every_event_is_accounted_for(spark, tm
         hours = live_tables.stream_settled_hours(spark, str(inbox), out_dir).orderBy("hour_start", "status")
         return [(row.status, row.event_count) for row in hours.collect()]
 
-    # The last event is made up to come from a clock that is a century ahead.
-    deliver(inbox, "raw_events", [(millis(number, 10), 1, "view", 10, None) for number in (0, 0, 2, 36_500)])
+    # The last event is made up to come from a clock that is a year ahead of its file, though not of today.
+    deliver(inbox, "raw_events", [(millis(number, 10), 1, "view", 10, None) for number in (0, 0, 2, 465)])
     assert statuses() == [("settled", 1), ("pending", 1), ("future", 1)]
 
     too_late, resent = (millis(0, 10), 2, "view", 10, None), (millis(2, 10), 1, "view", 10, None)

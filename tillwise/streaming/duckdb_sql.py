@@ -1,6 +1,6 @@
 """What the live tables hold once every file has arrived, stated as DuckDB SQL for the tests to compare with."""
 
-from tillwise.operators.duckdb_sql import COOCCURRENCE_RECS, SEQUENCE_STEPS, SESSION_SUMMARIES
+from tillwise.operators.duckdb_sql import COOCCURRENCE_RECS, EVENT_COUNTS, SEQUENCE_STEPS, SESSION_SUMMARIES
 from tillwise.sources.duckdb_sql import CLEAN_EVENTS, DELIVERED_EVENTS
 
 EVENT_VOLUME = f"""
@@ -42,3 +42,35 @@ FROM (
 )
 GROUP BY ALL
 """
+
+TIMELY_EVENTS = f"""
+SELECT timestamp, visitorid, event, itemid, transactionid, min(delivered_on) AS delivered_on
+FROM (
+    SELECT *, max(timestamp) OVER earlier_deliveries AS newest
+    FROM ({DELIVERED_EVENTS}) WHERE timestamp::DATE <= delivered_on
+    WINDOW earlier_deliveries AS (ORDER BY delivered_on RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+WHERE newest IS NULL OR timestamp >= newest - INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+CLOSED_SESSIONS = f"""
+WITH timely AS ({TIMELY_EVENTS})
+FROM ({SESSION_SUMMARIES.replace(CLEAN_EVENTS, "FROM timely")})
+WHERE session_end + INTERVAL '24 hours 30 minutes' < (SELECT max(timestamp) FROM timely)
+"""
+
+ACTIVE_ITEM_CHANGES = f"""
+WITH timely AS ({TIMELY_EVENTS}),
+windows AS (SELECT DISTINCT delivered_on, max(timestamp::DATE) OVER (ORDER BY delivered_on) AS latest FROM timely),
+counted AS (
+    SELECT windows.delivered_on, items.itemid, count(event) AS event_count, {EVENT_COUNTS}
+    FROM windows CROSS JOIN (SELECT DISTINCT itemid FROM timely) items
+    LEFT JOIN timely ON timely.itemid = items.itemid AND timely.delivered_on <= windows.delivered_on
+        AND timestamp::DATE > latest - 7
+    GROUP BY ALL
+)
+FROM counted
+QUALIFY [event_count, views, adds, sales]
+    <> lag([event_count, views, adds, sales], 1, [0, 0, 0, 0]) OVER (PARTITION BY itemid ORDER BY delivered_on)
+"""

@@ -29,6 +29,8 @@ from tillwise.sources.storage import KeyedTable, append_missing, matching_paths,
 
 # More files than will ever wait, so that one micro-batch takes them all.
 WHOLE_BACKLOG = 2**31 - 1
+# By default Spark ignores a new file that was last modified a week before the newest one, as a moved backlog is.
+EVERY_FILE = {"maxFileAge": "36500d"}
 # Tables that grow with time are partitioned into periods of this many days, those of visitors into buckets.
 PERIOD_DAYS = 14
 VISITOR_BUCKETS = 16
@@ -54,20 +56,27 @@ DELIVERY_COUNTS = "delivered_on date, date date, on_time_rows bigint, late_rows
 def stream_clean_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = WHOLE_BACKLOG
 ) -> DataFrame:
-    """Clean events as they arrive and append each one once to ``live_clean_events``, partitioned by date."""
+    """Clean events as they arrive and append each one once to ``live_clean_events``, partitioned by date.
+
+    The table also notes when an event was ``received``: the time of its file, or of this run if the file has none.
+    """
     out_dir = out_dir or new_run_folder(spark, "stream_clean_events")
     table_dir = f"{out_dir}/live_clean_events"
     raw = (
         spark.readStream.schema(RAW_EVENTS)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **EVERY_FILE)
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
     def append_batch(batch: DataFrame, _: int) -> None:
-        append_missing(batch.distinct().withColumn("date", utc_date("timestamp")), table_dir, EVENT_COLUMNS)
+        events = batch.groupBy(*EVENT_COLUMNS).agg(F.min("received").alias("received"))
+        append_missing(events.withColumn("date", utc_date("timestamp")), table_dir, EVENT_COLUMNS)
 
+    # Archives and images that keep no times date their files to the first day of 1970.
+    file_time = F.col("_metadata.file_modification_time")
+    received = F.when(F.unix_millis(file_time) >= DAY_MS, file_time).otherwise(F.current_timestamp())
     (
-        valid_events(raw)
+        valid_events(raw.withColumn("received", received), "received")
         .writeStream.foreachBatch(append_batch)
         .option("checkpointLocation", f"{out_dir}/progress/live_clean_events")
         .trigger(availableNow=True)
@@ -79,6 +88,12 @@ def stream_clean_events(
     return spark.read.schema(CLEAN_EVENTS).parquet(table_dir).drop("date")
 
 
+def _follow_clean_events(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int) -> DataFrame:
+    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
+    reader = spark.readStream.schema(f"{CLEAN_EVENTS}, received timestamp").options(**EVERY_FILE)
+    return reader.parquet(f"{out_dir}/live_clean_events/date=*")
+
+
 def stream_event_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = WHOLE_BACKLOG
 ) -> DataFrame:
@@ -86,8 +101,7 @@ def stream_event_volume(
     out_dir = out_dir or new_run_folder(spark, "stream_event_volume")
     key = ["window_hours", "window_start", "event"]
     table = KeyedTable(spark, f"{out_dir}/live_event_volume", EVENT_VOLUME, key)
-    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
-    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
+    events = _follow_clean_events(spark, data_dir, out_dir, files_per_batch)
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         hours = batch.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "event").agg(
@@ -119,8 +133,7 @@ def stream_item_counts(
     key = ["itemid", "date"]
     period = F.floor(F.unix_date("date") / PERIOD_DAYS)
     table = KeyedTable(spark, f"{out_dir}/live_item_counts", ITEM_COUNTS, key, period)
-    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
-    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
+    events = _follow_clean_events(spark, data_dir, out_dir, files_per_batch)
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         added = item_day_counts(batch).persist()
@@ -155,8 +168,7 @@ def stream_sessions(
     key = ["visitorid", "session_start"]
     period = F.floor(F.unix_millis("session_end") / (PERIOD_DAYS * DAY_MS))
     table = KeyedTable(spark, f"{out_dir}/live_sessions", SESSIONS, key, period)
-    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
-    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
+    events = _follow_clean_events(spark, data_dir, out_dir, files_per_batch)
 
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         spans = activity_spans(batch, gap_minutes).persist()
@@ -204,7 +216,7 @@ def stream_visitor_histories(
     allow_group_limit(spark, max_length)
     raw = (
         spark.readStream.schema(RAW_EVENTS)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **EVERY_FILE)
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
@@ -264,7 +276,7 @@ def stream_live_recs(
     )
     raw = (
         spark.readStream.schema(RAW_EVENTS)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **EVERY_FILE)
         .parquet(f"{data_dir}/raw_events*.parquet")
     )
 
@@ -311,8 +323,7 @@ def stream_settled_hours(
     out_dir = out_dir or new_run_folder(spark, "stream_settled_hours")
     key = ["hour_start", "event", "outcome"]
     table = KeyedTable(spark, f"{out_dir}/settled_hours", HOUR_COUNTS, key)
-    stream_clean_events(spark, data_dir, out_dir, files_per_batch)
-    events = spark.readStream.schema(CLEAN_EVENTS).parquet(f"{out_dir}/live_clean_events/date=*")
+    events = _follow_clean_events(spark, data_dir, out_dir, files_per_batch)
 
     is_counted = F.col("outcome") == "counted"
     # The start of the last settled hour, or any later moment within that hour.
@@ -338,8 +349,7 @@ def stream_settled_hours(
         table.upsert(totals, batch_id)
 
     (
-        events.withColumn("received", F.col("_metadata.file_modification_time"))
-        .writeStream.foreachBatch(count_batch)
+        events.writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", f"{out_dir}/progress/settled_hours")
         .trigger(availableNow=True)
         .start()
@@ -370,7 +380,7 @@ def stream_late_cutoff(
     table = KeyedTable(spark, f"{out_dir}/delivery_counts", DELIVERY_COUNTS, key)
     lines = (
         spark.readStream.schema(EVENT_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
         .parquet(f"{data_dir}/event_lines*.parquet")
     )
 
