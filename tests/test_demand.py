@@ -146,7 +146,7 @@ def test_the_search_reports_every_fold_and_hands_its_winner_to_later_runs(spark,
 
 
 def test_the_tree_search_drops_weak_trials_and_saves_the_winner(spark, medium_dir, features_dir, tmp_path):
-    (tmp_path / "config.toml").write_text("[demand]\ntrials = 2\nsearched_trees = 2\n")
+    (tmp_path / "config.toml").write_text("[demand]\ntrials = 2\n[boosting]\nmax_trees = 2\nwhole_items = false\n")
     folds = run_sql(duckdb_sql.DEMAND_TIME_FOLDS, medium_dir).to_pandas()
     train, validation = (folds[folds.role == role].groupby("fold").target_next7 for role in ("train", "validation"))
 
@@ -162,30 +162,27 @@ def test_the_tree_search_drops_weak_trials_and_saves_the_winner(spark, medium_di
     assert winner.wmape.mean() < np.mean(by_the_mean)
 
     best = json.loads((tmp_path / "models" / "demand_trees_tuned.json").read_text())
-    assert best == winner.iloc[0][list(best)].to_dict()
+    stored = spark.read.parquet(f"{tmp_path}/reports/demand_trees_tuned/trials").where("is_best").first().asDict()
+    assert best.items() <= {**stored, "max_trees": 2}.items()
+    assert "| cv_wmape_without_trees | 0." in (tmp_path / "reports" / "demand_trees_tuned.md").read_text()
     model = PipelineModel.load(f"{tmp_path}/models/demand_trees_tuned")
-    trees = [(2 ** tree.getMaxDepth(), tree.getMinInstancesPerNode()) for tree in model.stages[1:-1]]
-    assert trees == [(best["max_leaves"], best["min_leaf_rows"])] * 2
+    (forest,) = model.stages[1:-1]
+    shape = (forest.getNumTrees, 2 ** forest.getMaxDepth(), forest.getMinInstancesPerNode())
+    assert shape == (2, best["max_leaves"], best["min_leaf_rows"])
     samples = spark.read.parquet(f"{features_dir}/forecast_features").where(F.col("target_next7") > 0)
     reported = spark.read.parquet(f"{tmp_path}/reports/demand_trees_tuned/predictions")
     assert_same_rows(demand.predict_demand(model, demand.with_model_inputs(samples)).toArrow(), reported.toArrow())
     assert spark.read.parquet(f"{tmp_path}/reports/demand_trees_tuned/feature_importance").count() == 20
 
 
-def test_each_tree_takes_a_newton_step_on_the_tweedie_loss(spark):
-    targets, weights = np.array([[0.7, 1.1, 1.4], [3.0, 4.0, 6.0]]), np.array([1.0, 2.0, 5.0])
-    rows = [(float(side), float(y), float(w), 1.0) for side in (0, 1) for y, w in zip(targets[side], weights)]
-    samples = spark.createDataFrame(rows, "input_side double, log_target double, weight double, first_guess double")
-    shape = {"max_leaves": 2, "min_leaf_rows": 1, "feature_fraction": 1, "row_fraction": 1}
+def test_the_boosting_curve_marks_the_round_that_the_saved_trees_end_with(spark, features_dir, tmp_path):
+    curve = demand.demand_boosting_curve(spark, "", str(tmp_path), features_dir=features_dir).toPandas()
 
-    model = demand.fit_tweedie_trees(samples, {"variance_power": 1.3, "learning_rate": 0.5, **shape}, trees=5, seed=1)
-
-    means = np.ones(2)
-    for _ in range(5):
-        slope = weights.sum() * means**0.7 - targets @ weights * means**-0.3
-        curvature = 0.7 * weights.sum() * means**0.7 + 0.3 * (targets @ weights) * means**-0.3
-        means *= np.exp(-0.5 * slope / curvature)
-    assert np.allclose([row.prediction for row in model.transform(samples).collect()], np.repeat(means, 3))
+    (best,) = curve[curve.is_best].itertuples()
+    assert best.valid_loss == curve.valid_loss.min() < curve.valid_loss[curve.trees == 0].item()
+    rows = spark.read.parquet(f"{tmp_path}/reports/demand_trees/predictions").toPandas()
+    error = (rows.target_next7 - rows.prediction).abs().sum()
+    assert best.valid_wmape == pytest.approx(error / rows.target_next7.sum())
 
 
 def test_scoring_can_take_its_features_from_an_earlier_run(spark, features_dir, tmp_path):

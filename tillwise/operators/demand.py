@@ -14,8 +14,10 @@ import logging
 import math
 import random
 import statistics
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, replace
 from functools import partial
 from itertools import compress
 
@@ -24,18 +26,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressor,
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillwise.operators.boosting import ROUND_LOG, BoostedTrees, Booster, LeafSum
 from tillwise.operators.features import COUNTS, HORIZON_DAYS, forecast_features, item_day_counts
 from tillwise.operators.forecast_quality import (
     MAX_WMAPE,
@@ -45,7 +44,7 @@ from tillwise.operators.forecast_quality import (
     normal_quantile_points,
     size_class_confusion,
 )
-from tillwise.settings import DemandSettings, load_settings
+from tillwise.settings import DemandSettings, Settings, load_settings
 from tillwise.sources.cleaning import valid_events
 from tillwise.sources.schemas import RAW_EVENTS
 from tillwise.sources.storage import (
@@ -77,7 +76,6 @@ LOW_SELLER_TARGET = 5
 LOW_SELLER_COPIES = 3
 
 TOP_FEATURES = 20
-TREES_PER_CHECKPOINT = 4
 
 # The Tweedie model's settings until a search has found better ones.
 UNTUNED_PARAMS = {"variance_power": 1.5, "ridge": 0.03}
@@ -231,9 +229,7 @@ def _varying_inputs(samples: DataFrame) -> VectorAssembler:
 
 def predict_demand(model: PipelineModel, rows: DataFrame, *carried: str) -> DataFrame:
     """Apply a demand model to rows that have its inputs, and return finite, non-negative predictions in items sold."""
-    last = model.stages[-1]
-    predicts_logarithm = isinstance(last, SQLTransformer) or last.getLabelCol() == "log_target"
-    sold = F.expm1("prediction") if predicts_logarithm else F.col("prediction")
+    sold = F.expm1("prediction") if model.stages[-1].getLabelCol() == "log_target" else F.col("prediction")
     prediction = F.least(F.greatest(sold, F.lit(0.0)), F.lit(MAX_PREDICTION))
     return model.transform(rows).select("itemid", "date", *carried, "target_next7", prediction.alias("prediction"))
 
@@ -267,7 +263,7 @@ def rank_features(model: PipelineModel, samples: DataFrame) -> DataFrame:
             effects["input_sales_sum_7d" if name in BENDS else name] += F.col(name) * float(coefficient)
         importances = np.array(samples.agg(*[F.stddev_pop(effect) for effect in effects.values()]).first())
     else:
-        ensembles = [stage for stage in model.stages[1:] if not isinstance(stage, SQLTransformer)]
+        ensembles = [stage for stage in model.stages[1:] if not isinstance(stage, LeafSum)]
         importances = sum(ensemble.featureImportances.toArray() for ensemble in ensembles)
 
     leaders = np.argsort(-importances, kind="stable")[:TOP_FEATURES]
@@ -409,25 +405,10 @@ def train_demand_baseline(
     return fit_demand_baseline(spark, out_dir, out_dir, config_file)
 
 
-def fit_trees(train: DataFrame, validation: DataFrame, settings: DemandSettings) -> PipelineModel:
-    """Fit gradient-boosted trees to the ``log_target``, as many as do best on the validation rows."""
-    assembler = VectorAssembler(inputCols=_input_columns(train), outputCol="features")
-    trees = GBTRegressor(
-        labelCol="log_target",
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.tree_depth,
-        stepSize=settings.learning_rate,
-        featureSubsetStrategy="onethird",
-        seed=settings.seed,
-    )
-    # MLlib's own early stopping gives up at the first tree that does not help, so the whole curve is read instead.
-    model = Pipeline(stages=[assembler, trees]).fit(train)
-    curve = model.stages[-1].evaluateEachIteration(assembler.transform(validation), "absolute")
-    best_size = int(np.argmin(curve)) + 1
-    if best_size < settings.trees:
-        model = Pipeline(stages=[assembler, trees.setMaxIter(best_size)]).fit(train)
-    return model
+def fit_trees(train: DataFrame, validation: DataFrame, settings: Settings) -> BoostedTrees:
+    """Boost trees on ``target_next7``, by default under Poisson loss, for as long as the validation rows gain."""
+    samples = train.withColumn("held_out", F.lit(False)).unionByName(validation.withColumn("held_out", F.lit(True)))
+    return Booster(samples, _input_columns(train), "target_next7").fit(settings.boosting, settings.demand.seed)
 
 
 def train_demand_trees(
@@ -437,24 +418,46 @@ def train_demand_trees(
     config_file: str | None = None,
     features_dir: str | None = None,
 ) -> DataFrame:
-    """Train gradient-boosted trees on the log target, as a challenger to the baseline on the same split.
+    """Train gradient-boosted trees under Poisson loss, as a challenger to the baseline on the same split.
 
-    The last week decides how many trees are kept. Saves ``models/demand_trees`` and returns the validation predictions.
+    The last week decides when boosting stops. Saves ``models/demand_trees``, writes the errors after every round to
+    ``reports/demand_trees/rounds`` and returns the validation predictions.
     """
-    settings = load_settings(config_file).demand
+    settings = load_settings(config_file)
     out_dir = out_dir or new_run_folder(spark, "train_demand_trees")
     if features_dir is None:
         forecast_features(spark, data_dir, out_dir, config_file)
     features = spark.read.parquet(f"{features_dir or out_dir}/forecast_features")
 
-    train, validation = _train_and_validation(features, settings)
+    train, validation = _train_and_validation(features, settings.demand)
     if train.where(F.col("target_next7") > 0).isEmpty():
         return spark.createDataFrame([], VALIDATED_SCORES)
 
-    model = fit_trees(train, validation, settings)
-    best_size = model.stages[-1].getNumTrees
-    details = {"trees": best_size, "tree_depth": settings.tree_depth, "learning_rate": settings.learning_rate}
-    return _save_and_report(model, "demand_trees", train, validation, out_dir, details)
+    trees = fit_trees(train, validation, settings)
+    rounds = spark.createDataFrame(pa.Table.from_pylist(trees.log), ROUND_LOG)
+    rounds = rounds.withColumn("is_best", F.col("round") == trees.best_round)
+    rounds.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/reports/demand_trees/rounds")
+    details = {
+        "trees_kept": trees.log[trees.best_round]["trees"],
+        "trees_grown": trees.log[-1]["trees"],
+        "wmape_without_trees": trees.log[0]["valid_wmape"],
+        **asdict(settings.boosting),
+    }
+    return _save_and_report(trees.model, "demand_trees", train, validation, out_dir, details)
+
+
+def demand_boosting_curve(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_file: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Train the boosted challenger, and return its loss and held-out error after every round, from no trees on."""
+    out_dir = out_dir or new_run_folder(spark, "demand_boosting_curve")
+    if train_demand_trees(spark, data_dir, out_dir, config_file, features_dir).isEmpty():
+        return spark.createDataFrame([], f"{ROUND_LOG}, is_best boolean")
+    return spark.read.parquet(f"{out_dir}/reports/demand_trees/rounds")
 
 
 def demand_feature_importance(
@@ -650,47 +653,20 @@ def tune_demand_model(
     return search_demand_model(spark, out_dir, out_dir, config_file)
 
 
-def fit_tweedie_trees(samples: DataFrame, params: Mapping[str, float], trees: int, seed: int) -> PipelineModel:
-    """Boost regression trees on the samples' ``log_target`` under Tweedie loss with a log link.
+def _draw_tree_params(draw: random.Random) -> dict[str, float]:
+    def on_log_scale(low: float, high: float) -> float:
+        return low * (high / low) ** draw.random()
 
-    MLlib's own boosting knows only squared and absolute loss, so it grows one tree at a time here. Each is a Newton
-    step: it learns the loss's downward slope over its curvature, weighted by the curvature. A forest of one tree
-    brings the sampling of rows and features, and it is as deep as ``max_leaves`` allows. Every level of a tree is a
-    pass over the samples, so boosting starts from ``first_guess`` and spends no trees on learning an item's size.
-    """
-    ensure_checkpoint_dir(samples.sparkSession)
-    assembler = VectorAssembler(inputCols=_input_columns(samples), outputCol="features")
-    rows = assembler.transform(samples).select("features", "log_target", "weight", F.log("first_guess").alias("margin"))
-
-    power, rate = params["variance_power"], params["learning_rate"]
-    observed = F.col("log_target") * F.exp((1 - power) * F.col("margin"))
-    expected = F.exp((2 - power) * F.col("margin"))
-    curvature = (power - 1) * observed + (2 - power) * expected
-    newton_step = {"step": (observed - expected) / curvature, "step_weight": F.col("weight") * curvature}
-    learner = RandomForestRegressor(
-        labelCol="step",
-        weightCol="step_weight",
-        numTrees=1,
-        bootstrap=False,
-        maxDepth=int(math.log2(params["max_leaves"])),
-        minInstancesPerNode=params["min_leaf_rows"],
-        featureSubsetStrategy=str(float(params["feature_fraction"])),
-        subsamplingRate=params["row_fraction"],
-    )
-
-    grown = {}
-    for number in range(trees):
-        # Storing the margins now and then spares every new tree the evaluation of all earlier ones.
-        if number % TREES_PER_CHECKPOINT == 0:
-            rows = rows.checkpoint()
-        name = f"tree_{number}"
-        grown[name] = learner.setParams(predictionCol=name, seed=seed + number).fit(rows.withColumns(newton_step))
-        rows = grown[name].transform(rows).withColumn("margin", F.col("margin") + rate * F.col(name)).drop(name)
-
-    # Unlike a Column, this stage is saved and loaded with the trees.
-    steps = " + ".join(grown)
-    total = SQLTransformer(statement=f"SELECT *, first_guess * exp({rate} * ({steps})) AS prediction FROM __THIS__")
-    return PipelineModel([assembler, *grown.values(), total])
+    return {
+        "variance_power": round(draw.uniform(1.1, 1.9), 4),
+        "learning_rate": round(on_log_scale(0.001, 0.25), 5),
+        "max_leaves": 2 ** draw.randint(4, 8),
+        "min_leaf_rows": round(on_log_scale(5, 200)),
+        "feature_fraction": round(draw.uniform(0.4, 1), 2),
+        "row_fraction": round(draw.uniform(0.5, 1), 2),
+        "l1": on_log_scale(1e-8, 10),
+        "l2": on_log_scale(1e-8, 10),
+    }
 
 
 def search_demand_trees(
@@ -698,15 +674,17 @@ def search_demand_trees(
 ) -> DataFrame:
     """Search the settings of Tweedie trees at random, by time-ordered cross-validation on the written feature table.
 
-    Trees cannot share their passes as linear models do, so after each fold the trials whose mean wMAPE is above the
-    median are dropped. Returns one row per trial and fold; the folds that a trial did not reach have no ``wmape``, and
-    such a trial has no ``cv_wmape``. The best settings go to ``models/demand_trees_tuned.json``, and the trees
-    refitted with them on all samples to the folder of that name.
+    A fold is prepared once for all trials, and its validation rows decide how many trees each of them grows. After a
+    fold, the trials whose mean wMAPE is above the median are dropped. Returns one row per trial and fold; the folds
+    that a trial did not reach have no ``wmape``, and such a trial has no ``cv_wmape``. The table written to the reports
+    also holds the penalties and the number of trees. The best settings go to ``models/demand_trees_tuned.json``, and
+    the trees refitted with them on all samples, as many as the folds kept on average, to the folder of that name.
     """
-    settings = load_settings(config_file).demand
+    all_settings = load_settings(config_file)
+    settings = all_settings.demand
+    deadline = time.monotonic() + 60 * settings.search_minutes
     samples = _weigh_all_samples(spark.read.parquet(f"{features_dir}/forecast_features"), settings)
-    # Samples are a thin slice of the feature table and are read many times, so their partitions are filled anew.
-    blocks = assign_time_blocks(samples).hint("rebalance").sortWithinPartitions("itemid", "date").checkpoint()
+    blocks, inputs = assign_time_blocks(samples).checkpoint(), _input_columns(samples)
     block_sizes = sorted(
         blocks.groupBy("block")
         .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"), F.sum("target_next7").alias("sold"))
@@ -716,35 +694,28 @@ def search_demand_trees(
         return spark.createDataFrame([], TREE_TRIALS)
 
     draw = random.Random(settings.seed)
-    trials = [
-        {
-            "variance_power": round(draw.uniform(1.1, 1.9), 4),
-            "learning_rate": round(draw.uniform(0.001, 0.25), 4),
-            "max_leaves": 2 ** draw.randint(4, 8),
-            "min_leaf_rows": round(5 * 40 ** draw.random()),
-            "feature_fraction": round(draw.uniform(0.4, 1), 2),
-            "row_fraction": round(draw.uniform(0.5, 1), 2),
-        }
-        for _ in range(settings.trials)
-    ]
+    trials = [_draw_tree_params(draw) for _ in range(settings.trials)]
 
-    def validate(trial: int, fold: int) -> float:
-        copy_no = F.explode(F.sequence(F.lit(1), "copies"))
-        train = blocks.where(F.col("block") < fold).withColumn("copy_no", copy_no)
-        model = fit_tweedie_trees(train, trials[trial], settings.searched_trees, settings.seed)
-        scores = predict_demand(model, blocks.where(F.col("block") == fold))
-        error = scores.agg(F.sum(F.abs(F.col("target_next7") - F.col("prediction")))).first()[0]
-        return error / block_sizes[fold].sold
+    def validate(booster: Booster, trial: int) -> dict:
+        trees = booster.fit(replace(all_settings.boosting, **trials[trial]), settings.seed, deadline)
+        return {**trees.log[trees.best_round], "without_trees": trees.log[0]["valid_wmape"]}
 
-    wmapes, running = {trial: {} for trial in range(len(trials))}, range(len(trials))
+    def mean(trial: int, measure: str = "valid_wmape") -> float:
+        return statistics.fmean(fit[measure] for fit in fits[trial].values())
+
+    fits, running = {trial: {} for trial in range(len(trials))}, range(len(trials))
     for fold in range(1, FOLDS + 1):
+        held_out = F.col("block") == fold
+        copy_no = F.explode(F.sequence(F.lit(1), F.when(held_out, 1).otherwise(F.col("copies"))))
+        rows = blocks.where(F.col("block") <= fold).withColumns({"held_out": held_out, "copy_no": copy_no})
+        booster = Booster(rows, inputs, "log_target")
         with ThreadPoolExecutor(settings.parallel_trials) as pool:
-            runs = {trial: pool.submit(inheritable_thread_target(spark)(validate), trial, fold) for trial in running}
+            runs = {trial: pool.submit(inheritable_thread_target(spark)(validate), booster, trial) for trial in running}
         for trial, run in runs.items():
-            wmapes[trial][fold] = run.result()
-        means = {trial: statistics.fmean(wmapes[trial].values()) for trial in running}
+            fits[trial][fold] = run.result()
+        means = {trial: mean(trial) for trial in running}
         running = [trial for trial in running if means[trial] <= statistics.median(means.values())]
-    best = min(means, key=means.get)
+    best, out_of_time = min(means, key=means.get), time.monotonic() >= deadline
 
     results = [
         {
@@ -753,27 +724,33 @@ def search_demand_trees(
             **params,
             "train_rows": sum(block.copies for block in block_sizes[:fold]),
             "valid_rows": block_sizes[fold].rows,
-            "wmape": wmapes[trial].get(fold),
+            "wmape": fits[trial].get(fold, {}).get("valid_wmape"),
             "cv_wmape": means.get(trial),
             "is_best": trial == best,
+            "trees": fits[trial].get(fold, {}).get("trees"),
         }
         for trial, params in enumerate(trials)
         for fold in range(1, FOLDS + 1)
     ]
-    study = spark.createDataFrame(pa.Table.from_pylist(results), TREE_TRIALS)
+    schema = StructType.fromDDL(f"{TREE_TRIALS}, l1 double, l2 double, trees int")
+    study = spark.createDataFrame(pa.Table.from_pylist(results).select(schema.names), schema)
     study.write.mode("overwrite").parquet(f"{out_dir}/reports/demand_trees_tuned/trials")
-    write_text_file(spark, f"{out_dir}/models/demand_trees_tuned.json", json.dumps(trials[best]))
+    winner = {**trials[best], "max_trees": round(mean(best, "trees"))}
+    write_text_file(spark, f"{out_dir}/models/demand_trees_tuned.json", json.dumps(winner))
 
-    model = fit_tweedie_trees(blocks, trials[best], settings.searched_trees, settings.seed)
+    booster = Booster(blocks.withColumn("held_out", F.lit(False)), inputs, "log_target")
+    model = booster.fit(replace(all_settings.boosting, **winner), settings.seed).model
     details = {
         "best_trial": best,
-        **trials[best],
+        **winner,
         "cv_wmape": means[best],
+        "cv_wmape_without_trees": mean(best, "without_trees"),
         "cv_passed": means[best] <= MAX_WMAPE,
+        "ran_out_of_time": out_of_time,
         "accuracy_measured_on": "training rows",
     }
     _save_and_report(model, "demand_trees_tuned", blocks, blocks, out_dir, details)
-    return study
+    return study.drop("l1", "l2", "trees")
 
 
 def tune_demand_trees(
@@ -855,7 +832,7 @@ def compare_demand_models(
 
     tuned_params = read_text_file(spark, f"{out_dir}/models/demand_tuned.json")
     tweedie = fit_tweedie(train, json.loads(tuned_params) if tuned_params else UNTUNED_PARAMS, settings.max_iterations)
-    poisson, trees = fit_poisson(train, settings), fit_trees(train, validation, settings)
+    poisson, trees = fit_poisson(train, settings), fit_trees(train, validation, load_settings(config_file)).model
     rules_of_thumb = validation.withColumns(
         {"training_mean": train.agg(F.avg("target_next7")).scalar(), "recent_daily_mean": F.col("sales_sum_7d") / 7}
     ).unpivot(["itemid", "date", "target_next7"], ["training_mean", "recent_daily_mean"], "model", "prediction")

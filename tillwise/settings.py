@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
@@ -32,15 +33,30 @@ class DemandSettings:
     use_sample_weight: bool = True
     ridge: float = 0.01
     max_iterations: int = 25
-    trees: int = 30
-    tree_depth: int = 3
-    learning_rate: float = 0.2
     trials: int = 25
-    searched_trees: int = 8
+    search_minutes: float = math.inf
     parallel_trials: int = 8
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How boosted trees grow and when they stop. The search of trees replaces all but the last four."""
+
+    variance_power: float = 1.0
+    learning_rate: float = 0.05
+    max_leaves: int = 16
+    min_leaf_rows: int = 20
+    feature_fraction: float = 0.8
+    row_fraction: float = 0.8
+    l1: float = 0.0
+    l2: float = 5.0
+    max_trees: int = 1500
+    patience: int = 3
+    min_gain: float = 0.01
+    whole_items: bool = True
+
+
 @dataclass(frozen=True)
 class NextItemSettings:
     rule_steps: int = 3
@@ -57,14 +73,18 @@ class NextItemSettings:
 class RecurrentSettings:
     embedding_size: int = 32
     hidden_size: int = 64
+    layers: int = 1
+    dropout: float = 0.0
     epochs: int = 5
     batch_size: int = 16
     learning_rate: float = 0.02
     weight_decay: float = 1e-5
     negatives: int = 256
-    copies: int = 8
+    copies: int = 0
     steps_per_average: int = 128
     train_share: float = 0.8
+    parallel_trials: int = 5
+    refit_epochs: int = 15
     seed: int = 42
 
 
@@ -90,6 +110,7 @@ class Settings:
     clean: CleanSettings = CleanSettings()
     features: FeatureSettings = FeatureSettings()
     demand: DemandSettings = DemandSettings()
+    boosting: BoostingSettings = BoostingSettings()
     next_item: NextItemSettings = NextItemSettings()
     recurrent: RecurrentSettings = RecurrentSettings()
     serving: ServingSettings = ServingSettings()
