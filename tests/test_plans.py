@@ -8,8 +8,8 @@ import pytest
 from tests.support import day, millis, write_inputs
 from tillwise.operators import (
     catalog,
-    embeddings,
     exploration,
+    factors,
     features,
     next_item,
     related_items,
@@ -66,7 +66,7 @@ def executed_plan(rows, capsys) -> str:
         (serving.session_explorer, {"last_item"}),
         (related_items.cold_start_item_recs, {"categoryid"}),
         (live_tables.stream_live_recs, {"itemid"}),
-        (partial(embeddings.visitor_factor_recs, min_events=2, factors=2, iterations=1), {"visitorid"}),
+        (partial(factors.visitor_factor_recs, min_events=2, factors=2, iterations=1), {"visitorid"}),
     ],
     ids=lambda value: getattr(getattr(value, "func", value), "__name__", ""),
 )
