@@ -797,3 +797,25 @@ SELECT date, count(*) - count(previous) AS cold_starts, count(previous) AS sampl
 FROM replayed LEFT JOIN lists ON lists.itemid = previous AND lists.next_item = replayed.next_item
 WHERE is_new GROUP BY date
 """
+
+VISITOR_JOURNEYS = f"""
+SELECT visitorid, row_number() OVER journey AS event_no, timestamp, event, itemid, transactionid,
+       (epoch_ms(timestamp) - epoch_ms(lag(timestamp) OVER journey)) / 1000 AS gap_seconds,
+       count(*) OVER visitor AS visitor_events, count(*) FILTER (event = 'transaction') OVER visitor AS visitor_sales,
+       min(timestamp) OVER visitor AS first_seen, max(timestamp) OVER visitor AS last_seen
+FROM ({CLEAN_EVENTS})
+WINDOW visitor AS (PARTITION BY visitorid),
+       journey AS (PARTITION BY visitorid ORDER BY timestamp, itemid, event, transactionid NULLS FIRST)
+"""
+
+DAILY_ORDER_KPIS = f"""
+SELECT timestamp::DATE AS date, {EVENT_COUNTS}, count(DISTINCT itemid) FILTER (sold) AS selling_items,
+       count(*) FILTER (sold AND paid IS NULL) AS unpriced_sales, coalesce(sum(paid), 0) AS revenue,
+       count(DISTINCT transactionid) FILTER (sold) AS orders,
+       coalesce(sum(paid) FILTER (transactionid IS NOT NULL), 0) / nullif(orders, 0) AS avg_order_value
+FROM (
+    SELECT *, event = 'transaction' AS sold, if(sold AND isfinite(price), price, NULL) AS paid
+    FROM ({EVENTS_ASOF_ATTRIBUTES})
+)
+GROUP BY 1
+"""
