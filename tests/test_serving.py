@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_rows import ODD_TABLES
 from tests.support import assert_same_rows, day, millis, run_sql, write_inputs
-from tillwise.operators import duckdb_sql, related_items, serving
+from tillwise.operators import duckdb_sql, orders, related_items, serving
 from tillwise.plans import refresh
-from tillwise.plans.duckdb_sql import MEASURES_BEFORE_AND_AFTER
+from tillwise.plans.duckdb_sql import MAINTAINED_FEATURES, MEASURES_BEFORE_AND_AFTER
+from tillwise.sources import backfill, cleaning
+from tillwise.streaming.duckdb_sql import VISITOR_HISTORIES
 
 VISITS = {1: [10, 20], 2: [10, 20], 3: [10], 4: [30]}
 EVENTS = [(millis(ms=step), who, "view", item, None) for who in VISITS for step, item in enumerate(VISITS[who])]
@@ -116,7 +119,7 @@ def test_a_stopped_daily_update_is_completed_and_may_be_repeated(spark, odd_dir,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "build_forecast_features", stop)
+        patch.setattr(refresh.SequenceStore, "update", stop)
         refresh.daily_refresh(spark, odd_dir, str(tmp_path))
     models = {file: file.stat().st_mtime_ns for file in (tmp_path / "models").rglob("*")}
 
@@ -131,3 +134,48 @@ def test_a_stopped_daily_update_is_completed_and_may_be_repeated(spark, odd_dir,
     assert not spark.read.parquet(f"{tmp_path}/demand_forecasts").isEmpty()
     visitors = run_sql(f"SELECT DISTINCT visitorid FROM ({duckdb_sql.MERGED_EVENTS})", odd_dir)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/served_recs").select("visitorid").toArrow(), visitors)
+
+
+def test_a_daily_update_takes_up_a_backfill_and_otherwise_reads_no_old_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "STAGES", [stage for stage in refresh.STAGES if not stage.name.endswith("model")])
+    monkeypatch.setattr(serving, "recommend_next_items", lambda *_: None)
+    out_dir, tables = tmp_path / "out", {**ODD_TABLES, "event_lines": []}
+    # The correction withdraws the latest half of visitor 5's long visit and all of day 3, and adds a purchase.
+    corrected = [row for row in tables["raw_events"] if not (millis(4, 8, 11) <= (row[0] or 0) < millis(4, 9))]
+    corrected = [row for row in corrected if not millis(3) <= (row[0] or 0) < millis(4)]
+    corrected.append((millis(4, 1), 77, "transaction", 777, 1))
+    corrected_dir = write_inputs(tmp_path / "corrected", **{**tables, "raw_events": corrected})
+
+    refresh.full_refresh(spark, write_inputs(tmp_path / "in", **tables), str(out_dir))
+    backfill.backfill_events(spark, f"{corrected_dir}/raw_events.parquet", str(out_dir), [day(3), day(4)])
+    refresh.daily_refresh(spark, corrected_dir, str(out_dir))
+
+    expected = run_sql(f"SELECT visitorid, item_seq FROM ({VISITOR_HISTORIES})", corrected_dir)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/visitor_sequences").toArrow(), expected)
+
+    # Of the dates that the next delivery does not touch, everything but the files' footers is destroyed on purpose.
+    for file in out_dir.glob("clean_events/*/*.parquet"):
+        if file.parent.name not in {f"date={day(number)}" for number in (1, 9, 29, 30, 34)}:
+            content = file.read_bytes()
+            footer = int.from_bytes(content[-8:-4], "little") + 8
+            file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+            file.with_name(f".{file.name}.crc").unlink()
+    delivered_dir = write_inputs(tmp_path / "delivered", **{**ODD_TABLES, "raw_events": corrected})
+    refresh.daily_refresh(spark, delivered_dir, str(out_dir)).collect()
+
+    expected = run_sql(MAINTAINED_FEATURES, delivered_dir).drop(["moved"])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/forecast_features").toArrow(), expected)
+
+
+def test_order_figures_follow_the_dates_and_the_category_of_the_time(spark, odd_dir, tmp_path):
+    folder = str(tmp_path)
+    cleaning.clean_events(spark, odd_dir, folder, by_date=True)
+    cleaning.clean_properties(spark, odd_dir, folder, by_date=True)
+
+    figures = orders.build_order_kpis(spark, folder, folder, day(2), day(20), categories=[4])
+
+    selected = f"FROM ({duckdb_sql.EVENTS_ASOF_ATTRIBUTES}) WHERE categoryid = 4"
+    statement = duckdb_sql.DAILY_ORDER_KPIS.replace(duckdb_sql.EVENTS_ASOF_ATTRIBUTES, selected)
+    expected = run_sql(f"FROM ({statement}) WHERE date BETWEEN '{day(2)}' AND '{day(20)}'", odd_dir)
+    assert_same_rows(figures.toArrow(), expected)
+    assert max(expected["date"].to_pylist()) == day(9)
