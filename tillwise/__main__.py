@@ -18,18 +18,23 @@ from tillwise.operators import (
     demand,
     embeddings,
     exploration,
+    factors,
     features,
     forecast_quality,
+    intervals,
+    journeys,
+    network_search,
     next_item,
+    orders,
     related_items,
     sales,
     sequences,
     serving,
     sessions,
 )
-from tillwise.plans import refresh
-from tillwise.sources import cleaning, deliveries
-from tillwise.streaming import live_tables
+from tillwise.plans import maintenance, refresh, retraining
+from tillwise.sources import backfill, cleaning, deliveries
+from tillwise.streaming import live_tables, timely
 
 JOBS = [
     cleaning.clean_events,
@@ -42,6 +47,7 @@ JOBS = [
     deliveries.refresh_item_day_features,
     deliveries.extend_item_index,
     deliveries.upsert_item_properties,
+    backfill.backfill_events,
     exploration.daily_event_volume,
     exploration.hour_weekday_matrix,
     exploration.visitor_activity_stats,
@@ -63,6 +69,8 @@ JOBS = [
     sessions.session_funnel,
     sessions.bot_filter,
     sessions.eligible_events_filter,
+    journeys.visitor_journeys,
+    journeys.read_journeys,
     catalog.item_attributes,
     catalog.events_asof_attributes,
     catalog.category_paths,
@@ -93,14 +101,19 @@ JOBS = [
     next_item.train_next_item_model,
     next_item.fit_next_item_model,
     next_item.tune_next_item_model,
-    embeddings.visitor_factor_recs,
+    factors.visitor_factor_recs,
+    factors.indexed_factor_recs,
+    factors.index_item_factors,
+    factors.recommend_from_index,
     embeddings.train_recurrent_recommender,
-    embeddings.search_recurrent_model,
+    network_search.search_recurrent_model,
+    network_search.search_networks,
     demand.demand_holdout_split,
     demand.demand_time_folds,
     demand.train_demand_baseline,
     demand.fit_demand_baseline,
     demand.train_demand_trees,
+    demand.demand_boosting_curve,
     demand.demand_feature_importance,
     demand.tune_demand_model,
     demand.search_demand_model,
@@ -111,6 +124,8 @@ JOBS = [
     demand.compare_demand_models,
     sales.business_insights,
     sales.daily_sales_trend,
+    orders.daily_order_kpis,
+    orders.build_order_kpis,
     sales.ledger_filter_choices,
     sales.filtered_category_ranking,
     sales.winter_category_ranking,
@@ -135,6 +150,8 @@ JOBS = [
     serving.served_demand_forecast,
     serving.forecast_demand,
     serving.model_vs_actual_daily,
+    intervals.demand_prediction_intervals,
+    intervals.forecast_intervals,
     serving.chart_model_forecasts,
     serving.served_next_item_recs,
     serving.recommend_next_items,
@@ -144,6 +161,10 @@ JOBS = [
     refresh.full_refresh,
     refresh.daily_refresh,
     refresh.dashboard_refresh,
+    maintenance.maintain_forecast_features,
+    maintenance.maintain_reco_sequences,
+    retraining.weekly_retrain,
+    retraining.retrain_recommender,
     live_tables.stream_clean_events,
     live_tables.stream_event_volume,
     live_tables.stream_item_counts,
@@ -152,6 +173,9 @@ JOBS = [
     live_tables.stream_live_recs,
     live_tables.stream_settled_hours,
     live_tables.stream_late_cutoff,
+    timely.stream_timely_events,
+    timely.stream_closed_sessions,
+    timely.stream_active_items,
 ]
 
 
