@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents_of, made_up_words, with_clashing_columns
 from tillwise.llm import decontamination
+from tillwise.llm.decontamination import find_benchmark_leaks, find_leaks_exhaustively
 
 
 def leaks_by_brute_force(documents: dict, items: dict) -> dict[tuple[int, int], tuple[int, float]]:
@@ -46,8 +47,22 @@ def test_the_sample_has_exactly_the_leaks_that_a_text_search_finds(spark, medium
     assert sorted(leaks) == [(doc, item) for doc in documents for item in items if items[item] in documents[doc]] != []
 
 
-@pytest.mark.parametrize(("seed", "broadcast_rows", "index_rows"), [(7, 2_000_000, 2_000_000), (10, 0, 250)])
-def test_the_index_misses_no_passage(spark, monkeypatch, seed, broadcast_rows, index_rows):
+def assert_recall(search, leaks: list, expected: dict) -> None:
+    """Whatever a search reports must be exact. The exhaustive one must report all, and SimHash nine in ten."""
+    found = {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks}
+    assert len(found) == len(leaks) >= len(expected) * (1 if search is find_leaks_exhaustively else 0.9)
+    assert found == {pair: expected.get(pair) for pair in found}
+
+
+@pytest.mark.parametrize(
+    ("search", "seed", "broadcast_rows", "index_rows"),
+    [
+        (find_leaks_exhaustively, 7, 2_000_000, 2_000_000),
+        (find_leaks_exhaustively, 10, 0, 250),
+        (find_benchmark_leaks, 10, 0, 150_000),
+    ],
+)
+def test_copies_are_found_wherever_they_start(spark, monkeypatch, caplog, search, seed, broadcast_rows, index_rows):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(seed)
     items = {length: made_up_words(length, length) for length in (3, 6, 7, 14, 15, 22, 30, 31, 59, 100, 400)}
@@ -63,7 +78,7 @@ def test_the_index_misses_no_passage(spark, monkeypatch, seed, broadcast_rows, i
     item_rows = [(item_id, " ".join(words)) for item_id, words in items.items()]
     item_rows += [item_rows[0], (None, None), (1, ""), (2, "too short")]
 
-    leaks = decontamination.find_benchmark_leaks(
+    leaks = search(
         documents_of(spark, [*rows, rows[0], (None, rows[0][1]), (-1, None), (-2, ""), (-3, "too short")]),
         with_clashing_columns(spark.createDataFrame(item_rows, "item_id long, text string")),
         index_rows_per_pass=index_rows,
@@ -72,11 +87,12 @@ def test_the_index_misses_no_passage(spark, monkeypatch, seed, broadcast_rows, i
     found = {(row.doc_id, row.item_id): row for row in leaks}
     assert len(found) == len(leaks) > 0.8 * len(documents)
     assert {pair: found[pair].first_word for pair in verbatim} == verbatim
-    expected = leaks_by_brute_force(documents, items)
-    assert {pair: (row.first_word, row.similarity) for pair, row in found.items()} == expected
+    assert_recall(search, leaks, leaks_by_brute_force(documents, items))
+    assert "3 benchmark items have fewer than 3 words" in caplog.text
 
 
-def test_every_edited_copy_that_is_similar_enough_is_found(spark):
+@pytest.mark.parametrize("search", [find_benchmark_leaks, find_leaks_exhaustively])
+def test_edited_copies_that_are_similar_enough_are_found(spark, search):
     # The items and their corrupted copies are made up for the test. Some items share an opening or repeat themselves.
     rng = random.Random(3)
     items = {length: made_up_words(length, length) for length in (8, 15, 22, 31, 45, 59, 130)}
@@ -93,14 +109,14 @@ def test_every_edited_copy_that_is_similar_enough_is_found(spark):
             lead, tail = (made_up_words(seed + len(documents), rng.randrange(40)) for seed in (1000, 2000))
             documents[len(documents)] = lead + edited + tail
 
-    leaks = decontamination.find_benchmark_leaks(
+    leaks = search(
         documents_of(spark, [(doc_id, " ".join(words)) for doc_id, words in documents.items()]),
         spark.createDataFrame([(key, " ".join(words)) for key, words in items.items()], "item_id long, text string"),
     ).collect()
 
     expected = leaks_by_brute_force(documents, items)
-    assert len(leaks) == len(expected) > 200
-    assert {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in leaks} == expected
+    assert len(expected) > 200
+    assert_recall(search, leaks, expected)
 
 
 def test_instructions_that_all_items_share_are_no_leak(spark):
@@ -111,3 +127,12 @@ def test_instructions_that_all_items_share_are_no_leak(spark):
     leaks = decontamination.find_benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
 
     assert leaks.collect() == [(2, 7, 0, 42, 1.0)]
+
+
+def test_a_very_long_text_is_searched_whole_and_an_empty_benchmark_finds_nothing(spark):
+    item = " ".join(made_up_words(1, 20))
+    documents = documents_of(spark, [(1, "filler " * 300_000 + item)])
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+
+    assert find_benchmark_leaks(documents, benchmark).collect() == [(1, 5, 300_000, 20, 1.0)]
+    assert find_benchmark_leaks(documents, benchmark.limit(0)).isEmpty()

@@ -5,99 +5,284 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import reduce
+from itertools import combinations, zip_longest
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 # Tables of a few numbers per row are broadcast up to this many rows, and joined by a shuffle beyond it.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
+
+# A window is up to six strides long, and a stride is a power of two of words.
+STRIDES = (1, 2, 4, 8, 16)
+MAX_STRIDES = 6
+# Long documents are fingerprinted in overlapping segments, which bounds the memory that a row needs.
+SEGMENT_WORDS = 4096
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str, exhaustive: bool = False) -> DataFrame:
     """List the documents that contain a benchmark item, verbatim or lightly edited."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_benchmark_leaks(documents, benchmark)
+    return (find_leaks_exhaustively if exhaustive else find_benchmark_leaks)(documents, benchmark)
 
 
 def find_benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
+    radius: int = 11,
     min_similarity: float = 0.5,
     shingle_words: int = 3,
-    index_rows_per_pass: int = MAX_BROADCAST_ROWS,
+    index_rows_per_pass: int = 8_000_000,
 ) -> DataFrame:
-    """Find every document with a passage that is similar to a benchmark item, wherever the passage starts.
+    """Find the documents that hold a benchmark item by the SimHash of item-sized windows, and verify each match.
+
+    Each item sets its own window: the longest one that every copy of the item must cover when windows start at
+    multiples of a stride. That is over three fifths of the item, up to 96 words. All of the item's own windows of that
+    size are indexed, so a verbatim copy is always found. Fingerprints are cut into four blocks of 16 bits. Two that
+    differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block, and the index lists all such
+    variants, so no fingerprint within the radius is missed (Norouzi et al., CVPR 2012). Edits can push all windows of a
+    copy beyond the radius; ``find_leaks_exhaustively`` misses none.
 
-    A passage has as many words as the item, or fewer where the text ends. It is a leak if the weighted Jaccard
+    Around every hit, all passages with as many words as the item are measured. One is a leak if the weighted Jaccard
     similarity of their word shingles reaches ``min_similarity``. Shingles weigh by their rarity in the benchmark, so
     the instructions that many items share count for little.
 
-    The search is exact. A leak must hold at least ``min_similarity`` of its item's weight, so every shingle of the
-    corpus is looked up in an index of the items, and wherever the hits add up to that much, all passages are measured.
-
-    The corpus has a shingle per word, far too many to shuffle, so the index always travels to them. It is broadcast in
-    slices of about ``index_rows_per_pass`` rows, at most one row for each word of an item, and the documents are read
-    once per slice. The setting changes the cost and not the result.
+    The corpus has a window or so per word, far too many to shuffle, so the index travels to them. It is broadcast in
+    slices of about ``index_rows_per_pass`` entries of eight bytes, and the documents are read once per slice. The
+    setting changes the cost and not the result.
 
     Returns the best passage for each document and item, the first among equals: ``doc_id, item_id, first_word,
-    n_words, similarity``. Words are runs of letters and digits in any case, counted from 0. Clean documents, null or
-    empty texts, documents without an id and items shorter than one shingle give no rows. Repeated rows count once and
-    other columns are ignored.
+    n_words, similarity``. Words are runs of letters and digits in any case, counted from 0, and texts of any length are
+    searched whole. Clean documents, null or empty texts, documents without an id and an empty table on either side give
+    no rows. Items shorter than one shingle would match anywhere, so they are only counted in a warning. Repeated rows
+    count once and other columns are ignored.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    items = _Benchmark(benchmark, min_similarity, shingle_words)
     documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    return _measure_stretches(documents, _near_fingerprints(documents, items, radius, index_rows_per_pass), items)
 
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{javaLetterOrDigit}+"), "")
-    n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(0))
-    phrases = F.arrays_zip(*[F.slice("words", place + 1, n_shingles) for place in range(shingle_words)])
-    shingle = F.xxhash64("phrase").alias("shingle")
-    n_words, position = F.col("n_words"), F.col("position")
 
-    items = (
-        benchmark.select("item_id", words.alias("words"))
+def find_leaks_exhaustively(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    min_similarity: float = 0.5,
+    shingle_words: int = 3,
+    index_rows_per_pass: int = 2_000_000,
+) -> DataFrame:
+    """Like ``find_benchmark_leaks``, but look up every shingle of the corpus, so that no similar passage is missed."""
+    items = _Benchmark(benchmark, min_similarity, shingle_words)
+    documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    return _measure_stretches(documents, _shared_shingles(documents, items, index_rows_per_pass), items)
+
+
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{javaLetterOrDigit}+"), "")
+
+
+class _Benchmark:
+    """The searchable ``items``, and their distinct ``shingles`` with ``holders`` and ``weight``."""
+
+    def __init__(self, benchmark: DataFrame, min_similarity: float, shingle_words: int):
+        ensure_checkpoint_dir(benchmark.sparkSession)
+        self.min_similarity, self.shingle_words = min_similarity, shingle_words
+        n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(0))
+        self.phrases = F.arrays_zip(*[F.slice("words", place + 1, n_shingles) for place in range(shingle_words)])
+
+        items = (
+            benchmark.select("item_id", _words().alias("words"))
+            .distinct()
+            .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
+            .checkpoint()
+        )
+        is_searchable = F.col("n_words") >= shingle_words
+        searchable, too_short = items.agg(F.count_if(is_searchable), F.count_if(~is_searchable)).first()
+        if too_short:
+            log.warning("%d benchmark items have fewer than %d words and are not searched.", too_short, shingle_words)
+        self.items = items.where(is_searchable)
+
+        shingles = self.items.withColumn("phrase", F.explode(self.phrases))
+        shingles = shingles.select("item", "item_id", "n_words", F.xxhash64("phrase").alias("shingle")).distinct()
+        holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+        # A shingle that no item holds weighs as much as one that a single item holds.
+        self.weight = F.log1p(searchable / F.coalesce("holders", F.lit(1)))
+        shingles = shingles.join(holders.hint("rebalance"), "shingle").withColumn("weight", self.weight)
+        self.shingles = shingles.checkpoint()
+
+
+# Two ways to propose stretches, as rows ``doc_id, item, n_words, offset``. For an item of n words, a stretch is the 2n
+# words from the offset on, and stands for all the passages that start in its first half.
+
+
+def _near_fingerprints(documents: DataFrame, benchmark: _Benchmark, radius: int, rows_per_pass: int) -> DataFrame:
+    n_words, word_hashes = F.col("n_words"), F.transform("words", lambda word: F.xxhash64(word))
+    stride = F.coalesce(*[F.when(n_words + 1 >= 4 * size, size) for size in reversed(STRIDES)], F.lit(1))
+    strides = F.least(F.floor((n_words + 1) / stride) - 1, F.lit(MAX_STRIDES)).cast("int")
+    items = benchmark.items.withColumns({"words": word_hashes, "item_stride": stride, "item_strides": strides})
+    shapes = sorted(map(tuple, items.select("item_stride", "item_strides").distinct().collect())) or [(1, 1)]
+
+    window_words = F.col("item_stride") * F.col("item_strides")
+    item_windows = items.withColumn("in_item", F.explode(F.sequence(F.lit(0), n_words - window_words)))
+    item_windows = item_windows.withColumn("words", F.slice("words", F.col("in_item") + 1, window_words))
+    item_prints = (
+        _fingerprint_windows(item_windows, shapes)
+        .where((F.col("stride") == F.col("item_stride")) & (F.col("strides") == F.col("item_strides")))
+        .select("stride", "strides", "fingerprint", "item", "n_words", "in_item")
+        .checkpoint()
+    )
+
+    # Shape, block number and block value make one small number, which a hash join can look up in a plain array.
+    shape = F.bit_count(F.col("stride") - 1) * MAX_STRIDES + F.col("strides")
+    blocks = [F.shiftright("fingerprint", 16 * block).bitwiseAND(0xFFFF) for block in range(4)]
+    block_keys = F.array(*[F.shiftleft(shape * 4 + number, 16) + block for number, block in enumerate(blocks)])
+    flips = [sum(1 << bit for bit in bits) for n in range(radius // 4 + 1) for bits in combinations(range(16), n)]
+    n_slices = max(math.ceil(item_prints.count() * len(blocks) * len(flips) / rows_per_pass), 1)
+
+    def index(number: int) -> DataFrame:
+        return (
+            item_prints.where(F.pmod(F.xxhash64("fingerprint"), n_slices) == number)
+            .withColumn("key", F.explode(block_keys))
+            .withColumn("flip", F.explode(F.lit(flips)))
+            .groupBy(F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+            .agg(F.collect_set("fingerprint").alias("listed"))
+        )
+
+    starts = F.sequence(F.lit(0), F.size("words"), F.lit(SEGMENT_WORDS))
+    segments = F.transform(starts, lambda start: F.slice("words", start + 1, SEGMENT_WORDS + STRIDES[-1] * MAX_STRIDES))
+    segments = (
+        documents.withColumn("words", _words())
+        .select("doc_id", word_hashes.alias("words"))
+        .select("doc_id", F.posexplode(segments).alias("segment", "words"))
+    )
+    probes = _fingerprint_windows(segments, shapes).withColumn("key", F.explode(block_keys))
+    position = F.col("segment") * SEGMENT_WORDS + F.col("start")
+    # Each pass is stored before the next begins, so the executors need only one slice at a time.
+    hits = [
+        probes.join(F.broadcast(index(number)), "key")
+        .withColumn("listed", F.explode("listed"))
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("listed"))) <= radius)
+        .select("doc_id", position.alias("position"), "stride", "strides", F.col("listed").alias("fingerprint"))
+        .checkpoint()
+        for number in range(n_slices)
+    ]
+    # Inserted and deleted words shift a copy's start, so the stretch reaches half an item to either side of it.
+    offset = F.greatest(F.col("position") - F.col("in_item") - F.shiftright(n_words, 1), F.lit(0))
+    return (
+        reduce(DataFrame.unionByName, hits)
+        .join(item_prints, ["stride", "strides", "fingerprint"])
+        .select("doc_id", "item", "n_words", offset.alias("offset"))
         .distinct()
-        .withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")})
-        .where(n_words >= shingle_words)
         .checkpoint()
     )
-    item_shingles = items.withColumn("phrase", F.explode(phrases)).select("item", "item_id", "n_words", shingle)
-    item_shingles = item_shingles.distinct().checkpoint()
-    holders = item_shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    # A shingle that no item holds weighs as much as one that a single item holds.
-    weight = F.log1p(items.count() / F.coalesce("holders", F.lit(1)))
-    weighted = item_shingles.join(holders.hint("rebalance"), "shingle").withColumn("weight", weight)
 
+
+def _fingerprint_windows(rows: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
+    """Replace the hashes in ``words`` by a row ``stride, strides, start, fingerprint`` per window of each shape.
+
+    A bit of a fingerprint is set if it is set in at least half of the window's word hashes. These votes are counted
+    once for runs of 2, 4, 8 and 16 words, each from the size before, so a window costs a few additions however long
+    it is. Windows that overrun the text are left out.
+    """
+    carried = [name for name in rows.columns if name != "words"]
+    digits = [f"digit{place}" for place in range(len(STRIDES))]
+
+    # Counts are scaled to the longest stride, so that the same expressions serve every stride below.
+    def scaled(count: list[Column]) -> Column:
+        padded = [F.lit(0).cast("long")] * (len(digits) - len(count)) + count
+        return F.struct(*[digit.alias(name) for digit, name in zip(padded, digits)])
+
+    rows = rows.withColumns({"length": F.size("words"), "votes1": F.transform("words", lambda word: scaled([word]))})
+    for stride in STRIDES[:-1]:
+
+        def join_runs(left: Column, right: Column) -> Column:
+            used = digits[-stride.bit_length() :]
+            return scaled(_add_votes(*[[run[name] for name in used] if stride > 1 else [run] for run in (left, right)]))
+
+        runs = f"votes{stride}" if stride > 1 else "words"
+        evens = F.filter(runs, lambda _, position: position.bitwiseAND(1) == 0)
+        odds = F.filter(runs, lambda _, position: position.bitwiseAND(1) == 1)
+        rows = rows.withColumn(f"votes{2 * stride}", F.zip_with(evens, odds, join_runs))
+
+    levels = [
+        F.struct(
+            F.lit(stride).alias("stride"),
+            F.lit([strides for size, strides in shapes if size == stride]).alias("choices"),
+            F.col(f"votes{stride}").alias("votes"),
+        )
+        for stride in sorted({size for size, _ in shapes})
+    ]
+    following = F.arrays_zip(
+        F.sequence(F.lit(0), F.col("length"), F.col("stride")).alias("start"),
+        *[F.slice("votes", n + 1, F.size("votes")).alias(f"run{n}") for n in range(MAX_STRIDES)],
+    )
+    starts = rows.select(*carried, "length", F.inline(F.array(*levels))).select(
+        *carried, "length", "stride", "choices", F.inline(following)
+    )
+
+    sizes = {strides for _, strides in shapes}
+    total, fingerprints = [], [F.lit(None)]
+    for strides in range(1, max(sizes) + 1):
+        run = {f"run{strides}_{name}": F.coalesce(f"run{strides - 1}.{name}", F.lit(0)) for name in digits}
+        added = _add_votes(total, [F.col(name) for name in run])[: (strides * STRIDES[-1]).bit_length()]
+        added = {f"total{strides}_{place}": digit for place, digit in enumerate(added)}
+        starts, total = starts.withColumns(run).withColumns(added), [F.col(name) for name in added]
+
+        # Compare the 64 counts with half of the votes, from the lowest binary digit upwards.
+        half, majority = strides * STRIDES[-1] // 2, F.lit(-1)
+        for place, digit in enumerate(total):
+            majority = majority.bitwiseAND(digit) if half >> place & 1 else majority.bitwiseOR(digit)
+        wanted = F.array_contains("choices", strides) & (F.col("start") + F.col("stride") * strides <= F.col("length"))
+        fingerprints.append(F.when(wanted, majority) if strides in sizes else F.lit(None))
+    windows = starts.select(*carried, "stride", "start", F.posexplode(F.array(*fingerprints)))
+    windows = windows.withColumnsRenamed({"pos": "strides", "col": "fingerprint"})
+    return windows.where(F.col("fingerprint").isNotNull())
+
+
+def _add_votes(left: list[Column], right: list[Column]) -> list[Column]:
+    """Add 64 pairs of counters at once. Each long holds one binary digit of all 64, the lowest digit first."""
+    (one, other), *higher = zip_longest(left, right, fillvalue=F.lit(0))
+    total, carry = [one.bitwiseXOR(other)], one.bitwiseAND(other)
+    for one, other in higher:
+        total.append(one.bitwiseXOR(other).bitwiseXOR(carry))
+        carry = one.bitwiseAND(other).bitwiseOR(one.bitwiseXOR(other).bitwiseAND(carry))
+    return [*total, carry]
+
+
+def _shared_shingles(documents: DataFrame, benchmark: _Benchmark, rows_per_pass: int) -> DataFrame:
+    """A leak holds at least ``min_similarity`` of its item's weight, so propose wherever the hits add up to that."""
+    n_words, position = F.col("n_words"), F.col("position")
     # A shingle that many items share would propose all of them. An item's commonest shingles stay out of the index as
     # long as they cannot make a leak by themselves, and every passage is credited with them instead.
     # The 1e-9 admits the passages that reach the minimum only by rounding.
     of_item = Window.partitionBy("item")
-    leak_weight = (min_similarity - 1e-9) * F.sum("weight").over(of_item)
+    leak_weight = (benchmark.min_similarity - 1e-9) * F.sum("weight").over(of_item)
     common_weight = F.sum("weight").over(of_item.orderBy(F.desc("holders"), "shingle"))
     credit = F.sum(F.when(F.col("credited"), F.col("weight")).otherwise(0.0)).over(of_item)
     index = (
-        weighted.withColumn("credited", (F.col("holders") > 1) & (common_weight < leak_weight))
+        benchmark.shingles.withColumn("credited", (F.col("holders") > 1) & (common_weight < leak_weight))
         .withColumn("needed_weight", leak_weight - credit)
         .where(~F.col("credited"))
         .select("shingle", "item", "n_words", "weight", "needed_weight")
         .checkpoint()
     )
-    n_slices = max(math.ceil(index.count() / index_rows_per_pass), 1)
+    n_slices = max(math.ceil(index.count() / rows_per_pass), 1)
 
-    # For an item of n words, a stretch of 2n words begins at every multiple of n. It holds all the passages that start
-    # in its first half, and each hit counts for the two stretches that it lies in.
+    # A stretch begins at every multiple of the item's length, and each hit counts for the two that it lies in.
     probes = (
-        documents.select("doc_id", words.alias("words"))
-        .select("doc_id", F.posexplode(phrases).alias("position", "phrase"))
-        .select("doc_id", "position", shingle)
+        documents.select("doc_id", _words().alias("words"))
+        .select("doc_id", F.posexplode(benchmark.phrases).alias("position", "phrase"))
+        .select("doc_id", "position", F.xxhash64("phrase").alias("shingle"))
     )
     last_offset = position - position % n_words
-    # Each pass is stored before the next begins, so the executors need only one slice at a time.
     passes = [
         probes.join(F.broadcast(index.where(F.pmod("item", F.lit(n_slices)) == number)), "shingle")
         .withColumn("offset", F.explode(F.array(last_offset - n_words, last_offset)))
@@ -109,30 +294,48 @@ def find_benchmark_leaks(
         .checkpoint()
         for number in range(n_slices)
     ]
-    candidates = reduce(DataFrame.unionByName, passes)
+    return reduce(DataFrame.unionByName, passes)
+
+
+# Verification
+
+
+def _measure_stretches(documents: DataFrame, candidates: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """Measure every passage of the proposed stretches exactly, and keep the best leak of each document and item."""
+    min_similarity, shingle_words, weight = benchmark.min_similarity, benchmark.shingle_words, benchmark.weight
+    n_words, position = F.col("n_words"), F.col("position")
+
+    holders = benchmark.shingles.select("shingle", "holders").distinct()
+    in_item = benchmark.shingles.select("item", "shingle", F.lit(True).alias("in_item"))
+    item_weights = benchmark.shingles.groupBy("item", "item_id").agg(F.sum("weight").alias("item_weight"))
+    fewest_shared = benchmark.shingles.groupBy("item").agg(
+        F.collect_list("shingle").alias("own"), (min_similarity * F.sum("weight") / F.max("weight")).alias("fewest")
+    )
+    if benchmark.shingles.count() <= MAX_BROADCAST_ROWS:
+        holders, in_item, item_weights = F.broadcast(holders), F.broadcast(in_item), F.broadcast(item_weights)
+        fewest_shared = F.broadcast(fewest_shared)
 
     per_document = candidates.groupBy("doc_id").agg(
         F.collect_list(F.struct("item", "n_words", "offset")).alias("candidates")
     )
     if candidates.count() <= MAX_BROADCAST_ROWS:
         per_document = F.broadcast(per_document)
+    # Most chance hits share too few shingles with their item to hold a leak, and go before the shuffle.
     # The digest keeps apart different texts that share an id.
     stretch = ["doc_id", "item", "n_words", "offset", "digest"]
     stretches = (
         documents.join(per_document, "doc_id")
-        .select("doc_id", words.alias("words"), "candidates")
+        .select("doc_id", _words().alias("words"), "candidates")
         .select("doc_id", "words", F.inline("candidates"))
         .withColumn("words", F.slice("words", F.col("offset") + 1, 2 * n_words))
-        .withColumn("digest", F.xxhash64("words"))
+        .join(fewest_shared, "item")
+        .withColumn("shingles", F.transform(benchmark.phrases, lambda phrase: F.xxhash64(phrase)))
+        .where(F.size(F.array_intersect("shingles", "own")) >= F.col("fewest") - 1e-6)
+        .select("doc_id", "item", "n_words", "offset", F.xxhash64("shingles").alias("digest"), "shingles")
         .repartition(*stretch)
         .distinct()
     )
 
-    in_item = item_shingles.select("item", "shingle", F.lit(True).alias("in_item"))
-    item_weights = weighted.groupBy("item", "item_id").agg(F.sum("weight").alias("item_weight"))
-    if item_shingles.count() <= MAX_BROADCAST_ROWS:
-        holders, in_item, item_weights = F.broadcast(holders), F.broadcast(in_item), F.broadcast(item_weights)
-
     # As a passage slides along a stretch, a shingle counts from the start that reaches it and has left its previous
     # occurrence behind, until the start passes it. Running sums of these changes measure all passages in one sweep.
     previous = F.lag("position", default=-1).over(Window.partitionBy(*stretch, "shingle").orderBy("position"))
@@ -140,8 +343,7 @@ def find_benchmark_leaks(
     leaves = F.struct((position + 1).alias("start"), (-weight).alias("change"))
     up_to_start = Window.partitionBy(*stretch).orderBy("start")
     passages = (
-        stretches.select(*stretch, F.posexplode(phrases).alias("position", "phrase"))
-        .select(*stretch, "position", shingle)
+        stretches.select(*stretch, F.posexplode("shingles").alias("position", "shingle"))
         .withColumn("counts_from", F.greatest(position + shingle_words - n_words, previous + 1))
         .join(holders, "shingle", "left")
         .join(in_item, ["item", "shingle"], "left")
