@@ -120,6 +120,9 @@ def test_wording_differences_decide(spark):
         "All rights reserved. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
         "word " * 300_000 + "Released under the MIT License.\n" * 200: ["MIT"],
         "The logo is not licensed under the MIT License. The code is licensed under the MIT License.": ["MIT"],
+        "It is no longer licensed under the MIT License, and not licensed under CC BY 4.0.": [],
+        "// SPDX-License-Identifier: GPL-3.0-or-later\n// SPDX-License-Identifier: MIT": ["GPL-3.0", "MIT"],
+        "This work is CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     }
     documents = documents_of(spark, list(enumerate(expected)) * 2)
 
@@ -131,6 +134,38 @@ def test_wording_differences_decide(spark):
     assert compliance.scan_licenses(documents.limit(0)).isEmpty()
 
 
+def test_compression_picks_what_comparing_every_template_would(monkeypatch):
+    # The notices are corrupted for the test: one word in 15 is replaced.
+    rng, texts = random.Random(4), []
+    for notice in [notice for notices in LICENSE_TEMPLATES.values() for notice in notices] * 3:
+        edited = ["edit" if rng.random() < 1 / 15 else word for word in notice.split()]
+        texts.append(" ".join([*made_up_words(len(texts), 30), *edited, *made_up_words(len(texts) + 1, 30)]))
+    wordings = [
+        (name, compliance.LICENSE_WORD.findall(notice.lower()))
+        for name, notices in LICENSE_TEMPLATES.items()
+        for notice in notices
+    ]
+
+    def licenses(winners):
+        matcher = compliance._NoticeMatcher(wordings, re.compile("|".join(compliance.LICENSE_CUES)), 0.85, winners)
+        return [[(found["license"], found["start"]) for found in matcher.find(text, 0, len(text))] for text in texts]
+
+    by_brute_force = licenses(winners=len(wordings))
+    assert licenses(winners=6) == by_brute_force
+    assert sum(map(bool, by_brute_force)) > 0.6 * len(texts)
+
+    monkeypatch.setattr(compliance._NoticeMatcher, "_saved_bytes", lambda *_: 0)
+    assert sum(map(bool, licenses(winners=6))) < 0.2 * len(texts)
+
+
+def test_of_two_licenses_with_the_same_wording_the_first_by_name_counts(spark):
+    templates = {name: ["Shared under the house license."] for name in ("B", "A")}
+
+    (row,) = compliance.scan_licenses(documents_of(spark, [(1, templates["A"][0])]), templates).collect()
+
+    assert row.licenses == ["A"]
+
+
 def test_the_sample_has_exactly_the_notices_that_a_text_search_finds(spark, medium_dir):
     texts = pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
 
@@ -186,6 +221,11 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
     expected = {
         "Pay to GB82 WEST 1234 5698 7654 32 now": "Pay to <IBAN> now",
         "Pay to GB83 WEST 1234 5698 7654 32 now": None,
+        "BE68 5390 0754 7034 250 EUR": "<IBAN> 250 EUR",
+        "AT61 1904 3002 3457 3201 BANK": "<IBAN> BANK",
+        'api_key = "q7Lm2Xv9Rt4Zp1Ks8Wd3"': 'api_key = "<SECRET>"',
+        'api_key = "put-your-own-key-here"': None,
+        "commit: 9f2c41d7ab05e8c3d6174b": None,
         "4111111111111112": None,
         "SSN 123-45-6789": "SSN <SSN>",
         "part 123-45-6789": None,

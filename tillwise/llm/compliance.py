@@ -7,6 +7,7 @@ import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -110,7 +111,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
 
 # Every template holds one of these, so only text near one of them is a candidate.
-LICENSE_CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", "public domain")
+LICENSE_CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain", "cc by")
+# What stands before a mention of a license that does not apply.
+NEGATION = re.compile(r"\b(?:not|never|no longer|formerly|previously)(?: (?:\w+ed|available))?(?: under)?$")
 # Versions, negations and the words that tell related licenses apart. A notice that differs in one is another notice.
 DECISIVE_WORD = re.compile(
     r"[0-9.]+|not?|never|nc|nd|sa|noncommercial|noderivatives|sharealike|lesser|library|affero|gnu|apache|mit|mozilla"
@@ -133,19 +136,20 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES,
     cues: Sequence[str] = LICENSE_CUES,
     min_similarity: float = 0.85,
+    winners: int = 6,
 ) -> DataFrame:
     """Recognise license wording by how well a template helps to compress it.
 
-    The text around each cue is a candidate block. It is compressed alone and with every template as a raw zstandard
-    dictionary, and the templates are ranked by the bytes that they save. Compression cannot tell version 2 from
-    version 3, and in a long block its noise can outweigh a short notice. So the ranking only sets the order, and a
-    word-by-word comparison decides: ``min_similarity`` of the words agree, and no difference is a decisive word. A
-    confirmed notice is taken out and the rest of the block is ranked again.
+    At each cue, every template gets a block of the text that is just wide enough to hold it. The block is compressed
+    alone and with the template as a raw zstandard dictionary, and the templates are ranked by the share of their full
+    saving that they achieve. Only the best ``winners`` go on. Compression cannot tell version 2 from version 3, so a
+    word-by-word comparison confirms them: ``min_similarity`` of the words agree, and no difference is a decisive word.
+    Of several that pass, the one that explains the most words counts, and on a tie the first in alphabetical order.
 
     Returns per row ``doc_id``, the sorted distinct ``licenses`` and the ``findings`` in text order, each with its span
-    (code points, end exclusive), the bytes saved on that span and the words missing and added. Case, punctuation and
-    line breaks do not count. A null or empty text has no findings, rows are kept as they come, and other columns are
-    ignored.
+    (code points, end exclusive), the bytes saved and the words missing and added. Case, punctuation and line breaks do
+    not count, nor does a negated mention. Texts of any length are scanned whole. A null or empty text has no findings,
+    rows are kept as they come, so an empty table stays empty, and other columns are ignored.
     """
     wordings = [(name, LICENSE_WORD.findall(text.lower())) for name, texts in templates.items() for text in texts]
     if without_cue := [name for name, words in wordings if not any(cue in " ".join(words) for cue in cues)]:
@@ -156,7 +160,7 @@ def scan_licenses(
 
     @F.arrow_udf(FINDINGS_TYPE)
     def find_notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _NoticeMatcher(wordings, min_similarity)
+        matcher = _NoticeMatcher(wordings, cue_pattern, min_similarity, winners)
         for texts in batches:
             findings = []
             for text in (value.as_py() or "" for value in texts):
@@ -165,7 +169,11 @@ def scan_licenses(
             yield pa.array(findings, arrow_type)
 
     # Texts without a cue, which are nearly all, never leave the JVM.
-    has_cue = F.array_contains(F.array(*[F.lower("text").contains(max(cue.split(), key=len)) for cue in cues]), True)
+    lowered, quick_tests = F.lower("text"), []
+    for cue in map(str.split, cues):
+        longest = max(cue, key=len)
+        quick_tests.append(lowered.contains(longest) if len(longest) > 3 else lowered.rlike(r"\W+".join(cue)))
+    has_cue = F.array_contains(F.array(*quick_tests), True)
     return documents.select("doc_id", find_notices(F.when(has_cue, F.col("text"))).alias("findings")).select(
         "doc_id", F.sort_array(F.array_distinct("findings.license")).alias("licenses"), "findings"
     )
@@ -189,55 +197,85 @@ def _without_overlaps(findings: list[dict]) -> list[dict]:
     return kept
 
 
+@dataclass(frozen=True, eq=False)
+class _Template:
+    """A license's wording, its compressor, and how many words of a notice may lie ``before`` and ``after`` a cue."""
+
+    name: str
+    words: list[str]
+    primed: zstandard.ZstdCompressor
+    before: int
+    after: int
+
+
 class _NoticeMatcher:
     """One compressor per template, set up once for a task."""
 
-    def __init__(self, wordings: list[tuple[str, list[str]]], min_similarity: float):
-        self.min_similarity = min_similarity
-        # Negative levels store unmatched bytes as they are, so a saving measures shared wording and nothing else.
-        self.plain = zstandard.ZstdCompressor(level=-1)
-        self.templates = []
-        for name, words in wordings:
-            content = " ".join(["<" * 8, *words, ">" * 8]).encode()
-            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            self.templates.append((name, words, zstandard.ZstdCompressor(level=-1, dict_data=dictionary)))
+    def __init__(self, wordings: list[tuple[str, list[str]]], cues: re.Pattern, min_similarity: float, winners: int):
+        self.cues, self.min_similarity, self.winners = cues, min_similarity, winners
+        # The fast levels skip over short matches. Small tables keep this thorough search cheap on small blocks.
+        search = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_LAZY, min_match=4, window_log=14, hash_log=10, chain_log=10, search_log=3
+        )
+        self.plain = zstandard.ZstdCompressor(compression_params=search)
+        self.saved_bytes = lru_cache(maxsize=10_000)(self._saved_bytes)
         self.vocabulary = {word for _, words in wordings for word in words}
+        self.full_savings = {}
+        for name, words in sorted(wordings):
+            wording = " ".join(words)
+            content = f"{'<' * 8} {wording} {'>' * 8}".encode()
+            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(compression_params=search)
+            places = [wording.count(" ", 0, cue.start()) for cue in cues.finditer(wording)]
+            slack = 1 + len(words) // 5
+            primed = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
+            template = _Template(name, words, primed, max(places) + slack, len(words) - min(places) + slack)
+            self.full_savings[template] = max(self.saved_bytes(template, wording), 1)
 
     def find(self, text: str, start: int, end: int) -> Iterator[dict]:
         block = LIST_NUMBER.sub(lambda number: " " * len(number[0]), text[start:end])
         tokens = list(LICENSE_WORD.finditer(block))
         words = [token[0].lower().replace("licenc", "licens") for token in tokens]
-        while True:
-            for name, wording, primed in self._rank(words):
-                if match := self._compare(wording, words):
-                    first, last, differences = match
-                    span = {"start": start + tokens[first].start(), "end": start + tokens[last - 1].end()}
-                    saved = self._saved_bytes(primed, words[first:last])
-                    yield {**span, "license": name, "saved_bytes": saved, **differences}
-                    words[first:last] = [""] * (last - first)
-                    break
-            else:
-                return
-
-    def _rank(self, words: list[str]) -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-        """List all templates that have enough of their words here to pass the comparison, the best saving first."""
-        present = set(words)
-        possible = [
-            (name, wording, primed)
-            for name, wording, primed in self.templates
-            if sum(word in present for word in wording) / len(wording) >= self.min_similarity
-        ]
-        return sorted(possible, key=lambda entry: (self._saved_bytes(entry[2], words), entry[:2]), reverse=True)
-
-    def _saved_bytes(self, primed: zstandard.ZstdCompressor, words: list[str]) -> int:
-        """Measure how much smaller the words compress with a template than without one."""
-        # Words that no template knows cannot save anything. The filler is there because zstandard starts no match in
-        # the last bytes of its input, and stores a block unchanged if there is little to gain.
-        block = " ".join([*(word for word in words if word in self.vocabulary), "#" * 64]).encode()
-        return len(self.plain.compress(block)) - len(primed.compress(block))
-
-    def _compare(self, wording: list[str], words: list[str]) -> tuple[int, int, dict] | None:
-        """Align a template with the words around their longest common run. Returns the words' range if they agree."""
+        wording = " ".join(words)
+        for place in (wording.count(" ", 0, cue.start()) for cue in self.cues.finditer(wording)):
+            # A confirmed notice is taken out, with its other cues.
+            if words[place] and (confirmed := self._confirm(words, place)):
+                *_, first, last, finding = min(confirmed, key=lambda entry: entry[:2])
+                yield {"start": start + tokens[first].start(), "end": start + tokens[last - 1].end(), **finding}
+                words[first:last] = [""] * (last - first)
+
+    def _confirm(self, words: list[str], place: int) -> list[tuple]:
+        """Compare the winners at a cue. Lists those that pass, each led by what orders them, the best being least."""
+        confirmed = []
+        for template, saved in self._rank(words, place):
+            # The words further ahead may negate the notice.
+            offset = max(place - template.before - 4, 0)
+            match = self._compare(template.words, words[offset : place + template.after], place - offset)
+            if match:
+                first, last, differences = match
+                unexplained = len(differences["added_words"]) + len(differences["missing_words"]) - (last - first)
+                finding = {"license": template.name, "saved_bytes": saved, **differences}
+                confirmed.append((unexplained, template.name, offset + first, offset + last, finding))
+        return confirmed
+
+    def _rank(self, words: list[str], place: int) -> list[tuple[_Template, int]]:
+        """The templates that come nearest to their full saving around a cue, each with the bytes that it saves."""
+        savings = {}
+        for template in self.full_savings:
+            block = words[max(place - template.before, 0) : place + template.after]
+            # Words that no template knows cannot save anything, and would only add noise.
+            savings[template] = self.saved_bytes(template, " ".join(filter(self.vocabulary.__contains__, block)))
+        return sorted(savings.items(), key=lambda entry: -entry[1] / self.full_savings[entry[0]])[: self.winners]
+
+    def _saved_bytes(self, template: _Template, block: str) -> int:
+        """Measure how much smaller a block compresses with a template than without one."""
+        # The filler is there because zstandard starts no match in the last bytes of its input, and stores a block
+        # unchanged if there is little to gain.
+        padded = f"# {block} {'#' * 64}".encode()
+        return len(self.plain.compress(padded)) - len(template.primed.compress(padded))
+
+    def _compare(self, wording: list[str], words: list[str], cue: int) -> tuple[int, int, dict] | None:
+        """Align a template with the words by their longest common run. Returns the agreeing range at the cue."""
         run = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
         slack = 1 + len(wording) // 5
         offset = max(run.b - run.a - slack, 0)
@@ -246,6 +284,9 @@ class _NoticeMatcher:
         if not common:
             return None
         first, last = common[0].b, common[-1].b + common[-1].size
+        if not first <= cue - offset < last:
+            # This is a neighbour's wording, which has cues of its own.
+            return self._compare(wording, words[: offset + first] + [""] * (last - first) + words[offset + last :], cue)
         in_template = {position for part in common for position in range(part.a, part.a + part.size)}
         in_text = {position for part in common for position in range(part.b, part.b + part.size)}
         missing = [word for position, word in enumerate(wording) if position not in in_template]
@@ -253,9 +294,8 @@ class _NoticeMatcher:
         similarity = len(in_text) / max(len(wording), last - first)
         if similarity < self.min_similarity or any(map(DECISIVE_WORD.fullmatch, missing + added)):
             return None
-        if nearby[max(first - 1, 0) : first] in (["not"], ["never"]):
-            # A negated mention is no notice, but the block may hold a real one as well.
-            return self._compare(wording, words[: offset + first] + [""] * (last - first) + words[offset + last :])
+        if NEGATION.search(" ".join(words[: offset + first][-4:])):
+            return None
         return offset + first, offset + last, {"similarity": similarity, "missing_words": missing, "added_words": added}
 
 
@@ -284,6 +324,11 @@ def is_issued_ssn(candidate: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def looks_random(candidate: str) -> bool:
+    """A generated key has letters and digits and many different characters, which a placeholder or a name has not."""
+    return len(set(candidate)) >= 10 and any(map(str.isdigit, candidate)) and any(map(str.isalpha, candidate))
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data: the pattern that proposes it, its check, its score and the words that support it."""
@@ -295,6 +340,32 @@ class Recognizer:
     context: str
 
 
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
 # (*SKIP) resumes behind a run that led nowhere. It finds the same matches, but in linear time on very long runs.
 RECOGNIZERS = (
     Recognizer(
@@ -308,11 +379,7 @@ RECOGNIZERS = (
     Recognizer("card", r"[0-9](?:[ -]?[0-9])+", passes_luhn, 0.8, "card credit visa mastercard karte carte tarjeta"),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", has_phone_length, 0.75, "phone tel call mobile fax telefon"),
     Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?(?![A-Z]{2})[A-Z0-9]{1,3})?\b",
-        passes_mod_97,
-        0.85,
-        "iban account bank konto compte cuenta",
+        "iban", rf"\b(?=[A-Z][A-Z][0-9])(?:{IBAN})\b", passes_mod_97, 0.85, "iban account bank konto compte cuenta"
     ),
     Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", is_issued_ssn, 0.4, "ssn social security"),
     Recognizer(
@@ -322,6 +389,14 @@ RECOGNIZERS = (
         0.3,
         "phone tel call mobile fax telefon téléphone teléfono",
     ),
+    # The long value of an assignment, which counts if what it is assigned to says so.
+    Recognizer(
+        "secret",
+        r"""[=:] *(?:Bearer )?["']?\K[A-Za-z0-9_+/-]{16,}+=*""",
+        looks_random,
+        0.4,
+        "key apikey secret token password passwd authorization credential",
+    ),
 )
 # Words that mark a nearby number as something other than personal data.
 IMPERSONAL_CONTEXT = frozenset("version release build order invoice serial isbn sku tracking dummy sample".split())
@@ -365,7 +440,8 @@ def find_personal_data(
 
     Returns per row ``doc_id``, the ``spans`` (kind, start, end, score; code points, end exclusive; ordered by kind as
     listed, then by start) and the ``redacted_text``, in which ``<KIND>`` stands for each. A null text counts as empty,
-    rows are kept as they come, and other columns are ignored. Nothing is shuffled.
+    and the time is linear in a text's length. Rows are kept as they come, so an empty table stays empty, and other
+    columns are ignored. Nothing is shuffled.
     """
     spans_type = to_arrow_type(DataType.fromDDL(SPANS_TYPE))
     patterns = [(recognizer, regex.compile(recognizer.pattern)) for recognizer in recognizers]
@@ -378,7 +454,7 @@ def find_personal_data(
                 if not recognizer.is_valid(match[0]) or (recognizer.score < min_score and any(claimed[start:end])):
                     continue
                 around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
-                nearby = set(re.findall(r"\w+", around.lower()))
+                nearby = set(re.findall(r"[^\W_]+", around.lower()))
                 evidence = bool(nearby.intersection(recognizer.context.split())) - bool(nearby & IMPERSONAL_CONTEXT)
                 score = min(round(recognizer.score + CONTEXT_WEIGHT * evidence, 6), 1.0)
                 if score >= min_score:

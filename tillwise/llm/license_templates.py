@@ -28,7 +28,7 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-LICENSE_TEMPLATES: dict[str, list[str]] = {
+_NOTICES: dict[str, list[str]] = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -76,7 +76,10 @@ LICENSE_TEMPLATES: dict[str, list[str]] = {
         f"CC-{code}-4.0": [
             f"Licensed under CC {code} 4.0.",
             f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+            f"CC {code} 4.0.",
         ]
         for code, terms in _CREATIVE_COMMONS_TERMS.items()
     },
 }
+
+LICENSE_TEMPLATES = {name: [*notices, f"SPDX-License-Identifier: {name}"] for name, notices in _NOTICES.items()}
