@@ -1,8 +1,10 @@
 """The two learned operators, on held-out rows: the quality classifier and the extraction of main text."""
 
 import html
+import logging
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents_of, with_clashing_columns
+from tests.llm.corpus import documents_of, made_up_words, with_clashing_columns
 from tillwise.llm import extraction, quality
 
 # A made-up article, and the furniture of made-up pages around it.
@@ -37,6 +39,31 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div>{BODY}</div><div><h3>2 replies</h3>{f'<div><b>ann</b><p>{REMARK}</div>' * 2}</div>",
     f"<form><div class='menu'>{LINKS}</div><div id='content'>{BODY}</div><div class='footer'>2020</div></form>",
     f"<title>T</title><script>a = '<p>x</p>'</script><article>{BODY}<form><p>Sign up.<input></form><![odd]></article>",
+    f"<nav>{LINKS}</nav><div class='content no-sidebar'><article>{BODY}</article></div><footer>2020</footer>",
+    f"<nav>{LINKS}</nav><article>{BODY}</article><h2>3 Comments</h2><article><p>{REMARK}</article>",
+    # The last four names occur in no training page.
+    *[
+        f"<nav>{LINKS}</nav><{tag} class='{names}'>{BODY}</{tag}><footer>2020</footer>"
+        for tag, names in [
+            ("article", "post has-comments"),
+            ("article", "post category-social"),
+            ("article", "post category-legal"),
+            ("article", "allows-comments"),
+            ("article", "hentry desk-legal wide"),
+            ("div", "story rubric-social"),
+            ("main", "layout--sidebar-left"),
+        ]
+    ],
+    *[
+        f"<nav>{LINKS}</nav><article>{BODY.replace(' fully.', f' fully. {noise}')}{noise}</article>"
+        for noise in [
+            "<ins class='ad'>Buy now.</ins>",
+            "<span class='advert'>Buy <span>boats</span> now.</span>",
+            "<cookie-notice>We use cookies, as everyone does.</cookie-notice>",
+            "<span hidden>Not shown.</span>",
+        ]
+    ],
+    f"<article>{BODY.replace('harbour', 'har<span class=big>bo</span>ur')}</article>",
 ]
 
 
@@ -47,18 +74,12 @@ def model_dir(spark, small_dir, tmp_path_factory):
     return folder
 
 
-def test_few_labels_classify_the_held_out_documents(spark, medium_dir, monkeypatch):
+def test_few_labels_classify_the_held_out_documents(spark, medium_dir, caplog):
+    caplog.set_level(logging.INFO, logger="tillwise")
     documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
     odd = documents_of(spark, [(-1, None), (-2, " \n"), *[(-3, "buy!! " * 300_000)] * 2, (None, "a")])
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     known = labels.where(F.col("doc_id") % 3 == 0)
-    training_sizes, fit_logistic = [], quality.fit_logistic
-
-    def counting_fit(rows, targets):
-        training_sizes.append(len(rows))
-        return fit_logistic(rows, targets)
-
-    monkeypatch.setattr(quality, "fit_logistic", counting_fit)
 
     scores = quality.score_quality(
         documents.unionByName(odd, allowMissingColumns=True),
@@ -68,14 +89,35 @@ def test_few_labels_classify_the_held_out_documents(spark, medium_dir, monkeypat
     held_out = scores.join(labels.where(F.col("doc_id") % 3 != 0), "doc_id").toPandas()
     assert held_out.kept[held_out.quality == 1].mean() > 0.98
     assert held_out.kept[held_out.quality == 0].mean() < 0.15
-    assert ((held_out.metadata_score > 0.5) == held_out.quality).mean() > held_out.quality.mean()
-    assert max(training_sizes) > 1.5 * training_sizes[0] == 1.5 * known.count()
+    # The sample's sources and languages say nothing about quality, so only the text view has anything to teach.
+    taught_text, taught_metadata = caplog.records[-1].args
+    assert taught_text == 0 and taught_metadata > 0.5 * known.count()
     assert scores.count() == documents.count() + 5
     assert not any(row.kept for row in scores.where(F.col("doc_id") < 0).collect())
 
 
-def test_without_both_classes_only_blank_texts_go(spark):
-    labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
+def test_telling_sources_teach_the_text_view_words_that_no_label_covers(spark):
+    # Made-up texts on 40 topics, each with words of its own. The odd topics are good, and only four are labelled.
+    rng, topics = random.Random(1), [made_up_words(topic, 30) for topic in range(40)]
+    rows = [(n, " ".join(rng.sample(topics[n // 40], 20)), "en", f"site{n // 40 % 2}", 100) for n in range(1600)]
+    ids = rng.sample(range(1600), 1600)
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    documents = spark.createDataFrame([(ids[n], *row) for n, *row in rows], schema).coalesce(2)
+    # One document is also labelled bad, and the higher label counts.
+    labels = [(ids[n], n // 40 % 2) for n in range(160)] + [(ids[40], 0)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int").coalesce(1)
+
+    def text_accuracy(exchanges):
+        scores = dict(quality.score_quality(documents, labels, exchanges=exchanges)["doc_id", "text_score"].collect())
+        assert scores[ids[40]] > 0.5
+        return np.mean([(scores[ids[n]] > 0.5) == n // 40 % 2 for n in range(160, 1600)])
+
+    assert text_accuracy(exchanges=0) < 0.75 < 0.9 < text_accuracy(exchanges=1)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 0)], [(1, 0), (1, 1)]])
+def test_without_both_classes_only_blank_texts_go(spark, rows):
+    labels = spark.createDataFrame(rows, "doc_id long, quality int")
 
     scores = quality.score_quality(documents_of(spark, [(1, "one"), (2, "two"), (3, "")]), labels)
 
@@ -99,6 +141,7 @@ def test_other_layouts_and_odd_pages(spark, model_dir):
         "no markup at all": "no markup at all",
         f"<nav>{LINKS}</nav><footer>2020</footer>": "",
         f"<article><p>Hi.</article><div class='ad'>{REMARK}</div>": "Hi.",
+        f"<nav>{LINKS}</nav><article>{BODY}<p><a href='/b'>See the books.</a>": " ".join([*ARTICLE, "See the books."]),
         f"<nav>{LINKS}</nav><article>{BODY * 3000}</article>": " ".join(ARTICLE * 3000),
         f"<nav>{LINKS}</nav>{'<div>' * 5000}<article>{BODY}": " ".join(ARTICLE),
     }
@@ -127,3 +170,18 @@ def test_no_node_is_kept_inside_one_that_is_dropped():
         node.gain = gain
 
     assert [node.text or node.tag for node in extraction.decode_hierarchy(nodes)] == ["body", "div", "p", "saved"]
+
+
+def test_decoding_finds_the_best_consistent_choice_of_all():
+    rng = random.Random(6)
+    for _ in range(200):
+        nodes = [extraction.Node("document", None)]
+        for _ in range(8):
+            nodes.append(extraction.Node("div", rng.choice(nodes), gain=rng.randint(-4, 3)))
+        gains = {node: node.gain for node in nodes[1:]}
+        choices = ({node for node, kept in zip(gains, keeps) if kept} for keeps in product([0, 1], repeat=len(gains)))
+        consistent = [choice for choice in choices if all(node.parent in {*choice, nodes[0]} for node in choice)]
+
+        decoded = set(extraction.decode_hierarchy(nodes))
+
+        assert decoded == max(consistent, key=lambda choice: (sum(map(gains.get, choice)), -len(choice)))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,6 +29,7 @@ BLOCK_TAGS = frozenset(
     "main article section div p pre blockquote figure figcaption address center details summary fieldset".split()
 ).union(HEADING_TAGS, LIST_TAGS, TABLE_TAGS, FURNITURE_TAGS)
 UNREAD_TAGS = frozenset("script style title noscript template svg iframe object select textarea button".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, where HTML lets authors leave out end tags. Any block also ends a <p>.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -50,6 +53,17 @@ FURNITURE_TOKENS = {
     "comments": "comment comments discussion reply replies responses".split(),
 }
 ALL_FURNITURE_TOKENS = frozenset().union(*FURNITURE_TOKENS.values())
+# Words by which a name states a condition or a topic, as in "has-comments", and not what its element is.
+QUALIFIER_TOKENS = frozenset("has no with without category tag topic open closed enabled disabled".split())
+# Tokens in none of these lists are still told apart, by a hash.
+TOKEN_BUCKETS = 8
+NO_HINTS = (0.0,) * (5 + TOKEN_BUCKETS)
+# What the heading over a thread of reader comments says.
+THREAD_HEADING = re.compile(
+    r"(?:\d+ |one |leave a |reader )?(?:comments?|repl(?:y|ies)|responses|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(?\d+\)?)?:?",
+    re.IGNORECASE,
+)
 
 
 def main_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -83,11 +97,11 @@ def training_pages(pages: DataFrame, max_crawled: int = 200, composed: int = 120
     return seeds.select(compose("id").alias("html")).unionByName(crawled)
 
 
-def train_extractor(labelled_pages: DataFrame, model_dir: str, trees: int = 10, depth: int = 6) -> None:
+def train_extractor(labelled_pages: DataFrame, model_dir: str, trees: int = 12, depth: int = 7) -> None:
     """Learn whether a DOM node holds main text, and save the trees.
 
     In the ``html`` of a labelled page, the attribute ``data-main`` marks the element with the main text. What is
-    marked ``data-noise`` inside it, or is plainly furniture by its tag or attributes, does not belong.
+    marked ``data-noise`` inside it does not belong.
     """
     ensure_checkpoint_dir(labelled_pages.sparkSession)
 
@@ -97,12 +111,12 @@ def train_extractor(labelled_pages: DataFrame, model_dir: str, trees: int = 10,
             for html in batch["html"]:
                 nodes = parse_page(html.as_py() or "")
                 for node in nodes[1:]:
-                    node.main = node.marked == "main" or (node.parent.main and not node.marked and node.cue >= 0)
+                    node.main = node.marked == "main" or (node.parent.main and not node.marked)
                 holds_main = {node for node in nodes if node.main and node.text}
                 for node in reversed(nodes[1:]):
                     if node in holds_main:
                         holds_main.add(node.parent)
-                features += node_features(nodes)
+                features += list(np.array(node_features(nodes), float))
                 labels += [float(node in holds_main) for node in nodes[1:]]
             columns = [pa.array(features, pa.list_(pa.float64())), pa.array(labels, pa.float64())]
             yield pa.record_batch(columns, names=["features", "label"])
@@ -125,7 +139,8 @@ def extract_main_text(pages: DataFrame, model_dir: str) -> DataFrame:
     inside a block becomes one space, and the chosen blocks are joined by one space in page order.
 
     Returns ``page_id, url, text, n_chars`` per row. A page that is null, empty or without main text has the empty
-    text. Broken markup is read leniently, rows are kept as they come, and other columns are ignored.
+    text. Pages of any length and depth are read whole, and broken markup leniently. A node whose gain is exactly zero
+    is dropped. Rows are kept as they come, so an empty table stays empty, and other columns are ignored.
     """
     ensemble = _Ensemble.load(pages.sparkSession, model_dir)
 
@@ -137,7 +152,7 @@ def extract_main_text(pages: DataFrame, model_dir: str) -> DataFrame:
             margins = ensemble.margins(np.array([row for nodes in parsed for row in node_features(nodes)], float))
             for node, margin in zip((node for nodes in parsed for node in nodes[1:]), margins.tolist()):
                 node.gain = margin
-            texts += [" ".join(node.text for node in decode_hierarchy(nodes) if node.text) for nodes in parsed]
+            texts += [join_texts(decode_hierarchy(nodes)) for nodes in parsed]
         return pa.array(texts, pa.string())
 
     return pages.select("page_id", "url", main_text("html").alias("text")).withColumn(
@@ -160,6 +175,16 @@ def decode_hierarchy(nodes: list[Node]) -> list[Node]:
     return [node for node in nodes[1:] if node.main]
 
 
+def join_texts(nodes: list[Node]) -> str:
+    """Join runs of text by one space, unless nothing but inline markup lay between them."""
+    pieces, gaps = [], None
+    for node in nodes:
+        if node.text:
+            pieces += [node.text] if gaps in (None, node.gaps) else [" ", node.text]
+            gaps = node.gaps
+    return "".join(pieces)
+
+
 @dataclass(frozen=True)
 class _Ensemble:
     """The nodes of saved MLlib trees as arrays, one row per tree. A leaf points to itself."""
@@ -195,15 +220,18 @@ class _Ensemble:
         return total
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or a run of text directly inside one. Counts cover the whole subtree."""
+    """A block element, an inline one with telling attributes, or a run of text. Counts cover the whole subtree."""
 
     tag: str
     parent: Node | None
     text: str = ""
-    # What tag and attributes suggest: 1 for content, -1 for furniture, -2 for what readers do not see.
+    # How many gaps, white space or the edges of blocks, lie between the runs of text up to this one.
+    gaps: int = 0
+    # What tag and attributes suggest on balance: 1 for content, -1 for furniture, -2 for what readers do not see.
     cue: int = 0
+    hints: tuple[float, ...] = NO_HINTS
     marked: str = ""
     chars: int = 0
     link_chars: int = 0
@@ -217,52 +245,45 @@ class Node:
     main: bool = False
 
 
-class _BlockParser(HTMLParser):
-    """Builds the tree of block elements. Inline markup only contributes its text."""
+class _PageParser(HTMLParser):
+    """Builds the tree of nodes. Inline markup without telling attributes only contributes its text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         # As in a browser, every page has exactly one body, whether or not its markup says so.
         self.current = Node("body", Node("document", None))
         self.nodes = [self.current.parent, self.current]
-        self.open_tags = Counter()
-        self.run, self.run_link_chars, self.in_link = [], 0, False
+        # The open elements, each with the node that was current before it.
+        self.stack: list[tuple[str, Node]] = []
+        self.open_tags, self.open_blocks = Counter(), ["body"]
+        self.run, self.run_link_chars, self.gaps, self.in_link = [], 0, 0, False
         self.unread_tag, self.unread_depth = "", 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unread_depth:
             self.unread_depth += tag == self.unread_tag
-        elif tag in BLOCK_TAGS:
-            self.end_run()
-            while self.current.tag == "p" or self.current.tag in IMPLIED_ENDS.get(tag, ()):
-                self.leave()
-            attributes = {name: value or "" for name, value in attrs}
-            marked = "main" if "data-main" in attributes else "noise" if "data-noise" in attributes else ""
-            self.current = Node(tag, self.current, cue=_cue(tag, attributes), marked=marked, titles=int(tag == "h1"))
-            self.nodes.append(self.current)
-            self.open_tags[tag] += 1
-        elif tag == "body":
-            self.nodes[1].marked = "main" if "data-main" in dict(attrs) else ""
-        elif tag == "a":
-            self.in_link = any(name == "href" for name, _ in attrs)
         elif tag in ("br", "hr"):
             self.run.append(" ")
-        else:
+        elif tag in UNREAD_TAGS or tag in VOID_TAGS:
             self.current.controls += tag in ("input", "button", "select", "textarea")
-            if tag in UNREAD_TAGS:
-                self.unread_tag, self.unread_depth = tag, 1
+            self.unread_tag, self.unread_depth = tag, int(tag in UNREAD_TAGS)
+        elif tag == "body":
+            self.nodes[1].marked = "main" if "data-main" in dict(attrs) else ""
+        elif tag not in ("html", "head"):
+            self.enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
         if self.unread_depth:
             self.unread_depth -= tag == self.unread_tag
         elif tag in BLOCK_TAGS:
-            self.end_run()
-            if self.open_tags[tag]:
-                while self.leave() != tag:
-                    pass
-                self.in_link = False
-        elif tag == "a":
-            self.in_link = False
+            self.run.append(" ")
+            while self.open_tags[tag] and self.leave() != tag:
+                pass
+        else:
+            # An inline end tag closes no block.
+            while self.open_tags[tag] and self.stack[-1][0] not in BLOCK_TAGS and self.leave() != tag:
+                pass
+            self.in_link &= tag != "a"
 
     def handle_data(self, data: str) -> None:
         if not self.unread_depth:
@@ -273,35 +294,79 @@ class _BlockParser(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the standard parser may raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def enter(self, tag: str, attributes: dict[str, str]) -> None:
+        is_block = tag in BLOCK_TAGS
+        if is_block:
+            self.run.append(" ")
+            while self.open_blocks[-1] == "p" or self.open_blocks[-1] in IMPLIED_ENDS.get(tag, ()):
+                self.leave()
+            self.open_blocks.append(tag)
+        self.stack.append((tag, self.current))
+        self.open_tags[tag] += 1
+        if tag == "a":
+            self.in_link = "href" in attributes
+
+        names = " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes])
+        cue, hints = _read_names(tag, names)
+        style = attributes.get("style", "").replace(" ", "").lower()
+        if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
+            cue = -2
+        marked = "main" if "data-main" in attributes else "noise" if "data-noise" in attributes else ""
+        if is_block or cue or names or marked or "-" in tag:
+            self.end_run()
+            self.current = Node(tag, self.current, cue=cue, hints=hints, marked=marked, titles=int(tag == "h1"))
+            self.nodes.append(self.current)
+
     def leave(self) -> str:
-        left, self.current = self.current, self.current.parent
-        self.open_tags[left.tag] -= 1
-        return left.tag
+        tag, outer = self.stack.pop()
+        self.open_tags[tag] -= 1
+        self.in_link &= tag != "a"
+        if tag in BLOCK_TAGS:
+            self.run.append(" ")
+            self.open_blocks.pop()
+        if outer is not self.current:
+            self.end_run()
+            self.current = outer
+        return tag
 
     def end_run(self) -> None:
-        if self.run and (text := " ".join("".join(self.run).split())):
+        run = "".join(self.run)
+        self.gaps += run[:1].isspace()
+        if text := " ".join(run.split()):
             links, stops = min(self.run_link_chars, len(text)), text.count(".") + text.count(",")
-            node = Node("text", self.current, text, chars=len(text), link_chars=links, stops=stops, blocks=1)
+            node = Node("text", self.current, text, self.gaps, chars=len(text), link_chars=links, stops=stops, blocks=1)
             self.nodes.append(node)
+        self.gaps += run[-1:].isspace()
         self.run, self.run_link_chars = [], 0
 
 
-def _cue(tag: str, attributes: dict[str, str]) -> int:
-    tokens = set()
-    if attributes:
-        style = attributes.get("style", "").replace(" ", "").lower()
-        if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
-            return -2
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        tokens = {token.lower() for token in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    if tag in FURNITURE_TAGS or tokens & ALL_FURNITURE_TOKENS:
-        return -1
-    return int(tag in ("article", "main") or bool(tokens & CONTENT_TOKENS))
+@lru_cache(maxsize=50_000)
+def _read_names(tag: str, names: str) -> tuple[int, tuple[float, ...]]:
+    """Count an element's names by what they suggest, and hash their tokens. A custom element's tag is a name too.
+
+    A name may be nothing but furniture ("sidebar"), partly so ("share-buttons"), a mere qualifier ("no-sidebar") or
+    content. Returns what they suggest on balance, and the counts, from which the trees can learn otherwise.
+    """
+    kinds, buckets = Counter(), [0.0] * TOKEN_BUCKETS
+    for name in [*names.split(), *[tag] * ("-" in tag)]:
+        tokens = {token.lower() for token in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        for token in tokens:
+            buckets[zlib.crc32(token.encode()) % TOKEN_BUCKETS] = 1.0
+        if tokens & ALL_FURNITURE_TOKENS:
+            others = tokens - ALL_FURNITURE_TOKENS
+            kinds["qualifier" if others & QUALIFIER_TOKENS else "partly" if others else "only"] += 1
+        else:
+            kinds["content" if tokens & CONTENT_TOKENS else "other"] += 1
+
+    is_content = tag in ("article", "main") or kinds["content"] > 0
+    is_furniture = tag in FURNITURE_TAGS or kinds["only"] or (kinds["partly"] and not kinds["content"])
+    counts = [float(kinds[kind]) for kind in ("only", "partly", "qualifier", "content", "other")]
+    return -1 if is_furniture else int(is_content), (*counts, *buckets)
 
 
 def parse_page(html: str) -> list[Node]:
     """List the document and all of its nodes that hold any text, in page order, with their subtrees' counts."""
-    parser = _BlockParser()
+    parser = _PageParser()
     # A reference this long names no character, and Python would refuse to convert its number.
     parser.feed(re.sub("&#[0-9]{100,};?", "\ufffd", html))
     parser.close()
@@ -310,6 +375,9 @@ def parse_page(html: str) -> list[Node]:
         parent = node.parent
         parent.controls += node.controls
         if node.chars:
+            # Whatever its names say, an article with a headline is no furniture.
+            if node.cue == -1 and node.tag in ("article", "main") and node.titles:
+                node.cue = 1
             node.content_cues += node.cue > 0
             parent.children.append(node)
             parent.chars += node.chars
@@ -332,6 +400,14 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
         if node.children
     }
     has_headline = any(node.tag == "h1" and not node.link_chars for node in nodes)
+    # A heading that announces comments starts a thread, which lasts until its parent ends. Children lie last first.
+    in_thread = set()
+    for node in nodes:
+        if node.tag in HEADING_TAGS and node.chars < 30 and node not in in_thread:
+            if THREAD_HEADING.fullmatch(" ".join(child.text for child in node.children[::-1]).strip()):
+                in_thread.update(node.parent.children[: node.parent.children.index(node) + 1])
+        if node in in_thread:
+            in_thread.update(node.children)
     rows, chars_before = {}, 0
     for node in nodes[1:]:
         parent = node.parent
@@ -350,11 +426,11 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
             )
             most_prose, tags = siblings[parent]
             kind = [node.tag == "text", node.tag == "p", node.tag == "h1", node.tag in ("article", "main")]
-            kind += [node.tag in group for group in (HEADING_TAGS, LIST_TAGS, TABLE_TAGS, FURNITURE_TAGS)]
+            kind += [node.tag in group for group in (HEADING_TAGS, LIST_TAGS, TABLE_TAGS, FURNITURE_TAGS, BLOCK_TAGS)]
             cues = [node.cue, node.content_cues, page.content_cues > 0, node.titles, page.titles > 0, node.controls]
             # Furniture that wraps a whole page, as a form can, is different from furniture beside marked content.
             cues.append((node.cue < 0 or furniture_share <= 1) and page.content_cues > 0)
-            cues.append(has_headline and not node.titles and not under_title)
+            cues += [has_headline and not node.titles and not under_title, node in in_thread, *node.hints]
             subtree = [node.chars, node.chars / page.chars, node.blocks, node.chars / node.blocks]
             subtree += [node.link_chars / node.chars, node.stops / node.chars]
             among_siblings = [
@@ -369,7 +445,7 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
                 parent.content_cues - node.content_cues,
             ]
             place = [chars_before / page.chars, 1 - (chars_before + node.chars) / page.chars]
-            rows[node] = [*map(float, (*kind, *cues, *inherited[node], *subtree, *among_siblings, *place))]
+            rows[node] = [*kind, *cues, *inherited[node], *subtree, *among_siblings, *place]
         chars_before += len(node.text)
     return list(rows.values())
 
@@ -377,7 +453,7 @@ def node_features(nodes: list[Node]) -> list[list[float]]:
 def compose_page(rng: random.Random) -> str:
     """Compose a labelled page from an article and the usual furniture, in semantic, class-named or bare markup.
 
-    The features see lengths and punctuation but never words, so filler words serve as well as real ones.
+    The features see lengths and punctuation but hardly any words, so filler words serve as well as real ones.
     """
     style = rng.choices(["semantic", "named", "bare"], [4, 3, 3])[0]
     typical_words = rng.choice([3, 15, 40, 40, 90])
@@ -396,9 +472,35 @@ def compose_page(rng: random.Random) -> str:
         entries = [link(count) for _ in range(rng.randint(2, 8))]
         return rng.choice([f"<ul><li>{'<li>'.join(entries)}</ul>", " | ".join(entries)])
 
-    def furniture(kind: str) -> str:
+    def mixed(name: str) -> str:
+        """Add to a name what real pages do: layout classes, and states or topics that mention furniture."""
+        mention = rng.choice(sorted(ALL_FURNITURE_TOKENS))
+        extras = ["".join(rng.choices("abcdefg", k=4)), f"{rng.choice([*sorted(QUALIFIER_TOKENS), 'xx'])}-{mention}"]
+        return " ".join([name, *(extra for extra in extras[: 1 + bool(name)] if rng.random() < 0.3)])
+
+    def inline() -> str:
+        name = rng.choice(FURNITURE_TOKENS[rng.choice(["advert", "notice"])])
+        tag, attribute = rng.choice(
+            [
+                ("span", f'data-noise class="{mixed(name)}"'),
+                ("span", "data-noise hidden"),
+                (f"{name}-{rng.choice(['box', 'notice'])}", "data-noise"),
+                ("span", f'class="{rng.choice(["xx", "yy", "zz", "text"])}"'),
+                ("xx-yy", ""),
+            ]
+        )
+        return f"<{tag} {attribute}>{rng.choice([words(1), prose(10), link(5)])}</{tag}>"
+
+    def thread_heading() -> str:
+        tag = rng.choice(["h2", "h3"])
+        return f"<{tag} data-noise>{rng.randint(2, 9)} comments</{tag}>"
+
+    def furniture(kind: str, may_be_bare: bool = True) -> str:
+        if kind == "comments" and may_be_bare and rng.random() < 0.25:
+            tag = "article" if style == "semantic" else "div"
+            return thread_heading() + f"<{tag} data-noise><p>{prose(40)}</p></{tag}>" * rng.randint(1, 4)
         comment = rng.choice(["<div>{}<p>{}</p></div>", '<article><b>{}</b><div class="text">{}</div></article>'])
-        author, heading = rng.choice([link(), words(2)]), rng.choice(["", f"<h3>{words(2)}</h3>"])
+        author, heading = rng.choice([link(), words(2)]), rng.choice(["", f"<h3>{words(2)}</h3>", thread_heading()])
         thread = "".join(comment.format(author, prose(40)) for _ in range(rng.randint(1, 7)))
         tag, content = {
             "menu": ("nav", links(2)),
@@ -412,14 +514,17 @@ def compose_page(rng: random.Random) -> str:
         }[kind]
         tag = tag if style == "semantic" else "div"
         named = style != "bare" and tag not in FURNITURE_TAGS and rng.random() < 0.95
-        name = rng.choice(FURNITURE_TOKENS[kind]) if named else ""
-        return f'<{tag} data-noise class="{name}">{content}</{tag}>'
+        name = rng.choice(FURNITURE_TOKENS[kind]) + rng.choice(["", "", "-box"]) if named else ""
+        return f'<{tag} data-noise class="{mixed(name)}">{content}</{tag}>'
 
     def block() -> str:
         choices = {
             f"<p>{prose(typical_words)}</p>": 20,
             f"<p>{prose(typical_words)} {link(4)} {prose(10)}</p>": 4,
             f"<p>{words(rng.randint(1, 60))}</p>": 2,
+            f"<p>{link(12)}</p>": 1.5,
+            f"<p>{prose(typical_words)} {inline()}{rng.choice(['', ' ' + prose(10)])}</p>": 4,
+            inline(): 1.5,
             f"<h2>{words(4)}</h2>": 2,
             f"<ul><li>{prose(6)}<li>{prose(6)}<li>{words(3)}</ul>": 1,
             f"<blockquote><p>{prose(25)}</p></blockquote>": 1,
@@ -429,7 +534,7 @@ def compose_page(rng: random.Random) -> str:
             f"<div data-noise hidden>{prose(30)}</div>": 0.5,
         }
         if style != "bare" and rng.random() < 0.08:
-            return furniture(rng.choice(list(FURNITURE_TOKENS)))
+            return furniture(rng.choice(list(FURNITURE_TOKENS)), may_be_bare=False)
         return rng.choices(list(choices), list(choices.values()))[0]
 
     title = f"<h1>{words(rng.randint(1, 10))}</h1>" * (rng.random() < 0.85)
@@ -440,7 +545,8 @@ def compose_page(rng: random.Random) -> str:
     if is_stub:
         title, body = "", f"<p>{words(1)}</p>"
     tag = rng.choice(["article", "article", "main"]) if style == "semantic" else "div"
-    name = rng.choice(sorted(CONTENT_TOKENS)) if style == "named" and rng.random() < 0.8 else ""
+    is_named = rng.random() < {"semantic": 0.4, "named": 0.8, "bare": 0}[style]
+    name = mixed(rng.choice(sorted(CONTENT_TOKENS)) if is_named else "")
     if not is_stub:
         body = rng.choice([body, body, body, f"<div>{body}</div>", f"<div>{body}</div><div>{block()}{block()}</div>"])
         title = rng.choice([title] * 5 + [f"<div>{title}</div>"])

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import new_scratch_folder
 
+log = logging.getLogger(__name__)
+
 VIEWS = ("text", "metadata")
-WORD_BUCKETS = 64
-SOURCE_BUCKETS = 24
-LANGUAGE_BUCKETS = 8
+# A view of a document is a few measures and a set of hashed tokens: its words, or its source and language.
+TOKEN_BUCKETS = 2**18
+FEATURES = (
+    "doc_id long, blank boolean, text_measures array<float>, text_tokens array<int>, "
+    "metadata_measures array<float>, metadata_tokens array<int>"
+)
 CALIBRATION_FOLDS = 5
-RIDGE = 0.1
+RIDGE = 0.02
+# A teacher must find a class this many times as likely, in odds, as its share of the labels would suggest.
+MIN_LIFT = 3
 
 # Each ASCII punctuation mark is a class of bytes of its own. Bytes in no class, as in other scripts, are not counted.
 CHARACTER_CLASSES = [string.ascii_uppercase, string.digits, *string.punctuation]
@@ -46,29 +55,29 @@ def score_quality(
 ) -> DataFrame:
     """Co-train two logistic models (Blum and Mitchell, 1998) on ``labels`` (``doc_id, quality``) and score everything.
 
-    One model sees the words and characters of a text. The other sees only facts about the page: its source, language,
-    size and layout. Both start from a repeatable sample of at most ``max_labelled`` labelled documents. In each
-    exchange they score all unlabelled documents, and each hands its most confident ones to the other as pseudo-labels,
-    ``labels_per_exchange`` more each time (never more than there are real labels) and in the proportion of the classes.
-    Each view is then calibrated on out-of-fold predictions for the real labels, and the blend that fits them best wins.
-
-    Returns ``doc_id, text_score, metadata_score, score, kept`` per row. A null or blank text scores 0. If the labels
-    lack one of the classes there is nothing to learn, and every other text scores 1. Null metadata is a value of its
-    own, null labels are ignored, of conflicting ones the higher counts, rows are kept as they come, and other columns
-    are ignored.
+    One model sees only the ``text``: its words, characters, layout and repetition. The other sees only the columns
+    ``source``, ``lang`` and ``n_chars``. Both start from a repeatable sample of at most ``max_labelled`` labelled
+    documents. In each exchange they score all unlabelled documents, and each hands its most confident ones to the other
+    as pseudo-labels, ``labels_per_exchange`` more each time (never more than there are real labels) and in the
+    proportion of the classes. Confidence that rests only on a class being common does not count, so a view that knows
+    nothing teaches nothing. Each view is then calibrated on out-of-fold predictions for the real labels, and the blend
+    that fits them best wins.
+
+    Returns ``doc_id, text_score, metadata_score, score, kept`` per row. Texts of any length are read whole, and a null
+    or blank one scores 0. If the labels lack one of the classes, as an empty table does, there is nothing to learn and
+    every other text scores 1. Null metadata is a value of its own, null labels are ignored and of conflicting ones the
+    higher counts. Rows are kept as they come, so an empty table stays empty, and other columns are ignored.
     """
     spark = documents.sparkSession
     features_dir = new_scratch_folder(spark, "quality_features")
+    page_tokens = [F.pmod(F.hash(F.lit(name), name), F.lit(TOKEN_BUCKETS)) for name in ("source", "lang")]
     documents.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-        F.pmod(F.xxhash64("source"), SOURCE_BUCKETS).alias("source"),
-        F.pmod(F.xxhash64("lang"), LANGUAGE_BUCKETS).alias("language"),
-        F.greatest(F.coalesce("n_chars", F.length("text")), F.lit(0)).alias("n_chars"),
-    ).mapInArrow(_describe, "doc_id long, blank boolean, text array<float>, metadata array<float>").write.parquet(
-        features_dir
-    )
-    features = spark.read.parquet(features_dir)
+        F.array(F.log1p(F.greatest("n_chars", F.lit(0))) / 10).cast("array<float>").alias("metadata_measures"),
+        F.array(*page_tokens).alias("metadata_tokens"),
+    ).mapInArrow(_describe, FEATURES).write.parquet(features_dir)
+    features = spark.read.schema(FEATURES).parquet(features_dir)
 
     labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("label"))
     usable = features.where(~F.col("blank"))
@@ -80,22 +89,19 @@ def score_quality(
         scores = {name: score for name in ("text_score", "metadata_score", "score")}
         return features.withColumns(scores).select("doc_id", *scores, (score >= min_score).alias("kept"))
 
-    known = {view: np.array(labelled[view].to_numpy().tolist(), float) for view in VIEWS}
-    taught = {view: (known[view][:0], truth[:0]) for view in VIEWS}
+    taught, weights = dict.fromkeys(VIEWS, labelled[:0]), dict.fromkeys(VIEWS)
 
-    def fit(view: str, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        extra_rows, extra_labels = taught[view]
-        return fit_logistic(np.vstack([known[view][rows], extra_rows]), np.concatenate([truth[rows], extra_labels]))
+    def fit(view: str, known: pa.Table = labelled) -> np.ndarray:
+        rows = pa.concat_tables([known, taught[view].select(known.column_names).cast(known.schema)])
+        return fit_logistic(Design.of(rows, view), rows["label"].to_numpy(), weights[view])
 
+    weights = {view: fit(view) for view in VIEWS}
+    prior, min_margin = (math.log(share / (1 - share)) for share in (truth.mean(), min_confidence))
     for exchange in range(1, exchanges + 1):
-        margins = (
-            usable.select("doc_id", *[_margin(view, fit(view)).alias(view) for view in VIEWS])
-            .checkpoint()
-            .join(labels, "doc_id", "left_anti")
-        )
+        margins = _margins(usable, weights).checkpoint().join(labels, "doc_id", "left_anti")
         quota = exchange * min(labels_per_exchange, len(truth) // exchanges)
         confident = [
-            margins.where(sign * F.col(teacher) >= math.log(min_confidence / (1 - min_confidence)))
+            margins.where(sign * F.col(teacher) >= max(min_margin, sign * prior + math.log(MIN_LIFT)))
             .orderBy((sign * F.col(teacher)).desc(), "doc_id")
             .limit(math.ceil(quota * np.mean(truth == label)))
             .select("doc_id", F.lit(teacher).alias("teacher"), F.lit(label).alias("label"))
@@ -108,10 +114,9 @@ def score_quality(
             .toArrow()
             .sort_by("doc_id")
         )
-        for view in VIEWS:
-            from_other = lessons.filter(lessons["teacher"].to_numpy() != view)
-            rows = np.array(from_other[view].to_numpy().tolist(), float).reshape(-1, known[view].shape[1])
-            taught[view] = (rows, from_other["label"].to_numpy().astype(float))
+        taught = {view: lessons.filter(lessons["teacher"].to_numpy() != view) for view in VIEWS}
+        weights = {view: fit(view) for view in VIEWS}
+    log.info("The text view was taught %d pseudo-labels and the metadata view %d.", *map(len, taught.values()))
 
     # Platt's targets stop short of 0 and 1, which keeps the calibration finite on classes that separate cleanly.
     targets = np.where(truth == 1, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
@@ -119,91 +124,129 @@ def score_quality(
     held_out, calibrated = [], {}
     for view in VIEWS:
         margin = np.zeros(len(truth))
-        for fold in range(CALIBRATION_FOLDS):
-            weights = fit(view, folds != fold)
-            margin[folds == fold] = known[view][folds == fold] @ weights[:-1] + weights[-1]
-        slope, intercept = fit_logistic(margin[:, None], targets).tolist()
+        for fold in np.unique(folds):
+            fitted = fit(view, labelled.filter(folds != fold))
+            margin[folds == fold] = Design.of(labelled.filter(folds == fold), view).times(fitted)
+        slope, intercept = fit_logistic(Design.dense(margin[:, None]), targets)[:2].tolist()
         held_out.append(slope * margin + intercept)
-        calibrated[view] = slope * _margin(view, fit(view)) + intercept
+        calibrated[view] = slope * F.col(view) + intercept
 
     # A weighted mean of the log-odds cannot count either view against itself, as a free regression on both might.
-    shares = np.linspace(0.1, 0.9, 9)
+    # A view that knows nothing may get no weight at all, or it would only pull every score toward the commoner class.
+    shares = np.linspace(0, 1, 11)
     blends = np.outer(shares, held_out[0]) + np.outer(1 - shares, held_out[1])
     text_share = float(shares[(np.logaddexp(0, blends) - targets * blends).sum(axis=1).argmin()])
 
     log_odds = {
-        "text_score": F.col("text"),
-        "metadata_score": F.col("metadata"),
-        "score": text_share * F.col("text") + (1 - text_share) * F.col("metadata"),
+        "text_score": calibrated["text"],
+        "metadata_score": calibrated["metadata"],
+        "score": text_share * calibrated["text"] + (1 - text_share) * calibrated["metadata"],
     }
     scores = {name: F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-odds))) for name, odds in log_odds.items()}
-    return (
-        features.withColumns(calibrated)
-        .withColumns(scores)
-        .select("doc_id", *scores, (F.col("score") >= min_score).alias("kept"))
-    )
+    scored = _margins(features, weights).withColumns(scores)
+    return scored.select("doc_id", *scores, (F.col("score") >= min_score).alias("kept"))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce every document to its two views, so that the texts are read only once."""
+    """Reduce every text to its view, so that the texts are read only once."""
     compressor = zstandard.ZstdCompressor(level=1)
-    vector = pa.list_(pa.float32())
     for batch in batches:
-        blank, text_views, metadata_views = [], [], []
-        for row in zip(*batch.select(["text", "source", "language", "n_chars"]).columns):
-            text, source, language, n_chars = (value.as_py() for value in row)
+        measures, tokens = [], []
+        for text in (value.as_py() for value in batch["text"]):
             words = np.fromiter(map(xxhash.xxh32_intdigest, text.lower().split()), np.int64)
-            lines = text.splitlines()
-            page = np.zeros(SOURCE_BUCKETS + LANGUAGE_BUCKETS)
-            # Small values let the ridge hold back the weights of rare sources and languages.
-            page[[source, SOURCE_BUCKETS + language]] = 0.1
-            layout = [
-                math.log1p(n_chars) / 10,
-                math.log1p(len(lines)) / 10,
-                math.log((len(text) + 30) / (len(words) + 5)),
-                sum(not line.rstrip().endswith((b".", b"?")) for line in lines if line) / (len(lines) + 1),
-                (len(lines) - len(set(lines))) / (len(lines) + 1),
-                max(1 - 3 * len(compressor.compress(text)) / (len(text) + 1), 0),
-            ]
-            blank.append(not len(words))
-            text_views.append(_text_view(text, words).astype(np.float32))
-            metadata_views.append(np.concatenate([page, layout]).astype(np.float32))
-        columns = [batch["doc_id"], pa.array(blank), pa.array(text_views, vector), pa.array(metadata_views, vector)]
-        yield pa.record_batch(columns, names=["doc_id", "blank", "text", "metadata"])
-
-
-def _text_view(text: bytes, words: np.ndarray) -> np.ndarray:
-    """Shares of hashed words and of character classes, and measures of repetition, all damped for very short texts."""
-    word_counts = np.bincount(words % WORD_BUCKETS, minlength=WORD_BUCKETS)
-    character_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ CLASS_OF_BYTE
+            buckets = np.sort((words % TOKEN_BUCKETS).astype(np.int32))
+            tokens.append(np.concatenate([buckets[:1], buckets[1:][buckets[1:] != buckets[:-1]]]))
+            measures.append(_measure_text(text, words, compressor).astype(np.float32))
+        described = {
+            "doc_id": batch["doc_id"],
+            "blank": pa.array([not len(own) for own in tokens]),
+            "text_measures": pa.array(measures, pa.list_(pa.float32())),
+            "text_tokens": pa.array(tokens, pa.list_(pa.int32())),
+        }
+        yield pa.record_batch(described | {name: batch[name] for name in ("metadata_measures", "metadata_tokens")})
+
+
+def _measure_text(text: bytes, words: np.ndarray, compressor: zstandard.ZstdCompressor) -> np.ndarray:
+    """Shares of character classes, and measures of repetition and layout, all damped for very short texts."""
+    characters = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ CLASS_OF_BYTE
     triples = np.sort((words[:-2] * 8191 + words[1:-1]) * 8191 + words[2:])
     repeats = [np.count_nonzero(values[1:] == values[:-1]) / (len(words) + 3) for values in (words, triples)]
-    return np.concatenate(
-        [np.sqrt(word_counts / (len(words) + 100)) / 2, np.sqrt(character_counts / (len(text) + 30)) * 2, repeats]
-    )
+    lines = text.splitlines()
+    layout = [
+        math.log1p(len(lines)) / 10,
+        math.log((len(text) + 30) / (len(words) + 5)),
+        sum(not line.rstrip().endswith((b".", b"?")) for line in lines if line) / (len(lines) + 1),
+        (len(lines) - len(set(lines))) / (len(lines) + 1),
+        max(1 - 3 * len(compressor.compress(text)) / (len(text) + 1), 0),
+    ]
+    return np.concatenate([np.sqrt(characters / (len(text) + 30)) * 2, repeats, layout])
+
+
+def _margins(features: DataFrame, weights: Mapping[str, np.ndarray]) -> DataFrame:
+    """Return ``doc_id, blank`` and the log-odds of each view under its name."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margins = {view: Design.of(pa.table(batch), view).times(weights[view]) for view in VIEWS}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "blank": batch["blank"], **margins})
+
+    return features.mapInArrow(score, "doc_id long, blank boolean, text double, metadata double")
+
+
+@dataclass(frozen=True)
+class Design:
+    """A sparse matrix with a row per document: its ``measures`` and a one, then a column per token bucket.
+
+    ``tokens`` lists the buckets of all rows in turn, ``sizes`` of them for each. Together they weigh about as much as
+    one measure, however many there are.
+    """
+
+    measures: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def dense(cls, measures: np.ndarray) -> Design:
+        return cls(np.column_stack([measures, np.ones(len(measures))]), np.zeros(0, int), np.zeros(len(measures), int))
+
+    @classmethod
+    def of(cls, rows: pa.Table, view: str) -> Design:
+        measures, tokens = (rows[f"{view}_{part}"].combine_chunks() for part in ("measures", "tokens"))
+        dense = cls.dense(measures.flatten().to_numpy().reshape(len(rows), -1))
+        return cls(dense.measures, tokens.flatten().to_numpy().astype(int), tokens.value_lengths().to_numpy())
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        width, filled = self.measures.shape[1], self.sizes > 0
+        sums = np.zeros(len(self.sizes))
+        sums[filled] = np.add.reduceat(weights[width:].take(self.tokens), (self.sizes.cumsum() - self.sizes)[filled])
+        return self.measures @ weights[:width] + sums * self._scales()
 
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        by_bucket = np.bincount(self.tokens, (per_row * self._scales()).repeat(self.sizes), TOKEN_BUCKETS)
+        return np.concatenate([per_row @ self.measures, by_bucket])
 
-def _margin(view: str, weights: np.ndarray) -> Column:
-    """The log-odds of a logistic model, whose last weight is the intercept."""
-    products = F.zip_with(view, F.lit(weights[:-1]), lambda value, weight: value * weight)
-    return F.aggregate(products, F.lit(float(weights[-1])), lambda total, product: total + product)
+    def _scales(self) -> np.ndarray:
+        return 0.2 / np.sqrt(self.sizes + 1)
 
 
-def fit_logistic(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Fit a ridge logistic regression to a bounded sample by Newton's method. The last weight is the intercept."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
+def fit_logistic(rows: Design, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """Fit a ridge logistic regression to a bounded sample, by Newton steps that conjugate gradients solve roughly."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = rows @ weights
+        margins = rows.times(weights)
         return np.sum(np.logaddexp(0, margins) - targets * margins) + RIDGE / 2 * weights @ weights
 
-    weights = np.zeros(rows.shape[1])
+    weights = np.zeros(rows.measures.shape[1] + TOKEN_BUCKETS) if start is None else start
     while True:
-        predicted = (1 + np.tanh(rows @ weights / 2)) / 2
-        gradient = rows.T @ (predicted - targets) + RIDGE * weights
-        curvature = (rows.T * (predicted * (1 - predicted))) @ rows + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-6:
+        predicted = (1 + np.tanh(rows.times(weights) / 2)) / 2
+        gradient = rows.transposed_times(predicted - targets) + RIDGE * weights
+        step, residual, direction = np.zeros_like(weights), gradient, gradient
+        while (remaining := residual @ residual) > 0.01 * (gradient @ gradient):
+            bent = rows.transposed_times(predicted * (1 - predicted) * rows.times(direction)) + RIDGE * direction
+            length = remaining / (direction @ bent)
+            step, residual = step + length * direction, residual - length * bent
+            direction = residual + (residual @ residual) / remaining * direction
+        if gradient @ step < 1e-3:
             return weights
         while loss(weights - step) > loss(weights):
             step /= 2
