@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -35,7 +36,7 @@ def sequences_of(pieces: list) -> list[list]:
 # Chat formatting
 
 
-@pytest.mark.parametrize("turns_per_segment", [2, 1024])
+@pytest.mark.parametrize("turns_per_segment", [2, None])
 def test_any_turns_can_be_read_back_exactly(spark, small_dir, turns_per_segment):
     rng = random.Random(1)
     pieces = ["<|im_start|>", "<|im_sep|>", "<|im_end|>", "</s>", "[INST]", "INST]", "s>", *"<|\\\\[/\n$😀a"]
@@ -67,6 +68,15 @@ def test_any_turns_can_be_read_back_exactly(spark, small_dir, turns_per_segment)
         assert "</s>" not in row.formatted and "[INST]" not in row.formatted
 
 
+def test_a_conversation_is_cut_only_on_request_and_then_by_position(spark):
+    turns = spark.createDataFrame([(1, turn, "user", "hi") for turn in (-1, 1023, 1024, 10**12, None)], TURNS)
+
+    whole, cut = (format_conversations(turns, turns_per_segment=size)["segment", "n_turns"] for size in (None, 3))
+
+    assert whole.collect() == [(0, 5)]
+    assert sorted(cut.collect()) == [(0, 3), (1, 2)]
+
+
 def test_attachments_become_numbered_placeholders(spark):
     fields = ", ".join(f"{name} {kind}" for name, kind in training_examples.PART_FIELDS.items())
     question = [
@@ -155,3 +165,37 @@ def test_instruction_data_keeps_all_three_limits_in_any_row_order(spark):
     assert sum(piece.loss_tokens for piece in pieces if piece.doc_id == 600) == 301
     assert sum(piece.start == 0 for piece in pieces) == len(rows)
     assert pack_examples(spark.createDataFrame([], schema)).isEmpty()
+
+
+def test_very_short_documents_still_fill_their_sequences(spark, tmp_path):
+    documents_of(spark, [(n, "a b c") for n in range(4096)]).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+
+    assert len(sequences_of(training_examples.packed_documents(spark, str(tmp_path)).collect())) == 4
+
+
+def test_only_a_tokenizer_that_works_word_by_word_gets_the_shortcut():
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    assert training_examples._text_encoder(tokenizer).__name__ == "encode_by_word"
+
+    tokenizer.add_tokens(["new york"])
+    assert training_examples._text_encoder(tokenizer).__name__ == "encode"
+
+
+def test_the_heuristic_needs_hardly_more_bins_than_the_best_packing():
+    def fewest_bins(demands):
+        """Some order of the items gives the best packing when each just goes into the last bin or a new one."""
+        counts = []
+        for order in permutations(demands):
+            loads = [(0, 0, 0)]
+            for demand in order:
+                joined = tuple(map(sum, zip(loads[-1], demand)))
+                loads[-1:] = [joined] if all(map(int.__le__, joined, capacity)) else [loads[-1], demand]
+            counts.append(len(loads))
+        return min(counts)
+
+    rng, capacity, extra = random.Random(1), (100, 3, 50), []
+    for _ in range(40):
+        demands = [(length, 1, rng.randint(0, min(length, 40))) for length in rng.choices(range(10, 80), k=6)]
+        extra.append(len(training_examples.pack_vectors(np.array(demands), np.array(capacity))) - fewest_bins(demands))
+
+    assert set(extra) <= {0, 1} and np.mean(extra) < 0.2

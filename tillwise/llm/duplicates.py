@@ -66,7 +66,8 @@ def stream_exact_duplicates(
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every row streamed so far; the largest id stays.
     A null text counts as empty, a repeated row counts and is returned each time, a row without an id is left out and
-    other columns are not read. A replayed batch overwrites its own output, so a stopped run can simply be repeated.
+    other columns are not read. Texts of any length are compared whole, and an empty table gives no rows. A replayed
+    batch overwrites its own output, so a stopped run can simply be repeated.
     """
     ensure_checkpoint_dir(spark)
     schema = spark.read.parquet(documents_path).select("doc_id", "text").schema
@@ -262,7 +263,7 @@ def group_near_duplicates(documents: DataFrame, sketch: SetSketch = SetSketch(),
 
     Returns ``doc_id, n_shingles, component_id, kept`` per row; the smallest id of a group names it and is kept. A text
     that is null or has no words links with nothing. A repeated row is returned each time, a row without an id is left
-    out and other columns are ignored.
+    out and other columns are ignored. Texts of any length are compared whole, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.where(F.col("doc_id").isNotNull()).select(

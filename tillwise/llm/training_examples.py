@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -17,8 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir
-
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # The first character of this template's markers, and of <s>, </s>, [INST] and [/INST], which other templates use.
 # Escaping puts one more backslash behind that character, so escaped text can be escaped again and still be restored.
@@ -44,12 +43,17 @@ class AttachmentCosts(NamedTuple):
     unknown_size_tokens: int = 256
 
 
-def visit_part(part: Column, costs: AttachmentCosts) -> Column:
+def estimate_tokens(text: Column) -> Column:
+    """Count words, digits and runs of punctuation. A subword tokenizer gives at least about as many tokens."""
+    return F.regexp_count(text, F.lit(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"))
+
+
+def visit_part(part: Column, costs: AttachmentCosts, count_tokens: Callable[[Column], Column]) -> Column:
     """Turn a content part into ``kind, text, tokens`` by its type. A part of an unknown type is a ``file``."""
     text = F.coalesce(part["text"], F.lit(""))
     patches = F.ceil(part["width"] / costs.image_patch_pixels) * F.ceil(part["height"] / costs.image_patch_pixels)
     tokens_by_type = {
-        "text": F.regexp_count(text, F.lit(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")),
+        "text": count_tokens(text),
         "image": patches,
         "audio": F.ceil(part["seconds"] * costs.audio_tokens_per_second),
         "document": part["pages"].cast("long") * costs.tokens_per_page,
@@ -72,7 +76,8 @@ def format_conversations(
     turns: DataFrame,
     parts_column: str | None = None,
     costs: AttachmentCosts = AttachmentCosts(),
-    turns_per_segment: int = 1024,
+    turns_per_segment: int | None = None,
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
 ) -> DataFrame:
     """Flatten turns ``conv_id, turn, role`` with typed content parts into one marked-up text per conversation.
 
@@ -82,39 +87,34 @@ def format_conversations(
 
     Returns ``conv_id, segment, n_turns, formatted``; the ``loss_spans``, which cover the assistant's texts; the
     ``attachments`` with their placeholder's start, reference and expanded size; and ``expanded_tokens``, in which text
-    counts by words, digits and runs of punctuation. Spans are in code points, end exclusive. Every
-    ``turns_per_segment`` turn numbers start a new row, so that no row or task has to hold a runaway conversation;
-    ``n_segments`` says how many rows the conversation has.
+    counts by ``count_tokens``. Spans are in code points, end exclusive. A conversation is one example, however long.
+    Where that is too much for a row, ``turns_per_segment`` cuts it after every so many turns, in order, into examples
+    of their own; ``n_segments`` says how many.
 
     A null text or role is empty, and a turn without parts has empty text. Turns without a number come last, ties are
     ordered by role and content, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    ensure_checkpoint_dir(turns.sparkSession)
     text_part = {"type": F.lit("text"), "text": F.col("text")}
     plain_parts = F.array(F.struct(*[text_part.get(n, F.lit(None)).cast(t).alias(n) for n, t in PART_FIELDS.items()]))
     turn_number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    segment = Window.partitionBy("conv_id", "segment")
+    example = ["conv_id", "segment", "n_segments"] if turns_per_segment else ["conv_id"]
+    segment = Window.partitionBy(*example)
     so_far = segment.orderBy("turn", "part_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_text = F.col("part.kind") == "text"
 
     turns = turns.select(
         "conv_id",
-        F.floor(turn_number / turns_per_segment).alias("segment"),
         turn_number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         (F.col(parts_column) if parts_column else plain_parts).alias("parts"),
     )
-    split_conversations = checkpoint_sized(
-        turns.groupBy(F.col("conv_id").alias("split_id"))
-        .agg(F.count_distinct("segment").alias("n_segments"))
-        .where(F.col("n_segments") > 1),
-        for_join=True,
-    )
+    if turns_per_segment:
+        turns = _cut_into_segments(turns, turns_per_segment)
     parts = (
         turns.withColumn("turn", F.row_number().over(segment.orderBy("turn", "role", "parts")))
         .select("*", F.posexplode_outer("parts").alias("part_number", "source"))
-        .withColumn("part", visit_part(F.col("source"), costs))
+        .withColumn("part", visit_part(F.col("source"), costs, count_tokens))
         .withColumn("number", F.count_if(~is_text).over(so_far))
     )
 
@@ -135,18 +135,30 @@ def format_conversations(
 
     loss_span = F.when(is_text & (F.col("role") == "assistant"), F.struct("start", "end"))
     attachment = F.when(~is_text, F.struct("number", "part.kind", "source.uri", "start", "part.tokens"))
-    examples = pieces.groupBy("conv_id", "segment").agg(
+    examples = pieces.groupBy(*example).agg(
         F.max("turn").cast("long").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list(loss_span)).alias("loss_spans"),
         F.sort_array(F.collect_list(attachment)).alias("attachments"),
         F.sum("part.tokens").alias("expanded_tokens"),
     )
-    return (
-        examples.join(split_conversations, F.col("conv_id").eqNullSafe(F.col("split_id")), "left")
-        .drop("split_id")
-        .fillna({"n_segments": 1})
+    if turns_per_segment:
+        return examples
+    return examples.withColumns({"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")})
+
+
+def _cut_into_segments(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Give turns their ``segment`` by position. Each range of turn numbers counts its own, so none sees them all."""
+    turns = turns.withColumn("range", F.struct("conv_id", F.shiftright("turn", 10).alias("number")))
+    conversation = Window.partitionBy("range.conv_id")
+    ranges = turns.groupBy("range").agg(F.count("*").alias("turns"))
+    ranges = ranges.select(
+        "range",
+        (F.sum("turns").over(conversation.orderBy("range.number")) - F.col("turns")).alias("earlier"),
+        F.ceil(F.sum("turns").over(conversation) / turns_per_segment).alias("n_segments"),
     )
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy("turn", "role", "parts")) - 1
+    return turns.join(ranges, "range").withColumn("segment", F.floor(position / turns_per_segment))
 
 
 def audit_chat_examples(examples: DataFrame) -> DataFrame:
@@ -209,6 +221,21 @@ def audit_chat_examples(examples: DataFrame) -> DataFrame:
 
 # Latin-1 letters, which Unicode normalisation leaves alone, and any ASCII punctuation behind them.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+# The configuration of a tokenizer that drops white space, lower-cases and parts letters from punctuation.
+WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORDWISE_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 class SequenceLimits(NamedTuple):
@@ -219,6 +246,10 @@ class SequenceLimits(NamedTuple):
     loss_tokens: int = 4096
 
 
+# Plain documents can be very short. Their sequences are to be full even so.
+DOCUMENT_LIMITS = SequenceLimits(segments=2048)
+
+
 class Piece(NamedTuple):
     """A run of one example's tokens. Its last ``loss_tokens`` bear loss."""
 
@@ -232,7 +263,7 @@ class Piece(NamedTuple):
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens and list the pieces, each with a checksum of its ids."""
-    pieces = pack_examples(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file)
+    pieces = pack_examples(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file, DOCUMENT_LIMITS)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -256,7 +287,8 @@ def pack_examples(
     Returns a row per piece: ``doc_id, start, length, loss_tokens, doc_tokens``, the ``token_ids`` as little-endian
     32-bit numbers, ``sequence_id``, the ``offset`` there, and ``padded_length``: the sequence's own length if that is
     a power of two, else the limit. Null texts and prompts are empty. Every row is packed, also a repeated one or one
-    without an id. Other columns are ignored.
+    without an id. Of equally good pieces the one with the smaller id goes first. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if min(limits) < 1:
         raise ValueError(f"Every limit must be at least 1: {limits}")
@@ -347,7 +379,16 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    if not (getattr(model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer):
+    normalizer, pre_tokenizer = (
+        json.loads(step.__getstate__()) if step else {} for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    )
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if (
+        normalizer.get("normalizers") != WORDWISE_NORMALIZERS
+        or pre_tokenizer.get("pretokenizers") != WORDWISE_PRE_TOKENIZERS
+        or not all(re.fullmatch(r"<\|\w+\|>", token) for token in added)
+        or getattr(model, "dropout", None)
+    ):
         return encode
     # The merge rules see a letter in lower case, and spelt as the pre-tokenizer spells its bytes.
     letters = filter(PLAIN_WORD.fullmatch, map(chr, range(256)))
@@ -364,5 +405,4 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     def encode_by_word(text: str) -> bytes:
         return b"".join(map(encode_word, text.encode().split()))
 
-    probe = " Étude,\tDON'T\r\n\v\fstop...  at 42!"
-    return encode_by_word if encode_by_word(probe) == encode(probe) else encode
+    return encode_by_word
