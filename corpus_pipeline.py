@@ -2,8 +2,8 @@
 
 Every stage takes the documents that the stage before it kept, and ``sf_dir``, the folder with the input tables. All
 but the last return those documents that stay, with their columns unchanged. A row without an id cannot be judged and
-goes, as does a null or blank text; of a repeated row one copy stays. An empty table stays empty. The ids to drop are
-broadcast while they are few, which spares the texts a shuffle.
+goes, as does a null or blank text; of a repeated row one copy stays. Texts of any length are judged whole, and an
+empty table stays empty. The ids to drop are broadcast while they are few, which spares the texts a shuffle.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 """
@@ -11,6 +11,7 @@ broadcast while they are few, which spares the texts a shuffle.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,38 @@ from pyspark.sql import functions as F
 from tillwise.llm.decontamination import find_benchmark_leaks
 from tillwise.llm.duplicates import group_near_duplicates, stream_exact_duplicates
 from tillwise.llm.quality import score_quality
-from tillwise.llm.training_examples import pack_examples
-from tillwise.sources.storage import checkpoint_sized, new_scratch_folder
-
-# Spark's default of 10,000 rows per Arrow batch suits numbers. With whole texts, the buffers on both sides of a Python
-# worker would take hundreds of megabytes outside the heap, so the stages that run Python ask for fewer.
-ARROW_BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+from tillwise.llm.training_examples import DOCUMENT_LIMITS, pack_examples
+from tillwise.sources.storage import (
+    checkpoint_sized,
+    fingerprint_files,
+    matching_paths,
+    new_scratch_folder,
+    read_record,
+    session_with,
+    write_record,
+)
+
+TEXTS_PER_ARROW_BATCH = 500
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session that hands Python fewer at a time.
+
+    Spark's default of 10,000 rows per Arrow batch suits numbers. With whole texts, the buffers on both sides of a
+    Python worker would take hundreds of megabytes outside the heap.
+    """
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_PER_ARROW_BATCH)}
+    session, view = session_with(docs.sparkSession, settings), f"documents_{uuid.uuid4().hex}"
+    docs.createGlobalTempView(view)
+    docs = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    session.catalog.dropGlobalTempView(view)
+    return docs
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects."""
-    spark.conf.set(*ARROW_BATCH_ROWS)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = score_quality(docs, labels).where(~F.col("kept")).select("doc_id")
+    rejected = score_quality(_in_small_batches(docs), labels).where(~F.col("kept")).select("doc_id")
     docs = docs.where(F.col("doc_id").isNotNull())
     return docs.join(checkpoint_sized(rejected, for_join=True), "doc_id", "left_anti")
 
@@ -57,8 +77,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by five-word shingles at a similarity of 0.8 or more, keep the smallest id."""
-    spark.conf.set(*ARROW_BATCH_ROWS)
-    copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    copies = group_near_duplicates(_in_small_batches(docs)).where(~F.col("kept")).select("doc_id")
     return docs.join(checkpoint_sized(copies, for_join=True), "doc_id", "left_anti")
 
 
@@ -71,8 +90,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 4096 tokens."""
-    spark.conf.set(*ARROW_BATCH_ROWS)
-    return pack_examples(docs).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = pack_examples(_in_small_batches(docs), limits=DOCUMENT_LIMITS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -85,11 +104,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to a new folder in ``out_dir`` and read back."""
+    """Apply the stages to ``documents``. Each result is written to a folder in ``out_dir`` and read back.
+
+    A run that is started again with the same folder skips the stages that finished on the same input files.
+    """
     out_dir = out_dir or new_scratch_folder(spark, "corpus")
+    inputs = fingerprint_files(spark, f"{sf_dir}/{{documents,labels,benchmark}}.parquet")
+    receipt = read_record(spark, f"{out_dir}/finished_stages.json")
+    finished = receipt["stages"] if receipt and receipt["inputs"] == inputs else 0
+
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
+    for number, (name, stage) in enumerate(STAGES):
+        if number >= finished or not matching_paths(spark, f"{out_dir}/{name}/_SUCCESS"):
+            finished = number
+            write_record(spark, f"{out_dir}/finished_stages.json", {"inputs": inputs, "stages": number})
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            write_record(spark, f"{out_dir}/finished_stages.json", {"inputs": inputs, "stages": number + 1})
         docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
 

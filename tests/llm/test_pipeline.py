@@ -1,10 +1,11 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 
 
-def test_each_stage_removes_its_own_cases(spark, small_dir, tmp_path):
+def test_each_stage_removes_its_own_cases_also_across_a_stop(spark, small_dir, tmp_path, monkeypatch):
     documents, labels, benchmark = (
         pq.read_table(f"{small_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark")
     )
@@ -20,8 +21,17 @@ def test_each_stage_removes_its_own_cases(spark, small_dir, tmp_path):
     for name, table in (("documents", documents), ("labels", labels), ("benchmark", benchmark)):
         pq.write_table(table, tmp_path / f"{name}.parquet")
 
+    def stop(*_):
+        raise InterruptedError
+
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "find_benchmark_leaks", stop)
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "score_quality", stop)
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
     stages = [pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == documents.column_names for stage in stages)
     ids = [sorted(stage["doc_id"].to_pylist()) for stage in stages]
