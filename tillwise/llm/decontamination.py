@@ -23,6 +23,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A window is up to six strides long, and a stride is a power of two of words.
 STRIDES = (1, 2, 4, 8, 16)
 MAX_STRIDES = 6
+# In a text of any language, the commonest words are those of up to this many bytes.
+SHORT_WORD_BYTES = 3
 # Long documents are fingerprinted in overlapping segments, which bounds the memory that a row needs.
 SEGMENT_WORDS = 4096
 
@@ -46,7 +48,7 @@ def find_benchmark_leaks(
     """Find the documents that hold a benchmark item by the SimHash of item-sized windows, and verify each match.
 
     Each item sets its own window: the longest one that every copy of the item must cover when windows start at
-    multiples of a stride. That is over three fifths of the item, up to 96 words. All of the item's own windows of that
+    multiples of a stride. That is three fifths of the item or more, up to 96 words. All of its own windows of that
     size are indexed, so a verbatim copy is always found. Fingerprints are cut into four blocks of 16 bits. Two that
     differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block, and the index lists all such
     variants, so no fingerprint within the radius is missed (Norouzi et al., CVPR 2012). Edits can push all windows of a
@@ -66,6 +68,8 @@ def find_benchmark_leaks(
     no rows. Items shorter than one shingle would match anywhere, so they are only counted in a warning. Repeated rows
     count once and other columns are ignored.
     """
+    if shingle_words < 2:
+        raise ValueError("A fingerprint needs two words, so shingle_words must be at least 2.")
     items = _Benchmark(benchmark, min_similarity, shingle_words)
     documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     return _measure_stretches(documents, _near_fingerprints(documents, items, radius, index_rows_per_pass), items)
@@ -123,15 +127,29 @@ class _Benchmark:
 # words from the offset on, and stands for all the passages that start in its first half.
 
 
+def _voters() -> Column:
+    """Hash all ``words`` but the last, a short one together with the next.
+
+    On their own, the few short words that fill every text would outvote the rest, and make unrelated windows alike.
+    """
+    following = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+
+    def voter(word: Column, next_word: Column) -> Column:
+        # A null leaves the hash as it is.
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, next_word))
+
+    return F.slice(F.zip_with("words", following, voter), 1, F.greatest(F.size("words") - 1, F.lit(0)))
+
+
 def _near_fingerprints(documents: DataFrame, benchmark: _Benchmark, radius: int, rows_per_pass: int) -> DataFrame:
-    n_words, word_hashes = F.col("n_words"), F.transform("words", lambda word: F.xxhash64(word))
-    stride = F.coalesce(*[F.when(n_words + 1 >= 4 * size, size) for size in reversed(STRIDES)], F.lit(1))
-    strides = F.least(F.floor((n_words + 1) / stride) - 1, F.lit(MAX_STRIDES)).cast("int")
-    items = benchmark.items.withColumns({"words": word_hashes, "item_stride": stride, "item_strides": strides})
+    n_words, n_voters = F.col("n_words"), F.col("n_words") - 1
+    stride = F.coalesce(*[F.when(n_words >= 4 * size, size) for size in reversed(STRIDES)], F.lit(1))
+    strides = F.least(F.floor(n_words / stride) - 1, F.lit(MAX_STRIDES)).cast("int")
+    items = benchmark.items.withColumns({"words": _voters(), "item_stride": stride, "item_strides": strides})
     shapes = sorted(map(tuple, items.select("item_stride", "item_strides").distinct().collect())) or [(1, 1)]
 
     window_words = F.col("item_stride") * F.col("item_strides")
-    item_windows = items.withColumn("in_item", F.explode(F.sequence(F.lit(0), n_words - window_words)))
+    item_windows = items.withColumn("in_item", F.explode(F.sequence(F.lit(0), n_voters - window_words)))
     item_windows = item_windows.withColumn("words", F.slice("words", F.col("in_item") + 1, window_words))
     item_prints = (
         _fingerprint_windows(item_windows, shapes)
@@ -160,7 +178,7 @@ def _near_fingerprints(documents: DataFrame, benchmark: _Benchmark, radius: int,
     segments = F.transform(starts, lambda start: F.slice("words", start + 1, SEGMENT_WORDS + STRIDES[-1] * MAX_STRIDES))
     segments = (
         documents.withColumn("words", _words())
-        .select("doc_id", word_hashes.alias("words"))
+        .select("doc_id", _voters().alias("words"))
         .select("doc_id", F.posexplode(segments).alias("segment", "words"))
     )
     probes = _fingerprint_windows(segments, shapes).withColumn("key", F.explode(block_keys))
