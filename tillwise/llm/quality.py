@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import new_scratch_folder
@@ -59,9 +59,9 @@ def score_quality(
     ``source``, ``lang`` and ``n_chars``. Both start from a repeatable sample of at most ``max_labelled`` labelled
     documents. In each exchange they score all unlabelled documents, and each hands its most confident ones to the other
     as pseudo-labels, ``labels_per_exchange`` more each time (never more than there are real labels) and in the
-    proportion of the classes. Confidence that rests only on a class being common does not count, so a view that knows
-    nothing teaches nothing. Each view is then calibrated on out-of-fold predictions for the real labels, and the blend
-    that fits them best wins.
+    proportion of the classes. Confidence is calibrated on out-of-fold predictions for the real labels, and does not
+    count if it rests only on a class being common, so a view that knows nothing teaches nothing. In the end both views
+    are calibrated again, and the blend that fits the real labels best wins.
 
     Returns ``doc_id, text_score, metadata_score, score, kept`` per row. Texts of any length are read whole, and a null
     or blank one scores 0. If the labels lack one of the classes, as an empty table does, there is nothing to learn and
@@ -95,10 +95,27 @@ def score_quality(
         rows = pa.concat_tables([known, taught[view].select(known.column_names).cast(known.schema)])
         return fit_logistic(Design.of(rows, view), rows["label"].to_numpy(), weights[view])
 
-    weights = {view: fit(view) for view in VIEWS}
+    # Platt's targets stop short of 0 and 1, which keeps the calibration finite on classes that separate cleanly.
+    targets = np.where(truth == 1, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
+    folds = np.argsort(np.argsort(truth, kind="stable")) % CALIBRATION_FOLDS
+
+    def calibrate(view: str) -> tuple[Column, np.ndarray]:
+        """The view's log-odds as a column, and for each labelled document from a model that has not seen it."""
+        margin = np.zeros(len(truth))
+        for fold in np.unique(folds):
+            fitted = fit(view, labelled.filter(folds != fold))
+            margin[folds == fold] = Design.of(labelled.filter(folds == fold), view).times(fitted)
+        slope, intercept = fit_logistic(Design.dense(margin[:, None]), targets)[:2].tolist()
+        if slope <= 0:
+            slope, intercept = 0.0, prior
+        return (slope * F.col(view) + intercept).alias(view), slope * margin + intercept
+
     prior, min_margin = (math.log(share / (1 - share)) for share in (truth.mean(), min_confidence))
+    weights = {view: fit(view) for view in VIEWS}
+    confidences = [calibrate(view)[0] for view in VIEWS]
     for exchange in range(1, exchanges + 1):
-        margins = _margins(usable, weights).checkpoint().join(labels, "doc_id", "left_anti")
+        margins = _margins(usable, weights).select("doc_id", *confidences).checkpoint()
+        margins = margins.join(labels, "doc_id", "left_anti")
         quota = exchange * min(labels_per_exchange, len(truth) // exchanges)
         confident = [
             margins.where(sign * F.col(teacher) >= max(min_margin, sign * prior + math.log(MIN_LIFT)))
@@ -118,19 +135,7 @@ def score_quality(
         weights = {view: fit(view) for view in VIEWS}
     log.info("The text view was taught %d pseudo-labels and the metadata view %d.", *map(len, taught.values()))
 
-    # Platt's targets stop short of 0 and 1, which keeps the calibration finite on classes that separate cleanly.
-    targets = np.where(truth == 1, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
-    folds = np.argsort(np.argsort(truth, kind="stable")) % CALIBRATION_FOLDS
-    held_out, calibrated = [], {}
-    for view in VIEWS:
-        margin = np.zeros(len(truth))
-        for fold in np.unique(folds):
-            fitted = fit(view, labelled.filter(folds != fold))
-            margin[folds == fold] = Design.of(labelled.filter(folds == fold), view).times(fitted)
-        slope, intercept = fit_logistic(Design.dense(margin[:, None]), targets)[:2].tolist()
-        held_out.append(slope * margin + intercept)
-        calibrated[view] = slope * F.col(view) + intercept
-
+    calibrated, held_out = zip(*map(calibrate, VIEWS))
     # A weighted mean of the log-odds cannot count either view against itself, as a free regression on both might.
     # A view that knows nothing may get no weight at all, or it would only pull every score toward the commoner class.
     shares = np.linspace(0, 1, 11)
@@ -138,9 +143,9 @@ def score_quality(
     text_share = float(shares[(np.logaddexp(0, blends) - targets * blends).sum(axis=1).argmin()])
 
     log_odds = {
-        "text_score": calibrated["text"],
-        "metadata_score": calibrated["metadata"],
-        "score": text_share * calibrated["text"] + (1 - text_share) * calibrated["metadata"],
+        "text_score": calibrated[0],
+        "metadata_score": calibrated[1],
+        "score": text_share * calibrated[0] + (1 - text_share) * calibrated[1],
     }
     scores = {name: F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-odds))) for name, odds in log_odds.items()}
     scored = _margins(features, weights).withColumns(scores)
