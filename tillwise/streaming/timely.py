@@ -256,8 +256,8 @@ def _judge_lines(out_dir: str, lateness_ms: int, lines: DataFrame, arrival: int)
             "newest_ms": max(last["newest_ms"], newest_ms or 0),
             "rows": {},
         }
-    newest_before = [F.lit(part) for day, tally in tallies.items() for part in (str(day), tally["newest_before_ms"])]
-    limit_ms = F.create_map(*newest_before)[F.col("delivered_on").cast("string")].cast("bigint") - lateness_ms
+    entries = [F.lit(part) for day, tally in tallies.items() for part in (str(day), tally["newest_before_ms"])]
+    limit_ms = F.create_map(*entries).cast("map<string, bigint>")[F.col("delivered_on").cast("string")] - lateness_ms
     judged = lines.withColumn("reason", F.coalesce("reason", F.when(F.col("timestamp") < limit_ms, "late")))
 
     dropped = judged.where(F.col("reason").isNotNull()).select("delivered_on", *LINE_KEY, "reason", "line")
