@@ -48,7 +48,7 @@ def test_chains_ties_and_odd_texts_match_brute_force(spark):
     counts |= {"tiesa": 6, "tiesé": 6, "tiesÉ": 6, "TIESZ": 3, "tiesaa": 4, "ties": 50, "teisa": 30, "rarer": 2}
     counts |= {"x" * 3000: 9, "x" * 3001: 3, "x" * 1500 + "y" + "x" * 1499: 3, "yy" + "x" * 2998: 3}
     texts = [" ".join([word] * n) for word, n in counts.items()]
-    texts += [None, "", "12 ... 日本語", "twice, twice", "twice, twice", "filler " * 200_000 + "filled-filled_filled"]
+    texts += [None, "", "12 ... 日本語", *["twice, twice"] * 2, "filler " * 200_000 + "filled-filled_filled"]
 
     words = spelling.split_words(documents_of(spark, [(number % 7 or None, text) for number, text in enumerate(texts)]))
     rows = spelling.group_spelling_variants(with_clashing_columns(words).withColumn("n", F.lit("extra"))).collect()

@@ -27,6 +27,8 @@ FEATURES = (
     "doc_id long, blank boolean, text_measures array<float>, text_tokens array<int>, "
     "metadata_measures array<float>, metadata_tokens array<int>"
 )
+# Rows are worked on so many at a time, which bounds the temporary arrays.
+SLAB_ROWS = 1000
 CALIBRATION_FOLDS = 5
 RIDGE = 0.02
 # A teacher must find a class this many times as likely, in odds, as its share of the labels would suggest.
@@ -93,6 +95,8 @@ def score_quality(
 
     def fit(view: str, known: pa.Table = labelled) -> np.ndarray:
         rows = pa.concat_tables([known, taught[view].select(known.column_names).cast(known.schema)])
+        # Arrow would otherwise hold on to the copies that earlier folds have made.
+        pa.default_memory_pool().release_unused()
         return fit_logistic(Design.of(rows, view), rows["label"].to_numpy(), weights[view])
 
     # Platt's targets stop short of 0 and 1, which keeps the calibration finite on classes that separate cleanly.
@@ -155,7 +159,7 @@ def score_quality(
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce every text to its view, so that the texts are read only once."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
+    for batch in (whole.slice(start, SLAB_ROWS) for whole in batches for start in range(0, len(whole), SLAB_ROWS)):
         measures, tokens = [], []
         for text in (value.as_py() for value in batch["text"]):
             words = np.fromiter(map(xxhash.xxh32_intdigest, text.lower().split()), np.int64)
@@ -202,36 +206,42 @@ def _margins(features: DataFrame, weights: Mapping[str, np.ndarray]) -> DataFram
 class Design:
     """A sparse matrix with a row per document: its ``measures`` and a one, then a column per token bucket.
 
-    ``tokens`` lists the buckets of all rows in turn, ``sizes`` of them for each. Together they weigh about as much as
-    one measure, however many there are.
+    The tokens stay in Arrow's buffers, as ``slabs`` of rows. Those of a row together weigh a fifth as much as a
+    measure, however many there are. Only a blank text has none.
     """
 
     measures: np.ndarray
-    tokens: np.ndarray
-    sizes: np.ndarray
+    slabs: list[pa.ListArray]
 
     @classmethod
     def dense(cls, measures: np.ndarray) -> Design:
-        return cls(np.column_stack([measures, np.ones(len(measures))]), np.zeros(0, int), np.zeros(len(measures), int))
+        return cls(np.column_stack([measures, np.ones(len(measures))]), [])
 
     @classmethod
     def of(cls, rows: pa.Table, view: str) -> Design:
-        measures, tokens = (rows[f"{view}_{part}"].combine_chunks() for part in ("measures", "tokens"))
-        dense = cls.dense(measures.flatten().to_numpy().reshape(len(rows), -1))
-        return cls(dense.measures, tokens.flatten().to_numpy().astype(int), tokens.value_lengths().to_numpy())
+        measures = rows[f"{view}_measures"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        return cls(cls.dense(measures).measures, [slab[f"{view}_tokens"] for slab in rows.to_batches(SLAB_ROWS)])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        width, filled = self.measures.shape[1], self.sizes > 0
-        sums = np.zeros(len(self.sizes))
-        sums[filled] = np.add.reduceat(weights[width:].take(self.tokens), (self.sizes.cumsum() - self.sizes)[filled])
-        return self.measures @ weights[:width] + sums * self._scales()
+        width = self.measures.shape[1]
+        products = self.measures @ weights[:width]
+        for rows, tokens, sizes, scales in self._filled_rows():
+            products[rows] += scales * np.add.reduceat(weights[width:].take(tokens), sizes.cumsum() - sizes)
+        return products
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        by_bucket = np.bincount(self.tokens, (per_row * self._scales()).repeat(self.sizes), TOKEN_BUCKETS)
-        return np.concatenate([per_row @ self.measures, by_bucket])
-
-    def _scales(self) -> np.ndarray:
-        return 0.2 / np.sqrt(self.sizes + 1)
+        products = np.concatenate([per_row @ self.measures, np.zeros(TOKEN_BUCKETS)])
+        for rows, tokens, sizes, scales in self._filled_rows():
+            np.add.at(products[-TOKEN_BUCKETS:], tokens, (per_row[rows] * scales).repeat(sizes))
+        return products
+
+    def _filled_rows(self) -> Iterator[tuple[np.ndarray, ...]]:
+        first = 0
+        for slab in self.slabs:
+            sizes = slab.value_lengths().to_numpy()
+            rows = np.flatnonzero(sizes)
+            yield first + rows, slab.flatten().to_numpy(), sizes[rows], 0.2 / np.sqrt(sizes[rows] + 1)
+            first += len(slab)
 
 
 def fit_logistic(rows: Design, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
