@@ -90,7 +90,7 @@ def retrain_recommender(
 def weekly_retrain(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_file: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries and retrain ``models/next_item_served``, which is first learned from the export if absent."""
+    """Merge the deliveries and retrain ``models/next_item_served``, first learning it from the export if absent."""
     settings = load_settings(config_file)
     out_dir = out_dir or new_run_folder(spark, "weekly_retrain")
     model_dir = f"{out_dir}/models/next_item_served"
