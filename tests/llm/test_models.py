@@ -4,11 +4,14 @@ import html
 import logging
 import random
 import re
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -185,3 +188,9 @@ def test_decoding_finds_the_best_consistent_choice_of_all():
         decoded = set(extraction.decode_hierarchy(nodes))
 
         assert decoded == max(consistent, key=lambda choice: (sum(map(gains.get, choice)), -len(choice)))
+
+
+def test_pages_can_be_parsed_where_this_package_is_not_installed():
+    task = "import pickle, sys; sys.modules['tillwise'] = None; pickle.load(sys.stdin.buffer)('<p class=a>text')"
+
+    subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(extraction.parse_page), check=True)

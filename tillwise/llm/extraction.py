@@ -6,7 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -146,9 +146,10 @@ def extract_main_text(pages: DataFrame, model_dir: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_text(pages_html: pa.Array) -> pa.Array:
-        texts = []
+        # Pages repeat their class names. The cache is made here, because it could not travel with the task.
+        texts, read_names = [], lru_cache(maxsize=50_000)(_read_names)
         for start in range(0, len(pages_html), 200):
-            parsed = [parse_page(html or "") for html in pages_html.slice(start, 200).to_pylist()]
+            parsed = [parse_page(html or "", read_names) for html in pages_html.slice(start, 200).to_pylist()]
             margins = ensemble.margins(np.array([row for nodes in parsed for row in node_features(nodes)], float))
             for node, margin in zip((node for nodes in parsed for node in nodes[1:]), margins.tolist()):
                 node.gain = margin
@@ -248,8 +249,9 @@ class Node:
 class _PageParser(HTMLParser):
     """Builds the tree of nodes. Inline markup without telling attributes only contributes its text."""
 
-    def __init__(self):
+    def __init__(self, read_names: Callable):
         super().__init__(convert_charrefs=True)
+        self.read_names = read_names
         # As in a browser, every page has exactly one body, whether or not its markup says so.
         self.current = Node("body", Node("document", None))
         self.nodes = [self.current.parent, self.current]
@@ -307,7 +309,7 @@ class _PageParser(HTMLParser):
             self.in_link = "href" in attributes
 
         names = " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes])
-        cue, hints = _read_names(tag, names)
+        cue, hints = self.read_names(tag, names)
         style = attributes.get("style", "").replace(" ", "").lower()
         if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
             cue = -2
@@ -340,7 +342,6 @@ class _PageParser(HTMLParser):
         self.run, self.run_link_chars = [], 0
 
 
-@lru_cache(maxsize=50_000)
 def _read_names(tag: str, names: str) -> tuple[int, tuple[float, ...]]:
     """Count an element's names by what they suggest, and hash their tokens. A custom element's tag is a name too.
 
@@ -364,9 +365,9 @@ def _read_names(tag: str, names: str) -> tuple[int, tuple[float, ...]]:
     return -1 if is_furniture else int(is_content), (*counts, *buckets)
 
 
-def parse_page(html: str) -> list[Node]:
+def parse_page(html: str, read_names: Callable = _read_names) -> list[Node]:
     """List the document and all of its nodes that hold any text, in page order, with their subtrees' counts."""
-    parser = _PageParser()
+    parser = _PageParser(read_names)
     # A reference this long names no character, and Python would refuse to convert its number.
     parser.feed(re.sub("&#[0-9]{100,};?", "\ufffd", html))
     parser.close()
