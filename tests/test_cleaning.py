@@ -38,13 +38,17 @@ def test_events_are_written_in_time_order(spark, spark_conf, small_dir, tmp_path
     assert times == sorted(times)
 
 
+def by_date(statement: str) -> str:
+    return f"SELECT *, timestamp::DATE AS date FROM ({statement})"
+
+
 def test_a_rerun_replaces_tables_and_summaries(spark, small_dir, odd_dir, tmp_path):
     cleaning.clean_all_sources(spark, small_dir, str(tmp_path))
     cleaning.clean_all_sources(spark, odd_dir, str(tmp_path))
 
     for table, statement in {
-        "clean_events": duckdb_sql.CLEAN_EVENTS,
-        "clean_properties": duckdb_sql.CLEAN_PROPERTIES,
+        "clean_events": by_date(duckdb_sql.CLEAN_EVENTS),
+        "clean_properties": by_date(duckdb_sql.CLEAN_PROPERTIES),
         "clean_categories": duckdb_sql.CLEAN_CATEGORIES,
     }.items():
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}").toArrow(), run_sql(statement, odd_dir))
@@ -60,7 +64,7 @@ def test_csv_exports_give_the_same_result_as_parquet(spark, small_dir, tmp_path)
 
     assert_same_rows(report.toArrow(), run_sql(duckdb_sql.CLEANING_REPORT, small_dir))
     properties = spark.read.parquet(f"{tmp_path}/out/clean_properties")
-    assert_same_rows(properties.toArrow(), run_sql(duckdb_sql.CLEAN_PROPERTIES, small_dir))
+    assert_same_rows(properties.toArrow(), run_sql(by_date(duckdb_sql.CLEAN_PROPERTIES), small_dir))
 
 
 def test_category_ids_that_are_not_numbers_count_as_null(spark, tmp_path):

@@ -28,7 +28,7 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_stages(spark, small_dir,
         assert_same_rows(sizes.toArrow(), run_sql(duckdb_sql.REFRESHED_TABLE_SIZES, small_dir))
         return [record.args[0] for record in caplog.records if record.msg.startswith("Running")]
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
