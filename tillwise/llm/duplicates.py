@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir, matching_paths, new_scratch_folder
 
-# Locators hold a file name. They are broadcast up to this many, which spares the texts a shuffle.
-MAX_BROADCAST_LOCATORS = 200_000
+# Locators hold a file name. They are broadcast up to this size, which spares the texts a shuffle.
+MAX_BROADCAST_LOCATOR_BYTES = 32 * 2**20
+# Files are hashed into this many groups, and only the groups that hold a hit are opened again.
+FILE_GROUPS = 2**16
 
 # An executor holds many stores. They share one memory budget, and none reserves disk space in advance.
 STATE_STORE_SETTINGS = {
@@ -109,20 +111,24 @@ def stream_exact_duplicates(
         hits = rows.where(is_hit)
 
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator")).distinct()
-        wanted_per_file = dict(wanted.groupBy("locator.file").count().collect())
-        if sum(wanted_per_file.values()) <= MAX_BROADCAST_LOCATORS:
+        wanted_rows, wanted_bytes, wanted_groups = wanted.agg(
+            F.count("*"),
+            F.coalesce(F.sum(F.octet_length("locator.file") + 32), F.lit(0)),
+            F.collect_set(_file_group("locator.file")),
+        ).first()
+        if wanted_bytes <= MAX_BROADCAST_LOCATOR_BYTES:
             wanted = F.broadcast(wanted)
         contents = (
             spark.read.schema(schema)
             .option("recursiveFileLookup", True)
             .parquet(documents_path)
-            .where(F.col("_metadata.file_path").isin(list(wanted_per_file)))
+            .where(_file_group("_metadata.file_path").isin(wanted_groups))
             .select(locator.alias("locator"), "text")
             .join(wanted, "locator", "left_semi")
             .select("locator", folded.alias("content"))
             .checkpoint()
         )
-        if contents.count() < sum(wanted_per_file.values()):
+        if contents.count() < wanted_rows:
             raise FileNotFoundError(f"Documents that the state points to are gone from {documents_path}.")
 
         compared = (
@@ -168,6 +174,11 @@ def stream_exact_duplicates(
     )
 
 
+def _file_group(file: str) -> Column:
+    """A filter on this prunes files as one on their names would, but its list of values has a fixed bound."""
+    return F.pmod(F.xxhash64(file), F.lit(FILE_GROUPS))
+
+
 @dataclass(frozen=True)
 class SetSketch:
     """What makes two texts near copies, and the sketch that finds them (Ertl, "SetSketch", VLDB 2021).
