@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, made_up_words, run_corpus_sql
@@ -63,6 +64,31 @@ def test_the_state_outlives_a_crash_and_colliding_keys_merge_nothing(spark, tmp_
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_only_the_files_that_hold_a_hit_are_opened_again(spark, tmp_path, monkeypatch):
+    inbox, out_dir = tmp_path / "in", f"{tmp_path}/out"
+
+    def deliver(name, rows):
+        documents_of(spark, rows).coalesce(1).write.parquet(f"{inbox}/{name}")
+        return next((inbox / name).glob("*.parquet"))
+
+    copied = deliver("a", [(1, "one"), (2, "two")])
+    unrelated = deliver("b", [(3, "three")])
+    duplicates.stream_exact_duplicates(spark, str(inbox), out_dir)
+    # The damage is made up for the test: reading this file again would fail.
+    unrelated.write_bytes(b"damaged")
+    deliver("c", [(4, "ONE")])
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_LOCATOR_BYTES", 0)
+    result = duplicates.stream_exact_duplicates(spark, str(inbox), out_dir)
+
+    assert dict(result.select("doc_id", "keep_id").collect()) == {1: 4, 2: 2, 3: 3, 4: 4}
+
+    copied.unlink()
+    unrelated.unlink()
+    deliver("d", [(5, "two")])
+    with pytest.raises(StreamingQueryException, match="are gone from"):
+        duplicates.stream_exact_duplicates(spark, str(inbox), out_dir)
+
+
 def test_the_copies_of_a_hot_text_are_compared_in_several_tasks(spark, spark_conf, tmp_path):
     spark_conf(
         {

@@ -72,7 +72,7 @@ def stream_exact_duplicates(
     batch overwrites its own output, so a stopped run can simply be repeated.
     """
     ensure_checkpoint_dir(spark)
-    schema = spark.read.parquet(documents_path).select("doc_id", "text").schema
+    schema = spark.read.parquet(documents_path, recursiveFileLookup=True).select("doc_id", "text").schema
     locator = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     text = F.coalesce("text", F.lit(""))
     # lower() is much faster than translate(), and does the same on pure ASCII.
