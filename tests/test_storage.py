@@ -11,9 +11,11 @@ from tillwise.sources.storage import (
     append_missing,
     checkpoint_sized,
     ensure_checkpoint_dir,
+    missing_rows,
     new_run_folder,
     new_scratch_folder,
     read_same_dates,
+    thin_out,
 )
 
 SCHEMA = "id bigint, value bigint"
@@ -99,3 +101,20 @@ def test_appending_compares_nulls_as_equal_and_reads_only_the_rows_own_dates(spa
 
     assert spark.read.parquet(str(tmp_path)).count() == 3
     assert {file.split("/")[-2] for file in read_same_dates(later, str(tmp_path)).inputFiles()} == {f"date={day(1)}"}
+
+
+@pytest.mark.parametrize(("blocks", "most_passing"), [(1_000_000, 0), (200, 0.02), (100, 0.12), (1, 1)])
+def test_a_full_filter_lets_more_rows_pass_but_loses_none(spark, spark_conf, monkeypatch, blocks, most_passing):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(storage, "FILTER_BLOCKS", blocks)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", blocks)
+    tag = F.when(F.col("id") % 3 > 0, "tagged")
+    stored, batch = (spark.range(start, end).withColumn("tag", tag) for start, end in ((0, 54_000), (50_000, 55_000)))
+
+    thinned = thin_out(stored, batch, ["id", "tag"])
+
+    ids = [row.id for row in thinned.collect()]
+    assert sorted(ids)[-4_000:] == list(range(50_000, 54_000))
+    assert len(ids) - 4_000 <= most_passing * 50_000
+    assert "Exchange hashpartitioning" not in thinned._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.id for row in missing_rows(batch, stored, ["id", "tag"]).collect()) == list(range(54_000, 55_000))

@@ -27,6 +27,10 @@ VERSION_COST_BYTES = 4 * 2**20
 NARROW_ROWS_PER_TASK = 200_000
 MAX_BROADCAST_ROWS = 1_000_000
 
+# The Bloom filter of a batch's keys has at most so many blocks of so many 64-bit words.
+FILTER_BLOCKS = 1_000_000
+FILTER_WORDS = 4
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir`` and make sure ``checkpoint()`` has one to use.
@@ -188,15 +192,35 @@ def read_dates(spark: SparkSession, table_dir: str, schema: StructType | str, da
 def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key, with null equal to null, is not in a table that may be far larger than they are.
 
-    An anti join cannot broadcast its left side, and would shuffle the whole table. So the table is first thinned out,
-    in its scan, to the rows whose key hashes like one of the new ones.
+    An anti join cannot broadcast its left side, and would shuffle the whole table. So the table is first thinned out.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    digests = checkpoint_sized(rows.select(F.xxhash64(*keys).alias("digest")), for_join=True)
-    stored = stored.join(digests, F.xxhash64(*keys) == F.col("digest"), "left_semi")
+    stored = thin_out(stored, rows, keys)
     return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
 
+def thin_out(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every stored row whose key is in the batch, and drop nearly all others in the scan, without a shuffle.
+
+    The batch's keys go into a blocked Bloom filter (Putze, Sanders and Singler 2007): a key's hash picks a block, and
+    one bit in each of its words. The filter is a table with a row per used block, so it can be broadcast however large
+    the batch is. Of the other rows, about 1% pass at 25 million keys and 9% at 50 million. The key columns must have
+    the same types on both sides.
+    """
+    ensure_checkpoint_dir(batch.sparkSession)
+    digest = F.xxhash64(*keys)
+    block = F.pmod(digest, F.lit(FILTER_BLOCKS))
+    places = [F.shiftrightunsigned(digest, 58 - 6 * word).bitwiseAND(63).cast("int") for word in range(FILTER_WORDS)]
+    bits = {
+        f"filter_word_{word}": F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        for word, place in enumerate(places)
+    }
+
+    words = [F.bit_or(bit).alias(name) for name, bit in bits.items()]
+    blocks = checkpoint_sized(batch.groupBy(block.alias("filter_block")).agg(*words), for_join=True)
+    all_set = [F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()]
+    return stored.join(blocks, [block == F.col("filter_block"), *all_set], "left_semi")
+
+
 def append_missing(rows: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
     """Add to a table partitioned by ``date`` those of the rows whose key it does not hold yet.
 
