@@ -160,6 +160,7 @@ JOBS = [
     serving.session_explorer,
     refresh.full_refresh,
     refresh.daily_refresh,
+    refresh.backfill_refresh,
     refresh.dashboard_refresh,
     maintenance.maintain_forecast_features,
     maintenance.maintain_reco_sequences,

@@ -1,10 +1,11 @@
-"""The scheduled runs: the full refresh from raw exports to saved models, the daily update and the dashboard."""
+"""The runs that keep a shop current: the full refresh, the daily update, the backfill and the dashboard."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -30,8 +31,8 @@ from tillwise.operators.sequences import (
     visitor_sequences,
 )
 from tillwise.plans.maintenance import FeatureStore, SequenceStore, read_deliveries
-from tillwise.settings import CleanSettings, load_settings
-from tillwise.sources.backfill import CHANGED_EVENTS, applied_backfills
+from tillwise.settings import CleanSettings, Settings, load_settings
+from tillwise.sources.backfill import CHANGED_EVENTS, applied_backfills, read_correction, replace_days
 from tillwise.sources.cleaning import CSV_OPTIONS, clean_all_sources, property_snapshots, utc_date, valid_events
 from tillwise.sources.deliveries import LINE_KEY
 from tillwise.sources.schemas import (
@@ -223,12 +224,7 @@ def _apply_staged(spark: SparkSession, staging_dir: str, out_dir: str, config_fi
         for name in ("events", "rejected_lines", "snapshots", "property_dates")
     )
 
-    if backfills := applied_backfills(spark, out_dir):
-        changes = spark.read.schema(CHANGED_EVENTS).parquet(*[f"{folder}/changes" for folder in backfills])
-        features.update(changes, snapshots.limit(0))
-        sequences.update(changes.where(F.col("change") > 0), snapshots.limit(0), changes.where(F.col("change") < 0))
-        for folder in backfills:
-            write_record(spark, f"{folder}/status", "carried through")
+    backfills = _follow_backfills(features, sequences)
 
     append_missing(events, f"{out_dir}/clean_events", EVENT_COLUMNS)
     if matching_paths(spark, f"{out_dir}/rejected_lines"):
@@ -240,7 +236,25 @@ def _apply_staged(spark: SparkSession, staging_dir: str, out_dir: str, config_fi
 
     features.update(events, snapshots)
     sequences.update(events, snapshots)
-    # Models and other readers take plain tables. These are copied out of the stores, and no event is read for them.
+    _publish_and_rescore(features, sequences, settings, backfills)
+
+
+def _follow_backfills(features: FeatureStore, sequences: SequenceStore) -> list[str]:
+    """Update the stores with the backfills that the published tables do not reflect yet, and list their folders."""
+    spark = features.spark
+    if backfills := applied_backfills(spark, features.out_dir):
+        changes = spark.read.schema(CHANGED_EVENTS).parquet(*[f"{folder}/changes" for folder in backfills])
+        no_snapshots = spark.createDataFrame([], CLEAN_PROPERTIES).limit(0)
+        features.update(changes, no_snapshots)
+        sequences.update(changes.where(F.col("change") > 0), no_snapshots, changes.where(F.col("change") < 0))
+    return backfills
+
+
+def _publish_and_rescore(
+    features: FeatureStore, sequences: SequenceStore, settings: Settings, backfills: Sequence[str]
+) -> None:
+    """Copy the plain tables that models read out of the stores, and score them. Only then are the backfills done."""
+    spark, out_dir = features.spark, features.out_dir
     published = {
         "forecast_features": features.read(),
         "item_index": sequences.item_index.read(sequences.version()),
@@ -255,6 +269,13 @@ def _apply_staged(spark: SparkSession, staging_dir: str, out_dir: str, config_fi
     if matching_paths(spark, f"{out_dir}/models/demand_*"):
         serving.forecast_demand(spark, out_dir, out_dir, f"{out_dir}/models/{models.demand_model}")
     serving.recommend_next_items(spark, out_dir, out_dir, f"{out_dir}/models/{models.next_item_model}")
+    for folder in backfills:
+        write_record(spark, f"{folder}/status", "carried through")
+
+
+def _is_fully_refreshed(spark: SparkSession, out_dir: str) -> bool:
+    receipts = [read_text_file(spark, f"{out_dir}/receipts/{stage.name}") for stage in STAGES]
+    return all(receipts) and "unfinished" not in receipts
 
 
 def daily_refresh(
@@ -273,8 +294,7 @@ def daily_refresh(
     all are applied. A run that finds such a receipt completes that update first, so a stop loses and repeats nothing.
     """
     out_dir = out_dir or new_run_folder(spark, "daily_refresh")
-    receipts = [read_text_file(spark, f"{out_dir}/receipts/{stage.name}") for stage in STAGES]
-    if not all(receipts) or "unfinished" in receipts:
+    if not _is_fully_refreshed(spark, out_dir):
         full_refresh(spark, data_dir, out_dir, config_file)
 
     receipt_file = f"{out_dir}/receipts/daily_update"
@@ -295,6 +315,42 @@ def daily_refresh(
     return before.join(after, ["table_name", "measure"])
 
 
+def backfill_refresh(
+    spark: SparkSession, export_path: str, out_dir: str, dates: Sequence[dt.date], config_file: str | None = None
+) -> DataFrame:
+    """Replace UTC dates with a corrected export, in Parquet or as ``*.csv`` files, and update the derived tables."""
+    return correct_days(read_correction(spark, export_path), dates, out_dir, config_file)
+
+
+def correct_days(
+    corrected: DataFrame, dates: Sequence[dt.date], out_dir: str, config_file: str | None = None
+) -> DataFrame:
+    """Make raw ``corrected`` rows the only events of their dates, in the clean layer, the features and the sequences.
+
+    ``out_dir`` is the output folder of a finished ``full_refresh``. The derived tables then equal a rebuild, except
+    that items keep their numbers, and the saved models have scored them again. No delivery is needed. Returns the
+    events added and removed per date.
+
+    Features are recounted from the changed dates alone. A visitor who lost an event gets older ones in its place, which
+    takes one filtered scan of the history. A stopped daily update is completed first, or it would later bring back
+    events that the correction withdraws. After a stop, this job or the next ``daily_refresh`` finishes the work.
+    """
+    spark, settings = corrected.sparkSession, load_settings(config_file)
+    if not _is_fully_refreshed(spark, out_dir):
+        raise FileNotFoundError(f"There is no finished full refresh in {out_dir}.")
+    # Stores that were built with other settings are refused before a day is touched.
+    features, sequences = (store(spark, out_dir, settings.features) for store in (FeatureStore, SequenceStore))
+    for store in (features, sequences):
+        store.version()
+
+    if update := read_record(spark, f"{out_dir}/receipts/daily_update"):
+        _apply_staged(spark, update["staging_dir"], out_dir, config_file)
+        write_record(spark, f"{out_dir}/receipts/daily_update", None)
+    report = replace_days(corrected, dates, out_dir)
+    _publish_and_rescore(features, sequences, settings, _follow_backfills(features, sequences))
+    return report
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -311,14 +367,6 @@ def dashboard_refresh(
     filters = settings.dashboard
     out_dir = out_dir or new_run_folder(spark, "dashboard_refresh")
 
-    # The ledger comes from outside and may hold its dates as text, so its own schema is used here.
-    ledger = spark.read.parquet(f"{data_dir}/daily_ledger.parquet").withColumn("date", F.col("date").try_cast("date"))
-    ledger = sales.select_bookings(ledger, [], filters.start, filters.end, filters.categories).persist()
-    bookings = sales.select_bookings(ledger, ["sales"])
-    pairs = sales.select_bookings(ledger, ["sales", "forecast"])
-
-    items, categories = (sales.summarize_series(bookings, key).persist() for key in ("itemid", "categoryid"))
-
     def load_sequences() -> DataFrame:
         if sequences_dir is None:
             events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
@@ -332,9 +380,19 @@ def dashboard_refresh(
         table.write.mode("overwrite").parquet(f"{out_dir}/dashboard/{tab}/{name}")
         return {"table_name": name, "tab": tab, **written.get}
 
-    # Most of these tables end in a few small tasks, so building them side by side keeps the cluster busy.
-    with ThreadPoolExecutor(8) as pool:
+    # Most of these tables end in a few small tasks, so building them side by side keeps the cluster busy. Each has a
+    # thread of its own, so that none queues behind those that wait for the sequences. These take longest and go first.
+    with ThreadPoolExecutor(16) as pool:
         sequences = pool.submit(inheritable_thread_target(spark)(load_sequences)).result
+
+        # The ledger comes from outside and may hold its dates as text, so its own schema is used here.
+        ledger = spark.read.parquet(f"{data_dir}/daily_ledger.parquet")
+        ledger = ledger.withColumn("date", F.col("date").try_cast("date"))
+        ledger = sales.select_bookings(ledger, [], filters.start, filters.end, filters.categories).persist()
+        bookings = sales.select_bookings(ledger, ["sales"])
+        pairs = sales.select_bookings(ledger, ["sales", "forecast"])
+        items, categories = (sales.summarize_series(bookings, key).persist() for key in ("itemid", "categoryid"))
+
         tabs = {
             "recommend": {
                 "cooccurrence_recs": lambda: recommend_related(sequences()),
