@@ -7,7 +7,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
@@ -293,12 +292,15 @@ def pack_examples(
     if min(limits) < 1:
         raise ValueError(f"Every limit must be at least 1: {limits}")
     tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = examples.sparkSession.sparkContext.broadcast({"tokenizer": Path(tokenizer_file).read_text("utf-8")})
     names = [*Piece._fields, "sequence", "offset", "used"]
     schema = pa.schema([(name, pa.binary() if name == "token_ids" else pa.int64()) for name in names])
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = _text_encoder(Tokenizer.from_str(definition.value))
+        # A Python worker keeps its copy of a broadcast, so its next task starts with the words that this one has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _text_encoder(Tokenizer.from_str(shared.value["tokenizer"]))
+        encode = shared.value["encoder"]
         for batch in batches:
             for doc_id, prompt, text in zip(*batch.columns):
                 prompt_ids = encode(prompt.as_py())
@@ -365,6 +367,24 @@ def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
+class _RememberedWords(dict):
+    """The ids of short words, forgotten all at once when there are too many. A hit is a plain dictionary lookup."""
+
+    MAX_WORDS = 650_000
+    MAX_WORD_BYTES = 32
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= self.MAX_WORD_BYTES:
+            if len(self) >= self.MAX_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     """Make a function from a whole text to its ids as 32-bit numbers.
 
@@ -393,16 +413,19 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     # The merge rules see a letter in lower case, and spelt as the pre-tokenizer spells its bytes.
     letters = filter(PLAIN_WORD.fullmatch, map(chr, range(256)))
     spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter.lower())[0][0] for letter in letters}
-    encode_marks = lru_cache(maxsize=1000)(encode)
 
-    @lru_cache(maxsize=300_000)
     def encode_word(word: bytes) -> bytes:
-        if plain := PLAIN_WORD.fullmatch(word.decode()):
-            ids = array("I", [token.id for token in model.tokenize(plain[1].translate(spelling))])
-            return ids.tobytes() + encode_marks(plain[2])
-        return encode(word.decode())
+        plain = PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            return encode(word.decode())
+        # A word with capitals or marks shares the ids of its bare form.
+        if (bare := plain[1].lower().encode()) != word:
+            return known[bare] + known[plain[2].encode()]
+        return array("I", [token.id for token in model.tokenize(plain[1].translate(spelling))]).tobytes()
+
+    known = _RememberedWords(encode_word)
 
     def encode_by_word(text: str) -> bytes:
-        return b"".join(map(encode_word, text.encode().split()))
+        return b"".join(map(known.__getitem__, text.encode().split()))
 
     return encode_by_word
