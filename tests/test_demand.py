@@ -232,3 +232,21 @@ def test_a_single_training_sample_is_enough(spark, tmp_path, job, rows):
 
     assert len(result) == rows
     assert np.isfinite(result.select_dtypes("float")).all(axis=None)
+
+
+def test_an_input_that_varies_only_in_late_rows_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(demand, "FIRST_ROWS", 10)
+    inputs = {"input_early": F.col("id") % 2, "input_late": (F.col("id") == 99).cast("int"), "input_never": F.lit(1)}
+    samples = spark.range(0, 100, numPartitions=1).withColumns(inputs | dict.fromkeys(demand.BENDS, F.lit(0.0)))
+
+    assert demand._varying_inputs(samples).getInputCols() == ["input_early", "input_late"]
+
+
+def test_features_are_read_in_a_session_whose_code_the_jvm_compiles(spark, tmp_path):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    spark.range(3).write.parquet(f"{tmp_path}/forecast_features")
+
+    rows = demand.read_all_features(spark, str(tmp_path))
+
+    assert (rows.count(), rows.sparkSession.conf.get(setting), spark.conf.get(setting)) == (3, "8000", before)
