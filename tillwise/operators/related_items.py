@@ -1,23 +1,28 @@
 """Item-to-item recommenders counted straight from visitor sequences, and the comparison of their accuracy.
 
-Pairs are only ever formed inside one sequence, which is 50 items long at most, and are summed per task before they
-are shuffled. Lists per item are cut with a filter on ``row_number``, which Spark also applies before the shuffle, so
-a best-seller's partners do not gather in one task.
+Pairs are only ever formed inside one sequence, which is 50 items long at most. The sequences are shuffled to their
+items, and the pairs are summed and cut there. A best-seller's pairs are summed per task instead, and its list is cut
+with a filter on ``row_number``, which Spark also applies before the shuffle, so its partners do not gather in one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.item_groups import reduce_by_item, rows_before, run_starts, unnest
 from tillwise.operators.catalog import latest_attributes
-from tillwise.operators.sequences import most_frequent_items, visitor_sequences
+from tillwise.operators.sequences import most_frequent_items, recent_events, visitor_sequences
 from tillwise.sources.cleaning import valid_events, valid_properties
 from tillwise.sources.schemas import RAW_EVENTS, RAW_PROPERTIES
 from tillwise.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 RELATED_ITEMS = 5
 
+PAIRS = "itemid bigint, other_item bigint, weight double, shared_sequences bigint"
+
 # Recommenders are measured on lists of this length and accepted from these scores on.
 LIST_LENGTH = 20
 MIN_HIT_RATE = 0.35
@@ -27,23 +32,63 @@ MIN_NDCG = 0.14
 # Co-occurrence
 
 
-def cooccurrence_weights(sequences: DataFrame) -> DataFrame:
+def cooccurrence_weights(sequences: DataFrame, count: int | None = None, per_category: int | None = None) -> DataFrame:
     """Weigh every ordered pair of items that share a sequence.
 
     Seen from an item's first position, each position of the other item adds 1 / (distance + 1), twice that if it
     comes later: what people look at next says more than what they looked at before. Each item is also paired with
     itself; that row's ``shared_sequences`` tells how many sequences hold the item.
+
+    With ``count``, partners may be left out that cannot reach a list of that length, in which a category has at most
+    ``per_category`` places. That quota needs the ``categories`` of each sequence's items, and adds ``rec_category``.
     """
-    anchors = sequences.select("item_seq", F.explode(F.array_distinct("item_seq")).alias("itemid"))
-    pairs = anchors.withColumn("anchor_at", F.array_position("item_seq", F.col("itemid")) - 1).select(
-        "*", F.posexplode("item_seq").alias("other_at", "other_item")
-    )
-    distance = F.col("other_at") - F.col("anchor_at")
-    first_mention = F.array_position("item_seq", F.col("other_item")) - 1 == F.col("other_at")
-    return pairs.groupBy("itemid", "other_item").agg(
-        F.sum(F.when(distance > 0, 2.0).otherwise(1.0) / (F.abs(distance) + 1)).alias("weight"),
-        F.count_if(first_mention).alias("shared_sequences"),
-    )
+    has_quota = per_category is not None
+
+    def weigh_slab(rows: pa.Table) -> pa.Table:
+        others, row = unnest(rows["item_seq"])
+        items, others = rows["itemid"].to_numpy()[row], others.to_numpy()
+        own = np.flatnonzero(others == items)
+        distance = np.arange(len(row)) - own[run_starts(row[own])][row]
+        order = np.lexsort([others, items])
+        items, others, row, distance = items[order], others[order], row[order], distance[order]
+        firsts = np.flatnonzero(run_starts(items, others))
+        weight = np.add.reduceat(np.where(distance > 0, 2.0, 1.0) / (np.abs(distance) + 1), firsts)
+        shared = np.add.reduceat(run_starts(items, others, row), firsts, dtype="int64")
+        items, others = items[firsts], others[firsts]
+        pairs = pa.table({"itemid": items, "other_item": others, "weight": weight, "shared_sequences": shared})
+        if has_quota:
+            pairs = pairs.append_column("rec_category", unnest(rows["categories"])[0].take(order[firsts]))
+        if count is None:
+            return pairs
+
+        # Both sorts are stable, so ties go by the partner's id.
+        partners = np.lexsort([-np.floor(weight * 1e6 + 0.5), items])
+        partners = partners[(items != others)[partners]]
+        if has_quota:
+            categories = pairs["rec_category"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+            item, category = items[partners], categories[partners]
+            by_category, place = np.lexsort([category, item]), np.zeros(len(partners), "int64")
+            place[by_category] = rows_before(item[by_category], category[by_category])
+            partners = partners[(category < 0) | (place < per_category)]
+        return pairs.take(np.r_[np.flatnonzero(items == others), partners[rows_before(items[partners]) < count]])
+
+    def weigh_spread_out(anchors: DataFrame) -> DataFrame:
+        pairs = anchors.withColumn("anchor_at", F.array_position("item_seq", F.col("itemid")) - 1).select(
+            "*", F.posexplode("item_seq").alias("other_at", "other_item")
+        )
+        distance = F.col("other_at") - F.col("anchor_at")
+        first_mention = F.array_position("item_seq", F.col("other_item")) - 1 == F.col("other_at")
+        category = [F.get("categories", "other_at").alias("rec_category")] if has_quota else []
+        return pairs.groupBy("itemid", "other_item", *category).agg(
+            F.sum(F.when(distance > 0, 2.0).otherwise(1.0) / (F.abs(distance) + 1)).alias("weight"),
+            F.count_if(first_mention).alias("shared_sequences"),
+        )
+
+    ensure_checkpoint_dir(sequences.sparkSession)
+    sequences = sequences.select(["item_seq", "categories"] if has_quota else ["item_seq"]).checkpoint()
+    anchors = sequences.select("*", F.explode(F.array_distinct("item_seq")).alias("itemid"))
+    schema = f"{PAIRS}, rec_category bigint" if has_quota else PAIRS
+    return reduce_by_item(anchors, weigh_slab, schema, weigh_spread_out)
 
 
 def _heaviest_first() -> list[Column]:
@@ -67,7 +112,7 @@ def recommend_related(sequences: DataFrame, count: int = RELATED_ITEMS) -> DataF
     # An item's own row takes the first place and hands its number of sequences to the partners behind it.
     own_row_first = Window.partitionBy("itemid").orderBy(F.col("other_item") != F.col("itemid"), *_heaviest_first())
     partners = (
-        cooccurrence_weights(sequences)
+        cooccurrence_weights(sequences, count)
         .withColumn("place", F.row_number().over(own_row_first))
         .where(F.col("place") <= count + 1)
         .withColumn("sequences", F.min_by("shared_sequences", "place").over(Window.partitionBy("itemid")))
@@ -124,12 +169,22 @@ def diversified_recs(
         .select(F.col("itemid").alias("other_item"), F.col("categoryid").alias("rec_category"))
         .hint("rebalance")
     )
+    # Categories are looked up per event, since there are many times more pairs.
+    oldest_first = F.sort_array(F.collect_list(F.struct("recency", "other_item", "rec_category")), asc=False)
+    sequences = (
+        recent_events(events)
+        .select("visitorid", "recency", F.col("itemid").alias("other_item"))
+        .join(categories, "other_item", "left")
+        .repartition("visitorid")
+        .groupBy("visitorid")
+        .agg(oldest_first.alias("steps"))
+        .select(F.col("steps.other_item").alias("item_seq"), F.col("steps.rec_category").alias("categories"))
+    )
     # Partners without a category have no quota, but no more than `count` of them can reach the list.
     within_category = Window.partitionBy("itemid", "rec_category").orderBy(*_heaviest_first())
     allowed = (
-        cooccurrence_weights(visitor_sequences(events))
+        cooccurrence_weights(sequences, count, per_category)
         .where(F.col("other_item") != F.col("itemid"))
-        .join(categories, "other_item", "left")
         .withColumn("category_rank", F.row_number().over(within_category))
         .where(F.col("category_rank") <= count)
         .where(F.col("rec_category").isNull() | (F.col("category_rank") <= per_category))
