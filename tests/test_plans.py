@@ -18,7 +18,7 @@ from tillwise.operators import (
     serving,
     sessions,
 )
-from tillwise.settings import NextItemSettings
+from tillwise.settings import FeatureSettings, NextItemSettings
 from tillwise.streaming import live_tables
 
 ROWS = 45_000
@@ -138,3 +138,12 @@ def test_a_long_sequence_is_still_cut_before_the_shuffle(spark, spark_conf, smal
     sessions.session_sequences(spark, small_dir, max_length=5000).explain()
 
     assert re.search(r"WindowGroupLimit .* 5000, Partial", capsys.readouterr().out)
+
+
+def test_rolling_sums_need_no_sliding_frame(spark, capsys):
+    counts = spark.createDataFrame([(1, day(n), n, 0, 1) for n in range(5)], ["itemid", "date", *features.COUNTS])
+
+    history = features.add_item_history(counts, FeatureSettings())
+
+    assert [row.views_sum_3d for row in sorted(history.collect())] == [0, 1, 3, 6, 9]
+    assert not re.search(r"RowFrame, -\d+, currentrow", executed_plan(history, capsys))

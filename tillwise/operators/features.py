@@ -35,10 +35,13 @@ def item_day_counts(events: DataFrame) -> DataFrame:
 
 
 def item_windows(settings: FeatureSettings) -> dict[str, Column]:
-    """The rolling sums and lags over an item's rows, by name. The rates need the weekly sums in any configuration."""
+    """The rolling sums and lags over an item's rows, by name. The rates need the weekly sums in any configuration.
+
+    Spark adds up a sliding frame anew for every row, so the sums are differences of the totals ``<count>_so_far``.
+    """
     by_day = Window.partitionBy("itemid").orderBy("day_no")
     rolling_sums = {
-        f"{count}_sum_{rows}d": F.sum(count).over(by_day.rowsBetween(1 - rows, 0))
+        f"{count}_sum_{rows}d": F.col(f"{count}_so_far") - F.lag(f"{count}_so_far", rows, 0).over(by_day)
         for rows in sorted({7, *settings.rolling_windows})
         for count in COUNTS
     }
@@ -52,7 +55,10 @@ def add_item_history(counts: DataFrame, settings: FeatureSettings) -> DataFrame:
     by_day = Window.partitionBy("itemid").orderBy("day_no")
     target = F.sum("sales").over(by_day.rangeBetween(HORIZON_DAYS, HORIZON_DAYS))
     history = {"target_next7": F.coalesce(target, F.lit(0)), "has_price_lag": F.lag("date", 7).over(by_day).isNotNull()}
-    return counts.withColumn("day_no", F.unix_date("date")).withColumns(item_windows(settings) | history).drop("day_no")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    totals = {f"{count}_so_far": F.sum(count).over(so_far) for count in COUNTS}
+    counts = counts.withColumn("day_no", F.unix_date("date")).withColumns(totals)
+    return counts.withColumns(item_windows(settings) | history).drop("day_no", *totals)
 
 
 def weekly_rates() -> dict[str, Column]:
