@@ -88,6 +88,23 @@ def test_a_delivery_in_parts_and_a_stop_between_the_steps_lose_nothing(spark, tm
     assert max(spark.read.parquet(f"{out_dir}/delivery_report").collect()) == (day(20), 3, 2, 0, 0, 0, 2)
 
 
+def test_items_share_a_bounded_number_of_states_and_idle_ones_leave_them(spark, tmp_path):
+    inbox, out_dir, deliveries = tmp_path / "inbox", str(tmp_path / "out"), made_up_deliveries(14)
+    deliveries[2] += lines_of(3, [(millis(2, 12, ms=item), 1, 2**60 + item) for item in range(300)], "b")
+
+    state_bytes = []
+    for part in (deliveries[:5], deliveries[5:]):
+        deliver(inbox, "event_lines", sum(part, []))
+        changes = timely.stream_active_items(spark, str(inbox), out_dir, item_buckets=2)
+        states = spark.read.format("statestore").load(f"{out_dir}/progress/active_items").collect()
+        assert len(states) <= 2
+        state_bytes.append(sum(len(state.value.groupState.item_days) for state in states))
+
+    data_dir = write_inputs(tmp_path / "all", event_lines=sum(deliveries, []))
+    assert_same_rows(changes.toArrow(), run_sql(duckdb_sql.ACTIVE_ITEM_CHANGES, data_dir))
+    assert 0 < state_bytes[1] < state_bytes[0] / 5
+
+
 def test_the_limits_are_exact_to_the_millisecond(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", str(tmp_path / "out")
 

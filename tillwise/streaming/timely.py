@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillwise.functions.item_groups import rows_before, run_starts
 from tillwise.operators.sessions import SESSION_GAP_MINUTES
 from tillwise.sources.cleaning import event_fault, utc_date, valid_events
 from tillwise.sources.deliveries import LINE_KEY, parse_event_lines
@@ -147,17 +148,26 @@ def stream_closed_sessions(
 
 
 def stream_active_items(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, window_days: int = 7, lateness_hours: float = 24
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window_days: int = 7,
+    lateness_hours: float = 24,
+    item_buckets: int = 1024,
 ) -> DataFrame:
     """Keep each item's counts over the last seven event dates, and append to ``active_items`` what a delivery changes.
 
-    The state holds an item's counts per date within the window. A timeout on event time wakes the item when its oldest
-    date leaves, whether or not the delivery mentions it. With its last date it gets a row of zeros and is forgotten.
-    Every task sums up its own events first, so a best-seller reaches its state as a few rows.
+    The state holds an item's counts per date within the window. With its last date it gets a row of zeros and is
+    forgotten. Every task sums up its own events first, so a best-seller reaches its state as a few rows.
+
+    A call of the state function costs far more than an item's sums, so items are hashed into ``item_buckets`` that
+    advance as a whole. Their number changes only the cost; some thousand active items to a bucket work well. A timeout
+    on event time wakes a bucket when its oldest date leaves, whether or not the delivery mentions any of its items.
     """
     out_dir = out_dir or new_run_folder(spark, "stream_active_items")
     table_dir = f"{out_dir}/active_items"
     _pin(spark, f"{out_dir}/intake/window_days", window_days)
+    _pin(spark, f"{out_dir}/intake/item_buckets", item_buckets)
     events = _follow_timely_events(spark, data_dir, out_dir, lateness_hours)
     window = _ItemWindow(_tallies(spark, out_dir), window_days)
 
@@ -173,13 +183,10 @@ def stream_active_items(
         .mapInArrow(_sum_batches, f"itemid bigint, arrival int, delivered_on date, day int, {COUNTER_COLUMNS}")
         .withColumn("leaves_at", F.timestamp_millis((F.col("day").cast("bigint") + window_days + 1) * DAY_MS))
         .withWatermark("leaves_at", f"{window_days} days")
-        .groupBy("itemid")
+        .withColumn("bucket", F.pmod(F.xxhash64("itemid"), item_buckets))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            window.advance,
-            ITEM_CHANGES,
-            "days array<int>, counts array<array<bigint>>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+            window.advance, ITEM_CHANGES, "item_days binary", "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     _work_off(changes.writeStream.format("parquet").option("path", table_dir), out_dir, "active_items")
@@ -321,6 +328,14 @@ def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.select(keys + [f"{name}_sum" for name in COUNTERS]).rename_columns(keys + COUNTERS).to_batches()
 
 
+def _sum_rows(*tables: np.ndarray) -> np.ndarray:
+    """Add up the counters of rows that begin with the same item and day or step, and sort them by those two."""
+    rows = np.vstack(tables)
+    rows = rows[np.lexsort([rows[:, 1], rows[:, 0]])]
+    firsts = np.flatnonzero(run_starts(rows[:, 0], rows[:, 1]))
+    return np.hstack([rows[firsts, :2], np.add.reduceat(rows[:, 2:], firsts)])
+
+
 class _ItemWindow:
     """The sliding window of all items. Its steps are the tallies, each with the latest event day up to then.
 
@@ -333,38 +348,50 @@ class _ItemWindow:
         self.steps = [(tally["arrival"], dt.date.fromisoformat(tally["delivered_on"])) for tally in tallies]
         self.latest_days = [tally["newest_ms"] // DAY_MS for tally in tallies]
 
-    def _leaves_at_step(self, day: int) -> int:
-        return bisect_left(self.latest_days, day + self.window_days)
+    def _leaves_at_step(self, days: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.latest_days, days + self.window_days)
+
+    def advance(self, _: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Take a bucket through all steps that are known to be complete, and yield its items' counts where they change.
 
-    def advance(self, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Take an item through all steps that are known to be complete, and yield its counts wherever they change."""
-        days, changes = (defaultdict(partial(np.zeros, len(COUNTERS), np.int64)) for _ in range(2))
-        for day, counts in zip(*state.get) if state.exists else ():
-            days[day] += counts
+        A row of ``held`` is an item, a day and the counters. One of ``changes`` has a step in place of the day.
+        """
+        held = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 2 + len(COUNTERS))
+        # The counts that were published last stand before the first step.
+        changes = held.copy()
+        changes[:, 1] = -1
 
         reached = bisect_left(self.latest_days, state.getCurrentWatermarkMs() // DAY_MS - 1)
         for batch in () if state.hasTimedOut else batches:
-            columns = [batch[name].tolist() for name in ("arrival", "delivered_on", "day", *COUNTERS)]
-            for arrival, delivered_on, day, *counts in zip(*columns):
-                step = bisect_left(self.steps, (arrival, delivered_on))
-                reached = max(reached, step)
-                if step < self._leaves_at_step(day):
-                    days[day] += counts
-                    changes[step] += counts
-        for day in [day for day in days if self._leaves_at_step(day) <= reached]:
-            changes[self._leaves_at_step(day)] -= days.pop(day)
-
-        if days:
-            state.update((list(days), [counts.tolist() for counts in days.values()]))
-            state.setTimeoutTimestamp((min(days) + self.window_days + 1) * DAY_MS - 1)
+            rows = np.column_stack([batch[name].to_numpy(np.int64) for name in ("itemid", "day", *COUNTERS)])
+            arrivals = zip(batch["arrival"].tolist(), batch["delivered_on"].tolist())
+            steps = np.array([bisect_left(self.steps, arrival) for arrival in arrivals], np.int64)
+            reached = steps.max(initial=reached)
+            in_window = steps < self._leaves_at_step(rows[:, 1])
+            held = _sum_rows(held, rows[in_window])
+            changes = _sum_rows(changes, np.column_stack([rows[:, 0], steps, rows[:, 2:]])[in_window])
+        steps = self._leaves_at_step(held[:, 1])
+        changes = _sum_rows(changes, np.column_stack([held[:, 0], steps, -held[:, 2:]])[steps <= reached])
+        held = held[steps > reached]
+
+        if len(held):
+            state.update((held.tobytes(),))
+            state.setTimeoutTimestamp((int(held[:, 1].min()) + self.window_days + 1) * DAY_MS - 1)
         else:
             state.remove()
 
-        rows, totals = [], sum(days.values()) - sum(changes.values())
-        for step, change in sorted(changes.items()):
-            if change.any():
-                arrival, delivered_on = self.steps[step]
-                rows.append((delivered_on, key[0], *(totals + change), arrival, totals))
-                totals = totals + change
-        if rows:
-            yield pd.DataFrame(rows, columns=["delivered_on", "itemid", *COUNTERS, "arrival", "previous"])
+        items, steps, counts = changes[:, 0], changes[:, 1], changes[:, 2:]
+        previous = counts.cumsum(axis=0) - counts
+        previous -= previous[np.arange(len(items)) - rows_before(items)]
+        changed = (steps >= 0) & counts.any(axis=1)
+        if changed.any():
+            arrivals, dates = zip(*[self.steps[step] for step in steps[changed]])
+            yield pd.DataFrame(
+                {
+                    "delivered_on": dates,
+                    "itemid": items[changed],
+                    **dict(zip(COUNTERS, (previous + counts)[changed].T)),
+                    "arrival": arrivals,
+                    "previous": previous[changed].tolist(),
+                }
+            )
