@@ -84,7 +84,8 @@ def score_quality(
     labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("label"))
     usable = features.where(~F.col("blank"))
     sample = usable.select("doc_id").join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-    labelled = usable.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    # The sample is held only once: it arrives sorted, and a fold is left out by its weight instead of by a copy.
+    labelled = usable.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
     truth = labelled["label"].to_numpy().astype(float)
     if len(set(truth)) < 2:
         score = (~F.col("blank")).cast("double")
@@ -93,11 +94,13 @@ def score_quality(
 
     taught, weights = dict.fromkeys(VIEWS, labelled[:0]), dict.fromkeys(VIEWS)
 
-    def fit(view: str, known: pa.Table = labelled) -> np.ndarray:
-        rows = pa.concat_tables([known, taught[view].select(known.column_names).cast(known.schema)])
-        # Arrow would otherwise hold on to the copies that earlier folds have made.
+    def fit(view: str, known: np.ndarray | bool = True) -> np.ndarray:
+        rows = pa.concat_tables([labelled, taught[view].select(labelled.column_names).cast(labelled.schema)])
+        counted = np.ones(len(rows))
+        counted[: len(labelled)] = known
+        # Arrow would otherwise hold on to the lessons of earlier exchanges.
         pa.default_memory_pool().release_unused()
-        return fit_logistic(Design.of(rows, view), rows["label"].to_numpy(), weights[view])
+        return fit_logistic(Design.of(rows, view), rows["label"].to_numpy(), weights[view], counted)
 
     # Platt's targets stop short of 0 and 1, which keeps the calibration finite on classes that separate cleanly.
     targets = np.where(truth == 1, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
@@ -107,8 +110,7 @@ def score_quality(
         """The view's log-odds as a column, and for each labelled document from a model that has not seen it."""
         margin = np.zeros(len(truth))
         for fold in np.unique(folds):
-            fitted = fit(view, labelled.filter(folds != fold))
-            margin[folds == fold] = Design.of(labelled.filter(folds == fold), view).times(fitted)
+            margin[folds == fold] = Design.of(labelled, view).times(fit(view, folds != fold))[folds == fold]
         slope, intercept = fit_logistic(Design.dense(margin[:, None]), targets)[:2].tolist()
         if slope <= 0:
             slope, intercept = 0.0, prior
@@ -244,20 +246,26 @@ class Design:
             first += len(slab)
 
 
-def fit_logistic(rows: Design, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """Fit a ridge logistic regression to a bounded sample, by Newton steps that conjugate gradients solve roughly."""
+def fit_logistic(
+    rows: Design, targets: np.ndarray, start: np.ndarray | None = None, counted: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Fit a ridge logistic regression to a bounded sample, by Newton steps that conjugate gradients solve roughly.
+
+    ``counted`` weighs the rows; one with weight zero is left out.
+    """
 
     def loss(weights: np.ndarray) -> float:
         margins = rows.times(weights)
-        return np.sum(np.logaddexp(0, margins) - targets * margins) + RIDGE / 2 * weights @ weights
+        return np.sum(counted * (np.logaddexp(0, margins) - targets * margins)) + RIDGE / 2 * weights @ weights
 
     weights = np.zeros(rows.measures.shape[1] + TOKEN_BUCKETS) if start is None else start
     while True:
         predicted = (1 + np.tanh(rows.times(weights) / 2)) / 2
-        gradient = rows.transposed_times(predicted - targets) + RIDGE * weights
+        gradient = rows.transposed_times(counted * (predicted - targets)) + RIDGE * weights
+        curvature = counted * predicted * (1 - predicted)
         step, residual, direction = np.zeros_like(weights), gradient, gradient
         while (remaining := residual @ residual) > 0.01 * (gradient @ gradient):
-            bent = rows.transposed_times(predicted * (1 - predicted) * rows.times(direction)) + RIDGE * direction
+            bent = rows.transposed_times(curvature * rows.times(direction)) + RIDGE * direction
             length = remaining / (direction @ bent)
             step, residual = step + length * direction, residual - length * bent
             direction = residual + (residual @ residual) / remaining * direction
