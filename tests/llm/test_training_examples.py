@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -181,6 +182,30 @@ def test_only_a_tokenizer_that_works_word_by_word_gets_the_shortcut():
     assert training_examples._text_encoder(tokenizer).__name__ == "encode"
 
 
+def test_rare_words_are_remembered_in_few_bytes():
+    words = [b"word%d" % number for number in range(150_000)]
+
+    tracemalloc.start()
+    known = training_examples._RememberedWords(lambda word: word[::-1] + b"\n\t")
+    assert all(known[word] for word in words)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+
+    assert held < 60 * len(words)
+    known.encode = pytest.fail
+    assert all(known[word] == word[::-1] + b"\n\t" for word in words)
+
+
+def test_words_keep_their_ids_after_all_were_forgotten(monkeypatch):
+    monkeypatch.setattr(training_examples._RememberedWords, "MAX_WORDS", 3)
+    monkeypatch.setattr(training_examples._RememberedWords, "BUCKETS", 1)
+    known = training_examples._RememberedWords(bytes.upper)
+
+    for word in random.Random(4).choices([b"", b"a", b"ab", b"b", b"QQ==", b"x" * 40], k=300):
+        assert known[word] == word.upper()
+        assert len(known) <= known.words <= 3
+
+
 def test_the_heuristic_needs_hardly_more_bins_than_the_best_packing():
     def fewest_bins(demands):
         """Some order of the items gives the best packing when each just goes into the last bin or a new one."""

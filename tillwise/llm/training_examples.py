@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from binascii import a2b_base64, b2a_base64
 from collections.abc import Callable, Iterator
 from itertools import islice
 from pathlib import Path
@@ -368,20 +369,41 @@ def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
 
 
 class _RememberedWords(dict):
-    """The ids of short words, forgotten all at once when there are too many. A hit is a plain dictionary lookup."""
+    """The ids of short words, forgotten all at once when there are too many.
+
+    A dictionary entry takes several times the bytes of its word and ids, and most words are rare. So all words lie
+    in buckets of plain bytes, as lines of the word, a tab and its ids in Base64; neither holds white space. Only the
+    first words to recur also enter the dictionary, where a hit is a plain lookup.
+    """
 
     MAX_WORDS = 650_000
     MAX_WORD_BYTES = 32
+    MAX_RECURRING_WORDS = 85_000
+    BUCKETS = 2**16
+
+    __slots__ = ("buckets", "encode", "words")
 
     def __init__(self, encode: Callable[[bytes], bytes]):
         self.encode = encode
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.buckets, self.words = [b"\n"] * self.BUCKETS, 0
 
     def __missing__(self, word: bytes) -> bytes:
+        bucket = hash(word) % self.BUCKETS
+        if rest := self.buckets[bucket].partition(b"\n%b\t" % word)[2]:
+            ids = a2b_base64(rest.partition(b"\n")[0])
+            if len(self) < self.MAX_RECURRING_WORDS:
+                self[word] = ids
+            return ids
         ids = self.encode(word)
         if len(word) <= self.MAX_WORD_BYTES:
-            if len(self) >= self.MAX_WORDS:
+            if self.words >= self.MAX_WORDS:
                 self.clear()
-            self[word] = ids
+            self.buckets[bucket] += b"%b\t%b" % (word, b2a_base64(ids))
+            self.words += 1
         return ids
 
 
