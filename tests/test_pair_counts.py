@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, millis, run_sql, write_inputs
 from tillwise.functions import item_groups
-from tillwise.operators import duckdb_sql, related_items
+from tillwise.operators import duckdb_sql, related_items, sequences
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +37,27 @@ def test_partners_beyond_a_list_never_leave_their_task(spark):
 
     assert related_items.cooccurrence_weights(sequences).count() == 50 * 50
     assert related_items.cooccurrence_weights(sequences, 5).count() == 50 * 6
+
+
+def test_ids_of_any_size_survive_packing(spark):
+    lists = [[0, 127, 128, 2**14], [], None, [-1, -(2**63), 2**63 - 1, 2**56, 2**56 - 1], [5]]
+    rows = spark.createDataFrame(pa.table({"item_seq": lists}))
+
+    packed = rows.select(item_groups.pack_ids("item_seq")).toArrow()[0]
+
+    ids, row = item_groups.unpack_ids(packed)
+    assert list(zip(row.tolist(), ids.tolist())) == [(n, item) for n, items in enumerate(lists) for item in items or []]
+    assert len(packed[0].as_py()) == 1 + 1 + 2 + 3
+
+
+def test_copies_take_no_place_in_a_sequence_and_no_shuffle_of_their_own(spark, capsys):
+    rows = [(step, 1, "view", step, None) for step in range(6)] * 4
+    rows += [(5, 1, "transaction", 5, 7), (5, 1, "transaction", 5, 8)]
+    events = spark.createDataFrame(rows, "timestamp long, visitorid long, event string, itemid long, transactionid int")
+
+    latest = sequences.visitor_sequences(sequences.recent_distinct_events(events, 5), 5)
+
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Partial" in plan.partition("Exchange")[2]
+    assert latest.collect() == [(1, [3, 4, 5, 5, 5])]

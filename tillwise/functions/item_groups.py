@@ -7,12 +7,12 @@ item the short lists that it stands in, and to form, sum and cut its pairs where
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.sources.storage import checkpoint_sized, ensure_checkpoint_dir
@@ -25,12 +25,17 @@ ROWS_PER_ITEM = 100_000
 
 
 def reduce_by_item(
-    rows: DataFrame, reduce: Callable[[pa.Table], pa.Table], schema: str, aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    reduce: Callable[[pa.Table], pa.Table],
+    schema: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    slab_columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Apply ``reduce`` to slabs of rows, each of which is sorted by ``itemid`` and holds all rows of its items.
 
     A best-seller's rows never meet in one task. They go to ``aggregate``, which gives those columns by a groupBy.
-    The rows are read up to three times, so they should come from a stored table or a checkpoint.
+    The rows are read up to three times, so they should come from a stored table or a checkpoint. Only the
+    ``slab_columns`` are shuffled for ``reduce``.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     busy = rows.groupBy("itemid").count().where(F.col("count") > ROWS_PER_ITEM).select("itemid")
@@ -48,7 +53,8 @@ def reduce_by_item(
         if waiting:
             yield from reduce(pa.Table.from_batches(waiting)).to_batches()
 
-    others = rows.join(busy, "itemid", "left_anti").repartition("itemid").sortWithinPartitions("itemid")
+    others = rows.join(busy, "itemid", "left_anti").select(*slab_columns)
+    others = others.repartition("itemid").sortWithinPartitions("itemid")
     return others.mapInArrow(reduce_slabs, schema).unionByName(aggregate(rows.join(busy, "itemid", "left_semi")))
 
 
@@ -58,6 +64,40 @@ def unnest(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
 
 
+def pack_ids(lists: str) -> Column:
+    """Turn lists of ids into bytes of seven bits each, so that an id takes only as many as its size needs.
+
+    The top bit of a byte says that the id goes on in the next one.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().to_numpy().astype("uint64")
+        sizes = 1 + np.searchsorted(128 ** np.arange(1, 10, dtype="uint64"), ids, "right")
+        starts = np.r_[0, sizes.cumsum()]
+        packed = np.empty(starts[-1], "uint8")
+        for place in range(sizes.max(initial=0)):
+            longer = np.flatnonzero(sizes > place)
+            packed[starts[longer] + place] = (ids[longer] >> np.uint64(7 * place)).astype("uint8") | 128
+        packed[starts[1:] - 1] &= 127
+        offsets = pa.array(starts[np.r_[0, lists.value_lengths().fill_null(0).to_numpy().cumsum()]], pa.int32())
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets.buffers()[1], pa.py_buffer(packed)])
+
+    return pack(lists)
+
+
+def unpack_ids(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists that ``pack_ids`` made, and the row that each comes from."""
+    lists = packed.to_numpy()
+    packed = np.frombuffer(b"".join(lists), "uint8")
+    lasts = np.flatnonzero(packed < 128)
+    sizes, ids = np.diff(lasts, prepend=-1), packed[lasts].astype("int64")
+    for back in range(1, sizes.max(initial=0)):
+        ids = np.where(sizes > back, ids << 7 | packed[lasts - back] & 127, ids)
+    ends = lasts.searchsorted(np.fromiter(map(len, lists), "int64").cumsum())
+    return ids, np.repeat(np.arange(len(lists)), np.diff(ends, prepend=0))
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Mark the rows that differ from the one before in any key."""
     starts = np.ones(len(keys[0]), bool)

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.item_groups import reduce_by_item, rows_before, run_starts, unnest
+from tillwise.functions.item_groups import pack_ids, reduce_by_item, rows_before, run_starts, unnest, unpack_ids
 from tillwise.operators.catalog import latest_attributes
-from tillwise.operators.sequences import most_frequent_items, recent_events, visitor_sequences
+from tillwise.operators.sequences import most_frequent_items, recent_distinct_events, recent_events, visitor_sequences
 from tillwise.sources.cleaning import valid_events, valid_properties
 from tillwise.sources.schemas import RAW_EVENTS, RAW_PROPERTIES
 from tillwise.sources.storage import ensure_checkpoint_dir, new_run_folder
@@ -45,8 +45,8 @@ def cooccurrence_weights(sequences: DataFrame, count: int | None = None, per_cat
     has_quota = per_category is not None
 
     def weigh_slab(rows: pa.Table) -> pa.Table:
-        others, row = unnest(rows["item_seq"])
-        items, others = rows["itemid"].to_numpy()[row], others.to_numpy()
+        others, row = unpack_ids(rows["packed_seq"])
+        items = rows["itemid"].to_numpy()[row]
         own = np.flatnonzero(others == items)
         distance = np.arange(len(row)) - own[run_starts(row[own])][row]
         order = np.lexsort([others, items])
@@ -86,9 +86,12 @@ def cooccurrence_weights(sequences: DataFrame, count: int | None = None, per_cat
 
     ensure_checkpoint_dir(sequences.sparkSession)
     sequences = sequences.select(["item_seq", "categories"] if has_quota else ["item_seq"]).checkpoint()
+    # A sequence is shuffled and sorted once for each of its items, so it travels in as few bytes as its ids allow.
+    sequences = sequences.withColumn("packed_seq", pack_ids("item_seq"))
     anchors = sequences.select("*", F.explode(F.array_distinct("item_seq")).alias("itemid"))
     schema = f"{PAIRS}, rec_category bigint" if has_quota else PAIRS
-    return reduce_by_item(anchors, weigh_slab, schema, weigh_spread_out)
+    slab_columns = [name for name in anchors.columns if name != "item_seq"]
+    return reduce_by_item(anchors, weigh_slab, schema, weigh_spread_out, slab_columns)
 
 
 def _heaviest_first() -> list[Column]:
@@ -132,8 +135,8 @@ def recommend_related(sequences: DataFrame, count: int = RELATED_ITEMS) -> DataF
 
 def cooccurrence_recs(spark: SparkSession, data_dir: str, count: int = RELATED_ITEMS) -> DataFrame:
     """Five related items for every item, from position-weighted co-occurrence."""
-    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
-    return recommend_related(visitor_sequences(events), count)
+    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet"))
+    return recommend_related(visitor_sequences(recent_distinct_events(events)), count)
 
 
 def visitor_last_item_recs(spark: SparkSession, data_dir: str, visitor: int | None = None) -> DataFrame:

@@ -47,6 +47,23 @@ def recent_events(events: DataFrame, max_length: int = MAX_LENGTH, *tie_breaks:
     return events.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= max_length)
 
 
+def recent_distinct_events(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
+    """Keep each visitor's latest distinct events, in the partitions and order that ``visitor_sequences`` needs.
+
+    This spares the shuffle and the hash table of a ``distinct()`` over all events. Each task forwards only
+    ``max_length`` different events of a crawler, though with all their copies.
+    """
+    allow_group_limit(events.sparkSession, max_length)
+    order = [F.desc("timestamp"), F.desc("itemid"), "event", "transactionid"]
+    newest_first = Window.partitionBy("visitorid").orderBy(*order)
+    is_first_copy = F.row_number().over(newest_first) == F.rank().over(newest_first)
+    return (
+        events.withColumns({"recency": F.dense_rank().over(newest_first), "is_first_copy": is_first_copy})
+        .where((F.col("recency") <= max_length) & F.col("is_first_copy"))
+        .select(*events.columns)
+    )
+
+
 def visitor_sequences(events: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     """One row per visitor with ``item_seq``, the item ids of their latest events, oldest first."""
     # Collecting over the window that numbered the events reuses their order; a groupBy would sort them again.
