@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.order_statistics import allow_group_limit
 from tillwise.operators.features import COUNTS, item_day_counts
 from tillwise.operators.related_items import recommend_related
-from tillwise.operators.sequences import MAX_LENGTH, visitor_sequences
+from tillwise.operators.sequences import MAX_LENGTH, recent_distinct_events, visitor_sequences
 from tillwise.operators.sessions import SESSION_GAP_MINUTES, activity_spans, summarize_sessions
 from tillwise.sources.cleaning import utc_date, valid_events
 from tillwise.sources.deliveries import parse_event_lines
@@ -264,8 +264,9 @@ def stream_live_recs(
     key = ["visitorid", "timestamp", "itemid"]
 
     if not matching_paths(spark, f"{out_dir}/cooccurrence_recs/_SUCCESS"):
-        events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events*.parquet")).distinct()
-        recommend_related(visitor_sequences(events)).write.mode("overwrite").parquet(f"{out_dir}/cooccurrence_recs")
+        events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events*.parquet"))
+        sequences = visitor_sequences(recent_distinct_events(events))
+        recommend_related(sequences).write.mode("overwrite").parquet(f"{out_dir}/cooccurrence_recs")
     # Rebalancing puts a plain shuffle under the join, so adaptive execution can split a best-seller's events.
     lists = (
         spark.read.schema("itemid bigint, rec_rank int, rec_item bigint")
