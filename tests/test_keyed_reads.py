@@ -15,3 +15,18 @@ def test_keys_too_many_to_broadcast_thin_the_table_in_its_scan(spark, tmp_path,
     assert "filter_block" in rows._jdf.queryExecution().optimizedPlan().toString()
     assert dict(rows.collect()) == {1: 501, 3: 3, 4: 4}
     assert sorted(row.id for row in table.changed_keys(2).collect()) == [0, 1, 2]
+
+
+def test_untouched_rows_are_copied_without_a_shuffle(spark, spark_conf, tmp_path, monkeypatch, capsys):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # A filter of one block lets many untouched rows through, and none of them may get lost.
+    monkeypatch.setattr(storage, "FILTER_BLOCKS", 1)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(300).selectExpr("id", "id AS value"))
+    table.upsert(spark.range(210, 310).selectExpr("id", "-id AS value"), removed_rows=spark.range(5))
+
+    rows = table.read_in_place(2)
+
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("FileScan")[0]
+    assert sorted(rows.collect()) == [(key, key if key < 210 else -key) for key in range(5, 310)]
