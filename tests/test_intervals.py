@@ -1,9 +1,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from tests.support import assert_same_rows
-from tillwise.operators import intervals
+from tillwise.operators import demand, intervals
 
 
 def test_intervals_hold_their_level_for_slow_and_fast_sellers(spark):
@@ -44,3 +47,25 @@ def test_intervals_beat_a_fixed_one_and_are_applied_again_without_learning(spark
 
 def test_without_sales_there_are_no_intervals(spark, empty_dir):
     assert intervals.demand_prediction_intervals(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("first_cells", [[], [3], [9, 4, 3, -7, -20]])
+def test_a_forecast_finds_its_class_with_one_logarithm(spark, first_cells):
+    forecasts = spark.createDataFrame(pd.DataFrame({"forecast": [0.0, 1e12, *2 ** np.arange(-12, 6, 0.3)]}))
+
+    rows = forecasts.select(intervals._cell(), intervals._size_class(first_cells))
+
+    assert rows.columns[1].count("LOG2") == 1
+    assert all(number == sum(cell < first for first in first_cells[:-1]) for cell, number in rows.collect())
+
+
+def test_a_poisson_model_scores_without_a_vector_per_row(spark, capsys):
+    rows = spark.range(40).selectExpr("id AS itemid", "1 AS date", "id % 5 AS target_next7", "-(id % 10) AS x", "id")
+    regression = GeneralizedLinearRegression(family="poisson", link="log", labelCol="target_next7")
+    model = Pipeline(stages=[VectorAssembler(inputCols=["x", "id"], outputCol="features"), regression]).fit(rows)
+
+    scores = demand.predict_demand(model, rows)
+
+    scores.explain()
+    assert "UDF" not in capsys.readouterr().out
+    assert_same_rows(scores.toArrow(), model.transform(rows).select(scores.columns).toArrow())

@@ -89,6 +89,8 @@ TOLERANCE = 1e-4
 # Keeps a prediction finite when a model is asked about inputs far outside anything it has seen. Reports count how
 # often that happens.
 MAX_PREDICTION = 1e12
+# As in MLlib, a Poisson model never predicts less than this.
+MIN_POISSON_MEAN = 1e-16
 
 # The names under which the forecast diagnostics expect a model's target and prediction.
 AS_FORECAST_PAIRS = {"target_next7": "sales", "prediction": "forecast"}
@@ -249,7 +251,19 @@ def predict_demand(model: PipelineModel, rows: DataFrame, *carried: str) -> Data
     """Apply a demand model to rows that have its inputs, and return finite, non-negative predictions in items sold."""
     sold = F.expm1("prediction") if model.stages[-1].getLabelCol() == "log_target" else F.col("prediction")
     prediction = F.least(F.greatest(sold, F.lit(0.0)), F.lit(MAX_PREDICTION))
-    return model.transform(rows).select("itemid", "date", *carried, "target_next7", prediction.alias("prediction"))
+    return _apply(model, rows).select("itemid", "date", *carried, "target_next7", prediction.alias("prediction"))
+
+
+def _apply(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's ``prediction``. That of a Poisson model is a plain formula, which needs no vector per row."""
+    assembler, *_, last = model.stages
+    is_poisson = isinstance(last, GeneralizedLinearRegressionModel) and last.getFamily() == "poisson"
+    if not (is_poisson and len(model.stages) == 2 and last.isSet("link") and last.getLink() == "log"):
+        return model.transform(rows)
+    # In this notation, a number is a double.
+    effects = [f"`{name}` * {factor:.17e}" for name, factor in zip(assembler.getInputCols(), last.coefficients)]
+    mean = F.exp(F.expr(" + ".join([*effects, f"{last.intercept:.17e}"])))
+    return rows.withColumn("prediction", F.greatest(mean, F.lit(MIN_POISSON_MEAN)))
 
 
 def count_overflows(scores: DataFrame, column: str = "prediction") -> int:

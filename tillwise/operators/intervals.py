@@ -39,7 +39,9 @@ def _cell() -> Column:
 
 def _size_class(first_cells: list[int]) -> Column:
     """The number of a forecast's class, counted from the largest. The last class takes all smaller forecasts."""
-    return sum(((_cell() < cell).cast("int") for cell in first_cells[:-1]), F.lit(0))
+    lowest, highest = first_cells[-1:] + first_cells[:1] or (0, 0)
+    classes = [sum(cell < first for first in first_cells[:-1]) for cell in range(lowest, highest + 1)]
+    return F.lit(classes)[(F.greatest(F.least(_cell(), F.lit(highest)), F.lit(lowest)) - lowest).cast("int")]
 
 
 def learn_intervals(forecasts: DataFrame, level: float) -> list[dict]:
