@@ -1,6 +1,6 @@
 """Visits and visitors: sessions, the purchase funnel, and the filters that take out bots and passers-by.
 
-A crawler can hold a large part of all events, so no job here puts a window over a visitor's events. Events are
+A crawler can hold a large part of all events, so no job here puts a window over a crawler's events. Events are
 first counted per visitor and short time slot, which Spark pre-aggregates on every task. The windows then run over
 those slots, of which a visitor has no more than the calendar allows.
 """
@@ -14,11 +14,15 @@ from tillwise.functions.order_statistics import allow_group_limit
 from tillwise.operators.catalog import latest_attributes
 from tillwise.sources.cleaning import valid_events, valid_properties
 from tillwise.sources.schemas import EVENT_COLUMNS, MINUTE_MS, RAW_EVENTS, RAW_PROPERTIES
+from tillwise.sources.storage import MAX_BROADCAST_ROWS, ensure_checkpoint_dir
 
 SESSION_GAP_MINUTES = 30
 SESSION_HISTOGRAM_BINS = 30
 COUNTING_SLOT_MINUTES = 30
 
+# How many events of one visitor may meet in a task. This changes the cost and never a session.
+EVENTS_PER_VISITOR = 10_000
+
 
 def _time_slot(minutes: float) -> Column:
     """Number the slots of the given length since 1970.
@@ -89,33 +93,66 @@ def session_sequences(
     spark: SparkSession, data_dir: str, gap_minutes: float = SESSION_GAP_MINUTES, max_length: int = 50
 ) -> DataFrame:
     """One row per visit with its last items, oldest first, and the minutes from the first of them to each."""
-    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet")).distinct()
+    events = valid_events(spark.read.schema(RAW_EVENTS).parquet(f"{data_dir}/raw_events.parquet"))
+    ensure_checkpoint_dir(spark)
+    busy = events.groupBy("visitorid").count().where(F.col("count") > EVENTS_PER_VISITOR).select("visitorid")
+    busy = busy.checkpoint()
+    busy = F.broadcast(busy) if busy.count() <= MAX_BROADCAST_ROWS else busy
+    visits = _visits_by_visitor(events.join(busy, "visitorid", "left_anti"), gap_minutes, max_length).unionByName(
+        _visits_by_slot(events.join(busy, "visitorid", "left_semi").distinct(), gap_minutes, max_length)
+    )
+    started = F.element_at("millis_list", -1)
+    minutes = F.transform("millis_list", lambda millis: F.floor((millis - started) / MINUTE_MS).cast("double"))
+    return visits.select(
+        "visitorid",
+        "session_no",
+        "event_count",
+        F.size("itemid_list").alias("seq_length"),
+        F.reverse("itemid_list").alias("item_seq"),
+        F.reverse(minutes).alias("time_seq"),
+    )
+
+
+def _visits_by_visitor(events: DataFrame, gap_minutes: float, max_length: int) -> DataFrame:
+    """List each visit's last items and times, newest first. One shuffle by visitor also serves to drop the copies."""
+    step = ["millis", "itemid", "event", "transactionid"]
+    in_order = Window.partitionBy("visitorid").orderBy(*step)
+    idle_ms = F.col("millis") - F.lag("millis").over(in_order)
+    marks = {
+        "is_copy": F.struct(*step).eqNullSafe(F.lag(F.struct(*step)).over(in_order)),
+        "opens_session": F.coalesce(idle_ms > gap_minutes * MINUTE_MS, F.lit(True)),
+    }
+    last_steps = F.slice(F.sort_array(F.collect_list(F.struct("millis", "itemid")), asc=False), 1, max_length)
+    lists = [last_steps[name].alias(f"{name}_list") for name in ("itemid", "millis")]
+    return (
+        events.select("visitorid", F.unix_millis("timestamp").alias("millis"), *step[1:])
+        .withColumns(marks)
+        .where(~F.col("is_copy"))
+        .withColumn("session_no", F.count_if("opens_session").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("visitorid", "session_no")
+        .agg(F.count("*").alias("event_count"), *lists)
+    )
+
+
+def _visits_by_slot(events: DataFrame, gap_minutes: float, max_length: int) -> DataFrame:
+    """The same lists from distinct events, without ever bringing all those of a visitor together."""
     session = Window.partitionBy("visitorid", "session_no")
     numbered_slots = number_sessions(activity_spans(events, gap_minutes), gap_minutes).select(
         "visitorid", "slot", "session_no", F.sum("event_count").over(session).alias("event_count")
     )
 
     # Spark applies a filter on row_number before the shuffle too, so an endless visit arrives already cut short.
-    allow_group_limit(spark, max_length)
+    allow_group_limit(events.sparkSession, max_length)
     newest_first = session.orderBy(F.desc("millis"), F.desc("itemid"))
     all_kept = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    visits = (
+    return (
         events.withColumns({"millis": F.unix_millis("timestamp"), "slot": _time_slot(gap_minutes)})
         .join(numbered_slots, ["visitorid", "slot"])
         .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= max_length)
         .withColumns({f"{name}_list": F.collect_list(name).over(all_kept) for name in ("itemid", "millis")})
         .where(F.col("recency") == 1)
-    )
-    started = F.element_at("millis_list", -1)
-    minutes = F.transform("millis_list", lambda millis: F.floor((millis - started) / MINUTE_MS).cast("double"))
-    return visits.select(
-        "visitorid",
-        "session_no",
-        "event_count",
-        F.size("itemid_list").alias("seq_length"),
-        F.reverse("itemid_list").alias("item_seq"),
-        F.reverse(minutes).alias("time_seq"),
+        .select("visitorid", "session_no", "event_count", "itemid_list", "millis_list")
     )
 
 
