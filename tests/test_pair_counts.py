@@ -61,3 +61,15 @@ def test_copies_take_no_place_in_a_sequence_and_no_shuffle_of_their_own(spark, c
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Partial" in plan.partition("Exchange")[2]
     assert latest.collect() == [(1, [3, 4, 5, 5, 5])]
+
+
+def test_more_rows_take_more_tasks_instead_of_larger_sorts(spark, monkeypatch):
+    monkeypatch.setattr(item_groups, "ROWS_PER_SORT", 100)
+
+    def count_slab(slab):
+        return pa.table({"size": [len(slab)]})
+
+    rows = spark.range(2000).toDF("itemid")
+    sizes = item_groups.reduce_by_item(rows, count_slab, "size bigint", lambda busy: busy.toDF("size")).toPandas()
+
+    assert sizes["size"].sum() == 2000 and sizes["size"].max() < 150

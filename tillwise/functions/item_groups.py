@@ -6,6 +6,7 @@ item the short lists that it stands in, and to form, sum and cut its pairs where
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -22,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many rows of one item a task holds in memory, whatever the size of the shop.
 ROWS_PER_ITEM = 100_000
+# A task sorts about this many rows at most, so that a larger shop takes more tasks instead of spilling.
+ROWS_PER_SORT = 1_000_000
 
 
 def reduce_by_item(
@@ -34,7 +37,7 @@ def reduce_by_item(
     """Apply ``reduce`` to slabs of rows, each of which is sorted by ``itemid`` and holds all rows of its items.
 
     A best-seller's rows never meet in one task. They go to ``aggregate``, which gives those columns by a groupBy.
-    The rows are read up to three times, so they should come from a stored table or a checkpoint. Only the
+    The rows are read up to four times, so they should come from a stored table or a checkpoint. Only the
     ``slab_columns`` are shuffled for ``reduce``.
     """
     ensure_checkpoint_dir(rows.sparkSession)
@@ -54,7 +57,8 @@ def reduce_by_item(
             yield from reduce(pa.Table.from_batches(waiting)).to_batches()
 
     others = rows.join(busy, "itemid", "left_anti").select(*slab_columns)
-    others = others.repartition("itemid").sortWithinPartitions("itemid")
+    tasks = max(math.ceil(rows.count() / ROWS_PER_SORT), rows.sparkSession.sparkContext.defaultParallelism)
+    others = others.repartition(tasks, "itemid").sortWithinPartitions("itemid")
     return others.mapInArrow(reduce_slabs, schema).unionByName(aggregate(rows.join(busy, "itemid", "left_semi")))
 
 
